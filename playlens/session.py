@@ -16,12 +16,23 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, stages are short and their fixed costs decide: small memory pages, a collector without
+# concurrent threads, and room to keep compiled code from one job to the next.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
-def get_session(cores: int | None = None, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    cores: int | None = None, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session: on ``cores`` local cores if given, else wherever ``spark-submit`` points."""
     chosen = dict(SETTINGS)
     if cores is not None:
-        chosen |= {
+        chosen |= LOCAL_SETTINGS | {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
