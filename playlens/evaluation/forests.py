@@ -23,7 +23,6 @@ def grid_errors(
 
     A draw with no training rows or no test rows has no error.
     """
-    draws = materialize(draws)
     drawn = split_random(plays.join(draws, "user_id"), ["draw", "appid"], seed=seed)
     rows = materialize(
         drawn.join(forest.feature_maps(games), "appid").selectExpr(

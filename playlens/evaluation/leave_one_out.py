@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from playlens.functions.arrays import dense, flat, matches, matrix, numbers, positions, row_chunks, sorted_by
 from playlens.functions.draws import shard
+from playlens.functions.text import texts
 from playlens.models import least_squares, svm
+from playlens.models.svm import margins
 from playlens.operators.holdings import KEY
 from playlens.operators.relational import lookup, parallelism
 from playlens.operators.tiles import Grid, block_count, map_tiles
@@ -60,7 +62,7 @@ def svm_hits(design: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
     own_team = "coalesce(get(team_weights, int(array_position(teams, team)) - 1), 0D)"
     folds = (
         models.join(catalog.games, "appid")
-        .withColumn("names", F.lit(names).cast("array<string>"))
+        .withColumn("names", texts(names))
         .selectExpr("*", "transform(names, name -> coalesce(features[name], 0D)) AS x")
         .selectExpr(
             *KEY,
@@ -113,7 +115,7 @@ def _count_better(left: pa.Table, games: pa.Table, to_matrix: Callable[[pa.Table
 
     better = np.zeros(len(folds), int)
     for chunk in row_chunks(len(folds), len(games)):
-        scores = svm.margins(folds[chunk], features, teams)
+        scores = margins(folds[chunk], features, teams)
         fold, entry = matches(fold_user[chunk], offset_user)
         np.add.at(scores, (fold, offset_column[entry]), offset[entry])
         scores = scores.round(6)

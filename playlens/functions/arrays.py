@@ -105,3 +105,10 @@ def best_per_row(
         above, tied = rounded > last, rounded == last
         chosen[crowded] = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
     return np.divmod(np.flatnonzero(chosen), scores.shape[1])
+
+
+def ranked_lists(user: np.ndarray, appid: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index and rank of each numbered user's ``k`` best entries: by score to six decimals, then by appid."""
+    order = np.lexsort((appid, -score.round(6), user))
+    rank = np.arange(len(order)) - np.searchsorted(user[order], user[order]) + 1
+    return order[rank <= k], rank[rank <= k]

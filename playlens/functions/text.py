@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,11 @@ PADDING = " \t\r\n"
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 
 
+def texts(values: Sequence[str]) -> Column:
+    """A constant list of texts. It reaches Spark in one piece, where ``lit`` would send it element by element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "ARRAY<STRING>")
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without spaces, tabs and line ends around it."""
     return F.btrim(text, F.lit(PADDING))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import ArrowColumn, numbers, positions, unnest
@@ -20,10 +21,12 @@ from playlens.functions.draws import uniform
 from playlens.operators.features import CODES
 from playlens.operators.holdings import KEY, of_users
 from playlens.operators.relational import lookup, small_table, spread
+from playlens.operators.tiles import block_count, map_batches
 from playlens.scratch import materialize
 
 ATTRIBUTES = ["windows", "mac", "linux", "price", *CODES]
 SEED_POOL = 2000
+GAMES_PER_LANE = 5_000_000
 
 Mode = tuple[str, ...]
 
@@ -35,16 +38,17 @@ def cluster(encoded: DataFrame, ks: Sequence[int], seed: int = 0, max_iterations
     """Each game's ``cluster`` and its ``distance`` to the cluster's mode, for every number of clusters ``k``."""
     single = ", ".join(f"'{name}=' || coalesce(string({name}), '')" for name in ATTRIBUTES)
     tokens = f"array({single}, '{_MEMBER}') || transform(indicators, name -> '{_MEMBER}' || name) AS tokens"
-    games = materialize(spread(encoded.selectExpr("appid", tokens), "appid"))
+    games = materialize(encoded.selectExpr("appid", tokens))
 
     modes = _starting_modes(games, ks, seed)
-    moving = dict(modes)
+    moving, lanes = dict(modes), block_count(games.count(), GAMES_PER_LANE)
     for _ in range(max_iterations):
         if not moving:
             break
-        moving = {k: new for k, new in _updated(games, moving).items() if new != modes[k]}
+        moving = {k: new for k, new in _updated(games, moving, lanes).items() if new != modes[k]}
         modes |= moving
-    return materialize(_assigned(games, modes).select("k", "appid", "cluster", "distance"))
+    schema = "k INT, appid BIGINT, cluster INT, distance INT"
+    return materialize(map_batches(games, partial(_assign, modes=modes), schema))
 
 
 def _starting_modes(games: DataFrame, ks: Sequence[int], seed: int) -> dict[int, list[Mode]]:
@@ -91,35 +95,54 @@ def _distances(profiles: ArrowColumn, modes: Sequence[Mode]) -> np.ndarray:
     return np.bincount(row, minlength=len(profiles))[:, None] + (savings == 2).sum(axis=0) - present @ savings
 
 
-def _assigned(games: DataFrame, modes: dict[int, list[Mode]]) -> DataFrame:
+def _assign(games: pa.RecordBatch, modes: dict[int, list[Mode]]) -> dict:
     """The games once per ``k``, each in its nearest ``cluster``; ties go to the lowest."""
-
-    @F.arrow_udf("ARRAY<STRUCT<k INT, cluster INT, distance INT>>")
-    def nearest(profiles: pa.Array) -> pa.Array:
-        found = np.zeros((3, len(profiles), len(modes)), np.int32)
-        for at, (k, centres) in enumerate(modes.items()):
-            distances = _distances(profiles, centres)
-            found[:, :, at] = np.broadcast_arrays(k, distances.argmin(axis=1), distances.min(axis=1))
-        choices = pa.StructArray.from_arrays(list(found.reshape(3, -1)), ["k", "cluster", "distance"])
-        return pa.ListArray.from_arrays(np.arange(len(profiles) + 1) * len(modes), choices)
-
-    return games.withColumn("found", nearest("tokens")).selectExpr("appid", "tokens", "inline_outer(found)")
-
-
-def _updated(games: DataFrame, modes: dict[int, list[Mode]]) -> dict[int, list[Mode]]:
-    """Per cluster, each attribute's commonest value and the indicators of more than half. Empty clusters stay."""
-    tokens = _assigned(games, modes).selectExpr("k", "cluster", "posexplode(tokens) AS (place, token)")
-    counts = tokens.groupBy("k", "cluster", F.expr(f"least(place, {len(ATTRIBUTES)}) AS slot"), "token").count()
-    # Each indicator is a group of its own, and the many values of an attribute shrink to one before the shuffle.
-    leaders = counts.groupBy("k", "cluster", "slot", F.expr(f"if(slot = {len(ATTRIBUTES)}, token, NULL)")).agg(
-        F.expr("min_by(token, struct(-count, token)) AS token"), F.expr("sum(count) AS count")
-    )
-    size = F.max("count").over(Window.partitionBy("k", "cluster"))
-    chosen = leaders.withColumn("size", size).where("2 * count > size")
-    updated = {k: list(centres) for k, centres in modes.items()}
-    for k, number, mode in chosen.groupBy("k", "cluster").agg(F.collect_list("token")).collect():
-        updated[k][number] = tuple(sorted(mode))
-    return updated
+    distances = [_distances(games["tokens"], centres) for centres in modes.values()]
+    return {
+        "k": np.repeat(list(modes), len(games)),
+        "appid": np.tile(numbers(games["appid"]), len(modes)),
+        "cluster": np.concatenate([table.argmin(axis=1) for table in distances]),
+        "distance": np.concatenate([table.min(axis=1) for table in distances]).astype(int),
+    }
+
+
+def _count_tokens(games: pa.RecordBatch, modes: dict[int, list[Mode]]) -> dict:
+    """How often each token occurs in each cluster. ``slot`` numbers the attributes, and indicators come last."""
+    row, tokens = unnest(games["tokens"])
+    tokens = tokens.dictionary_encode()
+    token, distinct = numbers(tokens.indices), len(tokens.dictionary)
+    slot = np.zeros(distinct, int)
+    slot[token] = np.minimum(np.arange(len(row)) - np.searchsorted(row, row), len(ATTRIBUTES))
+
+    found = []
+    for k, clusters in zip(modes, _assign(games, modes)["cluster"].reshape(len(modes), -1)):
+        pairs, counts = np.unique(clusters[row] * distinct + token, return_counts=True)
+        found.append((np.full(len(pairs), k), *np.divmod(pairs, distinct), counts))
+    k, number, token, counts = map(np.concatenate, zip(*found))
+    return {"k": k, "cluster": number, "slot": slot[token], "token": tokens.dictionary.take(token), "n": counts}
+
+
+def _updated(games: DataFrame, modes: dict[int, list[Mode]], lanes: int) -> dict[int, list[Mode]]:
+    """Per cluster, each attribute's commonest value and the indicators of more than half. Empty clusters stay.
+
+    The values of an attribute, such as the developers of a large cluster, compete in ``lanes`` of bounded size.
+    """
+    is_indicator = f"slot = {len(ATTRIBUTES)}"
+    lane = ["k", "cluster", "slot", "lane"]
+    schema = "k INT, cluster INT, slot INT, token STRING, n BIGINT"
+    parts = map_batches(games, partial(_count_tokens, modes=modes), schema)
+    parts = parts.selectExpr("*", f"if({is_indicator}, 0, pmod(hash(token), {lanes})) AS lane")
+    counts = parts.repartition(*lane).groupBy(*lane, "token").agg(F.expr("sum(n) AS n"))
+    by_count = f"OVER (PARTITION BY {', '.join(lane)} ORDER BY n DESC, token)"
+    leads = f"if({is_indicator}, 2 * n > first(n) {by_count}, row_number() {by_count} = 1) AS leads"
+
+    winners = defaultdict(dict)
+    for row in sorted(counts.selectExpr("*", leads).where("leads").collect(), key=lambda row: (-row.n, row.token)):
+        winners[row.k, row.cluster].setdefault(row.token if row.slot == len(ATTRIBUTES) else row.slot, row.token)
+    return {
+        k: [tuple(sorted(winners[k, number].values())) or mode for number, mode in enumerate(centres)]
+        for k, centres in modes.items()
+    }
 
 
 def sizes(clusters: DataFrame, k: int) -> DataFrame:

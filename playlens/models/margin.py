@@ -1,69 +1,143 @@
-"""The support vector problem on one small working set of games."""
+"""Minimising half the squared weights plus the hinge losses.
+
+This is a primal-dual interior-point method (Ferris and Munson, 2002), which does not mind features as unevenly
+scaled as prices and flags. Each developer's weight is eliminated where that developer's games are, so a step needs
+only sums over blocks of games. The same steps therefore serve one working set inside a task and a whole catalog
+spread over the cluster.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+MAX_STEPS = 200
+
+
+class Step(NamedTuple):
+    """A move of the shared weights, the last of which is the intercept."""
+
+    direction: np.ndarray
+    barrier: float
+    length: float = 0.0
 
-class Margin(NamedTuple):
+
+class Solution(NamedTuple):
+    """``bound`` is the dual value, which no weights can undercut."""
+
+    steps: list[Step]
     weights: np.ndarray
-    intercept: float
-    team_weights: np.ndarray
-    support: np.ndarray
     objective: float
     bound: float
 
 
-def widest_margin(features: np.ndarray, teams: np.ndarray, y: np.ndarray, gap: float) -> Margin:
-    """Minimise half the squared weights plus the hinge losses, to within a relative duality ``gap``.
+class Block:
+    """All games of some developers, with their ``team_weights`` and dual variables ``alpha``.
 
-    ``teams`` numbers each row's developer from 0 in ascending order, after -1 for rows without one, and ``y`` is 1
-    or -1. This is a primal-dual interior-point method (Ferris and Munson, 2002), which does not mind features as
-    unevenly scaled as prices and flags. Developer weights form a diagonal block and are eliminated from each step.
-    ``support`` holds the dual variables, and ``bound`` is the dual value, which no solution can undercut.
+    ``teams`` numbers each row's developer in ascending order, -1 meaning none. ``y`` is 1 or -1, and
+    ``liked_share`` the share of 1 over all blocks.
     """
-    numbered, starts, team = np.unique(teams, return_index=True, return_inverse=True)
-    named = 1.0 * (numbered >= 0)
-    centre, varies = features.mean(axis=0), np.ptp(features, axis=0) > 0
-    x = np.c_[(features - centre)[:, varies], np.ones(len(y))]
-    penalised = np.r_[np.ones(varies.sum()), 0.0]
-
-    def per_team(values: np.ndarray) -> np.ndarray:
-        return (np.add.reduceat(values, starts).T * named).T
-
-    w, v = penalised - 1, np.zeros(len(numbered))
-    class_size = np.where(y > 0, (y > 0).sum(), (y < 0).sum())
-    alpha = 0.5 * class_size.min() / class_size
-    loss, surplus = np.where(y > 0, 3.0, 0.5), np.where(y > 0, 1.0, 0.5)
-    step = 0.0
-    for _ in range(200):
-        shortfall = 1 - y * (x @ w + v[team])
-        pull, team_pull = x.T @ (alpha * y), per_team(alpha * y)
-        objective = (penalised @ w**2 + v @ v) / 2 + np.maximum(shortfall, 0).sum()
-        bound = alpha.sum() - (penalised @ pull**2 + team_pull @ team_pull) / 2
+
+    def __init__(self, features: np.ndarray, teams: np.ndarray, y: np.ndarray, liked_share: float):
+        numbered, self._starts, self._team = np.unique(teams, return_index=True, return_inverse=True)
+        self._named = numbered >= 0
+        self._x, self._y = np.c_[features, np.ones(len(y))], y
+        self._w, self._v = _start(self._x.shape[1]), np.zeros(len(numbered))
+        self.alpha = min(liked_share, 1 - liked_share) / np.where(y > 0, liked_share, 1 - liked_share) / 2
+        self._loss, self._surplus = np.where(y > 0, 3.0, 0.5), np.where(y > 0, 1.0, 0.5)
+        self._taken = 0
+
+    @property
+    def team_weights(self) -> np.ndarray:
+        return self._v[self._named]
+
+    def follow(self, steps: Sequence[Step]) -> Block:
+        """Take the steps not yet taken. A fresh block replays them all, so tasks need keep no state."""
+        for step in steps[self._taken :]:
+            changes = (step.direction, *self._changes(step))
+            for value, change in zip((self._w, self._v, self.alpha, self._surplus, self._loss), changes):
+                value += step.length * change
+        self._taken = len(steps)
+        return self
+
+    def sums(self) -> np.ndarray:
+        """This block's part of all that the next step depends on, as one flat vector to be added up."""
+        shortfall, theta, centring = self._linearised()
+        root = np.sqrt(1 + self._per_team(theta))
+        coupling = np.add.reduceat(self._x * theta[:, None], self._starts) * (self._named / root)[:, None]
+        reduced = (self._x - (coupling / (root + 1)[:, None])[self._team]) * np.sqrt(theta)[:, None]
+
+        pull, team_pull = self.alpha * self._y, self._per_team(self.alpha * self._y)
+        push, barrier_push = pull + self._y * theta * shortfall, self._y * theta * centring
+        return np.r_[
+            self._v @ self._v / 2 + np.maximum(shortfall, 0).sum(),
+            self.alpha.sum() - team_pull @ team_pull / 2,
+            self.alpha @ self._surplus + (1 - self.alpha) @ self._loss,
+            len(pull),
+            pull @ self._x,
+            push @ self._x - (self._per_team(push) - self._v) / root @ coupling,
+            barrier_push @ self._x - self._per_team(barrier_push) / root @ coupling,
+            (reduced.T @ reduced).ravel(),
+        ]
+
+    def longest(self, step: Step) -> float:
+        """How far the step may go before a variable of this block nears its limit."""
+        _, d_alpha, d_surplus, d_loss = self._changes(step)
+        nearing = [-d_alpha / self.alpha, d_alpha / (1 - self.alpha), -d_surplus / self._surplus, -d_loss / self._loss]
+        return 0.99 / np.max(nearing, initial=0.99)
+
+    def _per_team(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._team, values) * self._named
+
+    def _linearised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shortfall = 1 - self._y * (self._x @ self._w + self._v[self._team])
+        theta = 1 / (self._surplus / self.alpha + self._loss / (1 - self.alpha))
+        return shortfall, theta, 1 / self.alpha - 1 / (1 - self.alpha)
+
+    def _changes(self, step: Step) -> tuple[np.ndarray, ...]:
+        shortfall, theta, centring = self._linearised()
+        left = shortfall + step.barrier * centring - self._y * (self._x @ step.direction)
+        d_v = (self._per_team(self._y * (self.alpha + theta * left)) - self._v) / (1 + self._per_team(theta))
+        d_alpha = theta * (left - self._y * d_v[self._team])
+        d_surplus = (step.barrier - self._surplus * d_alpha) / self.alpha - self._surplus
+        d_loss = (step.barrier + self._loss * d_alpha) / (1 - self.alpha) - self._loss
+        return d_v, d_alpha, d_surplus, d_loss
+
+
+def minimise(
+    sums: Callable[[list[Step]], np.ndarray], longest: Callable[[list[Step], Step], float], features: int, gap: float
+) -> Solution:
+    """Step until the objective is within a relative ``gap`` of the bound.
+
+    After the given steps, ``sums`` adds up :meth:`Block.sums` and ``longest`` takes the least :meth:`Block.longest`.
+    """
+    steps, w = [], _start(features + 1)
+    penalised = np.r_[np.ones(features), 0.0]
+    for _ in range(MAX_STEPS):
+        (objective, bound, slack, rows), vectors = np.split(sums(steps), [4])
+        (pull, push, barrier_push), curvature = np.split(vectors.reshape(-1, features + 1), [3])
+        objective, bound = objective + penalised @ w**2 / 2, bound - penalised @ pull**2 / 2
         if objective <= (1 + gap) * bound:
-            weights = np.zeros(len(centre))
-            weights[varies] = w[:-1]
-            return Margin(weights, w[-1] - centre @ weights, v[numbered >= 0], alpha, objective, bound)
-
-        barrier = (0.1 if step > 0.5 else 0.3) * (alpha @ surplus + (1 - alpha) @ loss) / (2 * len(y))
-        theta = 1 / (surplus / alpha + loss / (1 - alpha))
-        residual = shortfall + barrier / alpha - barrier / (1 - alpha)
-        scaled = x * np.sqrt(theta)[:, None]
-        root = np.sqrt(1 + per_team(theta))
-        coupling = per_team(x * theta[:, None]) / root[:, None]
-        team_side = (team_pull - v + per_team(y * theta * residual)) / root
-        side = pull - penalised * w + x.T @ (y * theta * residual) - coupling.T @ team_side
-        dw = np.linalg.solve(np.diag(penalised) + scaled.T @ scaled - coupling.T @ coupling, side)
-        dv = (team_side - coupling @ dw) / root
-        d_alpha = theta * (residual - y * (x @ dw + dv[team]))
-        d_surplus = (barrier - surplus * d_alpha) / alpha - surplus
-        d_loss = (barrier + loss * d_alpha) / (1 - alpha) - loss
-
-        towards_edge = [-d_alpha / alpha, d_alpha / (1 - alpha), -d_surplus / surplus, -d_loss / loss]
-        step = 0.99 / np.max(towards_edge, initial=0.99)
-        w, v, alpha = w + step * dw, v + step * dv, alpha + step * d_alpha
-        surplus, loss = surplus + step * d_surplus, loss + step * d_loss
+            return Solution(steps, w, objective, bound)
+        barrier = (0.1 if steps and steps[-1].length > 0.5 else 0.3) * slack / (2 * rows)
+        direction = np.linalg.solve(curvature + np.diag(penalised), push + barrier * barrier_push - penalised * w)
+        steps.append(Step(direction, barrier, longest(steps, Step(direction, barrier))))
+        w = w + steps[-1].length * direction
     raise ArithmeticError("the support vector solver did not converge")
+
+
+def minimise_block(features: np.ndarray, teams: np.ndarray, y: np.ndarray, gap: float) -> tuple[Solution, Block]:
+    """Solve a problem that is a single block."""
+    centre, varies = features.mean(axis=0), np.ptp(features, axis=0) > 0
+    block = Block((features - centre)[:, varies], teams, y, (y > 0).mean())
+    found = minimise(lambda steps: block.follow(steps).sums(), lambda _, step: block.longest(step), varies.sum(), gap)
+    weights = np.zeros(len(centre))
+    weights[varies] = found.weights[:-1]
+    return found._replace(weights=np.r_[weights, found.weights[-1] - centre @ weights]), block
+
+
+def _start(width: int) -> np.ndarray:
+    """Weights that call every game not liked."""
+    return np.r_[np.zeros(width - 1), -1.0]

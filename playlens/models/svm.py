@@ -7,33 +7,33 @@ bound on the true one and the scan measures the true objective, so a model is se
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import dense, flat, matrix, numbers, positions, row_chunks, sorted_by, unnest
-from playlens.models.margin import widest_margin
-from playlens.models.moments import INTERCEPT, feature_names, linear_scores
+from playlens.functions.draws import shard
+from playlens.functions.text import texts
+from playlens.models.margin import Block, Step, minimise, minimise_block
+from playlens.models.moments import INTERCEPT, add_vectors, feature_names, linear_scores
 from playlens.operators.features import DEVELOPER_PREFIX
 from playlens.operators.holdings import KEY
 from playlens.operators.labels import LIKED_MINUTES
-from playlens.operators.relational import best_games, parallelism, small_table, spread
-from playlens.operators.tiles import Grid, arrow_schema, block_count, map_tiles
+from playlens.operators.relational import best_games, lookup, parallelism, small_table, spread
+from playlens.operators.tiles import Grid, arrow_schema, block_count, map_blocks, map_tiles
 from playlens.scratch import materialize
 
 # A model is settled once its objective is proven to be within this share of the minimum.
 TOLERANCE = 0.08
 NEW_GAMES_PER_SCAN = 400
-# Users who like more games than this are fitted by MLlib across the cluster instead.
+# The working set of a user who likes more games than this would outgrow a task; the cluster solves it instead.
 LIKED_LIMIT = 20_000
+GAMES_PER_BLOCK = 30_000
 NUMBERS_PER_BLOCK = 8_000_000
 CONTENDERS_PER_TILE = 200_000
 
@@ -62,14 +62,19 @@ class Catalog:
 
 
 def fit(catalog: Catalog, liked: DataFrame) -> DataFrame:
-    """One model for each user who likes some, but not all, games of the catalog."""
+    """Rows of ``user_id``, ``feature`` and ``weight``, intercept included, for the users who like some but not all games."""
     counts = liked.groupBy("user_id").count().where(f"count < {catalog.size}")
-    small = liked.join(counts.where(f"count <= {LIKED_LIMIT}"), "user_id", "left_semi")
-    problems = small.groupBy("user_id").agg(F.collect_list("appid").alias("liked"))
-    models = _settle(catalog, problems.selectExpr("*", "bigint(NULL) AS held_out", "liked AS working"))
-    for user in counts.where(f"count > {LIKED_LIMIT}").toLocalIterator():
-        models = models.unionByName(_fit_across_cluster(catalog, liked, Row(user_id=user.user_id, held_out=None)))
-    return models
+    features = f"array('{INTERCEPT}') || names || transform(teams, team -> '{DEVELOPER_PREFIX}' || team)"
+    rows = (
+        _fit_libraries(catalog, _libraries(liked, counts.where(f"count <= {LIKED_LIMIT}")))
+        .withColumn("names", texts(catalog.names))
+        .selectExpr("user_id", f"explode(map_from_arrays({features}, array(intercept) || weights || team_weights))")
+        .toDF("user_id", "feature", "weight")
+    )
+    for user_id, n_liked in counts.where(f"count > {LIKED_LIMIT}").toLocalIterator():
+        own = liked.where(F.col("user_id") == user_id)
+        rows = rows.unionByName(_fit_across_cluster(catalog, own, n_liked).withColumn("user_id", F.lit(user_id)))
+    return rows.where(f"weight != 0 OR feature = '{INTERCEPT}'")
 
 
 def fit_folds(catalog: Catalog, liked: DataFrame) -> DataFrame:
@@ -78,29 +83,23 @@ def fit_folds(catalog: Catalog, liked: DataFrame) -> DataFrame:
     A fold starts from the working set of the user's full model, which is nearly its own.
     """
     counts = liked.groupBy("user_id").count().where("count > 1")
-    folds = liked.withColumnRenamed("appid", "held_out").join(counts, "user_id")
-    small = folds.where(f"count <= {LIKED_LIMIT}")
-    libraries = small.groupBy("user_id").agg(F.collect_list("held_out").alias("liked"))
-    starts = fit(catalog, small.selectExpr("user_id", "held_out AS appid")).select("user_id", "working")
-    problems = (
-        small.join(libraries, "user_id")
-        .join(starts, "user_id", "left")
-        .selectExpr(*MODEL_KEY, "array_remove(liked, held_out) AS liked", "coalesce(working, liked) AS working")
+    if not counts.where(f"count > {LIKED_LIMIT}").isEmpty():
+        raise ValueError(f"refitting once per game is out of reach for a user who likes over {LIKED_LIMIT} games")
+    libraries = _libraries(liked, counts)
+    starts = _fit_libraries(catalog, libraries.where(f"size(liked) < {catalog.size}")).select("user_id", "working")
+    folds = libraries.join(starts, "user_id", "left").selectExpr("*", "explode(liked) AS held_out")
+    return _settle(
+        catalog,
+        folds.selectExpr(*MODEL_KEY, "array_remove(liked, held_out) AS liked", "coalesce(working, liked) AS working"),
     )
-    models = _settle(catalog, problems)
-    for fold in folds.where(f"count > {LIKED_LIMIT}").toLocalIterator():
-        models = models.unionByName(_fit_across_cluster(catalog, liked, fold))
-    return models
 
 
-def weight_rows(catalog: Catalog, models: DataFrame) -> DataFrame:
-    """Rows of ``user_id``, ``feature`` and ``weight``: each model's intercept and non-zero weights."""
-    features = f"array('{INTERCEPT}') || names || transform(teams, team -> '{DEVELOPER_PREFIX}' || team)"
-    rows = models.withColumn("names", F.lit(catalog.names).cast("array<string>")).selectExpr(
-        "user_id",
-        f"explode(map_from_arrays({features}, array(intercept) || weights || team_weights)) AS (feature, weight)",
-    )
-    return rows.where(f"weight != 0 OR feature = '{INTERCEPT}'")
+def _libraries(liked: DataFrame, users: DataFrame) -> DataFrame:
+    return lookup(liked, users, "user_id", "left_semi").groupBy("user_id").agg(F.collect_list("appid").alias("liked"))
+
+
+def _fit_libraries(catalog: Catalog, libraries: DataFrame) -> DataFrame:
+    return _settle(catalog, libraries.selectExpr("*", "bigint(NULL) AS held_out", "liked AS working"))
 
 
 def recommend(catalog: Catalog, weights: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
@@ -186,29 +185,65 @@ def _refit(models: pa.Table, games: pa.Table, names: Sequence[str], columns: pa.
     if objective <= (1 + TOLERANCE) * model["bound"]:
         return pa.Table.from_pylist([model | {"objective": objective, "settled": True}], columns)
 
-    games = sorted_by(games, "team", "appid")
-    teams, appid = flat(games["team"]).dictionary_encode(), numbers(games["appid"])
+    games, teams, team = _by_team(games)
+    appid = numbers(games["appid"])
     y = np.where(np.isin(appid, model["liked"]), 1.0, -1.0)
-    best = widest_margin(dense(games["features"], names), numbers(teams.indices.fill_null(-1)), y, TOLERANCE / 20)
+    best, block = minimise_block(dense(games["features"], names), team, y, TOLERANCE / 8)
     # Games without influence make room for new ones, but only while the bound still climbs, so nothing can cycle.
-    climbing = best.bound > 1.01 * model["bound"]
-    kept = (y > 0) | (best.support >= 1e-3 * best.support[y < 0].max()) | (not climbing)
-    fitted = best._asdict() | {"working": appid[kept], "teams": teams.dictionary.to_pylist()}
-    return pa.Table.from_pylist([model | fitted | {"bound": max(best.bound, model["bound"])}], columns)
-
-
-def _fit_across_cluster(catalog: Catalog, liked: DataFrame, key: Row) -> DataFrame:
-    own = liked.where((F.col("user_id") == key.user_id) & ~F.col("appid").eqNullSafe(key.held_out))
-    shared = F.transform(F.lit(catalog.names), lambda name: F.coalesce(F.col("features")[name], F.lit(0.0)))
-    rows = catalog.games.join(own, "appid", "left").select(
-        F.expr("double(user_id IS NOT NULL) AS label"),
-        array_to_vector(shared).alias("shared"),
-        F.expr("array_compact(array(team)) AS team"),
+    climbing = best.bound > 1.02 * model["bound"]
+    kept = (y > 0) | (block.alpha >= 1e-3 * block.alpha[y < 0].max()) | (not climbing)
+    fitted = {
+        "working": appid[kept],
+        "weights": best.weights[:-1],
+        "intercept": best.weights[-1],
+        "teams": teams.to_pylist(),
+        "team_weights": block.team_weights,
+        "objective": best.objective,
+        "bound": max(best.bound, model["bound"]),
+    }
+    return pa.Table.from_pylist([model | fitted], columns)
+
+
+def _by_team(games: pa.Table) -> tuple[pa.Table, pa.Array, np.ndarray]:
+    """The games in the order of their developers, these developers, and each game's number among them."""
+    games = sorted_by(games, "team", "appid")
+    teams = flat(games["team"]).dictionary_encode()
+    return games, teams.dictionary, numbers(teams.indices.fill_null(-1))
+
+
+def _fit_across_cluster(catalog: Catalog, liked: DataFrame, n_liked: int) -> DataFrame:
+    """One user's ``feature`` and ``weight`` rows, with every step of the solver a pass over the whole catalog."""
+    # A developer too large for a block becomes one more shared feature. There are at most a thousand of those.
+    sizes = catalog.games.groupBy("team").count().where(f"count > {max(GAMES_PER_BLOCK, catalog.size // 1000)}")
+    large = [row.team for row in sizes.dropna().orderBy("team").collect()]
+    names, share = [*catalog.names, *(DEVELOPER_PREFIX + team for team in large)], n_liked / catalog.size
+    is_large, indicator = F.col("team").isin(large), f"map('{DEVELOPER_PREFIX}' || team, 1D)"
+    tiles = block_count(catalog.size, GAMES_PER_BLOCK)
+    games = catalog.games.join(liked, "appid", "left").select(
+        "appid",
+        F.expr("if(user_id IS NULL, -1D, 1D) AS y"),
+        F.when(is_large, F.expr(f"map_concat(features, {indicator})")).otherwise(F.col("features")).alias("features"),
+        F.when(~is_large, F.col("team")).alias("team"),
     )
-    encoder = CountVectorizer(inputCol="team", outputCol="indicator", vocabSize=(1 << 31) - 1).fit(rows)
-    assembler = VectorAssembler(inputCols=["shared", "indicator"], outputCol="features")
-    learner = LinearSVC(regParam=1 / catalog.size, standardization=False, maxIter=1000, tol=1e-9)
-    model = learner.fit(assembler.transform(encoder.transform(rows)))
-    weights, width = model.coefficients.toArray().tolist(), len(catalog.names)
-    fitted = (weights[:width], model.intercept, encoder.vocabulary, weights[width:])
-    return small_table(rows.sparkSession, [(key.user_id, key.held_out, None, None, *fitted, None, None, True)], _MODEL)
+    games = materialize(games.withColumn("tile", shard(tiles, F.expr("coalesce(team, string(appid))"))))
+
+    def per_block(steps: list[Step], report: Callable[[Block, pa.Array], dict], schema: str) -> DataFrame:
+        def work(rows: pa.Table) -> dict:
+            rows, teams, team = _by_team(rows)
+            block = Block(dense(rows["features"], names), team, numbers(rows["y"]), share)
+            return report(block.follow(steps), teams)
+
+        return map_blocks(games, tiles, work, schema)
+
+    def sums(steps: list[Step]) -> np.ndarray:
+        return add_vectors(per_block(steps, lambda block, _: {"part": [block.sums()]}, "part ARRAY<DOUBLE>"))
+
+    def longest(steps: list[Step], step: Step) -> float:
+        lengths = per_block(steps, lambda block, _: {"length": [block.longest(step)]}, "length DOUBLE")
+        return lengths.selectExpr("min(length)").first()[0]
+
+    best = minimise(sums, longest, len(names), TOLERANCE)
+    schema = "feature STRING, weight DOUBLE"
+    of_teams = per_block(best.steps, lambda block, teams: {"feature": teams, "weight": block.team_weights}, schema)
+    shared = small_table(games.sparkSession, list(zip([*names, INTERCEPT], best.weights)), schema)
+    return of_teams.selectExpr(f"'{DEVELOPER_PREFIX}' || feature AS feature", "weight").unionByName(shared)

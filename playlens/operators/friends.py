@@ -21,14 +21,15 @@ def friend_edges(friend_lists: DataFrame) -> DataFrame:
 def reachable_users(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Everybody whom the edges lead to from ``seeds``, with the ``depth`` of the shortest way.
 
-    The search goes level by level until nobody new appears. Each level is written once and never rewritten.
+    The search goes level by level until nobody new appears. Every level starts from a stored table, so its plan is
+    as short as the first one's, and a hub's many mentions collapse before the shuffle.
     """
     edges = materialize(edges)
     frontier = reached = materialize(distinct_users(seeds).withColumn("depth", F.lit(0)))
     depth = 0
     while depth != max_depth and not frontier.isEmpty():
+        friends = edges.join(frontier, "user_id").selectExpr("friend_id AS user_id", "depth + 1 AS depth")
+        reached = materialize(reached.unionByName(friends).groupBy("user_id").agg(F.expr("min(depth) AS depth")))
         depth += 1
-        friends = edges.join(frontier, "user_id").selectExpr("friend_id AS user_id", "depth + 1 AS depth").distinct()
-        frontier = materialize(friends.join(reached, "user_id", "left_anti"))
-        reached = reached.unionByName(frontier)
+        frontier = reached.where(f"depth = {depth}")
     return reached

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators.holdings import game_means, played_only
 from playlens.operators.quantiles import group_centres, percentiles
-from playlens.operators.relational import lookup, small_table
+from playlens.operators.relational import in_units, lookup, small_table
 
 SCHEMES = {
     "ratio_rating": "(minutes + 1) / (mean_played + 1)",
@@ -31,7 +31,8 @@ def playtime_ratings(holdings: DataFrame) -> DataFrame:
 
 def level(rating: str, cuts: Sequence[float]) -> Column:
     """1 plus the number of cuts at or below the rating. Both are rounded, so that equal ratings share a level."""
-    return F.expr(" + ".join(["1", *(f"int(round({rating}, 9) >= round({cut!r}D, 9))" for cut in cuts)]))
+    reached = (f"int({in_units(rating, 9)} >= {in_units(f'{cut!r}D', 9)})" for cut in cuts)
+    return F.expr(" + ".join(["1", *reached]))
 
 
 def with_levels(

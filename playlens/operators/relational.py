@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlens.functions.draws import shard
+from playlens.functions.text import texts
 from playlens.scratch import materialize
 
+RANKED_LIST = "user_id STRING, rank INT, appid BIGINT, score DOUBLE"
+
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
@@ -56,9 +59,14 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return best(rows, by)
 
 
+def in_units(value: str, decimals: int) -> str:
+    """SQL for the value in whole units of its last decimal, rounded half up. Far cheaper per row than ``round``."""
+    return f"(signum({value}) * floor(abs({value}) * 1e{decimals} + 0.5D))"
+
+
 def best_games(scores: DataFrame, k: int, decimals: int | None = 6) -> DataFrame:
     """Each user's ``k`` best games. Scores that agree to ``decimals`` places tie, and the lower appid wins."""
-    score = F.col("score") if decimals is None else F.round("score", decimals)
+    score = F.col("score") if decimals is None else F.expr(in_units("score", decimals))
     others = [name for name in scores.columns if name not in ("user_id", "appid")]
     return top_k(scores, ["user_id"], [score.desc(), "appid"], k).select("user_id", "rank", "appid", *others)
 
@@ -105,7 +113,7 @@ def for_each_user(rows: DataFrame, users: DataFrame, inline_limit: int = 1000) -
     users = users.select("user_id")
     few = [row.user_id for row in users.limit(inline_limit + 1).collect()]
     if len(few) <= inline_limit:
-        return rows.select(F.explode(F.lit(few).cast("array<string>")).alias("user_id"), "*")
+        return rows.select(F.explode(texts(few)).alias("user_id"), "*")
     shards = parallelism(rows)
     packs = users.groupBy(shard(users.count() // inline_limit, "user_id")).agg(F.collect_list("user_id").alias("_users"))
     copies = packs.select("_users", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,9 @@ from pyspark.sql.types import StructType
 from playlens.functions.draws import shard
 
 
-def block_count(size: float, per_block: float, at_least: int = 1) -> int:
-    return max(at_least, math.ceil(size / per_block))
+def block_count(size: float, per_block: float, at_least: int = 1, multiple_of: int = 1) -> int:
+    """How many blocks keep each below ``per_block``. A multiple of the number of cores leaves none of them idle."""
+    return multiple_of * math.ceil(max(at_least, size / per_block) / multiple_of)
 
 
 @dataclass(frozen=True)
@@ -74,5 +76,6 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
     return rows.mapInArrow(lambda batches: (pa.record_batch(work(batch), schema=columns) for batch in batches), schema)
 
 
+@cache
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -67,6 +67,16 @@ def merge_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return merged.selectExpr("appid", "app_name", _SUCCESS, _TYPE, "tags", "outcome")
 
 
+def item_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store name and description of each valid game that has one: the corpus of the text jobs."""
+    return catalog.descriptions(Inputs(spark, data_dir).games())
+
+
+def item_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All genres of each valid game."""
+    return Inputs(spark, data_dir).games().selectExpr("appid", "coalesce(genres, array()) AS genres")
+
+
 def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of games by their first genre."""
     return statistics.genre_distribution(catalog.apps(Inputs(spark, data_dir).table("catalog_records")))

@@ -54,6 +54,12 @@ FROM firsts
 UNION ALL
 SELECT appid, app_name, true, app_type, tags, 'inserted' FROM built ANTI JOIN firsts USING (appid)"""
 
+ITEM_DESCRIPTIONS = f"""
+WITH {GAMES}
+SELECT appid, d.name AS store_name, d.detailed_description AS text FROM games WHERE text IS NOT NULL"""
+
+ITEM_GENRES = f"WITH {GAMES} SELECT appid, coalesce(genres, []) AS genres FROM games"
+
 GENRE_DISTRIBUTION = f"""
 WITH {GAMES},
 counts AS (SELECT genres[1] AS genre, count(*) AS n FROM games WHERE genre IS NOT NULL AND categories IS NOT NULL

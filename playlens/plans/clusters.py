@@ -36,7 +36,8 @@ def cluster_members(spark: SparkSession, data_dir: str, cluster: int = 0, k: int
 def recommend_by_cluster(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """For each requesting user, every game that shares a cluster with one they play."""
     data = Inputs(spark, data_dir)
-    return kmodes.recommend(kmodes.cluster(data.encoded_profiles(), [k]), data.plays(), data.requesters())
+    users = data.requesters()
+    return kmodes.recommend(kmodes.cluster(data.encoded_profiles(), [k]), data.plays(users), users)
 
 
 def cluster_recall(spark: SparkSession, data_dir: str, k: int = 40, draws: int = 10_000) -> DataFrame:

@@ -64,10 +64,10 @@ FROM (SELECT basis, abs(coalesce({prediction}) - r) AS miss FROM completed)"""
 
 
 def _schemes(columns: str, every: int, prediction: str, levels: int) -> str:
-    schemes = [("log", "log_rating", None), ("log_levels", "log_rating", levels), ("ratio_levels", "ratio_rating", levels)]
+    schemes = [("log", "log", None), ("log_levels", "log", levels), ("ratio_levels", "ratio", levels)]
     return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS scheme, {columns} FROM ({_holdout(rating, every, prediction, cut)})"
-        for name, rating, cut in schemes
+        f"SELECT '{name}' AS scheme, {columns} FROM ({_holdout(scale + '_rating', every, prediction, cut)})"
+        for name, scale, cut in schemes
     )
 
 
@@ -88,6 +88,14 @@ SELECT user_id, appid, rank, rank IS NOT NULL AS hit, count(rank) OVER (PARTITIO
     count(*) OVER (PARTITION BY user_id) AS user_expected
 FROM requested LEFT JOIN lists USING (user_id, appid)"""
 
+UNSEEN_CANDIDATES = f"WITH {RATINGS}, {REQUESTS}, known AS (SELECT * FROM plays) {_CANDIDATES}"
+
+CO_RATED = f"""
+WITH {RATINGS}, {REQUESTS}
+SELECT a.user_id, b.user_id AS other_id, appid, a.log_rating AS rating, b.log_rating AS other_rating
+FROM ratings a JOIN ratings b USING (appid)
+WHERE a.user_id != b.user_id AND a.user_id IN (SELECT user_id FROM requesters)"""
+
 USER_SIMILARITY = f"""
 WITH {RATINGS}, {_predictions(_LOGS, "SELECT * FROM rec_requests")}
 SELECT * FROM alike WHERE user_id != other_id"""

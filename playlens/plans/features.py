@@ -96,7 +96,8 @@ def dominant_topics(spark: SparkSession, data_dir: str, k: int = 50) -> DataFram
 def catalog_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requesting user's labels for every playable game."""
     data = Inputs(spark, data_dir)
-    return labels.catalog_labels(data.trusted_plays(), profiles.playable_games(data.games()), data.requesters())
+    users = data.requesters()
+    return labels.catalog_labels(data.trusted_plays(users), profiles.playable_games(data.games()), users)
 
 
 def forest_training_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -31,15 +31,17 @@ class Inputs:
     def records(self) -> DataFrame:
         return libraries.sound_records(self.table("library_lines"))
 
-    def holdings(self) -> DataFrame:
-        return holdings.current_holdings(self.table("playtimes"))
+    def holdings(self, users: DataFrame | None = None) -> DataFrame:
+        """Everybody's holdings, or those of ``users``, whose entries are then picked out before the shuffle."""
+        log = self.table("playtimes")
+        return holdings.current_holdings(log if users is None else holdings.of_users(log, users))
 
-    def plays(self) -> DataFrame:
-        return holdings.played_only(self.holdings())
+    def plays(self, users: DataFrame | None = None) -> DataFrame:
+        return holdings.played_only(self.holdings(users))
 
-    def trusted_plays(self) -> DataFrame:
+    def trusted_plays(self, users: DataFrame | None = None) -> DataFrame:
         """The plays whose minutes may serve as labels."""
-        return holdings.without_games(self.plays(), self.table("blocked_apps"))
+        return holdings.without_games(self.plays(users), self.table("blocked_apps"))
 
     def ratings(self) -> DataFrame:
         return ratings.playtime_ratings(self.holdings())

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
 
 from playlens.session import get_session
+from tests import odd_rows
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +19,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = get_session(cores=4, memory="4g", settings=settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("executor")):
+        session = get_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,3 +39,18 @@ def data_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), odd_rows.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
