@@ -11,6 +11,7 @@ from dataclasses import fields
 
 from playlens.jobs.importing import RawFiles, import_files
 from playlens.plans.index import all_plans
+from playlens.scratch import temporary_tables
 from playlens.session import get_session
 from playlens.sources import formats
 from playlens.sources.store import publish
@@ -59,12 +60,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("playlens").setLevel(logging.INFO)
     spark = get_session(args.cores)
 
-    if args.command == "import":
-        import_files(spark, RawFiles(*(getattr(args, source.name) for source in fields(RawFiles))), args.data_dir)
-        return
-    plan = all_plans()[args.command]
-    result = plan(spark, args.data_dir, **{option.name: getattr(args, option.name) for option in _options(plan)})
-    if args.out:
-        publish(result, args.out, FORMATS[args.format])
-    else:
-        result.show(40, truncate=40)
+    with temporary_tables(spark):
+        if args.command == "import":
+            raw = RawFiles(*(getattr(args, source.name) for source in fields(RawFiles)))
+            import_files(spark, raw, args.data_dir)
+            return
+        plan = all_plans()[args.command]
+        result = plan(spark, args.data_dir, **{option.name: getattr(args, option.name) for option in _options(plan)})
+        if args.out:
+            publish(result, args.out, FORMATS[args.format])
+        else:
+            result.show(40, truncate=40)

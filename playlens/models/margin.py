@@ -43,7 +43,8 @@ class Block:
     def __init__(self, features: np.ndarray, teams: np.ndarray, y: np.ndarray, liked_share: float):
         numbered, self._starts, self._team = np.unique(teams, return_index=True, return_inverse=True)
         self._named = numbered >= 0
-        self._x, self._y = np.c_[features, np.ones(len(y))], y
+        self._x, self._y = np.ascontiguousarray(np.c_[features, np.ones(len(y))]), y
+        self._buffer = np.empty_like(self._x)
         self._w, self._v = _start(self._x.shape[1]), np.zeros(len(numbered))
         self.alpha = min(liked_share, 1 - liked_share) / np.where(y > 0, liked_share, 1 - liked_share) / 2
         self._loss, self._surplus = np.where(y > 0, 3.0, 0.5), np.where(y > 0, 1.0, 0.5)
@@ -66,8 +67,12 @@ class Block:
         """This block's part of all that the next step depends on, as one flat vector to be added up."""
         shortfall, theta, centring = self._linearised()
         root = np.sqrt(1 + self._per_team(theta))
-        coupling = np.add.reduceat(self._x * theta[:, None], self._starts) * (self._named / root)[:, None]
-        reduced = (self._x - (coupling / (root + 1)[:, None])[self._team]) * np.sqrt(theta)[:, None]
+        coupling = np.add.reduceat(np.multiply(self._x, theta[:, None], out=self._buffer), self._starts)
+        coupling *= (self._named / root)[:, None]
+        reduced = np.take(coupling, self._team, axis=0, out=self._buffer, mode="clip")
+        reduced *= (-1 / (root + 1))[self._team, None]
+        reduced += self._x
+        reduced *= np.sqrt(theta)[:, None]
 
         pull, team_pull = self.alpha * self._y, self._per_team(self.alpha * self._y)
         push, barrier_push = pull + self._y * theta * shortfall, self._y * theta * centring

@@ -40,9 +40,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     """Join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's partition over
-    many tasks. It cannot split a join that reuses an aggregate's partitioning, so that partitioning is dropped.
+    many tasks. It cannot split a join that reuses an aggregate's partitioning, so the key's hash is added as a
+    second join key, which gives the table a shuffle of its own.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS _key_hash") for side in (rows, table))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_FOLDER = f"playlens-{uuid.uuid4().hex}"
+_to_remove: ContextVar[list[str]] = ContextVar("to_remove")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -35,4 +39,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
+    _to_remove.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` wrote inside the block, and nothing else.
+
+    Results may read from those tables, so store or collect them before the block ends.
+    """
+    written: list[str] = []
+    token = _to_remove.set(written)
+    try:
+        yield
+    finally:
+        _to_remove.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

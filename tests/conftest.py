@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
+        # The tables are small, so the quick compiler alone finishes sooner.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -30,7 +30,7 @@ def cells(table: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     return table.to_numpy()[table.index.get_indexer(rows.user_id), table.columns.get_indexer(rows.appid)]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def odd_model(spark, odd_dir):
     return neighbours.fit(Inputs(spark, odd_dir).stored_ratings("user_id", "appid", *SCHEMES), SCHEMES)
 
@@ -75,7 +75,7 @@ def test_in_sample_predictions_agree_with_the_dense_formula(odd_dir, odd_model,
     ratings = sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir)
     assert 1 < (ratings.groupby("user_id").size() > 7).sum() < 20
     found = in_sample.predict_own_ratings(odd_model, hit_players).toPandas()
-    assert len(found) == len(ratings)
+    assert len(found) == len(ratings) and odd_model.giants is not None
     for scheme in SCHEMES:
         assert np.abs(found[f"prediction_{scheme}"] - cells(dense_predictions(ratings, scheme), found)).mean() < mean_gap
 

@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import itertools
 import json
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -118,6 +121,18 @@ def test_raw_files_are_imported_and_reported_from_the_command_line(spark, tmp_pa
     assert rows_of(Store(spark, tmp_path / "out", "draw INT, user_id STRING", CSV).read()) == [(1, "u1"), (2, "u1")]
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    (path, *_) = scratch.materialize(spark.range(3)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark):
+    def folder_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    earlier = folder_of(scratch.materialize(spark.range(3)))
+    with scratch.temporary_tables(spark):
+        inside = folder_of(scratch.materialize(spark.range(3)))
+        assert inside.exists() and inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert earlier.exists() and not inside.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
