@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few NumPy helpers that run inside tasks travel with those tasks, so executors need no copy of the package.
 # Such helpers name what they call directly: naming it through its module would send that whole module along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 _flag(option.name),
                 default=option.default,
-                type=str if isinstance(option.default, str | None) else json.loads,
+                type=str if option.annotation.startswith("str") else json.loads,
                 nargs="+" if isinstance(option.default, tuple) else None,
                 help=None if option.default is None else "default: %(default)s",
             )

@@ -53,7 +53,6 @@ def recall(plays: DataFrame, clusters: DataFrame, draws: DataFrame, seed: int =
 
 def sweep(plays: DataFrame, clusters: DataFrame, ks: Sequence[int], draws: DataFrame, seed: int = 0) -> DataFrame:
     """Mean recall and total distance for each ``k``, all judged on the same draws and splits."""
-    draws = materialize(draws)
     drawn, n_draws = drawn_plays(plays, draws, seed), draws.count()
     missing = drawn.select("appid").distinct().join(clusters, "appid", "left_anti").count()
     # A draw without clustered games has recall 1, so only the shortfalls need adding up.
@@ -74,10 +73,10 @@ def sweep(plays: DataFrame, clusters: DataFrame, ks: Sequence[int], draws: DataF
     )
 
 
-def game_cohesion(plays: DataFrame, groups: DataFrame, by: str) -> DataFrame:
-    """Each game's ``players`` and ``game_score``: the mean number of games of its group that they play, itself too."""
+def game_cohesion(plays: DataFrame, groups: DataFrame, by: str, include_self: bool = True) -> DataFrame:
+    """Each game's ``players`` and ``game_score``: the mean number of games of its group that they play."""
     grouped = materialize(plays.join(groups, "appid").select("user_id", "appid", by))
-    breadth = grouped.groupBy("user_id", by).agg(F.expr("count(*) AS in_group"))
+    breadth = grouped.groupBy("user_id", by).agg(F.expr(f"count(*) - {int(not include_self)} AS in_group"))
     scores = (
         lookup(grouped, breadth, ["user_id", by])
         .groupBy("appid")
@@ -86,9 +85,9 @@ def game_cohesion(plays: DataFrame, groups: DataFrame, by: str) -> DataFrame:
     return groups.select("appid", by).join(scores, "appid", "left").fillna(0, ["players", "game_score"])
 
 
-def cluster_cohesion(plays: DataFrame, clusters: DataFrame) -> DataFrame:
+def cluster_cohesion(plays: DataFrame, clusters: DataFrame, include_self: bool = True) -> DataFrame:
     """:func:`game_cohesion` by cluster, with the mean of each cluster's games as ``cluster_score``."""
-    games = materialize(game_cohesion(plays, clusters, "cluster"))
+    games = materialize(game_cohesion(plays, clusters, "cluster", include_self))
     means = games.groupBy("cluster").agg(F.expr("avg(game_score) AS cluster_score"))
     return lookup(games, means, "cluster").select(*games.columns, "cluster_score")
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.models import forest
-from playlens.operators.relational import lookup
 from playlens.operators.sampling import split_random
 from playlens.scratch import materialize
 

@@ -51,7 +51,7 @@ def linear_hits(design: DataFrame, labels: DataFrame, k: int = 50) -> DataFrame:
 
 
 def svm_hits(design: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
-    """Leave-one-out for the support vector classifier, refitted for every liked game.
+    """Leave-one-out for the support vector classifier, refitted for each of the plays marked as ``liked``.
 
     A user's only liked game leaves nothing to learn from: it has no score and no rank, and is a miss.
     """

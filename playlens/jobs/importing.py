@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import libraries
 from playlens.operators.relational import number_rows, small_table
 from playlens.sources import files, schemas
-from playlens.sources.store import text_store
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,10 @@ def import_files(spark: SparkSession, raw: RawFiles, data_dir: str) -> None:
     if raw.app_list:
         parts["app_list"].append(files.read_app_list(spark, raw.app_list))
     if raw.user_ids:
-        parts["user_id_lines"].append(text_store(spark, raw.user_ids).read())
+        parts["user_id_lines"].append(files.read_text(spark, raw.user_ids))
     for ledger, path in (("users", raw.user_ledger), ("apps", raw.app_ledger), ("pages", raw.page_ledger)):
         if path:
-            parts["crawl_ledger"].append(text_store(spark, path).read().withColumn("ledger", F.lit(ledger)))
+            parts["crawl_ledger"].append(files.read_text(spark, path).withColumn("ledger", F.lit(ledger)))
     for table, path, column in (
         ("rec_requests", raw.requesters, "key AS user_id"),
         ("blocked_apps", raw.blocked_apps, "bigint(key) AS appid"),

@@ -41,7 +41,7 @@ def harvest_member_ids(
     harvest = Store(spark, member_links, "page_url STRING, link_no INT, href STRING, user_id STRING")
     ledger = text_store(spark, page_ledger)
 
-    unnoted = ledgers.unfinished(pages.listed_member_pages(saved_pages), "url", ledger.read())
+    unnoted = ledgers.unfinished(pages.listed_member_pages(saved_pages, site), "url", ledger.read())
     unfinished = unnoted.join(harvest.read().selectExpr("page_url AS url").distinct(), "url", "left_anti")
     links = pages.member_links(unfinished, site, keep_empty_pages=True)
     harvest.append(pages.resolve_members(links, pages.profile_ids(saved_pages, site)))

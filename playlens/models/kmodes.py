@@ -1,6 +1,8 @@
 """k-modes clustering of categorical profiles (Huang, 1998).
 
-A profile is a list of tokens: one for each single-valued attribute, then one for each indicator that is present.
+A profile is a list of tokens: one for each attribute, then one for each indicator that is present. Null is a value
+like any other, and a whole list of developers or publishers is one value.
+
 An iteration is one pass over the games: tasks assign them to the nearest mode, and Spark counts the tokens of each
 cluster and picks the new modes. Only the modes are collected. Several cluster counts share the same passes.
 """
@@ -18,13 +20,23 @@ from pyspark.sql import functions as F
 
 from playlens.functions.arrays import ArrowColumn, numbers, positions, unnest
 from playlens.functions.draws import uniform
-from playlens.operators.features import CODES
+from playlens.operators.features import with_indicators
 from playlens.operators.holdings import KEY, of_users
 from playlens.operators.relational import lookup, small_table, spread
 from playlens.operators.tiles import block_count, map_batches
 from playlens.scratch import materialize
 
-ATTRIBUTES = ["windows", "mac", "linux", "price", *CODES]
+ATTRIBUTES = [
+    "windows",
+    "mac",
+    "linux",
+    "price",
+    "developers",
+    "publishers",
+    "has_achievements",
+    "is_free",
+    "year_text",
+]
 SEED_POOL = 2000
 GAMES_PER_LANE = 5_000_000
 
@@ -34,11 +46,11 @@ Mode = tuple[str, ...]
 _MEMBER = "+"
 
 
-def cluster(encoded: DataFrame, ks: Sequence[int], seed: int = 0, max_iterations: int = 100) -> DataFrame:
+def cluster(profiles: DataFrame, ks: Sequence[int], seed: int = 0, max_iterations: int = 100) -> DataFrame:
     """Each game's ``cluster`` and its ``distance`` to the cluster's mode, for every number of clusters ``k``."""
-    single = ", ".join(f"'{name}=' || coalesce(string({name}), '')" for name in ATTRIBUTES)
+    single = ", ".join(f"'{name}=' || to_json(array({name}))" for name in ATTRIBUTES)
     tokens = f"array({single}, '{_MEMBER}') || transform(indicators, name -> '{_MEMBER}' || name) AS tokens"
-    games = materialize(encoded.selectExpr("appid", tokens))
+    games = materialize(with_indicators(profiles).selectExpr("appid", tokens))
 
     modes = _starting_modes(games, ks, seed)
     moving, lanes = dict(modes), block_count(games.count(), GAMES_PER_LANE)
@@ -152,10 +164,11 @@ def sizes(clusters: DataFrame, k: int) -> DataFrame:
     return every.join(filled, "cluster", "left").fillna(0)
 
 
-def summary(clusters: DataFrame, encoded: DataFrame, k: int) -> DataFrame:
+def summary(clusters: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """The :func:`sizes`, with the indicators that more than half of a cluster's games have."""
     totals = sizes(clusters, k)
-    features = clusters.join(encoded, "appid").selectExpr("cluster", "explode(indicators) AS feature")
+    marked = clusters.join(with_indicators(profiles), "appid")
+    features = marked.selectExpr("cluster", "explode(indicators) AS feature")
     typical = features.groupBy("cluster", "feature").count().join(totals, "cluster").where("2 * count > games")
     listed = typical.groupBy("cluster").agg(F.expr("sort_array(collect_list(feature)) AS typical"))
     return totals.join(listed, "cluster", "left").selectExpr(
@@ -163,9 +176,9 @@ def summary(clusters: DataFrame, encoded: DataFrame, k: int) -> DataFrame:
     )
 
 
-def members(clusters: DataFrame, encoded: DataFrame, number: int) -> DataFrame:
+def members(clusters: DataFrame, profiles: DataFrame, number: int) -> DataFrame:
     """The names of the games in one cluster."""
-    return clusters.where(F.col("cluster") == number).join(encoded, "appid").select("appid", "ascii_name", "distance")
+    return clusters.where(F.col("cluster") == number).join(profiles, "appid").select("appid", "ascii_name", "distance")
 
 
 def recommend(clusters: DataFrame, plays: DataFrame, users: DataFrame) -> DataFrame:

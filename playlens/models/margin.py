@@ -135,7 +135,7 @@ def minimise(
 
 def minimise_block(features: np.ndarray, teams: np.ndarray, y: np.ndarray, gap: float) -> tuple[Solution, Block]:
     """Solve a problem that is a single block."""
-    centre, varies = features.mean(axis=0), np.ptp(features, axis=0) > 0
+    centre, varies = features.min(axis=0), np.ptp(features, axis=0) > 0
     block = Block((features - centre)[:, varies], teams, y, (y > 0).mean())
     found = minimise(lambda steps: block.follow(steps).sums(), lambda _, step: block.longest(step), varies.sum(), gap)
     weights = np.zeros(len(centre))

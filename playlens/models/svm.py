@@ -23,8 +23,7 @@ from playlens.models.margin import Block, Step, minimise, minimise_block
 from playlens.models.moments import INTERCEPT, add_vectors, feature_names, linear_scores
 from playlens.operators.features import DEVELOPER_PREFIX
 from playlens.operators.holdings import KEY
-from playlens.operators.labels import LIKED_MINUTES
-from playlens.operators.relational import best_games, lookup, parallelism, small_table, spread
+from playlens.operators.relational import best_games, lookup, parallelism, small_table
 from playlens.operators.tiles import Grid, arrow_schema, block_count, map_blocks, map_tiles
 from playlens.scratch import materialize
 
@@ -36,6 +35,7 @@ LIKED_LIMIT = 20_000
 GAMES_PER_BLOCK = 30_000
 NUMBERS_PER_BLOCK = 8_000_000
 CONTENDERS_PER_TILE = 200_000
+MODELS_PER_TASK = 24
 
 MODEL_KEY = ["user_id", "held_out"]
 _MODEL = """user_id STRING, held_out BIGINT, liked ARRAY<BIGINT>, working ARRAY<BIGINT>,
@@ -58,11 +58,12 @@ class Catalog:
         return cls(games, feature_names(games), games.count())
 
     def liked(self, plays: DataFrame) -> DataFrame:
-        return plays.where(f"minutes > {LIKED_MINUTES}").join(self.games, "appid", "left_semi").select(*KEY)
+        """The plays of these games that are marked as ``liked``."""
+        return plays.where("liked").join(self.games, "appid", "left_semi").select(*KEY)
 
 
 def fit(catalog: Catalog, liked: DataFrame) -> DataFrame:
-    """Rows of ``user_id``, ``feature`` and ``weight``, intercept included, for the users who like some but not all games."""
+    """Rows of ``user_id``, ``feature`` and ``weight``, with intercepts, for users who like some but not all games."""
     counts = liked.groupBy("user_id").count().where(f"count < {catalog.size}")
     features = f"array('{INTERCEPT}') || names || transform(teams, team -> '{DEVELOPER_PREFIX}' || team)"
     rows = (
@@ -105,16 +106,15 @@ def _fit_libraries(catalog: Catalog, libraries: DataFrame) -> DataFrame:
 def recommend(catalog: Catalog, weights: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
     """Each user's ``k`` unplayed games with the widest margin, with ``n_liked`` and the weights' ``objective``."""
     design = catalog.games.withColumnRenamed("team", "developer")
-    scores = materialize(linear_scores(design, weights).join(plays, KEY, "left"))
-    liked = f"minutes > {LIKED_MINUTES}"
+    scores = materialize(linear_scores(design, weights).join(plays.select(*KEY, "liked"), KEY, "left"))
     losses = scores.groupBy("user_id").agg(
-        F.expr(f"count_if({liked}) AS n_liked"), F.expr(f"sum(greatest(0D, 1 - if({liked}, score, -score))) AS loss")
+        F.expr("count_if(liked) AS n_liked"), F.expr("sum(greatest(0D, 1 - if(liked, score, -score))) AS loss")
     )
     penalties = weights.groupBy("user_id").agg(
         F.expr(f"sum(if(feature = '{INTERCEPT}', 0D, weight * weight)) / 2 AS penalty")
     )
     summary = losses.join(penalties, "user_id").selectExpr("user_id", "n_liked", "penalty + loss AS objective")
-    return best_games(scores.where("minutes IS NULL").drop("minutes"), k).join(summary, "user_id")
+    return best_games(scores.where("liked IS NULL").drop("liked"), k).join(summary, "user_id")
 
 
 def margins(models: pa.Table, features: np.ndarray, teams: pa.DictionaryArray) -> np.ndarray:
@@ -152,7 +152,8 @@ def _settle(catalog: Catalog, problems: DataFrame) -> DataFrame:
         grid = Grid(block_count(load, CONTENDERS_PER_TILE, min(parallelism(models), count // 16 + 1)), shelves)
         sides = grid.along_row(models, *MODEL_KEY), grid.along_column(catalog.games, "appid")
         contenders = map_tiles(*sides, grid.size, partial(_scan, names=names, shelves=shelves), _CONTENDER)
-        own, others = (spread(side, *MODEL_KEY).groupBy(*MODEL_KEY) for side in (models, contenders))
+        tasks = block_count(count, MODELS_PER_TASK, at_least=min(count, parallelism(models)))
+        own, others = (side.repartition(tasks, *MODEL_KEY).groupBy(*MODEL_KEY) for side in (models, contenders))
         refitted = own.cogroup(others).applyInArrow(lambda model, games: _refit(model, games, names, columns), _MODEL)
         models = materialize(refitted)
         settled.append(models.where("settled"))

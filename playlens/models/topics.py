@@ -59,7 +59,7 @@ def fit(documents: DataFrame, stop_words: DataFrame, k: int = 50, terms: int = 1
     """Learn ``k`` topics over a vocabulary of ``terms``. A document without any of them gets even weights."""
     documents = materialize(documents.fillna({"text": ""}))
     kept = [name for name in documents.columns if name != "text"]
-    vocabulary = text.term_counts(documents, stop_words, terms)[1]
+    vocabulary = text.vocabulary(documents, stop_words, terms)
     if not vocabulary:
         return Topics(k, vocabulary, None, documents.selectExpr(*kept, f"array_repeat(1D / {k}, {k}) AS weights"))
 

@@ -86,7 +86,7 @@ def combine_features(blocks: Mapping[str, DataFrame]) -> DataFrame:
 
 def with_indicators(profiles: DataFrame) -> DataFrame:
     """Add ``indicators`` to categorical profiles: the sorted names of their genres, categories, tags and type."""
-    return profiles.selectExpr("*", f"{_INDICATORS} AS indicators")
+    return profiles.withColumn("indicators", F.expr(_INDICATORS))
 
 
 def with_label_codes(profiles: DataFrame) -> DataFrame:
@@ -107,5 +107,5 @@ def with_label_codes(profiles: DataFrame) -> DataFrame:
 
 
 def encoded_profiles(profiles: DataFrame) -> DataFrame:
-    """Categorical profiles with their codes and indicators, as clustering and forests take them."""
+    """Categorical profiles with their codes and indicators, as forests take them."""
     return with_indicators(with_label_codes(profiles))

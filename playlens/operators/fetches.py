@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import markup
@@ -18,15 +18,11 @@ REQUIRED_ENDPOINTS = ("schema", "details")
 _ANY_OBJECT = "_unused STRING"
 
 
-def _tags(html: str) -> Column:
-    block = F.coalesce(F.get(markup.div_contents(html, TAG_BLOCK), 0), F.lit(""))
-    return F.transform(markup.anchor_texts(block), trimmed)
-
-
-def store_page_tags(fetches: DataFrame) -> DataFrame:
+def store_page_tags(fetches: DataFrame, css_class: str = TAG_BLOCK) -> DataFrame:
     """The players' tags on each app's newest saved store page, in page order."""
+    block = F.coalesce(F.get(markup.div_contents("body", css_class), 0), F.lit(""))
     pages = fetches.where("endpoint = 'store' AND body IS NOT NULL")
-    tagged = pages.select("appid", "fetch_id", _tags("body").alias("tags"))
+    tagged = pages.select("appid", "fetch_id", F.transform(markup.anchor_texts(block), trimmed).alias("tags"))
     return keep_last(tagged, ["appid"], "fetch_id").drop("fetch_id")
 
 

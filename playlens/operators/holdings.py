@@ -43,10 +43,8 @@ def unplayed_games(users: DataFrame, games: DataFrame, plays: DataFrame) -> Data
 
 def game_means(holdings: DataFrame) -> DataFrame:
     """Each played game's mean minutes over its players and over all its owners."""
-    totals = holdings.groupBy("appid").agg(
-        F.expr("count(*) AS owners"), F.expr("count_if(minutes > 0) AS players"), F.expr("sum(minutes) AS total_minutes")
-    )
-    return means_of_totals(totals)
+    totals = ["count(*) AS owners", "count_if(minutes > 0) AS players", "sum(minutes) AS total_minutes"]
+    return means_of_totals(holdings.groupBy("appid").agg(*map(F.expr, totals)))
 
 
 def means_of_totals(totals: DataFrame) -> DataFrame:

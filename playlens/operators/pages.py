@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import markup
@@ -27,28 +27,34 @@ class Site:
     host: str = "http://community.example"
     id_element: str = "accountID64"
 
+    @property
+    def numeric_prefix(self) -> str:
+        return f"{self.host}/profiles/"
 
-def saved_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """``url`` and ``html`` of the newest successful fetch of each page of one kind."""
+    @property
+    def vanity_prefix(self) -> str:
+        return f"{self.host}/id/"
+
+
+def _newest(pages: DataFrame, kind: str, extracted: Column) -> DataFrame:
+    """Each ``url`` of one kind with what is ``extracted`` from its newest saved ``html``, which is never shuffled."""
     fetched = pages.where((F.col("page_kind") == kind) & F.col("html").isNotNull())
-    return keep_last(fetched.select("url", "fetch_id", "html"), ["url"], "fetch_id").drop("fetch_id")
+    return keep_last(fetched.select("url", "fetch_id", extracted), ["url"], "fetch_id").drop("fetch_id")
 
 
 def group_urls(pages: DataFrame) -> DataFrame:
     """The group that each row of each directory page links to."""
-    rows = saved_pages(pages, "group_list").select(
-        "url", F.posexplode(markup.div_contents("html", GROUP_ROW)).alias("place", "row")
-    )
-    link = F.get(markup.anchor_hrefs("row", GROUP_LINK), 0)
-    return rows.select(F.expr("url AS list_url"), F.expr("place + 1 AS row_no"), link.alias("group_url")).dropna()
+    listed = markup.div_contents("html", GROUP_ROW)
+    links = F.transform(listed, lambda row: F.get(markup.anchor_hrefs(row, GROUP_LINK), 0))
+    rows = _newest(pages, "group_list", links.alias("links")).selectExpr("url", "posexplode(links) AS (place, link)")
+    return rows.selectExpr("url AS list_url", "place + 1 AS row_no", "link AS group_url").dropna()
 
 
 def page_counts(pages: DataFrame) -> DataFrame:
     """How many member pages each group has, by the last link of its pager."""
     last_link = F.try_element_at(markup.anchor_tags("html", PAGER_LINK), F.lit(-1))
-    number = F.regexp_extract(F.get(markup.anchor_hrefs(last_link), 0), r"(?s)\?p=(.*)", 1)
-    groups = saved_pages(pages, "group").select(F.expr("url AS group_url"), plain_number(number).alias("pages"))
-    return groups.where("pages > 0")
+    number = plain_number(F.regexp_extract(F.get(markup.anchor_hrefs(last_link), 0), r"(?s)\?p=(.*)", 1))
+    return _newest(pages, "group", number.alias("pages")).where("pages > 0").withColumnRenamed("url", "group_url")
 
 
 def page_frontier(pages: DataFrame, ledger_lines: DataFrame) -> DataFrame:
@@ -65,35 +71,40 @@ def page_frontier(pages: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     )
 
 
-def listed_member_pages(pages: DataFrame) -> DataFrame:
-    """The saved member pages that the pager of a group in the directory leads to."""
+def member_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
+    """Each saved member page's ``url`` and the ``hrefs`` of its profile links."""
+    hrefs = markup.anchor_hrefs("html", prefixes=(site.numeric_prefix, site.vanity_prefix))
+    return _newest(pages, "members", hrefs.alias("hrefs"))
+
+
+def listed_member_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
+    """The :func:`member_pages` that the pager of a group in the directory leads to."""
     listed = page_counts(pages).join(group_urls(pages).select("group_url").distinct(), "group_url", "left_semi")
     paged = r"(?s)\A(.*)\?p=(0|[1-9][0-9]*)\z"
-    members = saved_pages(pages, "members").withColumns(
+    members = member_pages(pages, site).withColumns(
         {"group_url": F.regexp_extract("url", paged, 1), "page_no": plain_number(F.regexp_extract("url", paged, 2))}
     )
-    return lookup(members, listed, "group_url").where("page_no < pages").select("url", "html")
+    return lookup(members, listed, "group_url").where("page_no < pages").select("url", "hrefs")
 
 
-def member_links(member_pages: DataFrame, site: Site = Site(), keep_empty_pages: bool = False) -> DataFrame:
-    """The profile links on member pages. With ``keep_empty_pages``, a page without any gives one row of nulls."""
-    numeric, vanity = f"{site.host}/profiles/", f"{site.host}/id/"
+def member_links(members: DataFrame, site: Site = Site(), keep_empty_pages: bool = False) -> DataFrame:
+    """One row per link of :func:`member_pages`. With ``keep_empty_pages``, a page without any gives a row of nulls."""
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
-    hrefs = markup.anchor_hrefs("html", prefixes=(numeric, vanity))
-    is_numeric = F.col("href").startswith(numeric)
-    return member_pages.select("url", explode(hrefs).alias("place", "href")).select(
+    is_numeric = F.col("href").startswith(site.numeric_prefix)
+    number = F.expr(f"substring_index(substr(href, {len(site.numeric_prefix) + 1}), '/', 1)")
+    return members.select("url", explode("hrefs").alias("place", "href")).select(
         F.expr("url AS page_url"),
         F.expr("place + 1 AS link_no"),
         "href",
         F.when(is_numeric, "numeric").when(~is_numeric, "vanity").alias("link_kind"),
-        F.when(is_numeric, F.expr(f"substring_index(substr(href, {len(numeric) + 1}), '/', 1)")).alias("user_id"),
+        F.when(is_numeric, number).alias("user_id"),
     )
 
 
 def profile_ids(pages: DataFrame, site: Site = Site()) -> DataFrame:
     """The numeric id in each saved profile document, or the empty text."""
     pattern = markup.literal(f"<{site.id_element}>") + "([0-9]+)"
-    return saved_pages(pages, "profile").select("url", F.regexp_extract("html", pattern, 1).alias("user_id"))
+    return _newest(pages, "profile", F.regexp_extract("html", pattern, 1).alias("user_id"))
 
 
 def resolve_members(links: DataFrame, profiles: DataFrame) -> DataFrame:

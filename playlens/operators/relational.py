@@ -102,9 +102,12 @@ def parallelism(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of a step whose work is far larger than its input."""
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(parallelism(rows), shuffle_partitions), *keys)
+    """Partition by ``keys``, ahead of a step whose work is far larger than its input.
+
+    Adaptive execution would size such partitions by their few bytes. Here every core gets one, and so does every
+    input file, which keeps them small as the data grows.
+    """
+    return rows.repartition(max(parallelism(rows), len(rows.inputFiles())), *keys)
 
 
 def for_each_user(rows: DataFrame, users: DataFrame, inline_limit: int = 1000) -> DataFrame:
@@ -117,8 +120,8 @@ def for_each_user(rows: DataFrame, users: DataFrame, inline_limit: int = 1000) -
     few = [row.user_id for row in users.limit(inline_limit + 1).collect()]
     if len(few) <= inline_limit:
         return rows.select(F.explode(texts(few)).alias("user_id"), "*")
-    shards = parallelism(rows)
-    packs = users.groupBy(shard(users.count() // inline_limit, "user_id")).agg(F.collect_list("user_id").alias("_users"))
+    shards, pack = parallelism(rows), shard(users.count() // inline_limit, "user_id")
+    packs = users.groupBy(pack).agg(F.collect_list("user_id").alias("_users"))
     copies = packs.select("_users", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"))
     met = rows.withColumn("_shard", shard(shards, *rows.columns)).join(copies, "_shard")
     return met.select(F.explode("_users").alias("user_id"), *rows.columns)

@@ -54,7 +54,7 @@ def genre_distribution(apps: DataFrame) -> DataFrame:
     kept = apps.where("NOT success OR (size(genres) > 0 AND categories IS NOT NULL)")
     counts = kept.groupBy(F.expr("if(success, get(genres, 0), NULL) AS genre")).agg(F.expr("count(*) AS games"))
     totals = counts.selectExpr(
-        """struct(sum(games) FILTER (WHERE genre IS NOT NULL) AS games, count(genre) AS genres, sum(games) AS records)"""
+        "struct(sum(games) FILTER (WHERE genre IS NOT NULL) AS games, count(genre) AS genres, sum(games) AS records)"
     )
     return (
         counts.where("genre IS NOT NULL")

@@ -9,34 +9,40 @@ from playlens.functions.text import tokens
 from playlens.operators.relational import lookup, small_table, spread
 from playlens.scratch import materialize
 
+# A vocabulary term occurs in at least this many documents, and in at most this percentage of them.
+MIN_DOCUMENTS = 2
+MAX_PERCENT = 95
+
 
 def _occurrences(documents: DataFrame, stop_words: DataFrame, lower_case: bool) -> DataFrame:
     text = F.lower("text") if lower_case else F.col("text")
     terms = spread(documents.select("appid", "text"), "appid").select("appid", F.explode(tokens(text)).alias("term"))
     kept = terms.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
-    return materialize(kept.groupBy("appid", "term").agg(F.expr("count(*) AS term_count")))
-
+    return kept.groupBy("appid", "term").agg(F.expr("count(*) AS term_count"))
 
-def term_counts(
-    documents: DataFrame, stop_words: DataFrame, size: int = 1000, min_documents: int = 2, max_pct: int = 95
-) -> tuple[DataFrame, list[str]]:
-    """Lower-case term counts per document, and their vocabulary in the order of ``term_index``.
 
-    The vocabulary is the ``size`` most frequent terms among those in at least ``min_documents`` documents and in
-    at most ``max_pct`` percent of them.
-    """
-    counts = _occurrences(documents, stop_words, lower_case=True)
+def _most_frequent(counts: DataFrame, n_documents: int, size: int) -> list[str]:
     totals = counts.groupBy("term").agg(F.expr("count(*) AS documents"), F.expr("sum(term_count) AS occurrences"))
-    qualified = totals.where(f"documents >= {min_documents} AND documents * 100 <= {documents.count() * max_pct}")
-    frequent = qualified.orderBy(F.desc("occurrences"), "term").limit(size)
-    vocabulary = sorted(row.term for row in frequent.collect())
-    index = small_table(documents.sparkSession, list(enumerate(vocabulary)), "term_index INT, term STRING")
-    return counts.join(index, "term").select("appid", "term", "term_index", "term_count"), vocabulary
+    qualified = totals.where(f"documents >= {MIN_DOCUMENTS} AND documents * 100 <= {n_documents * MAX_PERCENT}")
+    return sorted(row.term for row in qualified.orderBy(F.desc("occurrences"), "term").limit(size).collect())
+
+
+def vocabulary(documents: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
+    """The ``size`` most frequent lower-case terms that are neither too rare nor too common, sorted."""
+    return _most_frequent(_occurrences(documents, stop_words, lower_case=True), documents.count(), size)
+
+
+def term_counts(documents: DataFrame, stop_words: DataFrame, size: int = 1000) -> DataFrame:
+    """How often each term of the :func:`vocabulary` occurs in each document. ``term_index`` numbers the terms."""
+    counts = materialize(_occurrences(documents, stop_words, lower_case=True))
+    terms = _most_frequent(counts, documents.count(), size)
+    index = small_table(documents.sparkSession, list(enumerate(terms)), "term_index INT, term STRING")
+    return counts.join(index, "term").select("appid", "term", "term_index", "term_count")
 
 
 def tfidf(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Case-sensitive, sublinear TF-IDF over the whole vocabulary. Each document's weights sum to 1."""
-    counts = _occurrences(documents, stop_words, lower_case=False)
+    """Case-sensitive, sublinear TF-IDF over all terms. Each document's weights sum to 1."""
+    counts = materialize(_occurrences(documents, stop_words, lower_case=False))
     rarities = counts.groupBy("term").agg(F.expr(f"ln({1 + documents.count()} / (1 + count(*))) + 1 AS rarity"))
     raw = lookup(counts, rarities, "term").selectExpr("appid", "term", "(1 + ln(term_count)) * rarity AS weight")
     return raw.withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy("appid")))

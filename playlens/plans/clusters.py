@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.evaluation import clusters as scores
 from playlens.jobs import models
 from playlens.models import kmodes
-from playlens.operators.sampling import sample_users
 from playlens.plans.inputs import Inputs, work_folder
 from playlens.sources.store import publish
 
@@ -23,28 +22,29 @@ def cluster_games(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def cluster_summary(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Size, spread and typical features of each cluster."""
-    encoded = Inputs(spark, data_dir).encoded_profiles()
-    return kmodes.summary(kmodes.cluster(encoded, [k]), encoded, k)
+    profiles = Inputs(spark, data_dir).categorical_profiles()
+    return kmodes.summary(kmodes.cluster(profiles, [k]), profiles, k)
 
 
 def cluster_members(spark: SparkSession, data_dir: str, cluster: int = 0, k: int = 40) -> DataFrame:
     """The names of the games in one chosen cluster."""
-    encoded = Inputs(spark, data_dir).encoded_profiles()
-    return kmodes.members(kmodes.cluster(encoded, [k]), encoded, cluster)
+    profiles = Inputs(spark, data_dir).categorical_profiles()
+    return kmodes.members(kmodes.cluster(profiles, [k]), profiles, cluster)
 
 
 def recommend_by_cluster(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """For each requesting user, every game that shares a cluster with one they play."""
     data = Inputs(spark, data_dir)
     users = data.requesters()
-    return kmodes.recommend(kmodes.cluster(data.encoded_profiles(), [k]), data.plays(users), users)
+    return kmodes.recommend(kmodes.cluster(data.categorical_profiles(), [k]), data.plays(users), users)
 
 
 def cluster_recall(spark: SparkSession, data_dir: str, k: int = 40, draws: int = 10_000) -> DataFrame:
     """For each drawn library, how many held-out games recommending by cluster finds."""
     data = Inputs(spark, data_dir)
-    clusters = kmodes.cluster(data.encoded_profiles(), [k])
-    return scores.recall(data.plays(), clusters, sample_users(data.table("playtimes"), draws))
+    clusters = kmodes.cluster(data.categorical_profiles(), [k])
+    drawn = data.draws(draws)
+    return scores.recall(data.plays(drawn), clusters, drawn)
 
 
 def sweep_cluster_count(
@@ -56,14 +56,15 @@ def sweep_cluster_count(
 ) -> DataFrame:
     """Mean recall for several numbers of clusters. Every clustering is also stored."""
     data, table = Inputs(spark, data_dir), f"{work_folder(spark, work_dir)}/assignments"
-    clusters = publish(kmodes.cluster(data.encoded_profiles(), ks), table)
-    return scores.sweep(data.plays(), clusters, ks, sample_users(data.table("playtimes"), draws))
+    clusters = publish(kmodes.cluster(data.categorical_profiles(), ks), table)
+    drawn = data.draws(draws)
+    return scores.sweep(data.plays(drawn), clusters, ks, drawn)
 
 
 def cluster_cohesion(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """How many games of a cluster the players of each of its games play."""
     data = Inputs(spark, data_dir)
-    return scores.cluster_cohesion(data.plays(), kmodes.cluster(data.encoded_profiles(), [k]))
+    return scores.cluster_cohesion(data.plays(), kmodes.cluster(data.categorical_profiles(), [k]))
 
 
 def genre_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:

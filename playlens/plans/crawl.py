@@ -26,7 +26,7 @@ def group_page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric and vanity profile links on the saved member pages."""
-    return pages.member_links(pages.saved_pages(Inputs(spark, data_dir).table("community_pages"), "members"))
+    return pages.member_links(pages.member_pages(Inputs(spark, data_dir).table("community_pages")))
 
 
 def profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:

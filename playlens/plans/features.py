@@ -23,7 +23,7 @@ def lenient_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid games as flags and lists."""
-    return profiles.categorical_profiles(Inputs(spark, data_dir).games())
+    return Inputs(spark, data_dir).categorical_profiles()
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_term_counts(spark: SparkSession, data_dir: str, terms: int = 1000) -> DataFrame:
     """The store descriptions as bags of words."""
     data = Inputs(spark, data_dir)
-    return text.term_counts(catalog.descriptions(data.games()), data.table("stop_words"), terms)[0]
+    return text.term_counts(catalog.descriptions(data.games()), data.table("stop_words"), terms)
 
 
 def _tfidf(data: Inputs, column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.jobs.holdings import holdings_table
-from playlens.operators import catalog, features, holdings, libraries, profiles, ratings
+from playlens.operators import catalog, features, holdings, libraries, profiles, ratings, sampling
 from playlens.scratch import materialize, new_folder
 from playlens.sources.store import text_store
 from playlens.sources.tables import read_table
@@ -53,6 +53,9 @@ class Inputs:
     def requesters(self) -> DataFrame:
         return holdings.distinct_users(self.table("rec_requests"))
 
+    def draws(self, n: int, seed: int = 0) -> DataFrame:
+        return materialize(sampling.sample_users(self.table("playtimes"), n, seed))
+
     def requested_pairs(self) -> DataFrame:
         return self.table("rec_requests").dropna().distinct()
 
@@ -62,8 +65,11 @@ class Inputs:
     def design(self) -> DataFrame:
         return features.design(profiles.lenient_profiles(self.games()))
 
+    def categorical_profiles(self) -> DataFrame:
+        return profiles.categorical_profiles(self.games())
+
     def encoded_profiles(self) -> DataFrame:
-        return features.encoded_profiles(profiles.categorical_profiles(self.games()))
+        return features.encoded_profiles(self.categorical_profiles())
 
     def named(self, lists: DataFrame) -> DataFrame:
         return catalog.attach_names(lists, self.table("app_list"))

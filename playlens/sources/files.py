@@ -16,9 +16,17 @@ from playlens.sources.formats import CSV, JSON_LINES, TEXT_LINES, Format
 from playlens.sources.store import Store, text_store
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``raw_line`` of a text file or folder, which must exist."""
+    store = text_store(spark, path)
+    if not store.exists():
+        raise FileNotFoundError(path)
+    return store.read()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``raw_line`` of a text file or folder, numbered by file name and then by place in the file."""
-    lines = text_store(spark, path).read()
+    lines = read_text(spark, path)
     placed = lines.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
@@ -30,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """The trimmed, non-blank lines of an id list or ledger, as ``key``."""
-    return ledgers.line_keys(text_store(spark, path).read())
+    return ledgers.line_keys(read_text(spark, path))
 
 
 def read_libraries(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ class Store:
         current = self._current()
         paths = [commit.path for commit in current]
         if not current or current[0].mode == "append":
-            paths += self._glob("", files_only=True) or self._glob("[!_.]*", files_only=True)
+            paths += self._loose_files()
         return self.format.read(self.spark, paths, self.schema)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -65,13 +66,16 @@ class Store:
             if commit.label not in followed:
                 self.append(derive(source.format.read(self.spark, commit.path, source.schema)), commit.label)
 
+    def exists(self) -> bool:
+        return any(self._glob(""))
+
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._commits())
+        return any(commit.label == label for commit in self._commits(label))
 
     def superseded(self) -> list[str]:
-        """The sub-folders that a later replacement hides."""
-        current = set(self._current())
-        return [commit.path for commit in self._commits() if commit not in current]
+        """The data files that a later replacement hides. Their folders and markers must stay: they record labels."""
+        hidden = sorted(set(self._commits()) - set(self._current()))
+        return [file for commit in hidden for file in self._glob(f"{basename(commit.path)}/part-*")]
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label is None:
@@ -83,24 +87,37 @@ class Store:
         self.format.write(rows, f"{self.path}/{self._next_number():08d}-{mode}-{label}")
 
     def _next_number(self) -> int:
-        return 1 + max((commit.number for commit in self._parse(self._glob("*"))), default=0)
+        return 1 + next((commit.number for commit in self._parse(self._glob("*"))), 0)
 
-    def _commits(self) -> list[Commit]:
-        return self._parse([marker.removesuffix("/_SUCCESS") for marker in self._glob("*/_SUCCESS")])
+    def _commits(self, label: str = "*") -> Iterator[Commit]:
+        """The finished writes, newest first."""
+        return self._parse(marker.removesuffix("/_SUCCESS") for marker in self._glob(f"*-{label}/_SUCCESS"))
 
     def _current(self) -> list[Commit]:
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
+        """The finished writes from the last replacement on, oldest first."""
+        current = []
+        for commit in self._commits():
+            current.insert(0, commit)
+            if commit.mode == "replace":
+                break
+        return current
+
+    def _loose_files(self) -> list[str]:
+        """What lay at the location before the first write: the files in the folder, or the one file itself."""
+        entries = list(self._glob("*")) or list(self._glob("", files_only=True))
+        return [entry for entry in entries if not re.match(rf"[_.]|{_FOLDER.pattern}$", basename(entry))]
 
     @staticmethod
-    def _parse(folders: list[str]) -> list[Commit]:
-        names = [(_FOLDER.fullmatch(folder.rsplit("/", 1)[-1]), folder) for folder in folders]
-        return sorted(Commit(int(name[1]), name[2], name[3], folder) for name, folder in names if name)
+    def _parse(folders: Iterable[str]) -> Iterator[Commit]:
+        for folder in folders:
+            if name := _FOLDER.fullmatch(basename(folder)):
+                yield Commit(int(name[1]), name[2], name[3], folder)
 
-    def _glob(self, pattern: str, files_only: bool = False) -> list[str]:
+    def _glob(self, pattern: str, files_only: bool = False) -> Iterator[str]:
+        """The matching paths in descending order."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
         found = location.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(location) or []
-        return [entry.getPath().toString() for entry in found if not files_only or entry.isFile()]
+        return (entry.getPath().toString() for entry in reversed(found) if not files_only or entry.isFile())
 
 
 class KeyedStore(Store):

@@ -154,6 +154,7 @@ def _community_pages() -> list[tuple]:
     directory = group("outside") + row('<a class="linkStandard">no href</a>' + group("a") + group("x")) + row("none")
     directory += f'<div class="memberRowHeader">{group("x")}</div>' + row(group("a")) + row(group("b"))[:-6]
     strangers = f'<link href="{HOST}/id/x"><a data-href="{HOST}/id/x"><a href="http://communityXexample/id/x">'
+    unreadable = [None, "?p=0", "?p=2&x", "x"]
     rows = [
         ("list", "group_list", row(group("stale"))),
         ("list", "group_list", directory),
@@ -161,7 +162,7 @@ def _community_pages() -> list[tuple]:
         (f"{HOST}/groups/a", "group", pager("?p=9", "x?p=004") + '<a class="pagelink2" href="?p=7">'),
         (f"{HOST}/groups/b", "group", pager("?p=1")),
         (f"{HOST}/groups/unlisted", "group", pager("?p=10001")),
-        *((f"{HOST}/groups/c{n}", "group", pager("?p=2", href)) for n, href in enumerate([None, "?p=0", "?p=2&x", "x"])),
+        *((f"{HOST}/groups/c{n}", "group", pager("?p=2", href)) for n, href in enumerate(unreadable)),
         (f"{HOST}/groups/d", "group", pager("?p=1234567890")),
         (f"{HOST}/groups/a?p=0", "members", links("/profiles/101/games", "/profiles/101", "/profiles/", "/ID/x")),
         (f"{HOST}/groups/a?p=1", "members", links("/id/bee", "/id/unsaved", "/id/nobody", "/profiles/u1") + strangers),
@@ -189,7 +190,8 @@ def _friend_lists() -> list[tuple]:
 
 def tables() -> dict[str, list[tuple]]:
     apps = [*range(1, 20), *range(100, 108), BIG, 1, 100]
-    ledger = {"users": [" u3\r", None, "", "7"], "apps": ["106 ", "0100", "u1"], "pages": [f"\t{HOST}/groups/a?p=2"] * 2}
+    ledger = {"users": [" u3\r", None, "", "7"], "apps": ["106 ", "0100", "u1"]}
+    ledger["pages"] = [f"\t{HOST}/groups/a?p=2"] * 2
     requests = [("u1", 1), ("u1", 1), ("u1", 404), ("u2", None), ("u3", 9), ("u0", 77), ("loner", 1), ("loner", 0)]
     return {
         "playtimes": _playtimes(),

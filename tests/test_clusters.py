@@ -27,11 +27,11 @@ def plays(assigned, data_dir):
 
 def attributes(folder: str) -> pd.DataFrame:
     """One column of texts per attribute. Of equally frequent values, the one that sorts first is the mode."""
-    profiles = sql_frame(f"SELECT appid, windows, mac, linux, price FROM ({features_sql.CATEGORICAL_PROFILES})", folder)
-    single = profiles.merge(sql_frame(features_sql.LABEL_CODES, folder)).set_index("appid").astype("Int64")
+    as_text = ", ".join(f"to_json([{name}])::VARCHAR" for name in kmodes.ATTRIBUTES)
+    single = sql_frame(f"SELECT appid, {as_text} FROM ({features_sql.CATEGORICAL_PROFILES})", folder).set_index("appid")
     indicators = sql_frame(features_sql.MULTI_HOT_FEATURES, folder)
     present = pd.crosstab(indicators.appid, indicators.feature).reindex(single.index, fill_value=0)
-    return single.astype("string").fillna("").join(present.astype(str)).astype(str)
+    return single.join(present.astype(str))
 
 
 def modes_of(values: np.ndarray) -> np.ndarray:
@@ -52,7 +52,8 @@ def test_no_game_is_nearer_to_another_mode(assigned, data_dir):
     assert_settled(assigned.toPandas(), data_dir)
 
 
-def test_odd_profiles_are_clustered_and_exported(spark, odd_dir, tmp_path):
+def test_odd_profiles_are_clustered_and_exported(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(kmodes, "GAMES_PER_LANE", 20)
     found = clusters.cluster_games(spark, odd_dir, str(tmp_path), k=12).toPandas()
     assert_settled(found, odd_dir)
     parts = (tmp_path / "clusters").glob("*/part-*")
@@ -68,13 +69,13 @@ def test_more_clusters_than_profiles_leaves_some_empty(spark, odd_dir):
 
 
 def test_summary_and_members(spark, assigned, data_dir):
-    games, encoded = assigned.toPandas(), Inputs(spark, data_dir).encoded_profiles()
+    games, profiles = assigned.toPandas(), Inputs(spark, data_dir).categorical_profiles()
     counts = sql_frame(features_sql.MULTI_HOT_FEATURES, data_dir).merge(games).groupby(["cluster", "feature"]).size()
-    for row in kmodes.summary(assigned, encoded, 40).collect():
+    for row in kmodes.summary(assigned, profiles, 40).collect():
         members = games[games.cluster == row.cluster]
         typical = [feature for (number, feature), n in counts.items() if number == row.cluster and 2 * n > len(members)]
         assert row[1:] == (len(members), members.distance.sum(), typical)
-    listed = kmodes.members(assigned.drop("ascii_name"), encoded, 3).toPandas()
+    listed = kmodes.members(assigned.drop("ascii_name"), profiles, 3).toPandas()
     assert sorted(listed.appid) == sorted(games.query("cluster == 3").appid)
 
 
@@ -84,7 +85,7 @@ def test_recommending_by_cluster(spark, assigned, plays, data_dir):
     own = plays.dropna().merge(data.requesters().toPandas())
     played = set(zip(own.user_id, own.appid))
     offers = own[["user_id", "cluster"]].drop_duplicates().merge(assigned.toPandas())
-    expected = [(row.user_id, row.appid, row.cluster, (row.user_id, row.appid) in played) for row in offers.itertuples()]
+    expected = [(*offer, offer[:2] in played) for offer in zip(offers.user_id, offers.appid, offers.cluster)]
     assert sorted(found) == sorted(expected)
 
 
@@ -114,7 +115,11 @@ def test_recall_and_the_sweep(spark, assigned, plays, data_dir, tmp_path):
 
 def test_cohesion_of_a_worked_example(spark):
     owned = {"u1": [10, 20], "u2": [10, 20, 40], "u3": [20, 30, 40], "u4": [30, 50]}
-    played = small_table(spark, [(user, game) for user in owned for game in owned[user]], "user_id STRING, appid BIGINT")
+    pairs = [(user, game) for user in owned for game in owned[user]]
+    played = small_table(spark, pairs, "user_id STRING, appid BIGINT")
     groups = small_table(spark, [(10, 0), (20, 0), (30, 1), (40, 1), (60, 1)], "appid BIGINT, cluster INT")
-    expected = [(10, 0, 2, 2, 11 / 6), (20, 0, 3, 5 / 3, 11 / 6), (30, 1, 2, 1.5, 1), (40, 1, 2, 1.5, 1), (60, 1, 0, 0, 1)]
+    expected = [(10, 0, 2, 2, 11 / 6), (20, 0, 3, 5 / 3, 11 / 6)]
+    expected += [(30, 1, 2, 1.5, 1), (40, 1, 2, 1.5, 1), (60, 1, 0, 0, 1)]
     np.testing.assert_allclose(sorted(scores.cluster_cohesion(played, groups).collect()), expected)
+    others_only = sorted(scores.cluster_cohesion(played, groups, include_self=False).collect())
+    assert [row.game_score for row in others_only] == pytest.approx([1, 2 / 3, 0.5, 0.5, 0])

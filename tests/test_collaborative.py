@@ -23,7 +23,8 @@ def dense_predictions(ratings: pd.DataFrame, column: str, prior: float = 0) -> p
     own_squares = (d * d) @ plays.T
     sim = (d @ d.T + 1) / (np.sqrt(own_squares * own_squares.T) + 1)
     weight = prior + np.abs(sim) @ plays
-    return pd.DataFrame(means + (prior + sim @ d) / np.where(weight < 1e-12, np.inf, weight), table.index, table.columns)
+    shift = (prior + sim @ d) / np.where(weight < 1e-12, np.inf, weight)
+    return pd.DataFrame(means + shift, table.index, table.columns)
 
 
 def cells(table: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
@@ -77,7 +78,16 @@ def test_in_sample_predictions_agree_with_the_dense_formula(odd_dir, odd_model,
     found = in_sample.predict_own_ratings(odd_model, hit_players).toPandas()
     assert len(found) == len(ratings) and odd_model.giants is not None
     for scheme in SCHEMES:
-        assert np.abs(found[f"prediction_{scheme}"] - cells(dense_predictions(ratings, scheme), found)).mean() < mean_gap
+        expected = cells(dense_predictions(ratings, scheme), found)
+        assert np.abs(found[f"prediction_{scheme}"] - expected).mean() < mean_gap
+
+
+def test_training_error_of_a_cohort(spark, odd_dir):
+    ratings = sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir)
+    cohort = ratings[ratings.user_id.isin(sorted(set(ratings.user_id))[:20])]
+    misses = np.abs(cells(dense_predictions(ratings, "log_owned", prior=1), cohort) - cohort.log_owned)
+    found = collaborative.cf_training_error(spark, odd_dir, first_users=20).where("predictor = 'smoothed'").first()
+    assert found[1:] == pytest.approx((20, len(cohort), misses.mean(), np.sqrt((misses**2).mean())))
 
 
 def share_of_exact_rows(lists: pd.DataFrame, data_dir: str, k: int) -> float:

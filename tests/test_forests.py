@@ -10,11 +10,9 @@ from tests.support import assert_same_rows, settings, sql_frame
 
 def planted(spark, start: int, stop: int):
     """Two users, whose labels follow different features among some noise."""
-    games = spark.range(start, stop).selectExpr(
-        "id AS appid",
-        "explode(array('likes_rpg', 'likes_cheap')) AS model",
-        "map('price', double(pmod(hash(id, 1), 60)), 'noise', double(pmod(hash(id, 2), 9)), 'rpg', double(id % 2)) AS features",
-    )
+    features = "map('price', pmod(hash(id, 1), 60), 'noise', pmod(hash(id, 2), 9), 'rpg', id % 2D) AS features"
+    users = "explode(array('likes_rpg', 'likes_cheap')) AS model"
+    games = spark.range(start, stop).selectExpr("id AS appid", users, features)
     label = "if(model = 'likes_rpg', 2 + 4 * features.rpg, if(features.price < 30, 7D, 3D)) AS label"
     return games.selectExpr("*", label)
 

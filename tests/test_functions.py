@@ -24,8 +24,9 @@ def test_only_one_complete_object_parses(spark):
     # Every way of cutting a made-up line short, and other deliberately broken texts.
     whole = '{"user": "u\\"1", "list": [{"a": 1}, {"a": null}], "more": {"b": [true, 1.5e3]}}'
     texts = [whole[:length] for length in range(len(whole) + 1)] + [whole[start:] for start in range(1, len(whole))]
-    texts += [whole + tail for tail in (" \n", "x", ",", "}", "]", whole, "," + whole, '],"other":[1', ',{"_seal":1}]}')]
-    texts += ["{'user': 'u'}", '{"user": "u",}', '{"more": tru}', '{"list": [{"a": 1,}]}', '{"user": "a\tb"}', "[]", "1"]
+    tails = [" \n", "x", ",", "}", "]", whole, "," + whole, '],"other":[1', ',{"_seal":1}]}']
+    texts += [*(whole + tail for tail in tails), "[]", "1"]
+    texts += ["{'user': 'u'}", '{"user": "u",}', '{"more": tru}', '{"list": [{"a": 1,}]}', '{"user": "a\tb"}']
 
     def is_object(candidate: str) -> bool:
         try:
@@ -38,8 +39,9 @@ def test_only_one_complete_object_parses(spark):
 
 
 def test_attributes_are_told_from_their_look_alikes(spark):
-    page = """<a title="see class=" href="1"><a href="2" data-class="x"><a class="x y" href="3"><abbr class="x" href="4">
-        <a hidden class="x"\thref="5"><a href="6" rel="<a" class="x"><a class="x"><a class="X" href="7">"""
+    page = """<a title="see class=" href="1"><a href="2" data-class="x"><a class="x y" href="3">
+        <abbr class="x" href="4"><a hidden class="x"\thref="5">
+        <a href="6" rel="<a" class="x"><a class="x"><a class="X" href="7">"""
     assert evaluate(spark, [page], markup.anchor_hrefs("text", "x")) == [["5", "6"]]
     assert evaluate(spark, [page], markup.anchor_hrefs("text")) == [["1", "2", "3", "5", "6", "7"]]
 
@@ -56,7 +58,8 @@ def test_very_long_pages_are_read_whole(spark):
 
 
 def test_text_helpers(spark):
-    assert evaluate(spark, ["7", "007", "7\n", "-7", "٧", "1234567890", ""], text.plain_number("text")) == [7, 7, *[None] * 5]
+    spelled = ["7", "007", "7\n", "-7", "٧", "1234567890", ""]
+    assert evaluate(spark, spelled, text.plain_number("text")) == [7, 7, *[None] * 5]
     assert evaluate(spark, [" \t\r\na  "], text.trimmed("text")) == ["a "]
     assert evaluate(spark, ['Gamma™, "Gold"🎲'], text.ascii_only("text", drop_quotes=True)) == ["Gamma, Gold"]
     assert evaluate(spark, ["a_b, x <br>été 𝒜 𝒜𝒜"], text.tokens("text")) == [["a_b", "br", "été", "𝒜𝒜"]]

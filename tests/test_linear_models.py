@@ -9,7 +9,7 @@ import pytest
 from playlens.evaluation import leave_one_out
 from playlens.models import elastic_net, least_squares, margin, svm
 from playlens.models.moments import INTERCEPT
-from playlens.operators.labels import log_labels
+from playlens.operators.labels import liked_labels, log_labels
 from playlens.operators.relational import small_table
 from playlens.plans import content, features_sql, libraries_sql
 from playlens.plans.inputs import Inputs
@@ -32,9 +32,9 @@ def profile_matrix(folder: str) -> pd.DataFrame:
 
 def projection(x: pd.DataFrame) -> pd.DataFrame:
     """The matrix that turns labels into their least-squares fit with an intercept."""
-    varying = x.loc[:, x.std() > 0]
-    basis, strength, _ = np.linalg.svd(((varying - varying.mean()) / varying.std()).assign(one=1), full_matrices=False)
-    basis = basis[:, strength > 1e-6]
+    columns = (x - x.median()).assign(one=1.0).loc[:, lambda table: table.any()]
+    basis, strength, _ = np.linalg.svd(columns / np.linalg.norm(columns, axis=0), full_matrices=False)
+    basis = basis[:, strength > 1e-7]
     return pd.DataFrame(basis @ basis.T, x.index, x.index)
 
 
@@ -79,7 +79,8 @@ def test_a_catalog_that_its_developers_explain_completely(spark):
 
 def test_topic_lists_follow_from_the_written_features(spark, data_dir, tmp_path):
     found = content.recommend_linear_topics(spark, data_dir, str(tmp_path)).toPandas()
-    x = wide(Store(spark, tmp_path / "features", "appid BIGINT, feature STRING, feature_value DOUBLE").read().toPandas())
+    written = Store(spark, tmp_path / "features", "appid BIGINT, feature STRING, feature_value DOUBLE")
+    x = wide(written.read().toPandas())
     topics = x.filter(regex="^topic=")
     assert topics.shape[1] == 20 and np.allclose(topics.sum(axis=1), 1)
     pd.testing.assert_frame_equal(x.drop(columns=topics.columns), profile_matrix(data_dir))
@@ -163,7 +164,7 @@ def test_svm_leave_one_out_finds_a_planted_taste_and_not_an_outlier(spark):
     games = [(appid, f"dev{appid}", {"price": 999.0, f"theme{appid % 20}": 1.0}) for appid in range(160)]
     design = spark.createDataFrame(games, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
     rows = [("fan", appid, 500) for appid in (*range(3, 160, 20), 150)] + [("fan", 0, 5), ("newcomer", 1, 500)]
-    plays = small_table(spark, rows, "user_id STRING, appid BIGINT, minutes BIGINT")
+    plays = liked_labels(small_table(spark, rows, "user_id STRING, appid BIGINT, minutes BIGINT"))
     found = {(row.user_id, row.appid): row for row in leave_one_out.svm_hits(design, plays, k=5).collect()}
     assert len(found) == 10
     assert [found["fan", appid].rank for appid in range(3, 160, 20)] == [1] * 8

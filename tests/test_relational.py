@@ -74,7 +74,8 @@ def test_percentiles_equal_a_sort(spark, buckets):
 def test_medians_of_large_groups_equal_pandas(spark):
     random = np.random.default_rng(4)
     groups = np.repeat(range(5), [1, 10, 11, 200, 301])
-    frame = pd.DataFrame({"g": groups, "id": range(523), "a": random.normal(size=523), "b": random.integers(4, size=523)})
+    values = {"a": random.normal(size=523), "b": random.integers(4, size=523)}
+    frame = pd.DataFrame({"g": groups, "id": range(523), **values})
     table = small_table(spark, list(frame.itertuples(index=False)), "g INT, id INT, a DOUBLE, b INT")
     with settings(spark, MANY_PARTITIONS):
         found = rows_of(quantiles.group_centres(table, "g", ["a", "b"], "id", group_limit=10))
@@ -85,7 +86,8 @@ def test_medians_of_large_groups_equal_pandas(spark):
 def test_a_rating_on_a_cut_goes_up(spark):
     values = [0.3 - 6e-10, 0.3 - 4e-10, 0.1 + 0.2, 0.9, -1 - 6e-10, -1 - 4e-10]
     table = small_table(spark, [(value,) for value in values], "r DOUBLE")
-    assert [row[0] for row in table.select(ratings.level("r", [-1.0, 0.3, 0.3 + 1e-12])).collect()] == [2, 4, 4, 4, 1, 2]
+    levels = table.select(ratings.level("r", [-1.0, 0.3, 0.3 + 1e-12]))
+    assert [row[0] for row in levels.collect()] == [2, 4, 4, 4, 1, 2]
 
 
 def test_equal_ratings_share_the_first_equal_width_level(spark):

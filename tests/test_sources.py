@@ -46,19 +46,21 @@ def test_a_store_shows_only_finished_writes(spark, tmp_path):
     store.append(keys(spark, "b"))
     assert rows_of(store.read()) == [("A",), ("OLD",), ("b",)]
     assert rows_of(before) == [("a",), ("old",)]
-    assert [path.rsplit("/", 1)[1] for path in store.superseded()] == ["00000001-append-one"]
+    assert {path.split("/")[-2] for path in store.superseded()} == {"00000001-append-one"}
     with pytest.raises(ValueError, match="label"):
         store.append(keys(spark, "c"), label="../elsewhere")
 
 
-def test_upserts_outlast_compaction(spark, tmp_path):
+def test_upserts_and_their_labels_outlast_compaction_and_retention(spark, tmp_path):
     store = KeyedStore(spark, tmp_path, "key STRING, n INT", ["key"], compact_every=2)
     for number, batch in enumerate([["a", None], ["a", "b"], [None], ["b"]]):
         store.upsert(keys(spark, *batch).selectExpr("key", f"{number} AS n"), label=f"batch-{number}")
+    assert len({path.split("/")[-2] for path in store.superseded()}) == 3
+    for path in store.superseded():
+        Path(urlparse(path).path).unlink()
     store.upsert(keys(spark, "a").selectExpr("key", "9 AS n"), label="batch-0")
     assert dict(rows_of(store.read())) == {"a": 1, None: 2, "b": 3}
     assert rows_of(store.read(matching=keys(spark, "b", "c"))) == [("b", 3)]
-    assert len(store.superseded()) == 3
 
 
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
