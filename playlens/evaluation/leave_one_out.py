@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import dense, flat, matches, matrix, numbers, positions, row_chunks, sorted_by
+from playlens.functions.arrays import dense, flat, half_up, matches, matrix, numbers, positions, row_chunks, sorted_by
 from playlens.functions.draws import shard
 from playlens.functions.text import texts
 from playlens.models import least_squares, svm
@@ -105,6 +105,7 @@ def _ranks(
 
 
 def _count_better(left: pa.Table, games: pa.Table, to_matrix: Callable[[pa.Table], np.ndarray]) -> dict:
+    """``left`` holds both the folds and, as the rows that have an ``offset``, their users' adjustments."""
     left = sorted_by(left, "user_id")
     user, is_fold = numbers(flat(left["user_id"]).dictionary_encode().indices), numbers(left["offset"].is_null())
     column = positions(left["appid"], games["appid"])
@@ -118,7 +119,7 @@ def _count_better(left: pa.Table, games: pa.Table, to_matrix: Callable[[pa.Table
         scores = margins(folds[chunk], features, teams)
         fold, entry = matches(fold_user[chunk], offset_user)
         np.add.at(scores, (fold, offset_column[entry]), offset[entry])
-        scores = scores.round(6)
+        scores = half_up(scores)
         own_score, own_id = (numbers(folds[chunk][name])[:, None] for name in ("score", "appid"))
         better[chunk] = ((scores > own_score) | ((scores == own_score) & (appid < own_id))).sum(axis=1)
     return {name: folds[name] for name in (*KEY, "score")} | {"better": better}

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.models import forest, kmodes, least_squares
+from playlens.models import forest, kmodes, least_squares, linear_lists
 from playlens.models.collaborative import recommend as collaborative
 from playlens.operators.holdings import KEY, of_users
 from playlens.operators.labels import forest_games, log_labels
@@ -67,7 +67,7 @@ def compare_recommenders(
     players = known.groupBy("appid").agg(F.expr("double(count(*)) AS score"))
     lists = {
         "collaborative": best_games(in_design(collaborative.scores(collaborative.fit_quintiles(known), users)), k),
-        "linear": least_squares.recommend(least_squares.fit(design, log_labels(of_users(known, users))), k),
+        "linear": linear_lists.recommend(least_squares.fit(design, log_labels(of_users(known, users))), k),
         "forest": forest.recommend(in_design(forest_games(encoded)), known, users, k, seed=seed)[0],
         "cluster": best_games(lookup(in_design(by_cluster), players, "appid", "left").fillna(0), k),
     }

@@ -87,28 +87,44 @@ def matches_by_owner(
         yield mine + start, theirs
 
 
+def half_up(values: np.ndarray, decimals: int | None = 6) -> np.ndarray:
+    """The values rounded half up, as in Spark; NumPy itself would go to the even neighbour."""
+    if decimals is None:
+        return values
+    return np.trunc(values * 10.0**decimals + np.copysign(0.5, values)) / 10.0**decimals
+
+
+def ranked_lists(
+    user: np.ndarray, appid: np.ndarray, score: np.ndarray, k: int, decimals: int | None = 6
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index and rank of each numbered user's ``k`` best entries: by rounded score, then by appid."""
+    order = np.lexsort((appid, -half_up(score, decimals), user))
+    rank = np.arange(len(order)) - np.searchsorted(user[order], user[order]) + 1
+    return order[rank <= k], rank[rank <= k]
+
+
 def best_per_row(
     scores: np.ndarray, k: int, decimals: int | None = 6, floor: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's ``k`` highest scores, in no order. Of scores that round alike the first wins.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and rank of each row's ``k`` highest scores. Of scores that round alike the first wins.
 
     Scores of minus infinity, and scores that cannot round to the row's ``floor``, are left out.
     """
-    slack = 0.0 if decimals is None else 2 * 10.0**-decimals
+    height, width = scores.shape
     if floor is None:
-        floor = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
+        # The k-th highest among the maxima of some groups of columns is a close floor that is cheap to find.
+        size = max(1, width // (8 * k))
+        peaks = scores[:, : width - width % size].reshape(height, size, -1).max(axis=1)
+        floor = np.partition(peaks, -k, axis=1)[:, -k] if width > k else np.full(height, -np.inf)
+    slack = 0.0 if decimals is None else 2 * 10.0**-decimals
     chosen = scores >= np.maximum(floor - slack, np.finfo(float).min)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > k)
-    if len(crowded):
-        rounded = scores[crowded] if decimals is None else scores[crowded].round(decimals)
-        last = np.partition(rounded, -k, axis=1)[:, [-k]]
-        above, tied = rounded > last, rounded == last
-        chosen[crowded] = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    return np.divmod(np.flatnonzero(chosen), scores.shape[1])
-
-
-def ranked_lists(user: np.ndarray, appid: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index and rank of each numbered user's ``k`` best entries: by score to six decimals, then by appid."""
-    order = np.lexsort((appid, -score.round(6), user))
-    rank = np.arange(len(order)) - np.searchsorted(user[order], user[order]) + 1
-    return order[rank <= k], rank[rank <= k]
+
+    # Rows with masses of ties are thinned here, so that only few entries are left to sort.
+    for row in np.flatnonzero(np.bincount(np.flatnonzero(chosen) // width) > 8 * k):
+        rounded = half_up(scores[row], decimals)
+        last = np.partition(rounded, -k)[-k]
+        chosen[row] = rounded > last
+        chosen[row, np.flatnonzero(rounded == last)[:k]] = True
+    row, column = np.divmod(np.flatnonzero(chosen), width)
+    best, rank = ranked_lists(row, column, scores[row, column], k, decimals)
+    return row[best], column[best], rank

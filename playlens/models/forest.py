@@ -101,6 +101,7 @@ def recommend(
 
 
 def _grow_forest(rows: pa.Table, columns: pa.Schema) -> pa.Table:
+    """One forest from one library. The rows are sorted first, so that their order of arrival changes nothing."""
     rows = sorted_by(rows, "appid")
     (task,) = rows.select(["model", "trees", "depth", "seed"]).slice(0, 1).to_pylist()
     names = sorted(flat(rows["features"]).keys.unique().to_pylist())
@@ -150,6 +151,7 @@ def _grow_tree(
 
 
 def _predict(forest: dict, features: ArrowColumn) -> np.ndarray:
+    """The mean over the trees. All games descend a tree together, and those at a leaf stay there."""
     names = sorted({name for name in forest["feature"] if name is not None})
     x = np.c_[dense(features, names), np.zeros(len(features))]
     column = positions(pa.array(forest["feature"], pa.string()), names)
@@ -169,7 +171,7 @@ def _best_games(forests: pa.Table, games: pa.Table, k: int) -> dict:
     found = []
     for at, forest in enumerate(forests.to_pylist()):
         score = _predict(forest, games["features"])
-        best = best_per_row(score[None, :], k + forest["n_train"], decimals=None)[1]
+        _, best, _ = best_per_row(score[None, :], k + forest["n_train"], decimals=None)
         found.append((np.full(len(best), at), best, score[best]))
     model, game, score = map(np.concatenate, zip(*found))
     users = {"user_id": forests["model"].take(model), "n_train": forests["n_train"].take(model)}
@@ -189,6 +191,7 @@ def _squared_errors(forests: pa.Table, rows: pa.Table) -> dict:
 
 
 def _fit_across_cluster(rows: DataFrame, model: Row, trees: int, depth: int, seed: int) -> DataFrame:
+    """One forest by MLlib, read back from its saved nodes into the heap layout."""
     spark = rows.sparkSession
     own = rows.where(F.col("model") == model.model)
     names = feature_names(own)

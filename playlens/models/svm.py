@@ -181,6 +181,7 @@ def _scan(models: pa.Table, games: pa.Table, names: Sequence[str], shelves: int)
 
 
 def _refit(models: pa.Table, games: pa.Table, names: Sequence[str], columns: pa.Schema) -> pa.Table:
+    """Settle one model if the scan found little loss outside its working set; else solve it on the games found."""
     (model,) = models.to_pylist()
     objective = model["objective"] + numbers(games["loss"]).sum()
     if objective <= (1 + TOLERANCE) * model["bound"]:

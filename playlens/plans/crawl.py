@@ -59,7 +59,8 @@ def collect_from_pages(spark: SparkSession, data_dir: str, work_dir: str | None
     links, stored = users.collect_from_pages(data.table("community_pages"), data.table("library_lines"), crawl)
 
     listed = ledgers.line_keys(data.table("user_id_lines"), "user_id").withColumn("listed", F.lit(True))
-    mentions = listed.unionByName(links.selectExpr("user_id", "false AS listed"))
+    harvested = ledgers.line_keys(links.selectExpr("user_id AS raw_line"), "user_id")
+    mentions = listed.unionByName(harvested.withColumn("listed", F.lit(False)))
     found_in = "CASE WHEN every(listed) THEN 'list' WHEN some(listed) THEN 'both' ELSE 'pages' END AS found_in"
     origins = mentions.groupBy("user_id").agg(F.expr(found_in))
     return libraries.with_status(stored).select(*_STORED_USER).join(origins, "user_id", "left")

@@ -59,12 +59,17 @@ class Store:
         """Make ``rows``, which may be computed from this very store, its whole content."""
         self._commit(rows, "replace", label)
 
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the write that has this label."""
+        paths = [commit.path for commit in self._commits(label) if commit.label == label]
+        return self.format.read(self.spark, paths, self.schema)
+
     def follow(self, source: Store, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Append ``derive(rows)`` exactly once for each write to ``source``, catching up after a stop."""
         followed = {commit.label for commit in self._commits()}
         for commit in source._current():
             if commit.label not in followed:
-                self.append(derive(source.format.read(self.spark, commit.path, source.schema)), commit.label)
+                self.append(derive(source.written_as(commit.label)), commit.label)
 
     def exists(self) -> bool:
         return any(self._glob(""))
@@ -141,9 +146,11 @@ class KeyedStore(Store):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        self.append(self._stamped(rows), label)
+        if label is not None and self.has(label):
+            return
         if len(self._current()) > self.compact_every:
             self.replace(self._stamped(self.read()))
+        self.append(self._stamped(rows), label)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("revision", F.lit(self._next_number()).cast("bigint"))

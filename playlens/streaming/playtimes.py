@@ -15,7 +15,8 @@ _TOTALS = ["owners", "players", "total_minutes"]
 
 
 def _holdings(spark: SparkSession, folder: str) -> KeyedStore:
-    return KeyedStore(spark, f"{folder}/holdings", "user_id STRING, appid BIGINT, entry_id BIGINT, minutes BIGINT", KEY)
+    schema = "user_id STRING, appid BIGINT, entry_id BIGINT, minutes BIGINT, old_minutes BIGINT"
+    return KeyedStore(spark, f"{folder}/holdings", schema, KEY)
 
 
 def _totals(spark: SparkSession, folder: str) -> KeyedStore:
@@ -35,19 +36,18 @@ def track_game_means(entries: DataFrame, folder: str, every: str | None = None)
         holdings, totals = _holdings(arrived.sparkSession, folder), _totals(arrived.sparkSession, folder)
         newest = keep_last(arrived, KEY, "entry_id")
         before = holdings.read(matching=newest).selectExpr(*KEY, "entry_id AS old_entry", "minutes AS old_minutes")
-        changes = newest.join(before, KEY, "left").where("old_entry IS NULL OR entry_id > old_entry").persist()
-        try:
-            moves = changes.selectExpr(
-                "appid",
-                "bigint(old_entry IS NULL) AS owners",
-                "bigint(minutes > 0) - bigint(coalesce(old_minutes, 0) > 0) AS players",
-                "minutes - coalesce(old_minutes, 0) AS total_minutes",
-            )
-            moved = moves.unionByName(totals.read(matching=changes.select("appid").distinct()))
-            # The totals go first: until the holdings are stored, a replay works out the same changes again.
-            totals.upsert(moved.groupBy("appid").agg(*(F.sum(name).alias(name) for name in _TOTALS)), label)
-            holdings.upsert(changes.select(*newest.columns), label)
-        finally:
-            changes.unpersist()
+        changes = newest.join(before, KEY, "left").where("old_entry IS NULL OR entry_id > old_entry")
+        holdings.upsert(changes.drop("old_entry"), label)
+
+        # Each change is stored with the minutes that it replaced, so a replay moves the totals by the same amounts.
+        stored = holdings.written_as(label)
+        moves = stored.selectExpr(
+            "appid",
+            "bigint(old_minutes IS NULL) AS owners",
+            "bigint(minutes > 0) - bigint(coalesce(old_minutes, 0) > 0) AS players",
+            "minutes - coalesce(old_minutes, 0) AS total_minutes",
+        )
+        moved = moves.unionByName(totals.read(matching=stored.select("appid").distinct()))
+        totals.upsert(moved.groupBy("appid").agg(*(F.sum(name).alias(name) for name in _TOTALS)), label)
 
     return start(entries.selectExpr(*KEY, "entry_id", MINUTES), folder, store_batch, every)

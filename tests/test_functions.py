@@ -14,6 +14,7 @@ from playlens.functions.documents import parse_object
 from playlens.operators.relational import small_table
 
 examples = settings(database=None, deadline=None, derandomize=True)
+SCORES = [-np.inf, -1, 0, 1e-8, 1, 2]
 
 
 def evaluate(spark, texts, column) -> list:
@@ -67,17 +68,17 @@ def test_text_helpers(spark):
 
 @examples
 @given(
-    arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([-np.inf, 0, 1e-8, 1, 2])),
+    arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=50), elements=st.sampled_from(SCORES)),
     st.integers(1, 5),
 )
 def test_best_per_row_equals_a_sort(scores, k):
-    expected = {
-        (row, column)
+    expected = [
+        (row, column, rank)
         for row, values in enumerate(scores.round(6))
-        for column in np.argsort(-values, kind="stable")[:k]
+        for rank, column in enumerate(np.argsort(-values, kind="stable")[:k], 1)
         if np.isfinite(values[column])
-    }
-    assert set(zip(*helpers.best_per_row(scores, k))) == expected
+    ]
+    assert list(zip(*helpers.best_per_row(scores, k))) == expected
 
 
 @examples

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from playlens.evaluation import leave_one_out
-from playlens.models import elastic_net, least_squares, margin, svm
+from playlens.models import elastic_net, least_squares, linear_lists, margin, svm
 from playlens.models.moments import INTERCEPT
 from playlens.operators.labels import liked_labels, log_labels
 from playlens.operators.relational import small_table
@@ -64,7 +64,7 @@ def test_linear_lists(request, spark, folder):
 @pytest.mark.parametrize("limits", [{}, {"GAMES_PER_SHELF": 8, "NUMBERS_PER_BLOCK": 7000}], ids=["one shelf", "many"])
 def test_linear_lists_for_everyone_are_exact(spark, data_dir, monkeypatch, limits):
     for name, value in limits.items():
-        monkeypatch.setattr(least_squares, name, value)
+        monkeypatch.setattr(linear_lists, name, value)
     x, y = strict_problem(data_dir)
     assert_best_lists(content.recommend_linear_all_users(spark, data_dir).toPandas(), projection(x) @ y, y > 0, 20)
 
@@ -73,7 +73,7 @@ def test_a_catalog_that_its_developers_explain_completely(spark):
     games = [(1, "A", {"price": 5.0}), (2, "A", {"price": 5.0}), (3, None, {}), (4, "", {"price": 7.0})]
     design = spark.createDataFrame(games, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
     known = small_table(spark, [("u", 1, 10.0), ("outside", 9, 1.0)], "user_id STRING, appid BIGINT, label DOUBLE")
-    lists = least_squares.recommend(least_squares.fit(design, known), 5)
+    lists = linear_lists.recommend(least_squares.fit(design, known), 5)
     assert sorted(lists.collect()) == [("u", 1, 2, 5.0), ("u", 2, 3, 0.0), ("u", 3, 4, 0.0)]
 
 
