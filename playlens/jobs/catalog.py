@@ -11,7 +11,7 @@ from playlens.operators import catalog, fetches, ledgers
 from playlens.scratch import materialize
 from playlens.sources import schemas
 from playlens.sources.formats import JSON_LINES
-from playlens.sources.store import Store, publish, text_store
+from playlens.sources.store import Store, content_label, publish, text_store
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,13 @@ def catalog_table(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, f"{record}, batch STRING")
 
 
-def merge_records(records: DataFrame, table: str, batch: str) -> DataFrame:
-    """Insert the ``records``, one per app, of apps that the table lacks. A ``batch`` name is applied only once.
+def merge_records(records: DataFrame, table: str, batch: str | None = None) -> DataFrame:
+    """Insert the ``records``, one per app, of apps that the table lacks.
 
-    Returns the whole table, with each app's ``outcome`` in that batch: inserted, skipped or kept.
+    A ``batch``, by default named after its apps, is applied only once. Returns the whole table, with each app's
+    ``outcome`` when the batch was first applied: inserted, skipped or kept.
     """
-    store = catalog_table(records.sparkSession, table)
+    store, batch = catalog_table(records.sparkSession, table), batch or content_label(records.select("appid"))
     unknown = records.join(store.read(), "appid", "left_anti")
     store.append(unknown.select(*_RECORD, F.lit(batch).alias("batch")), label=batch)
     offered = records.selectExpr("appid", "true AS offered")

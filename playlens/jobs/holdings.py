@@ -8,7 +8,7 @@ from playlens.models.collaborative.recommend import recommend
 from playlens.operators import holdings, libraries
 from playlens.operators.catalog import attach_names
 from playlens.scratch import materialize
-from playlens.sources.store import Store, publish
+from playlens.sources.store import Store, content_label, publish
 
 
 def screen_lines(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -28,9 +28,9 @@ def holdings_table(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, "user_id STRING, appid BIGINT, game_name STRING, minutes BIGINT, outcome STRING")
 
 
-def apply_crawl(lines: DataFrame, table: str, quarantine: str, crawl: str) -> DataFrame:
-    """Upsert the lines' libraries into the stored holdings, all or nothing. A ``crawl`` name is applied only once."""
-    store = holdings_table(lines.sparkSession, table)
+def apply_crawl(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Upsert the lines' libraries into the stored holdings, all or nothing. The same lines are applied only once."""
+    store, crawl = holdings_table(lines.sparkSession, table), content_label(lines.select("line_no", "raw_line"))
     if not store.has(crawl):
         crawled = libraries.holdings(libraries.accepted(screen_lines(lines, quarantine)))
         store.replace(holdings.upsert(store.read(), crawled), label=crawl)
@@ -38,15 +38,8 @@ def apply_crawl(lines: DataFrame, table: str, quarantine: str, crawl: str) -> Da
 
 
 def refresh_recommendations(
-    lines: DataFrame,
-    users: DataFrame,
-    app_list: DataFrame,
-    table: str,
-    quarantine: str,
-    lists: str,
-    crawl: str,
-    k: int = 40,
+    lines: DataFrame, users: DataFrame, app_list: DataFrame, table: str, quarantine: str, lists: str, k: int = 40
 ) -> DataFrame:
     """Apply a crawl, then replace the collaborative ``lists`` of the ``users`` and read them back."""
-    merged = apply_crawl(lines, table, quarantine, crawl)
+    merged = apply_crawl(lines, table, quarantine)
     return publish(attach_names(recommend(merged, users, k), app_list), lists)

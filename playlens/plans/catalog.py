@@ -59,11 +59,11 @@ def clean_game_catalog(spark: SparkSession, data_dir: str, work_dir: str | None
     return kept.selectExpr("appid", "line_no", "app_name", "tags", _SUCCESS, _TYPE, description, "dropped")
 
 
-def merge_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None, batch: str = "crawl") -> DataFrame:
+def merge_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the newly built records to the cleaned catalog, leaving known apps as they are."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, work_dir)
     jobs.merge_records(catalog.first_records(data.table("catalog_records")), f"{folder}/catalog", IMPORTED)
-    merged = jobs.merge_records(_build(data, folder), f"{folder}/catalog", batch)
+    merged = jobs.merge_records(_build(data, folder), f"{folder}/catalog")
     return merged.selectExpr("appid", "app_name", _SUCCESS, _TYPE, "tags", "outcome")
 
 

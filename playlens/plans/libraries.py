@@ -47,13 +47,11 @@ def current_playtimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.selectExpr(*holdings.KEY, "game_name", "minutes", "minutes > 0 AS played", "versions")
 
 
-def upsert_playtimes(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, crawl: str = "crawl"
-) -> DataFrame:
+def upsert_playtimes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the newest crawl into the stored holdings."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, work_dir)
     table = import_holdings(data, f"{folder}/holdings")
-    return jobs.apply_crawl(data.table("library_lines"), table, f"{folder}/quarantine", crawl)
+    return jobs.apply_crawl(data.table("library_lines"), table, f"{folder}/quarantine")
 
 
 def game_mean_playtime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,6 +156,12 @@ class KeyedStore(Store):
         return rows.withColumn("revision", F.lit(self._next_number()).cast("bigint"))
 
 
+def content_label(rows: DataFrame) -> str:
+    """A label that is the same whenever the same distinct rows are delivered again, in whatever order."""
+    count, checksum = rows.select(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns)))).first()
+    return f"rows-{count}-{checksum or 0}"
+
+
 def text_store(spark: SparkSession, path: str) -> Store:
     """An id list or a ledger: one key per line, read as ``raw_line``."""
     return Store(spark, path, "raw_line STRING", TEXT_LINES)

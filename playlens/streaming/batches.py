@@ -7,24 +7,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+BatchWriter = Callable[[DataFrame, str], None]
 
-def start(
-    stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, str], None], every: str | None
-) -> StreamingQuery:
+
+def start(stream: DataFrame, folder: str, store_batch: BatchWriter, every: str | None) -> StreamingQuery:
     """Feed each micro-batch to ``store_batch`` with a label that stays the same when the batch is replayed.
 
     The checkpoint lives in ``folder`` beside the tables, so the two cannot drift apart. The query polls at the
     interval ``every``, such as ``"1 minute"``; without one it works off what has arrived and ends.
     """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(lambda rows, number: store_batch(rows, f"batch-{number}")).start()
+
+
+def computed_once(store_batch: BatchWriter) -> BatchWriter:
+    """Run each batch in full, once, however often ``store_batch`` reads it.
 
-    def run(rows: DataFrame, number: int) -> None:
-        # Counting runs the whole batch, which stream state needs even when a replay finds its writes already done.
-        rows.persist().count()
+    Stream state needs that run even when a replay finds its writes already done and reads nothing.
+    """
+
+    def cached(rows: DataFrame, label: str) -> None:
         try:
-            store_batch(rows, f"batch-{number}")
+            rows.persist().count()
+            store_batch(rows, label)
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(run).start()
+    return cached

@@ -10,7 +10,7 @@ from playlens.operators import ledgers, libraries
 from playlens.operators.relational import keep_first
 from playlens.sources import schemas
 from playlens.sources.store import KeyedStore, Store, text_store
-from playlens.streaming.batches import start
+from playlens.streaming.batches import computed_once, start
 
 
 def stored_libraries(spark: SparkSession, folder: str) -> KeyedStore:
@@ -28,6 +28,7 @@ def ingest_libraries(lines: DataFrame, folder: str, every: str | None = None) ->
     The table itself is the memory of who was seen, so no record is kept a second time as stream state.
     """
 
+    @computed_once
     def store_batch(parsed: DataFrame, label: str) -> None:
         quarantine(parsed.sparkSession, folder).append(libraries.rejected(parsed), label)
         store = stored_libraries(parsed.sparkSession, folder)
@@ -52,6 +53,7 @@ def queue_pending_users(
     sightings = ledgers.line_keys(id_lines, "user_id").withColumn("seen", F.current_timestamp())
     spans = sightings.groupBy("user_id").agg(F.expr("min(seen) = max(seen) AS is_new"))
 
+    @computed_once
     def store_batch(changed: DataFrame, label: str) -> None:
         new = ledgers.unfinished(changed.where("is_new").select("user_id"), "user_id", ledger_lines)
         user_queue(changed.sparkSession, folder).append(new, label)
@@ -78,6 +80,7 @@ def count_outcomes(lines: DataFrame, folder: str, every: str | None = None) -> S
         F.expr("count(*) AS n_lines"), F.expr("sum(games) AS total_games")
     )
 
+    @computed_once
     def store_batch(changed: DataFrame, label: str) -> None:
         daily_outcomes(changed.sparkSession, folder).upsert(changed, label)
 

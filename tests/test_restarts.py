@@ -14,7 +14,7 @@ from playlens.sources.formats import Format
 from playlens.sources.store import Store, text_store
 from playlens.streaming.crawl import quarantine
 from tests import odd_rows
-from tests.support import assert_same_rows, run_sql, write_table
+from tests.support import assert_same_rows, data_folder, run_sql, write_table
 
 QUARANTINE = "line_no BIGINT, raw_line STRING, problem STRING"
 
@@ -87,13 +87,22 @@ def test_a_crawl_is_applied_whole_and_once(spark, odd_dir, tmp_path, with_stops)
     assert_same_rows(with_stops(libraries.upsert_playtimes, spark, odd_dir, str(tmp_path)), expected)
     assert_same_rows(libraries.upsert_playtimes(spark, odd_dir, str(tmp_path)), expected)
 
-    renamed = libraries.upsert_playtimes(spark, odd_dir, str(tmp_path), crawl="same-lines-again")
-    assert_same_rows(renamed.drop("outcome"), expected.drop_columns("outcome"))
-    assert renamed.where("outcome != 'unchanged'").isEmpty()
     rejected = sum(run_sql(libraries_sql.VALIDATE_LIBRARY_LINES, odd_dir)["rejected"].to_pylist())
     assert Store(spark, tmp_path / "quarantine", QUARANTINE).read().count() == rejected
 
 
+def test_a_later_crawl_in_the_same_work_folder_adds_to_the_earlier_one(spark, odd_dir, tmp_path):
+    tables, work = odd_rows.tables(), str(tmp_path / "work")
+    partial = {"library_lines": tables["library_lines"][:2], "app_fetches": tables["app_fetches"][-5:]}
+    earlier = data_folder(tmp_path / "earlier", tables | partial)
+    for plan, sql in (
+        (libraries.upsert_playtimes, libraries_sql.UPSERT_PLAYTIMES),
+        (catalog.merge_catalog, catalog_sql.MERGE_CATALOG),
+    ):
+        assert_same_rows(plan(spark, earlier, work), run_sql(sql, earlier))
+        assert_same_rows(plan(spark, odd_dir, work).drop("outcome"), run_sql(sql, odd_dir).drop_columns("outcome"))
+
+
 def test_each_reached_user_is_listed_once(spark, odd_dir, tmp_path):
     (tmp_path / "id_list").mkdir()
     (tmp_path / "id_list" / "earlier.txt").write_text("a\n")
