@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_STEPS = 200
+BARRIER_SHRINK = 0.1
 
 
 class Step(NamedTuple):
@@ -126,7 +127,7 @@ def minimise(
         objective, bound = objective + penalised @ w**2 / 2, bound - penalised @ pull**2 / 2
         if objective <= (1 + gap) * bound:
             return Solution(steps, w, objective, bound)
-        barrier = (0.1 if steps and steps[-1].length > 0.5 else 0.3) * slack / (2 * rows)
+        barrier = BARRIER_SHRINK * slack / (2 * rows)
         direction = np.linalg.solve(curvature + np.diag(penalised), push + barrier * barrier_push - penalised * w)
         steps.append(Step(direction, barrier, longest(steps, Step(direction, barrier))))
         w = w + steps[-1].length * direction

@@ -190,7 +190,7 @@ def _refit(models: pa.Table, games: pa.Table, names: Sequence[str], columns: pa.
     games, teams, team = _by_team(games)
     appid = numbers(games["appid"])
     y = np.where(np.isin(appid, model["liked"]), 1.0, -1.0)
-    best, block = minimise_block(dense(games["features"], names), team, y, TOLERANCE / 8)
+    best, block = minimise_block(dense(games["features"], names), team, y, TOLERANCE / 4)
     # Games without influence make room for new ones, but only while the bound still climbs, so nothing can cycle.
     climbing = best.bound > 1.02 * model["bound"]
     kept = (y > 0) | (block.alpha >= 1e-3 * block.alpha[y < 0].max()) | (not climbing)
