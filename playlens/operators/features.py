@@ -16,6 +16,7 @@ from playlens.operators.relational import number_rows
 from playlens.scratch import materialize
 
 DEVELOPER_PREFIX = "developer="
+_TOPIC_GRID = 1 << 14
 
 # Each code column and the value that it numbers, as a list of texts that sorts like the value.
 _CODED = {
@@ -51,10 +52,15 @@ def design(profiles: DataFrame) -> DataFrame:
 
 
 def with_topics(games: DataFrame, topic_weights: DataFrame) -> DataFrame:
-    """Extend a design by the features ``topic=0``, ``topic=1`` and so on, from each game's list of ``weights``."""
-    topics = "map_from_arrays(transform(weights, (weight, topic) -> 'topic=' || topic), weights)"
-    joined = games.join(topic_weights, "appid")
-    return joined.selectExpr("appid", "developer", f"map_concat(features, {topics}) AS features")
+    """Extend a design by the features ``topic=0``, ``topic=1`` and so on, from each game's list of ``weights``.
+
+    Topics that no game uses differ only in their ninth decimal, and least squares would fit that noise or not,
+    depending on the solver. Snapped to a grid they are exactly equal, so the features determine the fit.
+    """
+    snapped = topic_weights.selectExpr("appid", f"transform(weights, weight -> rint(weight * {_TOPIC_GRID})) AS steps")
+    totalled = snapped.selectExpr("*", "aggregate(steps, 0D, (sum, step) -> sum + step) AS total")
+    topics = "map_from_entries(transform(steps, (step, topic) -> struct('topic=' || topic, step / total)))"
+    return games.join(totalled, "appid").selectExpr("appid", "developer", f"map_concat(features, {topics}) AS features")
 
 
 def with_developer_indicator(games: DataFrame) -> DataFrame:

@@ -8,21 +8,27 @@ from playlens.evaluation import clusters as scores
 from playlens.models import kmodes
 from playlens.operators.relational import small_table
 from playlens.plans import clusters, features_sql, libraries, libraries_sql
-from playlens.plans.inputs import Inputs
 from playlens.sources.store import Store
 from tests.support import settings, sql_frame
 
+K = 12
+
+
+@pytest.fixture(scope="module")
+def work(tmp_path_factory):
+    return tmp_path_factory.mktemp("work")
+
 
 @pytest.fixture(scope="module")
-def assigned(spark, data_dir):
-    return clusters.cluster_games(spark, data_dir).selectExpr("*", "40 AS k")
+def assigned(spark, odd_dir, work) -> pd.DataFrame:
+    return clusters.cluster_games(spark, odd_dir, str(work), K).toPandas()
 
 
 @pytest.fixture(scope="module")
-def plays(assigned, data_dir):
+def plays(assigned, odd_dir) -> pd.DataFrame:
     """All plays, with the cluster of those that have one."""
-    played = sql_frame(libraries_sql.CURRENT_PLAYTIMES, data_dir).query("played")
-    return played.merge(assigned.toPandas(), on="appid", how="left")[["user_id", "appid", "cluster"]]
+    played = sql_frame(libraries_sql.CURRENT_PLAYTIMES, odd_dir).query("played")
+    return played.merge(assigned, on="appid", how="left")[["user_id", "appid", "cluster"]]
 
 
 def attributes(folder: str) -> pd.DataFrame:
@@ -48,17 +54,16 @@ def assert_settled(found: pd.DataFrame, folder: str) -> None:
     assert found.distance.sum() <= 0.75 * (values != modes_of(values)).sum()
 
 
-def test_no_game_is_nearer_to_another_mode(assigned, data_dir):
-    assert_settled(assigned.toPandas(), data_dir)
+def test_no_game_is_nearer_to_another_mode(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(kmodes, "GAMES_PER_LANE", 200)
+    assert_settled(clusters.cluster_games(spark, data_dir).toPandas(), data_dir)
 
 
-def test_odd_profiles_are_clustered_and_exported(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(kmodes, "GAMES_PER_LANE", 20)
-    found = clusters.cluster_games(spark, odd_dir, str(tmp_path), k=12).toPandas()
-    assert_settled(found, odd_dir)
-    parts = (tmp_path / "clusters").glob("*/part-*")
+def test_odd_profiles_are_clustered_and_exported(assigned, odd_dir, work):
+    assert_settled(assigned, odd_dir)
+    parts = (work / "clusters").glob("*/part-*")
     exported = pd.concat(pd.read_csv(part, keep_default_na=False, lineterminator="\n") for part in parts)
-    assert sorted(exported[found.columns].to_numpy().tolist()) == sorted(found.fillna("").to_numpy().tolist())
+    assert sorted(exported[assigned.columns].to_numpy().tolist()) == sorted(assigned.fillna("").to_numpy().tolist())
 
 
 def test_more_clusters_than_profiles_leaves_some_empty(spark, odd_dir):
@@ -68,30 +73,28 @@ def test_more_clusters_than_profiles_leaves_some_empty(spark, odd_dir):
     assert summary.query("games == 0").typical_features.map(len).sum() == 0
 
 
-def test_summary_and_members(spark, assigned, data_dir):
-    games, profiles = assigned.toPandas(), Inputs(spark, data_dir).categorical_profiles()
-    counts = sql_frame(features_sql.MULTI_HOT_FEATURES, data_dir).merge(games).groupby(["cluster", "feature"]).size()
-    for row in kmodes.summary(assigned, profiles, 40).collect():
-        members = games[games.cluster == row.cluster]
+def test_summary_and_members(spark, assigned, odd_dir):
+    counts = sql_frame(features_sql.MULTI_HOT_FEATURES, odd_dir).merge(assigned).groupby(["cluster", "feature"]).size()
+    for row in clusters.cluster_summary(spark, odd_dir, K).collect():
+        members = assigned[assigned.cluster == row.cluster]
         typical = [feature for (number, feature), n in counts.items() if number == row.cluster and 2 * n > len(members)]
         assert row[1:] == (len(members), members.distance.sum(), typical)
-    listed = kmodes.members(assigned.drop("ascii_name"), profiles, 3).toPandas()
-    assert sorted(listed.appid) == sorted(games.query("cluster == 3").appid)
+    listed = clusters.cluster_members(spark, odd_dir, cluster=3, k=K).toPandas()
+    assert sorted(listed.appid) == sorted(assigned.query("cluster == 3").appid)
 
 
-def test_recommending_by_cluster(spark, assigned, plays, data_dir):
-    data = Inputs(spark, data_dir)
-    found = kmodes.recommend(assigned, data.plays(), data.requesters()).collect()
-    own = plays.dropna().merge(data.requesters().toPandas())
+def test_recommending_by_cluster(spark, assigned, plays, odd_dir):
+    found = clusters.recommend_by_cluster(spark, odd_dir, K).collect()
+    own = plays.dropna().merge(sql_frame("SELECT DISTINCT user_id FROM rec_requests", odd_dir))
     played = set(zip(own.user_id, own.appid))
-    offers = own[["user_id", "cluster"]].drop_duplicates().merge(assigned.toPandas())
+    offers = own[["user_id", "cluster"]].drop_duplicates().merge(assigned)
     expected = [(*offer, offer[:2] in played) for offer in zip(offers.user_id, offers.appid, offers.cluster)]
     assert sorted(found) == sorted(expected)
 
 
-def test_recall_and_the_sweep(spark, assigned, plays, data_dir, tmp_path):
-    draws = libraries.sample_users(spark, data_dir, 1500)
-    found = scores.recall(Inputs(spark, data_dir).plays(), assigned, draws).toPandas()
+def test_recall_and_the_sweep(spark, assigned, plays, odd_dir, tmp_path):
+    draws = libraries.sample_users(spark, odd_dir, 1500)
+    found = clusters.cluster_recall(spark, odd_dir, K, 1500).toPandas()
     assert sorted(zip(found.draw, found.user_id)) == sorted(draws.collect())
     by_user = dict(list(plays.groupby("user_id")))
     for row in found.itertuples():
@@ -105,12 +108,21 @@ def test_recall_and_the_sweep(spark, assigned, plays, data_dir, tmp_path):
     assert n_test / (n_test + found.n_train.sum()) == pytest.approx(0.2, abs=0.02)
 
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
-        swept = clusters.sweep_cluster_count(spark, data_dir, str(tmp_path), [10, 40], 1500).toPandas().set_index("k")
-    assert swept.mean_recall[40] == pytest.approx(found.recall.mean())
-    assert swept.missing_games[10] == plays[plays.user_id.isin(found.user_id) & plays.cluster.isna()].appid.nunique()
-    assert swept.total_distance[40] < swept.total_distance[10]
-    written = Store(spark, tmp_path / "assignments", "k INT, appid BIGINT, cluster INT").read().where("k = 40")
-    assert sorted(written.collect()) == sorted(assigned.select("k", "appid", "cluster").collect())
+        swept = clusters.sweep_cluster_count(spark, odd_dir, str(tmp_path), [3, K], 1500).toPandas().set_index("k")
+    assert swept.mean_recall[K] == pytest.approx(found.recall.mean())
+    assert swept.missing_games[3] == plays[plays.user_id.isin(found.user_id) & plays.cluster.isna()].appid.nunique()
+    assert swept.total_distance[K] < swept.total_distance[3]
+    written = Store(spark, tmp_path / "assignments", "k INT, appid BIGINT, cluster INT").read()
+    assert sorted(row[1:] for row in written.collect() if row.k == K) == sorted(zip(assigned.appid, assigned.cluster))
+
+
+def test_cohesion(spark, assigned, plays, odd_dir):
+    found = clusters.cluster_cohesion(spark, odd_dir, K).toPandas().set_index("appid").loc[assigned.appid]
+    known = plays.dropna()
+    expected = known.groupby(["user_id", "cluster"]).appid.transform("size").groupby(known.appid).agg(["size", "mean"])
+    assert found.cluster.tolist() == assigned.cluster.tolist()
+    np.testing.assert_allclose(found[["players", "game_score"]], expected.reindex(found.index, fill_value=0))
+    np.testing.assert_allclose(found.cluster_score, found.groupby("cluster").game_score.transform("mean"))
 
 
 def test_cohesion_of_a_worked_example(spark):

@@ -9,6 +9,7 @@ import pytest
 from playlens.evaluation import leave_one_out
 from playlens.models import elastic_net, least_squares, linear_lists, margin, svm
 from playlens.models.moments import INTERCEPT
+from playlens.operators.features import feature_rows
 from playlens.operators.labels import liked_labels, log_labels
 from playlens.operators.relational import small_table
 from playlens.plans import content, features_sql, libraries_sql
@@ -34,7 +35,7 @@ def projection(x: pd.DataFrame) -> pd.DataFrame:
     """The matrix that turns labels into their least-squares fit with an intercept."""
     columns = (x - x.median()).assign(one=1.0).loc[:, lambda table: table.any()]
     basis, strength, _ = np.linalg.svd(columns / np.linalg.norm(columns, axis=0), full_matrices=False)
-    basis = basis[:, strength > 1e-7]
+    basis = basis[:, strength > 1e-12]
     return pd.DataFrame(basis @ basis.T, x.index, x.index)
 
 
@@ -61,12 +62,17 @@ def test_linear_lists(request, spark, folder):
     assert_best_lists(content.recommend_linear(spark, folder).toPandas(), projection(x) @ y, y > 0, 20)
 
 
-@pytest.mark.parametrize("limits", [{}, {"GAMES_PER_SHELF": 8, "NUMBERS_PER_BLOCK": 7000}], ids=["one shelf", "many"])
-def test_linear_lists_for_everyone_are_exact(spark, data_dir, monkeypatch, limits):
+@pytest.mark.parametrize(
+    ("folder", "limits"),
+    [("odd_dir", {}), ("data_dir", {"GAMES_PER_SHELF": 8, "NUMBERS_PER_BLOCK": 7000})],
+    ids=["one shelf", "many"],
+)
+def test_linear_lists_for_everyone_are_exact(request, spark, monkeypatch, folder, limits):
+    folder = request.getfixturevalue(folder)
     for name, value in limits.items():
         monkeypatch.setattr(linear_lists, name, value)
-    x, y = strict_problem(data_dir)
-    assert_best_lists(content.recommend_linear_all_users(spark, data_dir).toPandas(), projection(x) @ y, y > 0, 20)
+    x, y = strict_problem(folder)
+    assert_best_lists(content.recommend_linear_all_users(spark, folder).toPandas(), projection(x) @ y, y > 0, 20)
 
 
 def test_a_catalog_that_its_developers_explain_completely(spark):
@@ -77,20 +83,20 @@ def test_a_catalog_that_its_developers_explain_completely(spark):
     assert sorted(lists.collect()) == [("u", 1, 2, 5.0), ("u", 2, 3, 0.0), ("u", 3, 4, 0.0)]
 
 
-def test_topic_lists_follow_from_the_written_features(spark, data_dir, tmp_path):
-    found = content.recommend_linear_topics(spark, data_dir, str(tmp_path)).toPandas()
+def test_topic_lists_follow_from_the_written_features(spark, any_dir, tmp_path):
+    found = content.recommend_linear_topics(spark, any_dir, str(tmp_path)).toPandas()
     written = Store(spark, tmp_path / "features", "appid BIGINT, feature STRING, feature_value DOUBLE")
     x = wide(written.read().toPandas())
     topics = x.filter(regex="^topic=")
     assert topics.shape[1] == 20 and np.allclose(topics.sum(axis=1), 1)
-    pd.testing.assert_frame_equal(x.drop(columns=topics.columns), profile_matrix(data_dir))
+    pd.testing.assert_frame_equal(x.drop(columns=topics.columns), profile_matrix(any_dir))
 
-    y = labels(data_dir, "log_label").loc[:, lambda table: table.any()]
+    y = labels(any_dir, "log_label").loc[:, lambda table: table.any()]
     fitted = projection(x) @ y
     assert_best_lists(found, fitted, y > 0, 30)
     mse = found.groupby("user_id").train_mse.first()
     np.testing.assert_allclose(mse, ((y - fitted) ** 2).mean(), atol=1e-9)
-    assert (mse < ((y - projection(profile_matrix(data_dir)) @ y) ** 2).mean()).all()
+    assert (mse < ((y - projection(profile_matrix(any_dir)) @ y) ** 2).mean()).all()
 
 
 def test_leave_one_out_equals_refitting(spark, any_dir, monkeypatch):
@@ -115,17 +121,18 @@ def weight_table(rows: pd.DataFrame, x: pd.DataFrame) -> tuple[pd.DataFrame, pd.
     return weights, x @ weights + table.loc[INTERCEPT]
 
 
-@pytest.mark.parametrize("strength", [5.0, 0.02])
-def test_elastic_net_meets_the_conditions_for_its_minimum(spark, data_dir, strength):
-    data, x = Inputs(spark, data_dir), profile_matrix(data_dir)
+@pytest.mark.parametrize(("folder", "strength"), [("odd_dir", 5.0), ("data_dir", 0.02)])
+def test_elastic_net_meets_the_conditions_for_its_minimum(request, spark, folder, strength):
+    folder = request.getfixturevalue(folder)
+    data, x = Inputs(spark, folder), profile_matrix(folder)
     known = log_labels(data.trusted_plays(data.requesters()))
     weights, scores = weight_table(elastic_net.fit(data.design(), known, strength).toPandas(), x)
-    y = labels(data_dir, "log_label").loc[:, lambda table: table.any()]
+    y = labels(folder, "log_label").loc[:, lambda table: table.any()]
     pull = (x - x.mean()).T @ (y - scores) / len(x) - strength / 2 * weights
     assert np.allclose((y - scores).mean(), 0) and (weights != 0).any().any()
     assert (pull.abs() <= strength / 2 + 1e-7).all().all()
     np.testing.assert_allclose(pull * (weights != 0), strength / 2 * np.sign(weights), atol=1e-7)
-    assert_best_lists(content.recommend_elastic_net(spark, data_dir, strength).toPandas(), scores, y > 0, 30)
+    assert_best_lists(content.recommend_elastic_net(spark, folder, strength).toPandas(), scores, y > 0, 30)
 
 
 def least_objective(x: pd.DataFrame, y: np.ndarray) -> float:
@@ -170,3 +177,26 @@ def test_svm_leave_one_out_finds_a_planted_taste_and_not_an_outlier(spark):
     assert [found["fan", appid].rank for appid in range(3, 160, 20)] == [1] * 8
     assert not found["fan", 150].hit and found["fan", 150].user_hit_rate == pytest.approx(8 / 9)
     assert found["newcomer", 1][2:] == (None, None, False, 0.0)
+
+
+def test_every_svm_fold_is_a_real_refit_and_ranked_by_its_own_weights(spark, odd_dir, monkeypatch):
+    fitted, fit_folds = [], svm.fit_folds
+
+    def recording(catalog, liked):
+        fitted.extend([catalog, fit_folds(catalog, liked)])
+        return fitted[1]
+
+    monkeypatch.setattr(svm, "fit_folds", recording)
+    found = content.svm_leave_one_out(spark, odd_dir).toPandas().set_index(["user_id", "appid"])
+    catalog, folds = fitted[0], fitted[1].collect()
+    x = wide(feature_rows(catalog.games.withColumnRenamed("team", "developer")).toPandas())
+    liked, minutes = labels(odd_dir, "liked"), labels(odd_dir, "minutes")
+    assert len(found) == liked.sum().sum() and len(found.dropna()) == len(folds) > 0
+    for fold in folds:
+        names = [*catalog.names, *(f"developer={team}" for team in fold.teams)]
+        weights = pd.Series([*fold.weights, *fold.team_weights], names)
+        scores, hidden = x[names] @ weights + fold.intercept, x.index == fold.held_out
+        y = 2.0 * liked[fold.user_id].mask(hidden, 0) - 1
+        assert weights @ weights / 2 + (1 - y * scores).clip(lower=0).sum() <= 1.1 * least_objective(x, y.to_numpy())
+        ranking = scores[hidden | (minutes[fold.user_id] == 0)].round(6).sort_values(ascending=False, kind="stable")
+        assert found["rank"][fold.user_id, fold.held_out] == ranking.index.get_loc(fold.held_out) + 1

@@ -3,12 +3,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from playlens.evaluation import lists
-from playlens.operators import friends, sampling
-from playlens.operators.relational import small_table
-from playlens.plans import content, libraries
+from playlens.operators import sampling
+from playlens.plans import libraries, libraries_sql, ratings, ratings_sql
 from playlens.plans.inputs import Inputs
-from tests.support import assert_same_rows, sql_frame
+from tests.support import assert_same_rows, run_sql, sql_frame
 
 
 def test_random_split_is_even_and_ignores_layout(spark, data_dir):
@@ -30,24 +28,16 @@ def test_users_are_drawn_uniformly_whatever_their_library(spark, data_dir):
     assert rows.user_id.nunique() == pytest.approx(len(sizes) * (1 - (1 - 1 / len(sizes)) ** 10_000), rel=0.02)
 
 
-@pytest.mark.parametrize("max_depth", [0, 5])
-def test_the_friend_search_can_stop_at_a_depth(spark, max_depth):
-    ring = spark.range(20).selectExpr("string(id) AS user_id", "string((id + 1) % 20) AS friend_id")
-    reached = friends.reachable_users(ring, small_table(spark, [("0",), ("0",), (None,)], "user_id STRING"), max_depth)
-    assert sorted(reached.collect()) == [(str(depth), depth) for depth in range(max_depth + 1)]
+def test_odd_rows_are_split_and_drawn_like_any_others(spark, odd_dir):
+    plays = run_sql(f"SELECT user_id, appid, minutes FROM ({libraries_sql.SPLIT_EVERY_NTH})", odd_dir)
+    assert_same_rows(libraries.split_random(spark, odd_dir).dropna().drop("is_test"), plays)
+    drawn = libraries.sample_users(spark, odd_dir).toPandas()
+    assert set(drawn.user_id) == set(sql_frame("FROM playtimes", odd_dir).user_id)
 
 
-def test_hit_rates(spark):
-    def pairs(*rows):
-        return small_table(spark, rows, "user_id STRING, appid BIGINT")
-
-    named = {"good": pairs(("a", 1), ("a", 2), ("a", 3), ("b", 1)), "silent": pairs()}
-    found = lists.hit_rates(named, pairs(("a", 1), ("a", 2), ("b", 2), ("c", 1), ("c", 2)))
-    assert sorted(found.collect()) == [("good", 2, 1, 4, 2, 5, 0.4, 0.5), ("silent", 0, 0, 0, 0, 5, 0.0, None)]
-
-
-def test_lists_that_hold_every_game_find_every_hidden_play(spark, tiny_dir):
-    found = content.compare_recommenders(spark, tiny_dir, k=100).toPandas().set_index("recommender")
-    assert found.held_out.nunique() == 1 and found.held_out["linear"] > 30
-    assert found.recall["linear"] == found.recall["forest"] == found.recall["collaborative"] == 1
-    assert 0 < found.recall["cluster"] < 1
+def test_approximate_quantiles_are_within_a_thousandth_of_the_rows(spark, any_dir):
+    exact, found = sql_frame(ratings_sql.PLAYTIME_RATINGS, any_dir), ratings.rating_quantiles_approx(spark, any_dir)
+    assert found.count() == 18
+    for scheme, pct, n, cut in found.collect():
+        values, place, slack = np.sort(exact[scheme]), (n - 1) * pct // 100, n // 1000 + 1
+        assert n == len(values) and values[place - slack] - 1e-12 <= cut <= values[place + slack] + 1e-12

@@ -50,6 +50,17 @@ def test_dominant_topics_come_from_the_same_weights_under_other_partitioning(spa
     np.testing.assert_allclose(found[["appid", "topic", "weight"]], expected, rtol=1e-9)
 
 
+def test_two_planted_topics_are_found_among_odd_documents(spark):
+    themes = ["Laser ship orbit laser <br> ", "ÉPÉE dragon quest 🎲 dragon "]
+    rows = [(appid, "the " + themes[appid % 2] * (1 + appid % 5)) for appid in range(40)] + [(40, None), (41, "the")]
+    documents = small_table(spark, rows, "appid BIGINT, text STRING")
+    learned = topics.fit(documents, small_table(spark, [("the",)], "word STRING"), k=2)
+    leading = {row.appid: row.topic for row in learned.dominant().collect()}
+    assert leading == {appid: (leading[0] + appid) % 2 for appid in range(40)}
+    heaviest = {row.topic: row.term for row in learned.top_words(1).collect()}
+    assert heaviest == {leading[0]: "laser", leading[1]: "dragon"}
+
+
 def test_documents_without_a_vocabulary_get_even_weights(spark):
     documents = small_table(spark, [(1, "unique words"), (2, None)], "appid BIGINT, text STRING")
     learned = topics.fit(documents, small_table(spark, [], "word STRING"), k=2)
