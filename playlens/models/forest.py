@@ -23,7 +23,7 @@ from playlens.models.moments import feature_names
 from playlens.operators.holdings import KEY, of_users
 from playlens.operators.labels import FOREST_NUMBERS
 from playlens.operators.relational import best_games, lookup, parallelism, small_table, spread
-from playlens.operators.tiles import Grid, arrow_schema, block_count, map_tiles
+from playlens.operators.tiles import Grid, arrow_schema, block_count, deliver, map_tiles
 from playlens.scratch import materialize, new_folder
 
 ROWS_PER_TASK = 20_000
@@ -68,7 +68,7 @@ def errors(forests: DataFrame, rows: DataFrame) -> DataFrame:
     tiles = block_count(rows.count(), ROWS_PER_TASK)
     tile = shard(tiles, "model", shard(F.col("parts"), "appid"))
     placed = lookup(rows, sizes, "model").select("model", "appid", "features", "label", tile.alias("tile"))
-    copies = forests.join(placed.select("model", "tile").distinct(), "model")
+    copies = deliver(forests, placed, ["model"], "tile", tiles)
     schema = "model STRING, trees INT, depth INT, n BIGINT, squares DOUBLE"
     parts = map_tiles(copies, placed, tiles, _squared_errors, schema)
     return parts.groupBy("model", "trees", "depth").agg(F.expr("sum(squares) / sum(n) AS mse"))

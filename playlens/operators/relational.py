@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from playlens.functions.text import texts
 from playlens.scratch import materialize
 
 RANKED_LIST = "user_id STRING, rank INT, appid BIGINT, score DOUBLE"
+# One task copies its rows this many times at most; more copies are shared among more tasks.
+FAN_OUT = 32
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -37,7 +40,7 @@ def _keep(rows: DataFrame, keys: Sequence[str], position: str, count_as: str | N
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
+    """Join ``rows``, in which a key may be hot, to an aggregate.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's partition over
     many tasks. It cannot split a join that reuses an aggregate's partitioning, so the key's hash is added as a
@@ -101,27 +104,30 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys``, ahead of a step whose work is far larger than its input.
+def spread(rows: DataFrame, *keys: Column | str, growth: int = 1) -> DataFrame:
+    """Partition by ``keys``, ahead of a step whose work or output is far larger than its input.
 
-    Adaptive execution would size such partitions by their few bytes. Here every core gets one, and so does every
-    input file, which keeps them small as the data grows.
+    Adaptive execution would size such partitions by their few bytes. Here every core gets one, and every input file
+    as many as keep them small when the next step multiplies the rows by ``growth``.
     """
-    return rows.repartition(max(parallelism(rows), len(rows.inputFiles())), *keys)
+    partitions = max(parallelism(rows), len(rows.inputFiles()) * math.ceil(growth / FAN_OUT))
+    return rows.repartition(partitions, *keys)
 
 
 def for_each_user(rows: DataFrame, users: DataFrame, inline_limit: int = 1000) -> DataFrame:
-    """A copy of ``rows`` per ``user_id`` in ``users``, for results that are defined per user and game.
+    """A copy of the distinct ``rows`` per ``user_id`` in ``users``, for results that are defined per user and game.
 
-    Up to ``inline_limit`` users become a constant of the plan, so the rows multiply where they are read. More are
-    packed into lists of about that length, each of which is joined to every shard of the rows.
+    Up to ``inline_limit`` users become a constant of the plan. More are packed into lists of about that length,
+    each of which is joined to every shard of the rows.
     """
     users = users.select("user_id")
     few = [row.user_id for row in users.limit(inline_limit + 1).collect()]
     if len(few) <= inline_limit:
-        return rows.select(F.explode(texts(few)).alias("user_id"), "*")
-    shards, pack = parallelism(rows), shard(users.count() // inline_limit, "user_id")
-    packs = users.groupBy(pack).agg(F.collect_list("user_id").alias("_users"))
-    copies = packs.select("_users", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"))
-    met = rows.withColumn("_shard", shard(shards, *rows.columns)).join(copies, "_shard")
-    return met.select(F.explode("_users").alias("user_id"), *rows.columns)
+        return spread(rows, *rows.columns, growth=len(few)).select(F.explode(texts(few)).alias("user_id"), "*")
+
+    n_users = users.count()
+    shards = max(parallelism(rows), math.isqrt(n_users))
+    packs = users.groupBy(shard(n_users // inline_limit, "user_id")).agg(F.collect_list("user_id").alias("_users"))
+    copies = spread(packs, "_users").selectExpr("_users", f"explode(sequence(0, {shards - 1})) AS _shard")
+    sharded = rows.withColumn("_shard", shard(shards, *rows.columns)).repartition(shards, "_shard")
+    return sharded.join(copies, "_shard").select(F.explode("_users").alias("user_id"), *rows.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playlens.functions.draws import shard
+from playlens.operators.relational import FAN_OUT, lookup, spread
 
 
 def block_count(size: float, per_block: float, at_least: int = 1, multiple_of: int = 1) -> int:
@@ -38,12 +39,31 @@ class Grid:
     def along_row(self, table: DataFrame, *keys: str) -> DataFrame:
         """Hash each record to a row of the grid and copy it to each ``tile`` of that row."""
         first = shard(self.rows, *keys) * self.columns
-        return table.withColumn("tile", F.explode(F.sequence(first, first + (self.columns - 1))))
+        return _copied(table, keys, F.sequence(first, first + (self.columns - 1)), self.columns)
 
     def along_column(self, table: DataFrame, *keys: str) -> DataFrame:
         """Hash each record to a column of the grid and copy it to each ``tile`` of that column."""
         tiles = F.sequence(shard(self.columns, *keys), F.lit(self.size - 1), F.lit(self.columns))
-        return table.withColumn("tile", F.explode(tiles))
+        return _copied(table, keys, tiles, self.rows)
+
+
+def _copied(table: DataFrame, keys: Sequence[str], tiles: Column, copies: int) -> DataFrame:
+    source = table if copies <= FAN_OUT else spread(table, *keys, growth=copies)
+    return source.withColumn("tile", F.explode(tiles))
+
+
+def deliver(records: DataFrame, orders: DataFrame, keys: list[str], to: str, destinations: int) -> DataFrame:
+    """Copy each record once to every numbered destination ``to`` from which ``orders`` ask for its ``keys``.
+
+    A record may be wanted everywhere. With many destinations it goes by way of relays, so that no task has to
+    write all its copies.
+    """
+    routes = orders.select(*keys, to).distinct()
+    if destinations <= FAN_OUT:
+        return lookup(records, routes, keys)
+    routes, leg = routes.selectExpr("*", f"{to} DIV {math.isqrt(destinations)} AS relay"), [*keys, "relay"]
+    relayed = lookup(records, routes.select(*leg).distinct(), keys)
+    return relayed.repartition(destinations, *leg).join(routes.repartition(destinations, *leg), leg).drop("relay")
 
 
 def map_tiles(

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from playlens.models.collaborative import everyone, in_sample, neighbours, predict, recommend
+from playlens.operators import tiles
 from playlens.operators.relational import small_table
 from playlens.plans import collaborative, ratings_sql
 from playlens.plans.inputs import Inputs
@@ -73,6 +74,7 @@ def test_both_ways_of_finding_neighbours_agree_with_the_dense_formula(spark, odd
 def test_in_sample_predictions_agree_with_the_dense_formula(odd_dir, odd_model, monkeypatch, hit_players, mean_gap):
     monkeypatch.setattr(neighbours, "LIBRARY_LIMIT", 7)
     monkeypatch.setattr(in_sample, "CROWDS_PER_BLOCK", 50)
+    monkeypatch.setattr(tiles, "FAN_OUT", 2)
     ratings = sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir)
     assert 1 < (ratings.groupby("user_id").size() > 7).sum() < 20
     found = in_sample.predict_own_ratings(odd_model, hit_players).toPandas()
@@ -113,3 +115,9 @@ def test_crowded_games_and_large_libraries_are_scored_by_joins(spark, odd_dir, m
     monkeypatch.setattr(everyone, "SHORTLIST_FACTOR", 3)
     lists = everyone.recommend_everyone(Inputs(spark, odd_dir).holdings(), k=3).toPandas()
     assert share_of_exact_rows(lists, odd_dir, 3) >= 0.9
+
+
+def test_full_coverage_gives_the_exact_lists(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "FAN_OUT", 2)
+    lists = collaborative.recommend_cf_all_users(spark, odd_dir, k=1, coverage=1).toPandas()
+    assert share_of_exact_rows(lists, odd_dir, 1) == 1

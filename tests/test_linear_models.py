@@ -9,6 +9,7 @@ import pytest
 from playlens.evaluation import leave_one_out
 from playlens.models import elastic_net, least_squares, linear_lists, margin, svm
 from playlens.models.moments import INTERCEPT
+from playlens.operators import tiles
 from playlens.operators.features import feature_rows
 from playlens.operators.labels import liked_labels, log_labels
 from playlens.operators.relational import small_table
@@ -71,6 +72,7 @@ def test_linear_lists_for_everyone_are_exact(request, spark, monkeypatch, folder
     folder = request.getfixturevalue(folder)
     for name, value in limits.items():
         monkeypatch.setattr(linear_lists, name, value)
+    monkeypatch.setattr(tiles, "FAN_OUT", 8)
     x, y = strict_problem(folder)
     assert_best_lists(content.recommend_linear_all_users(spark, folder).toPandas(), projection(x) @ y, y > 0, 20)
 
