@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.jobs import users
 from playlens.operators import friends, ledgers, libraries, pages
+from playlens.operators.pages import Site
 from playlens.plans.inputs import Inputs, import_lines, work_folder
 from playlens.sources.store import text_store
 
@@ -24,21 +25,29 @@ def group_page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_frontier(data.table("community_pages"), data.ledger("pages"))
 
 
-def member_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_links(spark: SparkSession, data_dir: str, host: str = Site.host) -> DataFrame:
     """The numeric and vanity profile links on the saved member pages."""
-    return pages.member_links(pages.member_pages(Inputs(spark, data_dir).table("community_pages")))
+    site = Site(host)
+    return pages.member_links(pages.member_pages(Inputs(spark, data_dir).table("community_pages"), site), site)
 
 
-def profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_ids(spark: SparkSession, data_dir: str, id_element: str = Site.id_element) -> DataFrame:
     """The user id in each saved profile document."""
-    return pages.profile_ids(Inputs(spark, data_dir).table("community_pages"))
+    return pages.profile_ids(Inputs(spark, data_dir).table("community_pages"), Site(id_element=id_element))
 
 
-def harvest_member_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def harvest_member_ids(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    host: str = Site.host,
+    id_element: str = Site.id_element,
+) -> DataFrame:
     """Append the members of unfinished pages to an id list."""
     data, crawl = Inputs(spark, data_dir), users.UserCrawl.under(work_folder(spark, work_dir))
     import_lines(data.ledger("pages"), crawl.page_ledger)
-    return users.harvest_member_ids(data.table("community_pages"), crawl.id_list, crawl.page_ledger, crawl.member_links)
+    saved, site = data.table("community_pages"), Site(host, id_element)
+    return users.harvest_member_ids(saved, crawl.id_list, crawl.page_ledger, crawl.member_links, site)
 
 
 def collect_user_libraries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -50,13 +59,20 @@ def collect_user_libraries(spark: SparkSession, data_dir: str, work_dir: str | N
     return libraries.with_status(stored).select(*_STORED_USER)
 
 
-def collect_from_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def collect_from_pages(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    host: str = Site.host,
+    id_element: str = Site.id_element,
+) -> DataFrame:
     """The whole user crawl, telling for each stored user whether the list, the pages or both named them."""
     data, crawl = Inputs(spark, data_dir), users.UserCrawl.under(work_folder(spark, work_dir))
     import_lines(data.table("user_id_lines"), crawl.id_list)
     import_lines(data.ledger("pages"), crawl.page_ledger)
     import_lines(data.ledger("users"), crawl.user_ledger)
-    links, stored = users.collect_from_pages(data.table("community_pages"), data.table("library_lines"), crawl)
+    saved, site = data.table("community_pages"), Site(host, id_element)
+    links, stored = users.collect_from_pages(saved, data.table("library_lines"), crawl, site)
 
     listed = ledgers.line_keys(data.table("user_id_lines"), "user_id").withColumn("listed", F.lit(True))
     harvested = ledgers.line_keys(links.selectExpr("user_id AS raw_line"), "user_id")
