@@ -11,16 +11,17 @@ known AS MATERIALIZED ({known}),
 pairs AS MATERIALIZED ({pairs}),
 per_user AS (SELECT user_id, avg(r) AS mean, median(r) AS median FROM known GROUP BY user_id),
 per_game AS (SELECT appid, avg(r) AS mean, median(r) AS median FROM known GROUP BY appid),
-centred AS (SELECT user_id, appid, r - mean AS d FROM known JOIN per_user USING (user_id)),
-alike AS (
+centred AS MATERIALIZED (SELECT user_id, appid, r - mean AS d FROM known JOIN per_user USING (user_id)),
+asking AS MATERIALIZED (SELECT * FROM centred WHERE user_id IN (SELECT user_id FROM pairs)),
+votes AS MATERIALIZED (SELECT p.user_id, appid, c.user_id AS other_id, d FROM pairs p JOIN centred c USING (appid)),
+alike AS MATERIALIZED (
     SELECT a.user_id, b.user_id AS other_id, count(*) AS shared_games,
         (sum(a.d * b.d) + 1) / (sqrt(sum(a.d * a.d) * sum(b.d * b.d)) + 1) AS similarity
-    FROM centred a JOIN centred b USING (appid) WHERE a.user_id IN (SELECT user_id FROM pairs) GROUP BY ALL),
+    FROM asking a JOIN centred b USING (appid) GROUP BY ALL),
 sums AS (
-    SELECT p.user_id, p.appid, count(*) AS n, sum(coalesce(similarity, 1) * d) AS shift,
+    SELECT user_id, appid, count(*) AS n, sum(coalesce(similarity, 1) * d) AS shift,
         sum(abs(coalesce(similarity, 1))) AS weight
-    FROM pairs p JOIN centred c USING (appid) LEFT JOIN alike s ON s.user_id = p.user_id AND s.other_id = c.user_id
-    GROUP BY ALL),
+    FROM votes LEFT JOIN alike USING (user_id, other_id) GROUP BY ALL),
 predicted AS (
     SELECT user_id, appid, n AS n_neighbours, mean + if(weight < 1e-12, 0, shift / weight) AS prediction,
         mean + (1 + shift) / (1 + weight) AS smoothed

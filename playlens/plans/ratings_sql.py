@@ -16,8 +16,8 @@ ratings AS (
 
 def level(rating: str, levels: int, fit_on: str) -> str:
     shares = [step / levels for step in range(1, levels)]
-    cuts = f"SELECT unnest(quantile_cont(fitted.{rating}, {shares})) AS cut FROM {fit_on} fitted"
-    return f"(SELECT 1 + count(*) FROM ({cuts}) WHERE round(cut, 9) <= round({rating}, 9))::INT"
+    cuts = [f"(SELECT round(quantile_cont(fitted.{rating}, {share}), 9) FROM {fit_on} fitted)" for share in shares]
+    return " + ".join(["1", *(f"({cut} <= round({rating}, 9))::INT" for cut in cuts)])
 
 
 RATINGS = f"{HOLDINGS}, {ratings_of('holdings')}"
