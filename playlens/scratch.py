@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_FOLDER = f"playlens-{uuid.uuid4().hex}"
 _to_remove: ContextVar[list[str]] = ContextVar("to_remove")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_removed_at_exit: set[str] = set()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,6 +29,16 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _located(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    files, path = _located(spark, folder)
+    files.delete(path, True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location under ``spark.checkpoint.dir``."""
     return f"{_shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
@@ -35,12 +48,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back.
 
     Besides cutting the lineage, this gives later steps column pruning and a measured size to choose joins by.
+    The table is removed when the application ends, unless :func:`discard` or :func:`temporary_tables` does it sooner.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    path = new_folder(spark, "tables/table")
     rows.write.parquet(path)
+    if (parent := path.rpartition("/")[0]) not in _removed_at_exit:
+        _removed_at_exit.add(parent)
+        files, folder = _located(spark, parent)
+        files.deleteOnExit(folder)
     _to_remove.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing reads any more. Other tables are left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            _remove(table.sparkSession, path)
 
 
 @contextmanager
@@ -55,5 +82,5 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _to_remove.reset(token)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in written:
+            _remove(spark, path)

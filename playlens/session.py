@@ -6,10 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Splits the partitions of a hot join key even where that costs the next step another shuffle.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split the partitions of a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,3 +40,10 @@ def get_session(
             "spark.sql.shuffle.partitions": str(cores),
         }
     return SparkSession.builder.appName("playlens").config(map=chosen | dict(settings or {})).getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> SparkSession:
+    """Have a session that was started elsewhere split hot join keys too, unless its owner has decided on that."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+    return spark
