@@ -58,7 +58,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those
     equal to an earlier one. ``n_repeat_words`` counts the words in any three-word window that occurs more than once.
     """
-    return with_fields(docs, per_text(_counts, ", ".join(f"{name} BIGINT" for name in COUNTS))("text"))
+    return with_fields(docs, per_text(count_texts, ", ".join(f"{name} BIGINT" for name in COUNTS))("text"))
 
 
 def fit_rules(
@@ -90,7 +90,9 @@ def _features() -> dict[str, Column]:
     return ratios | {"n_words": F.col("n_words").cast("double")}
 
 
-def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
+def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of some texts, inside one task."""
+
     def per_row(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, len(texts)).astype(np.int64)
 

@@ -105,7 +105,8 @@ def train(
 ) -> ToxicityModel:
     """Minimise the log loss, plus ``fairness`` times the squared logit changes under swaps, plus a penalty on weights.
 
-    That penalty is an elastic net that is lighter the surer it is that a feature goes with toxic texts.
+    That penalty is an elastic net that is lighter the surer it is that a feature goes with toxic texts. Both classes
+    weigh the same in the loss, so a score does not depend on how many of each the sample happens to hold.
     """
     features, evidence = _screened(texts, toxic)
     present = _presence(texts, features)
@@ -114,9 +115,10 @@ def train(
 
     weights, bias = np.zeros(len(features)), np.zeros(1)
     penalty = shrinkage * (4 / evidence) ** 2
+    importance = np.where(toxic, (~toxic).sum() / max(toxic.sum(), 1) or 1, 1)
     optimizer = Adam([weights, bias], rate=0.2, steps=steps)
     for _ in range(steps):
-        errors = _logistic(bias + present.times(weights)) - toxic
+        errors = importance * (_logistic(bias + present.times(weights)) - toxic)
         gaps = 2 * fairness * (said.times(weights) - swapped.times(weights))
         unfairness = said.transposed_times(gaps) - swapped.transposed_times(gaps)
         slope = present.transposed_times(errors) + unfairness + penalty * (1 + weights)
