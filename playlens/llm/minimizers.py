@@ -50,8 +50,13 @@ def _anchored(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         best, covered = np.minimum(best[:-step], best[step:]), covered + step
     start = np.flatnonzero(changes(best[:windows]))
     place = (best[start] & 0xFFFFFFFF).view(np.int64)
+    anchor = hash_words(words[place + 8 * np.arange(anchor_words)[:, None]])
+    return start, np.diff(start, append=windows), place - start, anchor
 
-    anchor = np.zeros(len(start), np.uint64)
-    for word in range(anchor_words):
-        anchor = (anchor ^ anchor >> 29 ^ words[place + 8 * word]) * _MIX
-    return start, np.diff(start, append=windows), place - start, anchor.view(np.int64)
+
+def hash_words(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of 64-bit words."""
+    bits = np.zeros(words.shape[1], np.uint64)
+    for word in words:
+        bits = (bits ^ bits >> 29 ^ word) * _MIX
+    return bits.view(np.int64)

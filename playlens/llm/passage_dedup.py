@@ -6,7 +6,9 @@ suffixes are bucketed by it:
 
 1. Only the anchors are shuffled at first, a few per hundred bytes. One that occurs once holds no repeat.
 2. The text around the others goes to its bucket. Consecutive suffixes with one anchor travel as one *segment*.
-3. Each task sorts its buckets deep-shallow. A crowded bucket is sorted in parts, whose survivors meet once more.
+   Of equal segments in one task only the earliest travels. A crowded anchor's suffixes are bucketed by their whole
+   window instead, so no bucket holds many different segments.
+3. Each task sorts its buckets deep-shallow.
 
 Hashes only route the suffixes. Every removal rests on comparing the bytes themselves.
 """
@@ -20,29 +22,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import numbers, unnest
-from playlens.functions.draws import shard
+from playlens.functions.arrays import numbers, sorted_by, unnest
 from playlens.llm.batches import (
     bounds_of,
     byte_strings,
     changes,
     chunks,
+    codes_of,
     per_text,
     ranges,
     runs,
     text_bytes,
     text_chunks,
-    whole_groups,
 )
 from playlens.llm.corpus import KEY, keyed, stage, unpacked
-from playlens.llm.minimizers import Segments, segments
+from playlens.llm.minimizers import Segments, hash_words, segments
 from playlens.llm.suffix_sort import deep_shallow_order, suffix_words
 from playlens.operators.tiles import arrow_schema
 from playlens.scratch import discard
 
 _PLACED = "id BIGINT, tie BIGINT, start INT, windows INT"
+_BUCKETED = f"{_PLACED}, lead INT, bucket BIGINT, bytes BINARY"
 _RESULT = "n_bytes BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, kept BINARY"
-_ROWS_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE, _BYTES_AT_ONCE = 1 << 16, 4 << 20
 
 
 def dedup_passages(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 16_384) -> DataFrame:
@@ -50,18 +52,20 @@ def dedup_passages(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 16_
 
     Strings never cross documents, may overlap, and are judged on the input. Every row is returned with ``n_bytes``,
     ``n_removed``, ``removed`` (the maximal runs as byte offsets: start, and stop exclusive) and ``kept``. That is
-    binary, because a run may end inside a character. No task sorts much more than ``bucket_size`` segments at once.
+    binary, because a run may end inside a character. An anchor is crowded beyond ``bucket_size`` segments.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     rows = keyed(docs)
     texts = rows.select(*KEY, F.col("row.text").alias("text"))
     candidates = stage(_with_repeated_anchor(texts, min_bytes))
-    verdicts = stage(_sorted_buckets(_with_bytes(_bucketed(candidates, bucket_size), texts, min_bytes), min_bytes))
-    repeats = verdicts.where("repeated").select(*KEY, "start", "windows").union(_across_parts(verdicts, min_bytes))
+    combined = stage(_with_bytes(_marked(candidates, bucket_size), texts, min_bytes))
+    discard(candidates)
+    repeats = _sorted_buckets(combined.where("bytes IS NOT NULL"), min_bytes)
+    repeats = repeats.union(combined.where("bytes IS NULL").select(*repeats.columns))
     stretch = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("stop"))
     covered = stage(repeats.groupBy(*KEY).agg(F.collect_list(stretch).alias("covered")))
-    discard(candidates, verdicts)
+    discard(combined)
 
     cut = rows.join(covered, KEY, "left").select("row", per_text(_cut_out, _RESULT)("row.text", "covered").alias("cut"))
     return unpacked(cut, {name: F.col("cut")[name] for name in arrow_schema(_RESULT).names})
@@ -71,10 +75,6 @@ def _batch(schema: pa.Schema, *columns: object) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=schema.names).cast(schema)
 
 
-def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return byte_strings(data[ranges(starts, sizes)], bounds_of(sizes))
-
-
 def _gathered(parts: Iterable[Segments]) -> Iterator[Segments]:
     """The parts joined into tables of a good size for NumPy and Arrow."""
     held, size = [], 0
@@ -111,71 +111,84 @@ def _with_repeated_anchor(texts: DataFrame, length: int) -> DataFrame:
     return salted.withColumn("met", F.count("*").over(meeting)).where("met > 1 OR salt != 0").drop("met", "salt")
 
 
-def _bucketed(candidates: DataFrame, bucket_size: int) -> DataFrame:
-    """Give each segment its ``bucket``: its anchor's, or a random part of that if it is ``crowded``."""
-    parts = candidates.groupBy("anchor").agg(F.ceil(F.count("*") / bucket_size).alias("parts")).where("parts > 1")
-    sized = candidates.join(stage(parts), "anchor", "left")
-    bucket = F.xxhash64("anchor", shard(F.col("parts"), *KEY, "start"))
-    return sized.select(*KEY, "start", "windows", "lead", bucket.alias("bucket"), F.isnotnull("parts").alias("crowded"))
+def _marked(candidates: DataFrame, bucket_size: int) -> DataFrame:
+    """Each document's segments as one list, ``wanted``, in which those of ``crowded`` anchors are marked."""
+    sizes = stage(candidates.groupBy("anchor").count().where(F.col("count") > bucket_size))
+    segment = F.struct("start", "windows", "lead", F.col("anchor").alias("bucket"), F.isnotnull("count").alias("crowded"))
+    return candidates.join(sizes, "anchor", "left").groupBy(*KEY).agg(F.collect_set(segment).alias("wanted"))
 
 
-def _with_bytes(bucketed: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    ddl = f"{_PLACED}, lead INT, bucket BIGINT, crowded BOOLEAN, bytes BINARY"
-    schema = arrow_schema(ddl)
+def _with_bytes(lists: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The segments with their ``bytes``, or with null if their own task already found an earlier copy."""
+    schema = arrow_schema(_BUCKETED)
+
+    def combined(table: pa.Table, data: np.ndarray) -> Iterator[pa.Table]:
+        at, windows, crowded = (numbers(table[name]) for name in ("at", "windows", "crowded"))
+        sizes, shown = windows + length - 1, table.select(schema.names[:-1])
+        copied = _copies(data, at, sizes, numbers(table["bucket"]))
+        yield shown.filter(copied).append_column("bytes", pa.nulls(copied.sum(), pa.binary()))
+
+        whole, split = np.flatnonzero(~copied & ~crowded), np.flatnonzero(~copied & crowded)
+        for rows in (whole[some] for some in chunks(sizes[whole], _BYTES_AT_ONCE // 8)):
+            content = byte_strings(data[ranges(at[rows], sizes[rows])], bounds_of(sizes[rows]))
+            yield shown.take(rows).append_column("bytes", content)
+        for some in chunks(windows[split], _ROWS_AT_ONCE):
+            yield from combined(_single_windows(table.take(split[some]), data, length), data)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_chunks(batch["text"]):
-                data, bounds = text_bytes(batch["text"][rows])
-                row, wanted = unnest(batch["wanted"][rows])
-                starts, sizes = bounds[row] + numbers(wanted.field("start")), numbers(wanted.field("windows")) + length - 1
-                for some in chunks(sizes, 1 << 20):
-                    keys = (batch[name][rows].take(row[some]) for name in KEY)
-                    yield _batch(schema, *keys, *wanted[some].flatten(), _slices(data, starts[some], sizes[some]))
-
-    segment = F.struct("start", "windows", "lead", "bucket", "crowded")
-    lists = bucketed.groupBy(*KEY).agg(F.collect_set(segment).alias("wanted"))
-    return texts.dropDuplicates(KEY).join(lists, KEY).mapInArrow(cut, ddl)
-
-
-def _sorted_buckets(cut: DataFrame, length: int) -> DataFrame:
-    """Runs of windows that are ``repeated`` within their bucket and, with their bytes, the others of crowded ones."""
-    ddl = f"{_PLACED}, repeated BOOLEAN, bytes BINARY"
-    schema = arrow_schema(ddl)
+        for docs in (batch[rows] for batch in batches for rows in text_chunks(batch["text"], _BYTES_AT_ONCE)):
+            (data, bounds), (row, wanted) = text_bytes(docs["text"]), unnest(docs["wanted"])
+            columns = {name: docs[name].take(row) for name in KEY} | dict(zip(wanted.type.names, wanted.flatten()))
+            table = pa.table(columns | {"at": bounds[row] + numbers(columns["start"])})
+            for part in combined(sorted_by(table, *KEY, "start"), data):
+                yield from part.cast(schema).to_batches()
 
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "bucket"):
-            data, bounds = text_bytes(table["bytes"])
-            bucket = np.cumsum(changes(numbers(table["bucket"])))
-            row, skip, windows, repeated = _window_runs(data, bounds, bucket, numbers(table["lead"]), length)
-            told = repeated | numbers(table["crowded"])[row]
-            row, skip, windows, repeated = row[told], skip[told], windows[told], repeated[told]
-            undecided = _slices(data, bounds[row] + skip, np.where(repeated, 0, windows + length - 1))
-            doc, tie, start = (numbers(table[name])[row] for name in (*KEY, "start"))
-            yield _batch(schema, doc, tie, start + skip, windows, repeated, undecided)
+    return texts.dropDuplicates(KEY).join(lists, KEY).mapInArrow(cut, _BUCKETED)
 
-    return cut.repartition("bucket").sortWithinPartitions("bucket", *KEY, "start").mapInArrow(judge, ddl)
 
+def _single_windows(table: pa.Table, data: np.ndarray, length: int) -> pa.Table:
+    """Each window of these segments as a segment of its own, in the bucket of its whole content."""
+    windows = numbers(table["windows"])
+    row, skip = np.repeat(np.arange(len(table)), windows), ranges(0, windows)
+    moved = {name: numbers(table[name])[row] + skip for name in ("start", "at")}
+    bucket = hash_words(suffix_words(data, moved["at"], length).T)
+    alike = {"windows": np.ones_like(row), "lead": np.zeros_like(row), "crowded": np.zeros(len(row), bool)}
+    return pa.table({name: table[name].take(row) for name in KEY} | moved | alike | {"bucket": bucket})
 
-def _window_runs(
-    data: np.ndarray, bounds: np.ndarray, bucket: np.ndarray, lead: np.ndarray, length: int
-) -> tuple[np.ndarray, ...]:
-    """For segments in corpus order: each run of windows as its segment, first window, size and whether it repeats.
+
+def _sorted_buckets(bucketed: DataFrame, length: int) -> DataFrame:
+    """The runs of windows that repeat an earlier window of their bucket.
 
     The segments' longest suffixes are sorted first. A segment that equals an earlier one repeats in all its windows,
     and only the suffixes of the others need sorting. Equal windows also hold their anchor at the same distance.
     """
-    sizes = np.diff(bounds)
-    windows = sizes - length + 1
-    copied = _follows_its_equal(data, bounds[:-1], sizes, bucket * 2 * length + sizes)
-    copies, originals = np.flatnonzero(copied), np.flatnonzero(~copied)
+    schema = arrow_schema(_PLACED)
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*carried, batch])
+            doc, tie, start, windows, lead, bucket = map(numbers, table.columns[:-1])
+            data, bounds = text_bytes(table["bytes"])
+            copied = _copies(data, bounds[:-1], np.diff(bounds), bucket)
+            yield _batch(schema, doc[copied], tie[copied], start[copied], windows[copied])
+
+            row, skip = np.repeat(np.flatnonzero(~copied), windows[~copied]), ranges(0, windows[~copied])
+            group = (np.cumsum(changes(bucket)) * length + lead)[row] - skip
+            repeated = _follows_its_equal(data, bounds[row] + skip, np.full(len(row), length), group)
+            first, sizes = runs(row, repeated)
+            first, sizes = first[repeated[first]], sizes[repeated[first]]
+            yield _batch(schema, doc[row[first]], tie[row[first]], start[row[first]] + skip[first], sizes)
+            # The last bucket may go on in the next batch, which needs no more of it than its different segments.
+            carried = table.filter(~copied & (bucket == bucket[-1])).to_batches()
 
-    row, skip = np.repeat(originals, windows[originals]), ranges(0, windows[originals])
-    group = bucket[row] * length + lead[row] - skip
-    repeated = _follows_its_equal(data, bounds[row] + skip, np.full(len(row), length), group)
-    first, run_sizes = runs(row, repeated)
-    whole = (copies, np.zeros_like(copies), windows[copies], np.ones(len(copies), bool))
-    return tuple(map(np.concatenate, zip(whole, (row[first], skip[first], run_sizes, repeated[first]))))
+    return bucketed.repartition("bucket").sortWithinPartitions("bucket", *KEY, "start").mapInArrow(judge, _PLACED)
+
+
+def _copies(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Which segments, given in corpus order, equal an earlier one of their bucket."""
+    group, _ = codes_of(codes_of(bucket)[0] << 32 | sizes)
+    return _follows_its_equal(data, starts, sizes, group)
 
 
 def _follows_its_equal(data: np.ndarray, starts: np.ndarray, depths: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -193,14 +206,6 @@ def _follows_its_equal(data: np.ndarray, starts: np.ndarray, depths: np.ndarray,
     return repeated
 
 
-def _across_parts(verdicts: DataFrame, length: int) -> DataFrame:
-    """The windows that came first in their part of a crowded bucket, but not in all of it. Each part sends one."""
-    survivors = verdicts.where("NOT repeated").withColumn("skip", F.expr("explode(sequence(0, windows - 1))"))
-    windows = survivors.selectExpr(*KEY, "start + skip AS start", f"substring(bytes, skip + 1, {length}) AS content")
-    ranked = windows.withColumn("rank", F.row_number().over(Window.partitionBy("content").orderBy(*KEY, "start")))
-    return ranked.where("rank > 1").select(*KEY, "start", F.lit(1))
-
-
 def _cut_out(texts: pa.Array, covered: pa.Array) -> dict[str, object]:
     """Merge each text's covered stretches into maximal runs, and take those out."""
     data, bounds = text_bytes(texts)
