@@ -134,7 +134,24 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     joined = lookup(variants, groups.where("lines > 1"), "variant")
     pairs = joined.where("earliest < place").select("place", "earliest").distinct()
     texts = pairs.join(suspects, "place").join(suspects.toDF("earliest", "earlier_line"), "earliest")
-    return texts.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place.*")
+    return texts.where(_within(F.col("line"), F.col("earlier_line"), max_edits)).select("place.*")
+
+
+def _within(one: Column, other: Column, max_edits: int) -> Column:
+    """Whether the edit distance is within the bound.
+
+    Spark's ``levenshtein`` is quadratic even with a bound, so equal halves are first cut off, which changes no distance.
+    """
+
+    def halved(pair: Column, _: Column) -> Column:
+        half = F.shiftright(F.least(F.length(pair[0]), F.length(pair[1])), 1)
+        tails = F.transform(pair, lambda text: F.substr(text, half + 1))
+        heads = F.transform(pair, lambda text: F.left(text, F.length(text) - half))
+        same_start, same_end = (side(pair[0], half) == side(pair[1], half) for side in (F.left, F.right))
+        return F.when(same_start, tails).when(same_end, heads).otherwise(pair)
+
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.length(one) / 32 + 1)))
+    return F.aggregate(steps, F.array(one, other), halved, lambda pair: F.levenshtein(pair[0], pair[1], max_edits) >= 0)
 
 
 def _rewritten(rows: DataFrame, kept: DataFrame) -> DataFrame:
