@@ -8,21 +8,23 @@ Nearness is the inner product. All tables hold a bounded number of rows per node
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import matrix, numbers, positions, row_chunks
 from playlens.functions.draws import random_bits, shard
 from playlens.llm.batches import changes, codes_of, ranges, runs
-from playlens.llm.corpus import groups_for, stage
+from playlens.llm.corpus import stage
 from playlens.operators.relational import lookup, number_rows, parallelism, top_k
+from playlens.operators.tiles import block_count, map_tiles
 from playlens.scratch import discard
 
-# The vector components that one task may be sent, if no two of its nodes or queries want the same vector.
-BLOCK_VALUES = 1 << 26
+# The most vector components that one task is sent.
+TILE_VALUES = 1 << 26
 # The first rounds look at few links per node, since nearly every comparison then gives a better link.
 _FIRST_WIDTH = 8
 _PROPOSALS_AT_ONCE = 1 << 20
@@ -50,11 +52,6 @@ def usable_vectors(table: DataFrame, key: str) -> DataFrame:
     return usable.groupBy(F.col(key).cast("long").alias(key)).agg(F.min("embedding").alias("vector"))
 
 
-def block_of(key: str, rows: DataFrame, count: int, values_per_row: int) -> Column:
-    """Deal ``count`` rows into blocks that respect ``BLOCK_VALUES``, at least one for each core."""
-    return shard(max(parallelism(rows), groups_for(count * values_per_row, BLOCK_VALUES)), key).alias("block")
-
-
 def both_ways(links: DataFrame, width: int) -> DataFrame:
     """Each node's best ``width`` links, and the best ``width`` links to it turned around. That bounds any hub."""
     turned = links.withColumns({"node": F.col("near"), "near": F.col("node")})
@@ -78,10 +75,10 @@ def build_graph(
     size = nodes.count()
 
     links = stage(_random_links(nodes, size, min(_FIRST_WIDTH, degree), seed))
-    block = block_of("node", nodes, size, 2 * (2 * degree + 1) * dimension)
+    tiles = block_count(size * (2 * degree + 1) * max(dimension, 2 * degree), TILE_VALUES, multiple_of=parallelism(nodes))
     for done in range(max_rounds):
         width = min(_FIRST_WIDTH << done, degree)
-        previous, links = links, stage(_improved(links, nodes, block, width, degree))
+        previous, links = links, stage(_improved(links, nodes, tiles, width, degree))
         discard(previous)
         if (links.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) <= settled:
             break
@@ -97,25 +94,20 @@ def _random_links(nodes: DataFrame, size: int, width: int, seed: int) -> DataFra
     return draws.withColumns(columns).where("node != near")
 
 
-def _improved(links: DataFrame, nodes: DataFrame, block: Column, width: int, degree: int) -> DataFrame:
-    """One round. A vector is sent once to each block of nodes that has it as a neighbour."""
+def _improved(links: DataFrame, nodes: DataFrame, tiles: int, width: int, degree: int) -> DataFrame:
+    """One round. A vector is sent once to each tile of nodes that has it as a neighbour."""
     around = both_ways(links, width).select("node", "near", "fresh").union(nodes.select("node", "node", F.lit(False)))
-    around = around.select(block, "*")
+    around = around.withColumn("tile", shard(tiles, "node"))
     floors = links.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
-    wanted = around.select("block", F.col("near").alias("node")).distinct()
-    sent = wanted.join(nodes, "node").join(floors, "node", "left").withColumnRenamed("block", "to_block")
-
-    def compare(neighbourhoods: pa.Table, known: pa.Table) -> pa.Table:
-        return _local_join(neighbourhoods, known, degree)
-
-    pairs = around.groupBy("block").cogroup(sent.groupBy("to_block"))
-    proposed = pairs.applyInArrow(compare, "node BIGINT, near BIGINT, score DOUBLE").withColumn("fresh", F.lit(True))
+    sent = around.selectExpr("tile", "near AS node").distinct().join(nodes, "node").join(floors, "node", "left")
+    schema = "node BIGINT, near BIGINT, score DOUBLE, fresh BOOLEAN"
+    proposed = map_tiles(around, sent, tiles, partial(_local_join, degree=degree), schema)
     held = links.select("node", "near", "score", (F.col("fresh") & (F.col("rank") > width)).alias("fresh"))
     merged = held.union(proposed).groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
     return top_k(merged, ["node"], [F.desc("score"), "near"], degree)
 
 
-def _local_join(neighbourhoods: pa.Table, known: pa.Table, degree: int) -> pa.Table:
+def _local_join(neighbourhoods: pa.Table, known: pa.Table, degree: int) -> dict:
     """Compare the neighbours of each node with each other, and propose the links that beat a node's worst."""
     ids, vectors = numbers(known["node"]), matrix(known["vector"])
     floors = numbers(known["floor"].fill_null(-np.inf))
@@ -136,7 +128,7 @@ def _local_join(neighbourhoods: pa.Table, known: pa.Table, degree: int) -> pa.Ta
         if waiting > max(_PROPOSALS_AT_ONCE, len(found[0][0])):
             found, waiting = [_best_links(found, degree)], 0
     node, near, score = _best_links(found, degree)
-    return pa.table({"node": ids[node], "near": ids[near], "score": score})
+    return {"node": ids[node], "near": ids[near], "score": score, "fresh": np.ones(len(node), bool)}
 
 
 def _padded(neighbourhoods: pa.Table, ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

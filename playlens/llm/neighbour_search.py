@@ -2,58 +2,104 @@
 
 Each query keeps a beam of the best nodes it has seen. In one hop it follows the links of the best of them that it has
 not followed yet, and it is done when there are none. A hop is two joins, for the links and for their vectors, so the
-graph stays distributed and a query's work does not grow with it.
+graph stays distributed and a query touches only a small part of it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import flat, matrix, numbers, positions
+from playlens.functions.arrays import best_per_row, flat, matrix, numbers, positions
+from playlens.functions.draws import random_bits, shard
 from playlens.llm.batches import bounds_of, changes, ranges
 from playlens.llm.corpus import stage
-from playlens.llm.neighbour_graph import NeighbourGraph, block_of, both_ways, usable_vectors
-from playlens.operators.relational import lookup, top_k
+from playlens.llm.neighbour_graph import TILE_VALUES, NeighbourGraph, both_ways, usable_vectors
+from playlens.operators.relational import lookup, parallelism, top_k
+from playlens.operators.tiles import block_count, map_batches, map_tiles
+
+log = logging.getLogger(__name__)
 
 # Every search starts at this node, which has no vector and links to nodes from all over the graph.
 _ENTRANCE = -1
+_STATE = """query_id BIGINT, vector ARRAY<DOUBLE>,
+    best ARRAY<BIGINT>, scores ARRAY<DOUBLE>, followed ARRAY<BOOLEAN>, frontier ARRAY<BIGINT>"""
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 160, stride: int = 32) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 256) -> DataFrame:
     """The ``k`` nearest rows found for each of the ``queries`` (query_id, embedding), or all rows if there are fewer.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision. Ties go to the smaller
     vec_id, and a row never answers the query with its own id. Queries that could not be in the graph get no rows.
-    A wider ``beam`` finds more of the true neighbours. ``stride`` nodes of it are followed in one hop.
+    A wider ``beam`` finds more of the true neighbours. Half of it is followed in one hop.
     """
     beam = max(beam, k + 1)
     adjacency = stage(_adjacency(graph, beam))
-    asked = usable_vectors(queries, "query_id").where(F.size("vector") == graph.dimension)
     # A query that is itself in the graph also starts at its own node.
     active = stage(
-        lookup(asked, graph.nodes, "vector", "left").select(
+        lookup(_asked(graph, queries), graph.nodes, "vector", "left").select(
             "query_id",
             "vector",
             F.array().cast("array<bigint>").alias("best"),
             F.array().cast("array<double>").alias("scores"),
             F.array().cast("array<boolean>").alias("followed"),
-            F.array_compact(F.array(F.lit(_ENTRANCE), "node")).cast("array<bigint>").alias("frontier"),
+            F.array_compact(F.array(F.lit(_ENTRANCE), "node")).alias("frontier"),
         )
     )
     finished = [active.limit(0)]
     while count := active.count():
-        block = block_of("query_id", active, count, stride * 2 * graph.degree * graph.dimension)
-        moved = stage(_hop(active.select(block, "*"), adjacency, graph.nodes, beam, stride))
+        moved = stage(_hop(active, count, graph, adjacency, beam))
         finished.append(moved.where(F.size("frontier") == 0))
         active = moved.where(F.size("frontier") > 0)
+    best = F.inline(F.slice(F.arrays_zip("best", "scores"), 1, k + 1)).alias("node", "score")
+    return _nearest_rows(graph, reduce(DataFrame.union, finished).select("query_id", best), k)
+
+
+def search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, min_recall: float = 0.93, probes: int = 256, beam: int = 256
+) -> DataFrame:
+    """:func:`search`, with the beam doubled until the :func:`recall` of ``probes`` queries reaches ``min_recall``.
+
+    How wide a beam must be depends on the data and grows with it. One as wide as the graph is exact, so this ends.
+    """
+    while True:
+        found = stage(search(graph, queries, k, beam))
+        measured = recall(graph, queries, found, k, probes)
+        log.info("a beam of %d finds %.1f%% of the nearest neighbours", beam, 100 * measured)
+        if measured >= min_recall or beam >= graph.size:
+            return found
+        beam *= 2
+
+
+def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 20, probes: int = 256) -> float:
+    """The share of the true ``k`` nearest in ``found``, for random probes that are compared with every vector."""
+    chosen = _asked(graph, queries).orderBy(random_bits("probes", 0, "query_id")).limit(probes).toArrow()
+    if not len(chosen):
+        return 1.0
+    ids, vectors = numbers(chosen["query_id"]), matrix(chosen["vector"]).astype(float)
 
-    ends = reduce(DataFrame.union, finished)
-    reached = ends.select("query_id", F.inline(F.slice(F.arrays_zip("best", "scores"), 1, k + 1)).alias("node", "score"))
+    def best_of_batch(nodes: pa.RecordBatch) -> dict:
+        scores = vectors @ matrix(nodes["vector"]).astype(float).T
+        probe, row, _ = best_per_row(scores, k + 1, decimals=None)
+        return {"query_id": ids[probe], "node": nodes["node"].take(row), "score": scores[probe, row]}
+
+    exact = _nearest_rows(graph, map_batches(graph.nodes, best_of_batch, "query_id BIGINT, node BIGINT, score DOUBLE"), k)
+    true = exact.toPandas().groupby("query_id").score
+    answers = found.where(F.col("query_id").isin(ids.tolist())).toPandas()
+    last = answers.query_id.map(true.min())
+    return (answers.score >= last - 1e-12 * last.abs()).sum() / true.size().sum() if len(true) else 1.0
+
+
+def _asked(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    return usable_vectors(queries, "query_id").where(F.size("vector") == graph.dimension)
+
+
+def _nearest_rows(graph: NeighbourGraph, reached: DataFrame, k: int) -> DataFrame:
     rows = lookup(reached, top_k(graph.members, ["node"], ["vec_id"], k + 1).drop("rank"), "node")
     ranked = top_k(rows.where("vec_id != query_id"), ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -67,18 +113,19 @@ def _adjacency(graph: NeighbourGraph, entrances: int) -> DataFrame:
     return links.union(spaced).groupBy("node").agg(F.collect_set("near").alias("near"))
 
 
-def _hop(active: DataFrame, adjacency: DataFrame, nodes: DataFrame, beam: int, stride: int) -> DataFrame:
-    lists = active.select("block", F.explode("frontier").alias("node")).distinct().join(adjacency, "node")
-    vectors = lists.select("block", F.explode("near").alias("node")).distinct().join(nodes, "node")
-    sent = lists.unionByName(vectors, allowMissingColumns=True).withColumnRenamed("block", "to_block")
-
-    def advance(queries: pa.Table, known: pa.Table) -> pa.Table:
-        return _advanced(queries.drop_columns("block"), known, beam, stride)
-
-    return active.groupBy("block").cogroup(sent.groupBy("to_block")).applyInArrow(advance, active.drop("block").schema)
+def _hop(active: DataFrame, count: int, graph: NeighbourGraph, adjacency: DataFrame, beam: int) -> DataFrame:
+    """Each tile of queries is sent the links of its frontiers and, once each, the vectors that they lead to."""
+    links = count * beam * graph.degree
+    load = links * graph.dimension if graph.size * graph.dimension > TILE_VALUES else links
+    tiles = block_count(load, TILE_VALUES, multiple_of=min(parallelism(active), count))
+    placed = active.withColumn("tile", shard(tiles, "query_id"))
+    lists = placed.select("tile", F.explode("frontier").alias("node")).distinct().join(adjacency, "node")
+    vectors = lists.select("tile", F.explode("near").alias("node")).distinct().join(graph.nodes, "node")
+    sent = lists.unionByName(vectors, allowMissingColumns=True)
+    return map_tiles(placed, sent, tiles, partial(_advanced, beam=beam), _STATE)
 
 
-def _advanced(queries: pa.Table, known: pa.Table, beam: int, stride: int) -> pa.Table:
+def _advanced(queries: pa.Table, known: pa.Table, beam: int) -> dict:
     """Score the neighbours of each query's frontier, keep the best, and choose the next frontier."""
     lists = known.select(["node", "near"]).filter(known["near"].is_valid())
     ids = numbers(known["node"].filter(known["vector"].is_valid()))
@@ -98,8 +145,7 @@ def _advanced(queries: pa.Table, known: pa.Table, beam: int, stride: int) -> pa.
         best, scores = np.append(best, ids[seen]), np.append(scores, (vectors[seen] * query).sum(axis=1))
         kept = np.lexsort((best, -scores))[:beam]
         best, scores, followed = best[kept], scores[kept], np.append(followed, np.zeros(len(seen), bool))[kept]
-        step = np.flatnonzero(~followed)[:stride]
+        step = np.flatnonzero(~followed)[: beam // 2]
         followed[step] = True
         rows.append((best, scores, followed, best[step]))
-    moved = {name: pa.array(values, queries.schema.field(name).type) for name, values in zip(state, zip(*rows))}
-    return pa.table({"query_id": queries["query_id"], "vector": queries["vector"], **moved})
+    return {"query_id": queries["query_id"], "vector": queries["vector"]} | dict(zip(state, map(list, zip(*rows))))

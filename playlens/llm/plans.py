@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlens.llm import chat, language, line_dedup, mixing, packing, passage_dedup, quality, simhash, tokens, toxicity
 from playlens.llm.corpus import stage
 from playlens.llm.neighbour_graph import build_graph
-from playlens.llm.neighbour_search import search
+from playlens.llm.neighbour_search import search_to_recall
 from playlens.session import split_hot_keys
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -31,7 +31,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of each one whose id is divisible by 20."""
     vectors = read(spark, data_dir, "embeddings")
     queries = vectors.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
-    return search(build_graph(vectors), queries, k=20)
+    return search_to_recall(build_graph(vectors), queries, k=20)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
