@@ -17,6 +17,8 @@ from playlens.scratch import materialize
 RANKED_LIST = "user_id STRING, rank INT, appid BIGINT, score DOUBLE"
 # One task copies its rows this many times at most; more copies are shared among more tasks.
 FAN_OUT = 32
+BYTES_PER_TASK = 32 << 20
+ROWS_PER_LANE = 50_000
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -107,11 +109,35 @@ def parallelism(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: Column | str, growth: int = 1) -> DataFrame:
     """Partition by ``keys``, ahead of a step whose work or output is far larger than its input.
 
-    Adaptive execution would size such partitions by their few bytes. Here every core gets one, and every input file
-    as many as keep them small when the next step multiplies the rows by ``growth``.
+    Adaptive execution would size such partitions by their few bytes. Here every core gets one, and the input as
+    many as keep them small when the next step multiplies the rows by ``growth``.
     """
-    partitions = max(parallelism(rows), len(rows.inputFiles()) * math.ceil(growth / FAN_OUT))
-    return rows.repartition(partitions, *keys)
+    partitions = math.ceil(input_bytes(rows) / BYTES_PER_TASK) * math.ceil(growth / FAN_OUT)
+    return rows.repartition(max(parallelism(rows), partitions), *keys)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(table.relation().sizeInBytes() for table in tables if table.nodeName() == "LogicalRelation")
+
+
+def multiplying_join(rows: DataFrame, others: DataFrame, key: str, salt: str) -> DataFrame:
+    """An inner join in which both sides repeat ``key``, so that a hot key's output is far larger than its input.
+
+    Adaptive execution splits by input and would miss that. Unless the stored ``others`` measure small enough to
+    broadcast, each key's ``rows`` are dealt by ``salt`` into lanes of bounded size, and the others go to every lane.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if others._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return rows.join(others, key)
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).cast("int").alias("_lanes"))
+    hot = materialize(sizes.where("_lanes > 1"))
+    left, right = (side.join(hot, key, "left").fillna({"_lanes": 1}) for side in (rows, others))
+    dealt = left.withColumn("_lane", shard(F.col("_lanes"), salt)).drop("_lanes")
+    copied = right.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))")).drop("_lanes")
+    return spread(dealt, key, "_lane").join(copied, [key, "_lane"]).drop("_lane")
 
 
 def for_each_user(rows: DataFrame, users: DataFrame, inline_limit: int = 1000) -> DataFrame:
