@@ -1,38 +1,41 @@
 """One random regression forest per user, on the games that the user has played.
 
-A library is small, so Spark fits many forests side by side, each inside one task. A library too large for that is
-handed to MLlib, which grows the same kind of forest across the cluster. Either way a forest is one row, with the
-nodes of each tree laid out as a heap: node ``i`` has the children ``2i + 1`` (at most the threshold) and ``2i + 2``.
+A forest is one row, grown by :mod:`playlens.models.trees`. Most libraries are small, and Spark grows many forests side
+by side, each inside one task. The larger ones are cut into shards, and all of them grow together, one level per pass,
+from histograms that Spark adds up. Both plans give the very same forest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import ArrowColumn, best_per_row, dense, flat, numbers, positions, sorted_by
+from playlens.functions.arrays import best_per_row, flat, numbers, sorted_by
 from playlens.functions.draws import random_bits, shard
-from playlens.models.moments import feature_names
+from playlens.functions.sparse import SparseRows
+from playlens.models.trees import Histogram, Shard, predict, with_level
 from playlens.operators.holdings import KEY, of_users
 from playlens.operators.labels import FOREST_NUMBERS
-from playlens.operators.relational import best_games, lookup, parallelism, small_table, spread
-from playlens.operators.tiles import Grid, arrow_schema, block_count, deliver, map_tiles
-from playlens.scratch import materialize, new_folder
+from playlens.operators.relational import best_games, lookup, parallelism, top_k
+from playlens.operators.tiles import Grid, block_count, deliver, map_tiles
+from playlens.scratch import materialize
 
 ROWS_PER_TASK = 20_000
 GAMES_PER_TILE = 50_000
 FORESTS_PER_TILE = 1000
-THRESHOLDS_PER_FEATURE = 32
 
-_FOREST = """model STRING, trees INT, depth INT, n_train BIGINT,
+_FOREST_KEY = ["model", "trees", "depth"]
+_FOREST = """model STRING, trees INT, depth INT, n_train BIGINT, lowest DOUBLE, highest DOUBLE, seed BIGINT,
+    sample ARRAY<STRUCT<appid: BIGINT, features: MAP<STRING, DOUBLE>>>,
     feature ARRAY<STRING>, threshold ARRAY<DOUBLE>, value ARRAY<DOUBLE>"""
+_CELL_KEY = [*_FOREST_KEY, "node", "feature", "threshold", "third"]
+_CELL = """model STRING, trees INT, depth INT, node BIGINT, feature STRING, threshold DOUBLE, third INT,
+    size DOUBLE, total DOUBLE"""
 
 
 def feature_maps(games: DataFrame) -> DataFrame:
@@ -48,30 +51,31 @@ def with_settings(rows: DataFrame, settings: Sequence[tuple[int, int]]) -> DataF
     return rows.selectExpr("*", f"inline(array({shapes}))")
 
 
-def fit(rows: DataFrame, settings: Sequence[tuple[int, int]], seed: int = 0) -> DataFrame:
-    """A forest per ``model`` and setting of (trees, depth), from rows of ``appid``, ``features`` and ``label``."""
-    rows = rows.select("model", "appid", "features", "label")
-    large = rows.groupBy("model").count().where(f"count > {ROWS_PER_TASK}")
-    tasks = with_settings(lookup(rows, large, "model", "left_anti"), settings)
-    tasks = tasks.withColumn("seed", F.shiftrightunsigned(random_bits("forest", seed, "model"), 1))
-    key, columns = ["model", "trees", "depth"], arrow_schema(_FOREST)
-    forests = spread(tasks, *key).groupBy(*key).applyInArrow(lambda own: _grow_forest(own, columns), _FOREST)
-    for model in large.toLocalIterator():
-        for trees, depth in settings:
-            forests = forests.unionByName(_fit_across_cluster(rows, model, trees, depth, seed))
-    return materialize(forests)
+def fit(rows: DataFrame, settings: Sequence[tuple[int, int]], seed: int = 0, bins: int = 32) -> DataFrame:
+    """A forest per ``model`` and setting of (trees, depth), from rows of ``appid``, ``features`` and ``label``.
+
+    Every row takes part in every split's sums. A feature is cut into at most ``bins`` ranges besides 0, at its values
+    in as many games drawn from the library. Features are counts, codes and flags; a negative one counts as 0.
+    """
+    rows = rows.selectExpr("model", "appid", "map_filter(features, (name, value) -> value > 0) AS features", "label")
+    forests = materialize(_unsplit(rows, settings, seed, bins))
+    small, large = (forests.where(f"n_train {side} {ROWS_PER_TASK}") for side in ("<=", ">"))
+    tiles = block_count(rows.count() * len(settings), ROWS_PER_TASK, at_least=parallelism(rows))
+    tile = shard(tiles, *_FOREST_KEY).alias("tile")
+    own = rows.join(small.select(*_FOREST_KEY), "model")
+    grown = map_tiles(small.select("*", tile), own.select("*", tile), tiles, _grow_whole, _FOREST)
+    if not large.isEmpty():
+        grown = grown.unionByName(_grow_by_levels(large, rows, max(depth for _, depth in settings)))
+    return materialize(grown.drop("sample", "seed"))
 
 
 def errors(forests: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``mse`` of each forest on the rows of its ``model``."""
-    sizes = rows.groupBy("model").agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS parts"))
-    tiles = block_count(rows.count(), ROWS_PER_TASK)
-    tile = shard(tiles, "model", shard(F.col("parts"), "appid"))
-    placed = lookup(rows, sizes, "model").select("model", "appid", "features", "label", tile.alias("tile"))
+    placed, tiles = _in_shards(rows)
     copies = deliver(forests, placed, ["model"], "tile", tiles)
     schema = "model STRING, trees INT, depth INT, n BIGINT, squares DOUBLE"
     parts = map_tiles(copies, placed, tiles, _squared_errors, schema)
-    return parts.groupBy("model", "trees", "depth").agg(F.expr("sum(squares) / sum(n) AS mse"))
+    return parts.groupBy(*_FOREST_KEY).agg(F.expr("sum(squares) / sum(n) AS mse"))
 
 
 def recommend(
@@ -100,77 +104,87 @@ def recommend(
     return best_games(unplayed, k, decimals=None).join(fitted, "user_id"), untrained
 
 
-def _grow_forest(rows: pa.Table, columns: pa.Schema) -> pa.Table:
-    """One forest from one library. The rows are sorted first, so that their order of arrival changes nothing."""
-    rows = sorted_by(rows, "appid")
-    (task,) = rows.select(["model", "trees", "depth", "seed"]).slice(0, 1).to_pylist()
-    names = sorted(flat(rows["features"]).keys.unique().to_pylist())
-    x, y = dense(rows["features"], names), numbers(rows["label"])
-
-    # Every possible split, after one that splits nothing and so marks a leaf.
-    feature, threshold = [-1], [np.inf]
-    for column, values in enumerate(map(np.unique, x.T)):
-        between = (values[1:] + values[:-1]) / 2
-        between = between[:: len(between) // THRESHOLDS_PER_FEATURE + 1]
-        feature += [column] * len(between)
-        threshold += between.tolist()
-    feature, threshold = np.array(feature), np.array(threshold)
-    goes_right = 1.0 * (x[:, feature] > threshold)
-
-    random = np.random.default_rng(task.pop("seed"))
-    grown = [_grow_tree(goes_right, feature, y, task["depth"], random) for _ in range(task["trees"])]
-    split, value = map(np.concatenate, zip(*grown))
-    nodes = {
-        "feature": [names[column] if column >= 0 else None for column in feature[split]],
-        "threshold": threshold[split],
-        "value": value.clip(y.min(), y.max()),
-    }
-    return pa.Table.from_pylist([task | nodes | {"n_train": len(y)}], columns)
-
-
-def _grow_tree(
-    goes_right: np.ndarray, feature: np.ndarray, y: np.ndarray, depth: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split and mean label, from a bootstrap sample and a random third of the features per node."""
-    split, value = np.zeros(2 ** (depth + 1) - 1, int), np.zeros(2 ** (depth + 1) - 1)
-    copies = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y))
-    nodes, members = np.array([0]), 1.0 * copies[None, :]
-    for level in range(depth + 1):
-        size = members.sum(axis=1, keepdims=True)
-        value[nodes] = members @ y / size[:, 0]
-        if level == depth or len(nodes) == 0:
-            break
-        right = members @ goes_right
-        excess = (members * (y - value[nodes, None])) @ goes_right
-        gain = (excess**2 * size / np.maximum(right * (size - right), 1)).round(10) * (right > 0) * (right < size)
-        order = random.random((len(nodes), feature.max() + 2)).argsort(axis=1)
-        split[nodes] = best = (gain * (3 * order[:, feature] < order.shape[1])).argmax(axis=1)
-        nodes, members, side = nodes[best > 0], members[best > 0], goes_right[:, best[best > 0]].T
-        nodes, members = np.r_[2 * nodes + 1, 2 * nodes + 2], np.r_[members * (1 - side), members * side]
-    return split, value
-
-
-def _predict(forest: dict, features: ArrowColumn) -> np.ndarray:
-    """The mean over the trees. All games descend a tree together, and those at a leaf stay there."""
-    names = sorted({name for name in forest["feature"] if name is not None})
-    x = np.c_[dense(features, names), np.zeros(len(features))]
-    column = positions(pa.array(forest["feature"], pa.string()), names)
-    trees = (np.reshape(part, (forest["trees"], -1)) for part in (column, forest["threshold"], forest["value"]))
-    rows, total = np.arange(len(x)), np.zeros(len(x))
-    for tested, threshold, value in zip(*trees):
-        node = np.zeros(len(x), int)
-        for _ in range(forest["depth"]):
-            node = np.where(tested[node] < 0, node, 2 * node + 1 + (x[rows, tested[node]] > threshold[node]))
-        total += value[node]
-    return (total / forest["trees"]).clip(min(forest["value"]), max(forest["value"]))
+def _unsplit(rows: DataFrame, settings: Sequence[tuple[int, int]], seed: int, bins: int) -> DataFrame:
+    drawn = top_k(rows, ["model"], [random_bits("thresholds", seed, "model", "appid"), "appid"], bins)
+    by_id = "array_sort(collect_list(struct(appid, features)), (a, b) -> int(a.appid > b.appid) - int(a.appid < b.appid))"
+    samples = drawn.groupBy("model").agg(F.expr(f"{by_id} AS sample"))
+    labels = rows.groupBy("model").agg(*map(F.expr, ["count(*) AS n_train", "min(label) AS lowest", "max(label) AS highest"]))
+    blanks = {"feature": "string(NULL)", "threshold": "0D", "value": "0D"}
+    nodes = {name: F.expr(f"array_repeat({blank}, trees * (shiftleft(2, depth) - 1))") for name, blank in blanks.items()}
+    libraries = labels.join(samples, "model").withColumn("seed", random_bits("forest", seed, "model"))
+    return with_settings(libraries, settings).withColumns(nodes)
+
+
+def _in_shards(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``tile`` that holds a bounded part of any library, and the number of tiles."""
+    sizes = rows.groupBy("model").agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS parts"))
+    tiles = block_count(rows.count(), ROWS_PER_TASK)
+    tile = shard(tiles, "model", shard(F.col("parts"), "appid"))
+    return lookup(rows, sizes, "model").select("model", "appid", "features", "label", tile.alias("tile")), tiles
+
+
+def _grow_by_levels(forests: DataFrame, rows: DataFrame, levels: int) -> DataFrame:
+    placed, tiles = _in_shards(rows.join(forests, "model", "left_semi"))
+    placed, tile = materialize(placed), shard(tiles, *_FOREST_KEY).alias("tile")
+    for level in range(levels):
+        growing = forests.where(f"depth > {level}")
+        copies = deliver(growing, placed, ["model"], "tile", tiles)
+        parts = map_tiles(copies, placed, tiles, partial(_histogram_cells, level=level), _CELL)
+        cells = parts.groupBy(*_CELL_KEY).agg(*(F.sum(name).alias(name) for name in ("size", "total")))
+        deeper = map_tiles(growing.select("*", tile), cells.select("*", tile), tiles, _split_by_cells, _FOREST)
+        forests = materialize(deeper.unionByName(forests.where(f"depth <= {level}")))
+    return forests
+
+
+def _paired(forests: pa.Table, rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table]]:
+    """Each forest with the rows that agree with it in the ``keys``, in their order."""
+    numbered = rows.select(keys).append_column("row", [np.arange(len(rows))])
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+    own = dict(zip(zip(*(groups[key].to_pylist() for key in keys)), groups["row_list"]))
+    for forest in forests.drop_columns("tile").to_pylist():
+        yield forest, rows.take(own[tuple(forest[key] for key in keys)].values)
+
+
+def _columns(forests: list[dict]) -> dict:
+    return {name: [forest[name] for forest in forests] for name in forests[0]}
+
+
+def _grow_whole(forests: pa.Table, rows: pa.Table) -> dict:
+    grown = []
+    for forest, own in _paired(forests, rows, _FOREST_KEY):
+        library = Shard(forest, own)
+        for level in range(forest["depth"]):
+            forest = with_level(forest, library.histogram(forest, level))
+        grown.append(forest)
+    return _columns(grown)
+
+
+def _histogram_cells(forests: pa.Table, rows: pa.Table, level: int) -> dict:
+    parts = []
+    for forest, own in _paired(forests, rows, ["model"]):
+        features, thresholds, node, split, third, size, total = Shard(forest, own).histogram(forest, level)
+        cells = {key: pa.repeat(forest[key], len(node)) for key in _FOREST_KEY}
+        cells |= {"node": node, "feature": features.take(split), "threshold": thresholds[split], "third": third}
+        parts.append(pa.table(cells | {"size": size, "total": total}))
+    table = pa.concat_tables(parts)
+    return dict(zip(table.column_names, table.columns))
+
+
+def _split_by_cells(forests: pa.Table, cells: pa.Table) -> dict:
+    deeper = []
+    for forest, own in _paired(forests, sorted_by(cells, *_CELL_KEY), _FOREST_KEY):
+        thresholds, node, *sums = (numbers(own[name]) for name in ("threshold", "node", "third", "size", "total"))
+        split = np.arange(len(own)) * numbers(own["feature"].is_valid())
+        deeper.append(with_level(forest, Histogram(flat(own["feature"]), thresholds, node, split, *sums)))
+    return _columns(deeper)
 
 
 def _best_games(forests: pa.Table, games: pa.Table, k: int) -> dict:
     """Enough of each forest's best games that ``k`` remain once the played ones are taken out."""
     games = sorted_by(games, "appid")
-    found = []
+    x, found = SparseRows.of(games["features"]), []
     for at, forest in enumerate(forests.to_pylist()):
-        score = _predict(forest, games["features"])
+        score = predict(forest, x)
         _, best, _ = best_per_row(score[None, :], k + forest["n_train"], decimals=None)
         found.append((np.full(len(best), at), best, score[best]))
     model, game, score = map(np.concatenate, zip(*found))
@@ -179,38 +193,9 @@ def _best_games(forests: pa.Table, games: pa.Table, k: int) -> dict:
 
 
 def _squared_errors(forests: pa.Table, rows: pa.Table) -> dict:
-    rows = sorted_by(rows, "model", "appid")
-    models, starts, counts = np.unique(numbers(rows["model"]), return_index=True, return_counts=True)
-    own = {model: rows.slice(start, count) for model, start, count in zip(models, starts, counts)}
     misses = [
-        _predict(forest, own[forest["model"]]["features"]) - numbers(own[forest["model"]]["label"])
-        for forest in forests.to_pylist()
+        predict(forest, SparseRows.of(own["features"])) - numbers(own["label"])
+        for forest, own in _paired(forests, sorted_by(rows, "appid"), ["model"])
     ]
-    keys = {name: forests[name] for name in ("model", "trees", "depth")}
+    keys = {name: forests[name] for name in _FOREST_KEY}
     return keys | {"n": [len(miss) for miss in misses], "squares": [miss @ miss for miss in misses]}
-
-
-def _fit_across_cluster(rows: DataFrame, model: Row, trees: int, depth: int, seed: int) -> DataFrame:
-    """One forest by MLlib, read back from its saved nodes into the heap layout."""
-    spark = rows.sparkSession
-    own = rows.where(F.col("model") == model.model)
-    names = feature_names(own)
-    vector = F.transform(F.lit(names), lambda name: F.coalesce(F.col("features")[name], F.lit(0.0)))
-    # MLlib draws its samples per partition, so the layout is fixed to make reruns agree.
-    laid_out = own.repartition(block_count(model["count"], ROWS_PER_TASK), "appid").sortWithinPartitions("appid")
-    learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
-    path = new_folder(spark, "forest")
-    learner.fit(laid_out.select("label", array_to_vector(vector).alias("features"))).save(path)
-
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
-    nodes = []
-    for tree in range(trees):
-        heap = {0: saved[tree, 0]}
-        for at in range(2 ** (depth + 1) - 1):
-            node = heap.get(at)
-            if node is None or node.leftChild < 0:
-                nodes.append((None, 0.0, (node or heap[0]).prediction))
-            else:
-                heap[2 * at + 1], heap[2 * at + 2] = saved[tree, node.leftChild], saved[tree, node.rightChild]
-                nodes.append((names[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0], node.prediction))
-    return small_table(spark, [(model.model, trees, depth, model["count"], *map(list, zip(*nodes)))], _FOREST)

@@ -7,6 +7,8 @@ from playlens.models import forest
 from playlens.plans import content, features_sql
 from tests.support import assert_same_rows, settings, sql_frame
 
+RARE_TAG = "map('tag' || appid % 70, 1D)"
+
 
 def planted(spark, start: int, stop: int):
     """Two users, whose labels follow different features among some noise."""
@@ -25,6 +27,14 @@ def test_forests_predict_held_out_rows(spark, monkeypatch, rows_per_task):
     assert len(errors) == 2 and all(row.mse < 1 for row in errors)
 
 
+def test_the_task_size_changes_no_forest(spark, monkeypatch):
+    rows = planted(spark, 0, 300).where("model = 'likes_rpg' OR appid < 40")
+    rows = rows.selectExpr("model", "appid", "label + sin(appid) AS label", f"map_concat(features, {RARE_TAG}) AS features")
+    whole = sorted(forest.fit(rows, [(5, 4), (3, 2)]).collect())
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 50)
+    assert sorted(forest.fit(rows.repartition(5), [(5, 4), (3, 2)]).collect()) == whole
+
+
 def test_forest_lists(spark, any_dir, tmp_path):
     lists = content.recommend_forest(spark, any_dir, str(tmp_path)).toArrow()
     found, training = lists.to_pandas(), sql_frame(features_sql.FOREST_TRAINING_ROWS, any_dir)
