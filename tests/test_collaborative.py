@@ -7,11 +7,11 @@ import pandas as pd
 import pytest
 
 from playlens.models.collaborative import everyone, in_sample, neighbours, predict, recommend
-from playlens.operators import tiles
+from playlens.operators import relational, tiles
 from playlens.operators.relational import small_table
-from playlens.plans import collaborative, ratings_sql
+from playlens.plans import collaborative, collaborative_sql, ratings_sql
 from playlens.plans.inputs import Inputs
-from tests.support import sql_frame
+from tests.support import assert_same_rows, data_folder, run_sql, settings, sql_frame
 
 SCHEMES = ["ratio_owned", "log_rating"]
 
@@ -70,20 +70,34 @@ def test_both_ways_of_finding_neighbours_agree_with_the_dense_formula(spark, odd
             np.testing.assert_allclose(found[f"{column}_{scheme}"], expected, atol=1e-9)
 
 
-@pytest.mark.parametrize(("hit_players", "mean_gap"), [(np.inf, 1e-12), (10, 2e-3)])
-def test_in_sample_predictions_agree_with_the_dense_formula(odd_dir, odd_model, monkeypatch, hit_players, mean_gap):
+@pytest.mark.parametrize(("resolution", "mean_gap"), [(1e-12, 1e-12), (1 / 256, 2e-4)])
+def test_in_sample_predictions_agree_with_the_dense_formula(odd_dir, odd_model, monkeypatch, resolution, mean_gap):
     monkeypatch.setattr(neighbours, "LIBRARY_LIMIT", 7)
-    monkeypatch.setattr(in_sample, "CROWDS_PER_BLOCK", 50)
     monkeypatch.setattr(tiles, "FAN_OUT", 2)
     ratings = sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir)
     assert 1 < (ratings.groupby("user_id").size() > 7).sum() < 20
-    found = in_sample.predict_own_ratings(odd_model, hit_players).toPandas()
+    found = in_sample.predict_own_ratings(odd_model, resolution).toPandas()
     assert len(found) == len(ratings) and odd_model.giants is not None
     for scheme in SCHEMES:
         expected = cells(dense_predictions(ratings, scheme), found)
         assert np.abs(found[f"prediction_{scheme}"] - expected).mean() < mean_gap
 
 
+def test_in_sample_predictions_among_twenty_popular_games(spark):
+    random = np.random.default_rng(0)
+    user, game = np.nonzero(random.random((1500, 300)) < np.where(np.arange(300) < 20, 0.15, 0.004))
+    ratings = pd.DataFrame({"user_id": user.astype(str), "appid": game, "r": random.lognormal(size=len(user))})
+    found = in_sample.predict_own_ratings(neighbours.fit(spark.createDataFrame(ratings), ["r"])).toPandas()
+    assert len(found) == len(ratings)
+    np.testing.assert_allclose(found.prediction_r, cells(dense_predictions(ratings, "r"), found), atol=3e-3)
+
+
+def test_hot_games_are_joined_in_lanes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_LANE", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(collaborative.recommend_cf(spark, odd_dir), run_sql(collaborative_sql.RECOMMEND_CF, odd_dir))
+
+
 def test_training_error_of_a_cohort(spark, odd_dir):
     ratings = sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir)
     cohort = ratings[ratings.user_id.isin(sorted(set(ratings.user_id))[:20])]
@@ -92,9 +106,8 @@ def test_training_error_of_a_cohort(spark, odd_dir):
     assert found[1:] == pytest.approx((20, len(cohort), misses.mean(), np.sqrt((misses**2).mean())))
 
 
-def share_of_exact_rows(lists: pd.DataFrame, data_dir: str, k: int) -> float:
+def share_of_exact_rows(lists: pd.DataFrame, levels: pd.DataFrame, k: int) -> float:
     """Check that the lists are full, ordered and exactly scored; tell how many rows reach the exact list's last."""
-    levels = sql_frame(ratings_sql.RATING_LEVELS, data_dir)
     played = levels.pivot(index="user_id", columns="appid", values="quintile").notna()
     exact = dense_predictions(levels, "quintile").mask(played, -np.inf)
     np.testing.assert_allclose(lists.score, cells(exact, lists), atol=1e-9)
@@ -106,7 +119,24 @@ def share_of_exact_rows(lists: pd.DataFrame, data_dir: str, k: int) -> float:
 
 
 def test_lists_for_everyone_are_nearly_the_exact_ones(spark, data_dir):
-    assert share_of_exact_rows(collaborative.recommend_cf_all_users(spark, data_dir).toPandas(), data_dir, 40) > 0.97
+    lists = collaborative.recommend_cf_all_users(spark, data_dir).toPandas()
+    assert share_of_exact_rows(lists, sql_frame(ratings_sql.RATING_LEVELS, data_dir), 40) > 0.97
+
+
+@pytest.mark.parametrize("first_id", [0, 7000, 31_000])
+def test_a_minority_with_contrary_tastes_is_served(spark, monkeypatch, first_id):
+    """Lone players' favourites fill most lists, but 12% of the users side with one of two raters who cancel out."""
+    libraries = [{1: 5, 2: 1} if user < 240 else {3: 4, 4: 2} for user in range(1600)]
+    libraries += [{1000 + game: 4, 5: 1} for game in range(400)]
+    for high, low in ((5, 1), (1, 5)):
+        libraries.append({1: high, 2: low} | {2000 + game: high if game % 2 else low for game in range(120)})
+    libraries += [{3000 + game: 3 for game in range(600)}]
+    rows = [(str(user), *rated) for user, own in enumerate(libraries, first_id) for rated in own.items()]
+    levels = small_table(spark, rows, "user_id STRING, appid BIGINT, level INT")
+    monkeypatch.setattr(everyone, "fit_quintiles", lambda given: neighbours.fit(given, ["level"]))
+    lists = everyone.recommend_everyone(levels).toPandas()
+    assert share_of_exact_rows(lists, levels.withColumnRenamed("level", "quintile").toPandas(), 40) >= 0.9
+    assert (lists[lists.user_id == str(first_id)].appid >= 2000).all()
 
 
 def test_crowded_games_and_large_libraries_are_scored_by_joins(spark, odd_dir, monkeypatch):
@@ -114,10 +144,10 @@ def test_crowded_games_and_large_libraries_are_scored_by_joins(spark, odd_dir, m
     monkeypatch.setattr(everyone, "RATERS_PER_TILE", 14)
     monkeypatch.setattr(everyone, "SHORTLIST_FACTOR", 3)
     lists = everyone.recommend_everyone(Inputs(spark, odd_dir).holdings(), k=3).toPandas()
-    assert share_of_exact_rows(lists, odd_dir, 3) >= 0.9
+    assert share_of_exact_rows(lists, sql_frame(ratings_sql.RATING_LEVELS, odd_dir), 3) >= 0.9
 
 
 def test_full_coverage_gives_the_exact_lists(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(tiles, "FAN_OUT", 2)
     lists = collaborative.recommend_cf_all_users(spark, odd_dir, k=1, coverage=1).toPandas()
-    assert share_of_exact_rows(lists, odd_dir, 1) == 1
+    assert share_of_exact_rows(lists, sql_frame(ratings_sql.RATING_LEVELS, odd_dir), 1) == 1
