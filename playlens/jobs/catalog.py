@@ -1,4 +1,8 @@
-"""Building, cleaning and merging the catalog. Catalogs are JSON lines of ``{appid, name, schema, details, tags}``."""
+"""Building, cleaning and merging the catalog.
+
+Catalogs are JSON lines of ``{appid, name, schema, details, tags}``. Records that were built here also carry the store's
+whole answer as ``raw_details``.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ from playlens.sources.store import Store, content_label, publish, text_store
 
 log = logging.getLogger(__name__)
 
-_RECORD = ["appid", "app_name", "stats_schema", "details", "tags"]
+_RECORD = ["appid", "app_name", "stats_schema", "details", "tags", "raw_details"]
 
 
 def build_catalog(app_list: DataFrame, answers: DataFrame, app_ledger: str, records: str, gaps: str) -> DataFrame:
@@ -24,7 +28,7 @@ def build_catalog(app_list: DataFrame, answers: DataFrame, app_ledger: str, reco
     Apps that the store denies are done too. The payloads that are still missing are listed at ``gaps``.
     """
     spark = app_list.sparkSession
-    store = Store(spark, records, schemas.CATALOG_DOCUMENT, JSON_LINES)
+    store = Store(spark, records, schemas.STORED_DOCUMENT, JSON_LINES)
     ledger = text_store(spark, app_ledger)
 
     pending = materialize(ledgers.unfinished(catalog.app_names(app_list), "appid", ledger.read()))
@@ -39,7 +43,7 @@ def build_catalog(app_list: DataFrame, answers: DataFrame, app_ledger: str, reco
 
 def clean_catalog(records: DataFrame, cleaned: str) -> DataFrame:
     """Replace the catalog at ``cleaned`` with the first record of each app, and read it back."""
-    first = catalog.first_records(records).select(*_RECORD, "line_no", "dropped")
+    first = catalog.first_records(_with_answers(records)).select(*_RECORD, "line_no", "dropped")
     kept = catalog.from_documents(publish(catalog.to_documents(first), cleaned, JSON_LINES))
     log.info("kept %d records at %s", kept.count(), cleaned)
     return kept
@@ -48,7 +52,7 @@ def clean_catalog(records: DataFrame, cleaned: str) -> DataFrame:
 def catalog_table(spark: SparkSession, path: str) -> Store:
     """The cleaned catalog as a table. ``batch`` names the merge that brought each record."""
     record = f"appid BIGINT, app_name STRING, stats_schema STRING, details {schemas.DETAILS}, tags ARRAY<STRING>"
-    return Store(spark, path, f"{record}, batch STRING")
+    return Store(spark, path, f"{record}, raw_details STRING, batch STRING")
 
 
 def merge_records(records: DataFrame, table: str, batch: str | None = None) -> DataFrame:
@@ -58,8 +62,13 @@ def merge_records(records: DataFrame, table: str, batch: str | None = None) -> D
     ``outcome`` when the batch was first applied: inserted, skipped or kept.
     """
     store, batch = catalog_table(records.sparkSession, table), batch or content_label(records.select("appid"))
-    unknown = records.join(store.read(), "appid", "left_anti")
+    unknown = _with_answers(records).join(store.read(), "appid", "left_anti")
     store.append(unknown.select(*_RECORD, F.lit(batch).alias("batch")), label=batch)
     offered = records.selectExpr("appid", "true AS offered")
     outcome = F.when(F.col("batch") == batch, "inserted").when(F.col("offered"), "skipped").otherwise("kept")
     return store.read().join(offered, "appid", "left").select(*_RECORD, outcome.alias("outcome"))
+
+
+def _with_answers(records: DataFrame) -> DataFrame:
+    """Records of earlier crawls lack the whole answer."""
+    return records if "raw_details" in records.columns else records.withColumn("raw_details", F.expr("string(NULL)"))

@@ -54,7 +54,7 @@ def harvest_member_ids(
 def collect_libraries(answers: DataFrame, id_list: str, user_ledger: str, stored_libraries: str) -> DataFrame:
     """Store the first sound answer for each listed user who is not done. Returns every record stored so far."""
     spark = answers.sparkSession
-    store = Store(spark, stored_libraries, f"{schemas.LIBRARY}, line_no BIGINT", JSON_LINES)
+    store = Store(spark, stored_libraries, schemas.STORED_LIBRARY, JSON_LINES)
     ledger = text_store(spark, user_ledger)
 
     def note_stored_users() -> None:
@@ -62,9 +62,9 @@ def collect_libraries(answers: DataFrame, id_list: str, user_ledger: str, stored
 
     note_stored_users()
     pending = ledgers.pending_keys(text_store(spark, id_list).read(), ledger.read())
-    first = keep_first(libraries.sound_records(answers), ["user_id"], "line_no")
+    first = keep_first(libraries.accepted(libraries.parse_lines(answers), "raw_line"), ["user_id"], "line_no")
     new = first.join(pending.selectExpr("pending_key AS user_id"), "user_id")
-    store.append(new.selectExpr("user_id AS user", "ownedGames", "line_no"))
+    store.append(new.selectExpr("user_id AS user", "ownedGames", "line_no", "raw_line"))
     note_stored_users()
     return store.read().withColumnRenamed("user", "user_id")
 

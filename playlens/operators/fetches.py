@@ -27,7 +27,10 @@ def store_page_tags(fetches: DataFrame, css_class: str = TAG_BLOCK) -> DataFrame
 
 
 def assemble_records(apps: DataFrame, fetches: DataFrame) -> DataFrame:
-    """A catalog record for each of ``apps`` whose newest ``details`` payload is whole, successful or not."""
+    """A catalog record for each of ``apps`` whose newest ``details`` payload is whole, successful or not.
+
+    ``details`` holds the declared fields of that payload, and ``raw_details`` all of it.
+    """
     payloads = fetches.where(F.col("endpoint").isin(*REQUIRED_ENDPOINTS) & F.col("body").isNotNull())
     newest = payloads.groupBy("appid").agg(
         *(F.expr(f"max_by(body, if(endpoint = '{name}', fetch_id, NULL)) AS {name}") for name in REQUIRED_ENDPOINTS)
@@ -43,6 +46,7 @@ def assemble_records(apps: DataFrame, fetches: DataFrame) -> DataFrame:
             F.expr("coalesce(schema, '{}') AS stats_schema"),
             F.from_json(first_entry, schemas.DETAILS).alias("details"),
             F.expr("coalesce(tags, array()) AS tags"),
+            F.col("details").alias("raw_details"),
         )
     )
 

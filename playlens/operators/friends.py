@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.documents import parse_object
 from playlens.operators.holdings import distinct_users
-from playlens.scratch import materialize
+from playlens.scratch import discard, materialize
 from playlens.sources import schemas
 
+FEW_USERS = 200
+LEVELS_PER_MERGE = 8
+
 
 def friend_edges(friend_lists: DataFrame) -> DataFrame:
     """The distinct directed pairs of ``user_id`` and ``friend_id`` in all complete saved lists."""
@@ -21,15 +26,37 @@ def friend_edges(friend_lists: DataFrame) -> DataFrame:
 def reachable_users(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Everybody whom the edges lead to from ``seeds``, with the ``depth`` of the shortest way.
 
-    The search goes level by level until nobody new appears. Every level starts from a stored table, so its plan is
-    as short as the first one's, and a hub's many mentions collapse before the shuffle.
+    The search goes level by level until nobody new appears, and writes only the newly reached users. Edges and
+    levels are stored in the order of their users, so a small frontier reads only the few pages that can hold it.
     """
-    edges = materialize(edges)
-    frontier = reached = materialize(distinct_users(seeds).withColumn("depth", F.lit(0)))
-    depth = 0
-    while depth != max_depth and not frontier.isEmpty():
-        friends = edges.join(frontier, "user_id").selectExpr("friend_id AS user_id", "depth + 1 AS depth")
-        reached = materialize(reached.unionByName(friends).groupBy("user_id").agg(F.expr("min(depth) AS depth")))
+    edges = _by_user(materialize(edges))
+    frontier = materialize(distinct_users(seeds).withColumn("depth", F.lit(0)))
+    reached, depth = [(frontier, frontier.count())], 0
+    while depth != max_depth:
         depth += 1
-        frontier = reached.where(f"depth = {depth}")
-    return reached
+        friends = materialize(_of_users(edges, frontier).selectExpr("friend_id AS user_id").distinct())
+        seen = _of_users(reduce(DataFrame.union, (table for table, _ in reached)), friends)
+        new = friends.join(seen, "user_id", "left_anti").withColumn("depth", F.lit(depth))
+        frontier = materialize(new.sortWithinPartitions("user_id"))
+        discard(friends)
+        if not (size := frontier.count()):
+            break
+        reached.append((frontier, size))
+        if len(reached) > 2 * LEVELS_PER_MERGE:
+            # Merging the smallest levels keeps the plan short along a long chain, and leaves the large ones alone.
+            reached.sort(key=lambda level: level[1])
+            tables, sizes = zip(*reached[:LEVELS_PER_MERGE])
+            reached[:LEVELS_PER_MERGE] = [(_by_user(reduce(DataFrame.union, tables)), sum(sizes))]
+    return reduce(DataFrame.union, (table for table, _ in reached))
+
+
+def _by_user(rows: DataFrame) -> DataFrame:
+    return materialize(rows.orderBy("user_id"))
+
+
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of some users. A few users become a filter, which reaches the Parquet scan."""
+    few = [row.user_id for row in users.select("user_id").limit(FEW_USERS + 1).collect()]
+    if len(few) > FEW_USERS:
+        return rows.join(users, "user_id", "left_semi")
+    return rows.where(F.col("user_id").isin(few))

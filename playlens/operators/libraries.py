@@ -42,9 +42,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("rejection IS NOT NULL").selectExpr("line_no", "raw_line", "rejection AS problem")
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The records in the sound lines: ``line_no``, ``user_id`` and the nested ``ownedGames``."""
-    return parsed.where("rejection IS NULL").select("line_no", "user_id", "ownedGames")
+def accepted(parsed: DataFrame, *more: str) -> DataFrame:
+    """The records in the sound lines: ``line_no``, ``user_id``, the nested ``ownedGames`` and any ``more``."""
+    return parsed.where("rejection IS NULL").select("line_no", "user_id", "ownedGames", *more)
 
 
 def sound_records(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.jobs import catalog as jobs
 from playlens.operators import catalog, fetches, ledgers, statistics
-from playlens.plans.inputs import IMPORTED, Inputs, import_lines, work_folder
+from playlens.plans.inputs import IMPORTED, Inputs, collected_libraries, import_lines, work_folder
 from playlens.sources.files import read_app_list
 
 _SUCCESS = "details.success <=> true AS success"
@@ -67,6 +67,16 @@ def merge_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return merged.selectExpr("appid", "app_name", _SUCCESS, _TYPE, "tags", "outcome")
 
 
+def stored_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run both crawls' storing jobs, clean the new catalog, and read the service's whole answers back."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, work_dir)
+    libraries, built = collected_libraries(data, folder), _build(data, folder).selectExpr("*", "0L AS line_no")
+    records = jobs.clean_catalog(built, f"{folder}/cleaned_new_records")
+    payloads = "stack(2, 'details', string(appid), raw_details, 'schema', string(appid), stats_schema)"
+    answers = libraries.selectExpr("'library' AS part", "user_id AS record_key", "raw_line AS payload")
+    return answers.union(records.selectExpr(payloads))
+
+
 def item_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store name and description of each valid game that has one: the corpus of the text jobs."""
     return catalog.descriptions(Inputs(spark, data_dir).games())

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`playlens.plans.catalog`."""
 
+from playlens.plans.crawl_sql import COLLECT_USER_LIBRARIES
 from playlens.plans.inputs_sql import GAMES, LEDGER, NAMES, is_object, trimmed
 
 _FETCHES = rf"""{LEDGER}, {NAMES},
@@ -41,6 +42,13 @@ WHERE reason IS NOT NULL"""
 
 BUILD_GAME_CATALOG = f"WITH {_FETCHES} SELECT * FROM built"
 
+STORED_PAYLOADS = f"""
+WITH {_FETCHES}
+SELECT 'library' AS part, user_id AS record_key, raw_line AS payload
+FROM ({COLLECT_USER_LIBRARIES}) JOIN library_lines USING (line_no)
+UNION ALL SELECT 'details', appid::VARCHAR, body FROM bodies SEMI JOIN built USING (appid) WHERE endpoint = 'details'
+UNION ALL SELECT 'schema', appid::VARCHAR, stats_schema FROM built"""
+
 CLEAN_GAME_CATALOG = f"""
 WITH {GAMES}
 SELECT appid, line_no, app_name, tags, success, d.type AS app_type, d.detailed_description AS description, dropped

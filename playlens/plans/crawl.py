@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlens.jobs import users
 from playlens.operators import friends, ledgers, libraries, pages
 from playlens.operators.pages import Site
-from playlens.plans.inputs import Inputs, import_lines, work_folder
+from playlens.plans.inputs import Inputs, collected_libraries, import_lines, work_folder
 from playlens.sources.store import text_store
 
 _STORED_USER = ["user_id", "line_no", "game_count", "status"]
@@ -52,10 +52,7 @@ def harvest_member_ids(
 
 def collect_user_libraries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store one library record for each listed user who is not done."""
-    data, crawl = Inputs(spark, data_dir), users.UserCrawl.under(work_folder(spark, work_dir))
-    import_lines(data.table("user_id_lines"), crawl.id_list)
-    import_lines(data.ledger("users"), crawl.user_ledger)
-    stored = users.collect_libraries(data.table("library_lines"), crawl.id_list, crawl.user_ledger, crawl.libraries)
+    stored = collected_libraries(Inputs(spark, data_dir), work_folder(spark, work_dir))
     return libraries.with_status(stored).select(*_STORED_USER)
 
 

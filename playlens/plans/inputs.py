@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.jobs.holdings import holdings_table
+from playlens.jobs.users import UserCrawl, collect_libraries
 from playlens.operators import catalog, features, holdings, libraries, profiles, ratings, sampling
 from playlens.scratch import materialize, new_folder
 from playlens.sources.store import text_store
@@ -89,3 +90,11 @@ def import_holdings(data: Inputs, path: str) -> str:
     """Start the holdings table at ``path`` from the playtime log, unless an earlier run did. Returns the path."""
     holdings_table(data.spark, path).replace(data.holdings().drop("entry_id", "versions"), label=IMPORTED)
     return path
+
+
+def collected_libraries(data: Inputs, folder: str) -> DataFrame:
+    """The library records in a work folder, after storing those of the data folder's pending users."""
+    crawl = UserCrawl.under(folder)
+    import_lines(data.table("user_id_lines"), crawl.id_list)
+    import_lines(data.ledger("users"), crawl.user_ledger)
+    return collect_libraries(data.table("library_lines"), crawl.id_list, crawl.user_ledger, crawl.libraries)

@@ -25,10 +25,13 @@ def stream_pending_users(spark: SparkSession, data_dir: str, work_dir: str | Non
     return crawl.user_queue(spark, folder).read().withColumnRenamed("raw_line", "user_id")
 
 
-def stream_game_means(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_game_means(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_keys: int = 2048
+) -> DataFrame:
     """Keep each game's mean playtime current."""
     folder = f"{work_folder(spark, work_dir)}/playtime_stream"
-    playtimes.track_game_means(stream_table(spark, data_dir, "playtimes"), folder).awaitTermination()
+    entries = stream_table(spark, data_dir, "playtimes")
+    playtimes.track_game_means(entries, folder, state_keys=state_keys).awaitTermination()
     return playtimes.game_means(spark, folder)
 
 

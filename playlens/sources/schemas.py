@@ -24,6 +24,10 @@ DETAILS = """STRUCT<success BOOLEAN, data STRUCT<
 
 CATALOG_DOCUMENT = f"appid BIGINT, name STRING, schema STRING, details MAP<STRING, {DETAILS}>, tags ARRAY<STRING>"
 
+# Beside the declared fields, stored records keep the service's whole answer, character for character.
+STORED_LIBRARY = f"{LIBRARY}, line_no BIGINT, raw_line STRING"
+STORED_DOCUMENT = f"{CATALOG_DOCUMENT}, raw_details STRING"
+
 APP_LIST_DOCUMENT = "applist STRUCT<apps STRUCT<app ARRAY<STRUCT<appid BIGINT, name STRING>>>>"
 
 FRIEND_LIST = "friendslist STRUCT<friends ARRAY<STRUCT<accountid STRING>>>"

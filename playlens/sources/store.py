@@ -129,10 +129,10 @@ class KeyedStore(Store):
     """A table with one row per key, for small and frequent changes.
 
     An upsert writes only the changed rows, and readers take each key's newest. The table is rewritten once per
-    ``compact_every`` upserts, so reading stays cheap.
+    ``compact_every`` upserts, if that is set, so reading stays cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int | None = 32):
         super().__init__(spark, path, f"{schema}, revision BIGINT")
         self.keys = list(keys)
         self.compact_every = compact_every
@@ -148,7 +148,7 @@ class KeyedStore(Store):
         """Insert or replace ``rows``, which hold each key at most once."""
         if label is not None and self.has(label):
             return
-        if len(self._current()) > self.compact_every:
+        if self.compact_every and len(self._current()) > self.compact_every:
             self.replace(self._stamped(self.read()))
         self.append(self._stamped(rows), label)
 

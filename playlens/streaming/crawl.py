@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlens.operators import ledgers, libraries
-from playlens.operators.relational import keep_first
 from playlens.sources import schemas
 from playlens.sources.store import KeyedStore, Store, text_store
 from playlens.streaming.batches import computed_once, start
 
 
 def stored_libraries(spark: SparkSession, folder: str) -> KeyedStore:
-    schema = f"user_id STRING, line_no BIGINT, ownedGames {schemas.OWNED_GAMES}"
-    return KeyedStore(spark, f"{folder}/libraries", schema, ["user_id"])
+    """A record is replaced only if an earlier line arrives late, so rewriting this table would gain next to nothing."""
+    schema = f"user_id STRING, line_no BIGINT, ownedGames {schemas.OWNED_GAMES}, raw_line STRING"
+    return KeyedStore(spark, f"{folder}/libraries", schema, ["user_id"], compact_every=None)
 
 
 def quarantine(spark: SparkSession, folder: str) -> Store:
@@ -25,19 +25,25 @@ def quarantine(spark: SparkSession, folder: str) -> Store:
 def ingest_libraries(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each user's sound record of lowest ``line_no``, whenever it arrives, and quarantine unsound lines.
 
-    The table itself is the memory of who was seen, so no record is kept a second time as stream state.
+    Spark's state store remembers each user's best line, so a micro-batch reads nothing that was stored before it and
+    writes only the users whose record changed. The record keeps its whole ``raw_line``.
     """
+    # An aggregate merges the repeats of a much-tried user before the shuffle. An unsound line is a group of its own.
+    # All rows of a micro-batch share one timestamp, so a best line is new exactly if it came with the latest arrival.
+    keyed = libraries.parse_lines(lines).selectExpr(
+        "if(rejection IS NULL, user_id, NULL) AS user",
+        "if(rejection IS NULL, NULL, line_no) AS unsound",
+        "struct(line_no, current_timestamp() AS arrived, raw_line) AS line",
+    )
+    best = keyed.groupBy("user", "unsound").agg(F.min("line").alias("line"), F.max("line.arrived").alias("latest"))
+    changed = best.where("line.arrived = latest").select("line.line_no", "line.raw_line")
 
     @computed_once
     def store_batch(parsed: DataFrame, label: str) -> None:
         quarantine(parsed.sparkSession, folder).append(libraries.rejected(parsed), label)
-        store = stored_libraries(parsed.sparkSession, folder)
-        first = keep_first(libraries.accepted(parsed), ["user_id"], "line_no")
-        known = store.read(matching=first).selectExpr("user_id", "line_no AS known_line")
-        earlier = first.join(known, "user_id", "left").where("known_line IS NULL OR line_no < known_line")
-        store.upsert(earlier.drop("known_line"), label)
+        stored_libraries(parsed.sparkSession, folder).upsert(libraries.accepted(parsed, "raw_line"), label)
 
-    return start(libraries.without_sound_text(libraries.parse_lines(lines)), folder, store_batch, every)
+    return start(libraries.parse_lines(changed), folder, store_batch, every)
 
 
 def user_queue(spark: SparkSession, folder: str) -> Store:

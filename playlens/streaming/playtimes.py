@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from playlens.functions.draws import shard
 from playlens.operators.holdings import KEY, MINUTES, means_of_totals
-from playlens.operators.relational import keep_last
 from playlens.sources.store import KeyedStore
-from playlens.streaming.batches import start
+from playlens.streaming.batches import computed_once, start
 
 _TOTALS = ["owners", "players", "total_minutes"]
-
-
-def _holdings(spark: SparkSession, folder: str) -> KeyedStore:
-    schema = "user_id STRING, appid BIGINT, entry_id BIGINT, minutes BIGINT, old_minutes BIGINT"
-    return KeyedStore(spark, f"{folder}/holdings", schema, KEY)
+_MOVES = ", ".join(f"{name} BIGINT" for name in ["appid", *_TOTALS])
+_HOLDINGS = "user_ids ARRAY<STRING>, appids ARRAY<BIGINT>, entry_ids ARRAY<BIGINT>, minutes ARRAY<BIGINT>"
 
 
 def _totals(spark: SparkSession, folder: str) -> KeyedStore:
-    schema = ", ".join(f"{name} BIGINT" for name in ["appid", *_TOTALS])
-    return KeyedStore(spark, f"{folder}/games", schema, ["appid"])
+    return KeyedStore(spark, f"{folder}/games", _MOVES, ["appid"])
 
 
 def game_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,25 +29,36 @@ def game_means(spark: SparkSession, folder: str) -> DataFrame:
     return means_of_totals(_totals(spark, folder).read())
 
 
-def track_game_means(entries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Move each game's totals by the difference that a newer entry makes to its holding. Older entries do nothing."""
-
-    def store_batch(arrived: DataFrame, label: str) -> None:
-        holdings, totals = _holdings(arrived.sparkSession, folder), _totals(arrived.sparkSession, folder)
-        newest = keep_last(arrived, KEY, "entry_id")
-        before = holdings.read(matching=newest).selectExpr(*KEY, "entry_id AS old_entry", "minutes AS old_minutes")
-        changes = newest.join(before, KEY, "left").where("old_entry IS NULL OR entry_id > old_entry")
-        holdings.upsert(changes.drop("old_entry"), label)
-
-        # Each change is stored with the minutes that it replaced, so a replay moves the totals by the same amounts.
-        stored = holdings.written_as(label)
-        moves = stored.selectExpr(
-            "appid",
-            "bigint(old_minutes IS NULL) AS owners",
-            "bigint(minutes > 0) - bigint(coalesce(old_minutes, 0) > 0) AS players",
-            "minutes - coalesce(old_minutes, 0) AS total_minutes",
-        )
-        moved = moves.unionByName(totals.read(matching=stored.select("appid").distinct()))
+def track_game_means(
+    entries: DataFrame, folder: str, every: str | None = None, state_keys: int = 2048
+) -> StreamingQuery:
+    """Move each game's totals by the difference that a newer entry makes to its holding. Older entries do nothing.
+
+    The holdings live in Spark's state store, hashed to ``state_keys`` keys, of which a micro-batch touches only its
+    own. Choose about one key per few hundred holdings to come, and keep the number for as long as the folder.
+    """
+
+    @computed_once
+    def store_batch(moves: DataFrame, label: str) -> None:
+        totals = _totals(moves.sparkSession, folder)
+        moved = moves.unionByName(totals.read(matching=moves.select("appid").distinct()))
         totals.upsert(moved.groupBy("appid").agg(*(F.sum(name).alias(name) for name in _TOTALS)), label)
 
-    return start(entries.selectExpr(*KEY, "entry_id", MINUTES), folder, store_batch, every)
+    keyed = entries.select(shard(state_keys, *KEY).alias("key"), *KEY, "entry_id", F.expr(MINUTES)).groupBy("key")
+    moves = keyed.applyInPandasWithState(_replace_holdings, _MOVES, _HOLDINGS, "update", "NoTimeout")
+    return start(moves, folder, store_batch, every)
+
+
+def _replace_holdings(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest entry of each holding, and tell what each replacement does to its game's totals."""
+    held = {(user, appid): (entry, minutes) for user, appid, entry, minutes in zip(*state.getOption or ())}
+    for batch in batches:
+        moves = []
+        for user, appid, entry, minutes in zip(*(batch[name].tolist() for name in (*KEY, "entry_id", "minutes"))):
+            old_entry, old_minutes = held.get((user, appid), (None, 0))
+            if old_entry is None or entry > old_entry:
+                held[user, appid] = entry, minutes
+                moves.append((appid, int(old_entry is None), (minutes > 0) - (old_minutes > 0), minutes - old_minutes))
+        if moves:
+            yield pd.DataFrame(moves, columns=["appid", *_TOTALS])
+    state.update(tuple(map(list, zip(*(holding + newest for holding, newest in held.items())))))

@@ -11,3 +11,13 @@ def test_the_friend_search_can_stop_at_a_depth(spark, max_depth):
     ring = spark.range(20).selectExpr("string(id) AS user_id", "string((id + 1) % 20) AS friend_id")
     reached = friends.reachable_users(ring, small_table(spark, [("0",), ("0",), (None,)], "user_id STRING"), max_depth)
     assert sorted(reached.collect()) == [(str(depth), depth) for depth in range(max_depth + 1)]
+
+
+def test_a_long_chain_with_a_hub_and_ways_back(spark, monkeypatch):
+    monkeypatch.setattr(friends, "FEW_USERS", 5)
+    monkeypatch.setattr(friends, "LEVELS_PER_MERGE", 2)
+    edges = [(str(step), str(step + 1)) for step in range(8)] + [("8", "1")]
+    edges += [pair for spoke in range(30) for pair in (("2", f"spoke{spoke}"), (f"spoke{spoke}", "0"))]
+    table = small_table(spark, edges, "user_id STRING, friend_id STRING")
+    reached = friends.reachable_users(table, small_table(spark, [("0",)], "user_id STRING")).collect()
+    assert sorted(reached) == sorted([(str(n), n) for n in range(9)] + [(f"spoke{n}", 3) for n in range(30)])

@@ -9,10 +9,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playlens.plans import catalog, catalog_sql, crawl, crawl_sql, libraries, libraries_sql, streams, streams_sql
+from playlens.plans import (
+    catalog,
+    catalog_sql,
+    collaborative,
+    collaborative_sql,
+    content,
+    crawl,
+    crawl_sql,
+    libraries,
+    libraries_sql,
+    streams,
+    streams_sql,
+)
 from playlens.sources.formats import Format
 from playlens.sources.store import Store, text_store
-from playlens.streaming.crawl import quarantine
+from playlens.streaming.crawl import quarantine, stored_libraries
 from tests import odd_rows
 from tests.support import assert_same_rows, data_folder, run_sql, write_table
 
@@ -82,6 +94,46 @@ def test_the_catalog_is_built_and_merged_once(spark, odd_dir, tmp_path, with_sto
     assert added_lines(spark, tmp_path / "app_ledger", ledger("apps")) == Counter(["5", "100", "101", "102", "105"])
 
 
+def test_whole_answers_survive_stops_and_cleaning(spark, tiny_dir, tmp_path, with_stops):
+    expected = run_sql(catalog_sql.STORED_PAYLOADS, tiny_dir)
+    assert all(any(field in text for text in expected["payload"].to_pylist()) for field in ("playtime_recent", "website"))
+    assert_same_rows(with_stops(catalog.stored_payloads, spark, tiny_dir, str(tmp_path)), expected)
+    assert_same_rows(catalog.stored_payloads(spark, tiny_dir, str(tmp_path)), expected)
+
+
+def test_lists_after_a_crawl_survive_stops(spark, odd_dir, tmp_path, with_stops):
+    expected = run_sql(collaborative_sql.RECOMMEND_CF_AFTER_CRAWL, odd_dir)
+    assert_same_rows(with_stops(collaborative.recommend_cf_after_crawl, spark, odd_dir, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    "plan", [libraries.load_libraries, collaborative.recommend_cf_all_users, content.recommend_linear_all_users]
+)
+def test_a_second_run_in_one_folder_replaces_the_first(spark, odd_dir, tmp_path, plan):
+    first = plan(spark, odd_dir, str(tmp_path)).toArrow()
+    assert_same_rows(plan(spark, odd_dir, str(tmp_path)), first)
+
+
+def test_queues_and_missing_payloads_are_written(spark, odd_dir, tmp_path):
+    pending = crawl.pending_crawl_keys(spark, odd_dir, str(tmp_path)).collect()
+    for name in ("users", "apps"):
+        queued = added_lines(spark, tmp_path / f"pending_{name}", [])
+        assert queued and queued == Counter(row.pending_key for row in pending if row.ledger == name)
+    catalog.build_game_catalog(spark, odd_dir, str(tmp_path))
+    gaps = Store(spark, tmp_path / "incomplete", "appid BIGINT, endpoint STRING, reason STRING, attempts BIGINT")
+    assert_same_rows(gaps.read(), run_sql(catalog_sql.INCOMPLETE_FETCHES, odd_dir))
+
+
+def test_a_small_batch_writes_only_what_it_changes(spark, tmp_path):
+    entries = [(entry, f"u{entry % 20}", entry // 20, None, 10) for entry in range(200)]
+    write_table(tmp_path / "playtimes.parquet" / "0.parquet", "playtimes", entries)
+    streams.stream_game_means(spark, str(tmp_path), str(tmp_path / "work"))
+    write_table(tmp_path / "playtimes.parquet" / "1.parquet", "playtimes", [(900, "u0", 3, None, 0), (-1, "u0", 4, None, 7)])
+    means = streams.stream_game_means(spark, str(tmp_path), str(tmp_path / "work"))
+    assert means.where("total_minutes != 200").collect() == [(3, 20, 19, 190, 10.0, 9.5)]
+    assert spark.read.parquet(f"{tmp_path}/work/playtime_stream/games/*batch-1").count() == 1
+
+
 def test_a_crawl_is_applied_whole_and_once(spark, odd_dir, tmp_path, with_stops):
     expected = run_sql(libraries_sql.UPSERT_PLAYTIMES, odd_dir)
     assert_same_rows(with_stops(libraries.upsert_playtimes, spark, odd_dir, str(tmp_path)), expected)
@@ -134,3 +186,5 @@ def test_a_stream_ignores_arrival_order_and_stops(spark, odd_dir, tmp_path, with
     if name == "stream_ingest_libraries":
         rejected = sum(run_sql(libraries_sql.VALIDATE_LIBRARY_LINES, odd_dir)["rejected"].to_pylist())
         assert quarantine(spark, f"{tmp_path}/work/library_stream").read().count() == rejected
+        stored = stored_libraries(spark, f"{tmp_path}/work/library_stream").read().select("line_no", "raw_line")
+        assert set(stored.collect()) <= {(line_no, raw_line) for line_no, _, raw_line in rows}
