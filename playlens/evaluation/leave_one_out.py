@@ -2,52 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import dense, flat, half_up, matches, matrix, numbers, positions, row_chunks, sorted_by
+from playlens.functions.arrays import (
+    best_per_row,
+    flat,
+    half_up,
+    matches,
+    matrix,
+    numbers,
+    positions,
+    row_chunks,
+    sorted_by,
+)
 from playlens.functions.draws import shard
-from playlens.functions.text import texts
+from playlens.functions.sparse import SparseRows
 from playlens.models import least_squares, svm
 from playlens.models.svm import margins
 from playlens.operators.holdings import KEY
-from playlens.operators.relational import lookup, parallelism
+from playlens.operators.relational import lookup, parallelism, top_k
 from playlens.operators.tiles import Grid, block_count, map_tiles
 from playlens.scratch import materialize
 
 FOLDS_PER_BLOCK = 4096
 NUMBERS_PER_BLOCK = 4_000_000
+# About how many numbers a task keeps for each game of a sparse design.
+_SPARSE_WIDTH = 256
 
-_DOT = "aggregate(zip_with({}, {}, (a, b) -> a * b), 0D, (sum, term) -> sum + term)"
+# Given some games, a function from some folds to each fold's score of each game.
+Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+
+
+@dataclass(frozen=True)
+class _Contest:
+    """``folds`` have ``user_id``, the hidden ``appid``, its ``score`` and a model; ``offsets`` adjust a user's scores."""
+
+    folds: DataFrame
+    offsets: DataFrame
+    games: DataFrame
+    scorer: Scorer
+    size: int
+
+    def ranks(self) -> DataFrame:
+        """Each fold with the ``rank`` of its hidden game."""
+
+        def count_better(folds: pa.Table, appid: np.ndarray, scores: np.ndarray) -> pa.Table:
+            own_score, own_id = (numbers(folds[name])[:, None] for name in ("score", "appid"))
+            better = ((scores > own_score) | ((scores == own_score) & (appid < own_id))).sum(axis=1)
+            return folds.select([*KEY, "score"]).append_column("better", [better])
+
+        counts = self._judged(count_better, "user_id STRING, appid BIGINT, score DOUBLE, better BIGINT")
+        return counts.groupBy(*KEY, "score").agg(F.expr("sum(better) + 1 AS rank"))
+
+    def winners(self, n: int) -> DataFrame:
+        """Each fold's ``n`` best games, as ``winner``, ``score`` and ``rank``."""
+
+        def best(folds: pa.Table, appid: np.ndarray, scores: np.ndarray) -> pa.Table:
+            fold, game, _ = best_per_row(scores, n)
+            listed = folds.select(KEY).take(fold).append_column("winner", [appid[game]])
+            return listed.append_column("score", [scores[fold, game]])
+
+        found = self._judged(best, "user_id STRING, appid BIGINT, winner BIGINT, score DOUBLE")
+        return top_k(found, KEY, [F.desc("score"), "winner"], n)
+
+    def _judged(self, judge: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Call ``judge`` on the rounded scores of folds and games, tile by tile."""
+        busy_cores = min(parallelism(self.games), self.size // 250_000 + 1)
+        grid = Grid(block_count(self.folds.count(), FOLDS_PER_BLOCK), block_count(self.size, NUMBERS_PER_BLOCK, busy_cores))
+        blocks = self.folds.select("user_id", shard(grid.rows, *KEY).alias("block")).distinct()
+        tile = grid.tile(F.col("block"), shard(grid.columns, "appid"))
+        placed = lookup(self.offsets, blocks, "user_id").select(*KEY, "offset", tile.alias("tile"))
+        scorer = self.scorer
+
+        def work(left: pa.Table, games: pa.Table) -> dict:
+            verdicts = pa.concat_tables(judge(*chunk) for chunk in _scored(left, games, scorer))
+            return dict(zip(verdicts.column_names, verdicts.columns))
+
+        left = grid.along_row(self.folds, *KEY).unionByName(placed, allowMissingColumns=True)
+        return map_tiles(left, grid.along_column(self.games, "appid"), grid.size, work, schema)
 
 
 def linear_hits(design: DataFrame, labels: DataFrame, k: int = 50) -> DataFrame:
     """Leave-one-out for least squares. Nothing is refitted: a label set to 0 just leaves the user's sums."""
-    model = least_squares.fit(design, labels)
-    team_means = materialize(model.team_means().drop("team_size"))
-    terms = model.labels.join(model.games.select("appid", "z"), "appid").join(model.models, "user_id")
-    folds = (
-        terms.join(team_means, ["user_id", "team"])
-        .selectExpr("*", "zip_with(beta, z, (b, x) -> b - label * x) AS weights", "-label / team_size AS team_change")
-        .selectExpr(
-            *KEY,
-            f"round({_DOT.format('weights', 'z')} + team_mean + team_change, 6) AS score",
-            "weights",
-            "0D AS intercept",
-            "array(team) AS teams",
-            "array(team_change) AS team_weights",
-        )
+    return _with_hit_rates(_linear_contest(design, labels).ranks(), k)
+
+
+def linear_misses(design: DataFrame, labels: DataFrame, k: int = 50, instead: int = 10) -> DataFrame:
+    """For each hidden game that ranks below ``k``, the games that the same fit recommends ``instead``."""
+    contest = _linear_contest(design, labels)
+    missed = materialize(contest.ranks().where(f"rank > {k}").selectExpr(*KEY, "rank AS missed_rank"))
+    winners = replace(contest, folds=contest.folds.join(missed, KEY, "left_semi")).winners(instead)
+    return winners.join(missed, KEY).selectExpr(
+        "user_id", "appid AS missed_appid", "missed_rank", "rank", "winner AS appid", "score"
     )
-    offsets = model.games.join(team_means, "team").selectExpr(*KEY, "team_mean AS offset")
-    offsets = offsets.unionByName(_out_of_reach(model.labels))
-    games = model.games.select("appid", "team", "z")
-    ranked = _ranks(folds, offsets, games, lambda rows: matrix(rows["z"]), model.n_games * model.width)
-    return _with_hit_rates(ranked, k)
 
 
 def svm_hits(design: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
@@ -55,74 +108,62 @@ def svm_hits(design: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
 
     A user's only liked game leaves nothing to learn from: it has no score and no rank, and is a miss.
     """
+
+    def scorer(games: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+        x = SparseRows.of(games["features"])
+        return lambda folds: margins(folds, x)
+
     catalog, plays = svm.Catalog.of(design), materialize(plays)
-    liked = materialize(catalog.liked(plays))
-    names = catalog.names
-    models = svm.fit_folds(catalog, liked).withColumnRenamed("held_out", "appid")
-    own_team = "coalesce(get(team_weights, int(array_position(teams, team)) - 1), 0D)"
+    liked = catalog.liked(plays)
+    models = svm.fit_folds(catalog, liked).withColumnRenamed("held_out", "appid").join(catalog.games, "appid")
+    own = "aggregate(map_entries(features), intercept, (sum, x) -> sum + x.value * coalesce(weights[x.key], 0D))"
+    folds = materialize(models.selectExpr(*KEY, f"round({own}, 6) AS score", "weights", "intercept"))
+    contest = _Contest(folds, _out_of_reach(plays), catalog.games, scorer, catalog.size * _SPARSE_WIDTH)
+    return _with_hit_rates(liked.join(contest.ranks(), KEY, "left"), k)
+
+
+def _linear_contest(design: DataFrame, labels: DataFrame) -> _Contest:
+    def scorer(games: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+        z, team = matrix(games["z"]), numbers(games["team"])
+
+        def scores(folds: pa.Table) -> np.ndarray:
+            own_team, change = (numbers(folds[name])[:, None] for name in ("team", "team_change"))
+            return matrix(folds["weights"]) @ z.T + (own_team == team) * change
+
+        return scores
+
+    model = least_squares.fit(design, labels)
+    team_means = materialize(model.team_means().drop("team_size"))
+    terms = model.labels.join(model.games.select("appid", "z"), "appid").join(model.models, "user_id")
+    own = "aggregate(zip_with(weights, z, (a, b) -> a * b), 0D, (sum, term) -> sum + term) + team_mean + team_change"
     folds = (
-        models.join(catalog.games, "appid")
-        .withColumn("names", texts(names))
-        .selectExpr("*", "transform(names, name -> coalesce(features[name], 0D)) AS x")
-        .selectExpr(
-            *KEY,
-            f"round({_DOT.format('weights', 'x')} + intercept + {own_team}, 6) AS score",
-            "weights",
-            "intercept",
-            "teams",
-            "team_weights",
-        )
+        terms.join(team_means, ["user_id", "team"])
+        .selectExpr("*", "zip_with(beta, z, (b, x) -> b - label * x) AS weights", "-label / team_size AS team_change")
+        .selectExpr(*KEY, f"round({own}, 6) AS score", "weights", "team", "team_change")
     )
-    size = catalog.size * len(names)
-    ranked = _ranks(folds, _out_of_reach(plays), catalog.games, lambda rows: dense(rows["features"], names), size)
-    return _with_hit_rates(liked.join(ranked, KEY, "left"), k)
+    offsets = model.games.join(team_means, "team").selectExpr(*KEY, "team_mean AS offset")
+    offsets = offsets.unionByName(_out_of_reach(model.labels))
+    games = model.games.select("appid", "team", "z")
+    return _Contest(materialize(folds), offsets, games, scorer, model.n_games * model.width)
 
 
 def _out_of_reach(plays: DataFrame) -> DataFrame:
     return plays.selectExpr(*KEY, "double('-inf') AS offset")
 
 
-def _ranks(
-    folds: DataFrame, offsets: DataFrame, games: DataFrame, to_matrix: Callable[[pa.Table], np.ndarray], size: int
-) -> DataFrame:
-    """Count, tile by tile, the games that beat each fold's own. ``offsets`` adjust a user's scores in all folds."""
-    folds = materialize(folds)
-    grid = Grid(
-        block_count(folds.count(), FOLDS_PER_BLOCK),
-        block_count(size, NUMBERS_PER_BLOCK, at_least=min(parallelism(games), size // 250_000 + 1)),
-    )
-    blocks = folds.select("user_id", shard(grid.rows, *KEY).alias("block")).distinct()
-    tile = grid.tile(F.col("block"), shard(grid.columns, "appid"))
-    placed = lookup(offsets, blocks, "user_id").select(*KEY, "offset", tile.alias("tile"))
-    counts = map_tiles(
-        grid.along_row(folds, *KEY).unionByName(placed, allowMissingColumns=True),
-        grid.along_column(games, "appid"),
-        grid.size,
-        partial(_count_better, to_matrix=to_matrix),
-        "user_id STRING, appid BIGINT, score DOUBLE, better BIGINT",
-    )
-    return counts.groupBy(*KEY, "score").agg(F.expr("sum(better) + 1 AS rank"))
-
-
-def _count_better(left: pa.Table, games: pa.Table, to_matrix: Callable[[pa.Table], np.ndarray]) -> dict:
-    """``left`` holds both the folds and, as the rows that have an ``offset``, their users' adjustments."""
-    left = sorted_by(left, "user_id")
+def _scored(left: pa.Table, games: pa.Table, scorer: Scorer) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Some folds, the games' ids and their scores. The rows of ``left`` that have an ``offset`` are no folds."""
+    left, games = sorted_by(left, "user_id"), sorted_by(games, "appid")
     user, is_fold = numbers(flat(left["user_id"]).dictionary_encode().indices), numbers(left["offset"].is_null())
     column = positions(left["appid"], games["appid"])
     adjusts = ~is_fold & (column >= 0)
     offset_user, offset_column, offset = user[adjusts], column[adjusts], numbers(left["offset"])[adjusts]
-    folds, fold_user = left.filter(is_fold), user[is_fold]
-    features, teams, appid = to_matrix(games), flat(games["team"]).dictionary_encode(), numbers(games["appid"])
-
-    better = np.zeros(len(folds), int)
+    folds, fold_user, score = left.filter(is_fold), user[is_fold], scorer(games)
     for chunk in row_chunks(len(folds), len(games)):
-        scores = margins(folds[chunk], features, teams)
+        scores = score(folds[chunk])
         fold, entry = matches(fold_user[chunk], offset_user)
         np.add.at(scores, (fold, offset_column[entry]), offset[entry])
-        scores = half_up(scores)
-        own_score, own_id = (numbers(folds[chunk][name])[:, None] for name in ("score", "appid"))
-        better[chunk] = ((scores > own_score) | ((scores == own_score) & (appid < own_id))).sum(axis=1)
-    return {name: folds[name] for name in (*KEY, "score")} | {"better": better}
+        yield folds[chunk], numbers(games["appid"]), half_up(scores)
 
 
 def _with_hit_rates(ranked: DataFrame, k: int) -> DataFrame:

@@ -15,7 +15,7 @@ from playlens.jobs.models import topic_design
 from playlens.models import forest, kmodes, least_squares, linear_lists
 from playlens.models.collaborative.recommend import fit_quintiles, scores
 from playlens.operators import features, labels, profiles
-from playlens.operators.holdings import KEY, of_users
+from playlens.operators.holdings import KEY, of_users, without_games
 from playlens.operators.relational import best_games, lookup
 from playlens.operators.sampling import split_random
 from playlens.scratch import materialize
@@ -24,6 +24,7 @@ from playlens.scratch import materialize
 def compare_recommenders(
     games: DataFrame,
     plays: DataFrame,
+    blocked: DataFrame,
     stop_words: DataFrame,
     users: DataFrame,
     k: int = 40,
@@ -33,7 +34,8 @@ def compare_recommenders(
     """Hide a fifth of the users' plays from four recommenders and count how many each brings back.
 
     Only playable games are hidden or recommended, and every list has ``k`` games at most. The cluster recommender
-    has no order of its own, so its games are ranked by their number of players.
+    has no order of its own, so its games are ranked by their number of players. The ``blocked`` apps give the
+    linear model no labels; the others know them as played, as in their own jobs.
     """
     games, plays = materialize(games), materialize(plays)
     categorical = profiles.categorical_profiles(games)
@@ -48,8 +50,8 @@ def compare_recommenders(
         return best_games(playable(scores(fit_quintiles(known), users)), k)
 
     def by_least_squares() -> DataFrame:
-        model = least_squares.fit(topic_design(games, stop_words), labels.log_labels(of_users(known, users)))
-        return linear_lists.recommend(model, k)
+        trusted = labels.log_labels(without_games(of_users(known, users), blocked))
+        return linear_lists.recommend(least_squares.fit(topic_design(games, stop_words), trusted), k)
 
     def by_forest() -> DataFrame:
         candidates = playable(labels.forest_games(features.encoded_profiles(categorical)))

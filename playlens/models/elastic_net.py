@@ -1,23 +1,33 @@
 """Elastic-net regression over the whole catalog, for any number of users at once.
 
 Each model minimises ``mean(residual^2) / 2 + strength * (l1_share * sum(|w|) + (1 - l1_share) * sum(w^2) / 2)``.
+That depends on the catalog only through the features' mean products, which stay a sparse table.
 """
 
 from __future__ import annotations
 
+import warnings
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import dense
-from playlens.models.moments import INTERCEPT, checked_names, gram, linear_scores
+from playlens.functions.arrays import flat, positions, sorted_by
+from playlens.functions.sparse import SparseRows
+from playlens.models.moments import INTERCEPT, linear_scores
 from playlens.operators.features import with_developer_indicator
 from playlens.operators.holdings import KEY
 from playlens.operators.relational import best_games
-from playlens.operators.tiles import map_batches
+from playlens.operators.tiles import Grid, block_count, map_tiles
 from playlens.scratch import materialize
 
+NUMBERS_PER_BLOCK = 2_000_000
+
+_ENTRIES = f"explode(map_concat(features, map('{INTERCEPT}', 1D))) AS (feature, value)"
+_AS_MAP = "map_from_entries(collect_list(struct(feature, value))) AS features"
+
 
 def recommend(
     design: DataFrame, labels: DataFrame, k: int = 30, strength: float = 5.0, l1_share: float = 0.5
@@ -28,58 +38,67 @@ def recommend(
     return best_games(linear_scores(design, weights).join(labels, KEY, "left_anti"), k)
 
 
-def fit(design: DataFrame, labels: DataFrame, strength: float = 5.0, l1_share: float = 0.5) -> DataFrame:
+def fit(
+    design: DataFrame, labels: DataFrame, strength: float = 5.0, l1_share: float = 0.5, max_sweeps: int = 10_000
+) -> DataFrame:
     """Rows of ``user_id``, ``feature`` and ``weight``: each user's intercept and non-zero weights.
 
     A weight can leave 0 only if its feature's spread times the labels' spread exceeds the L1 penalty. That rules
-    out rare indicators, however many there are, before any matrix is built.
+    out rare indicators, however many there are, before any product is formed. Weights that still move after
+    ``max_sweeps`` are returned as they are, with a warning.
     """
     if strength <= 0 or not 0 <= l1_share <= 1:
         raise ValueError("strength must be positive and l1_share between 0 and 1")
     games = with_developer_indicator(design)
     n = max(games.count(), 1)
-    labelled = labels.join(games, "appid")
+    labelled = labels.join(games, "appid", "left_semi")
+    entries = games.selectExpr("appid", _ENTRIES)
     variance = F.expr(f"sum(value * value) / {n} - pow(sum(value) / {n}, 2) AS variance")
-    per_user = labelled.selectExpr("user_id", "label AS value").groupBy("user_id").agg(variance)
-    per_feature = games.selectExpr("explode(features) AS (feature, value)").groupBy("feature").agg(variance)
-    widest = per_user.selectExpr("max(variance)").scalar()
-    names = checked_names(per_feature.where(F.col("variance") * widest > 0.999 * (strength * l1_share) ** 2))
-
-    def with_ones(rows: pa.RecordBatch) -> np.ndarray:
-        return np.c_[dense(rows["features"], names), np.ones(len(rows))]
-
-    products = gram(games, with_ones, len(names) + 1) / n
-    means = products[-1, :-1]
-    covariance = products[:-1, :-1] - np.outer(means, means)
-
-    terms = labelled.selectExpr(
-        "user_id", "label", f"explode(map_concat(features, map('{INTERCEPT}', 1D))) AS (feature, value)"
-    ).where(F.col("feature").isin([*names, INTERCEPT]))
-    sums = terms.groupBy("user_id", "feature").agg(F.expr(f"sum(label * value) / {n} AS value"))
-    moments = sums.groupBy("user_id").agg(F.expr("map_from_entries(collect_list(struct(feature, value))) AS moments"))
-
-    def solve(users: pa.RecordBatch) -> dict:
-        raw = dense(users["moments"], [*names, INTERCEPT])
-        mean_label = raw[:, -1]
-        slopes = _descend(covariance, raw[:, :-1] - np.outer(mean_label, means), strength, l1_share)
-        weights = np.c_[slopes, mean_label - slopes @ means]
-        user, feature = np.nonzero(np.c_[slopes, np.ones(len(users))])
-        features = pa.array([*names, INTERCEPT]).take(feature)
-        return {"user_id": users["user_id"].take(user), "feature": features, "weight": weights[user, feature]}
-
-    return map_batches(moments, solve, "user_id STRING, feature STRING, weight DOUBLE")
-
-
-def _descend(covariance: np.ndarray, targets: np.ndarray, strength: float, l1_share: float) -> np.ndarray:
-    """Coordinate descent on covariances (Friedman, Hastie and Tibshirani, 2010), for a batch of users in step."""
-    weights = np.zeros_like(targets)
-    variances = covariance.diagonal()
-    moved = np.inf
-    while moved > 1e-12 * max(1.0, np.abs(weights * np.sqrt(variances)).max(initial=0)):
+    widest = labelled.selectExpr("user_id", "label AS value").groupBy("user_id").agg(variance).agg(F.max("variance"))
+    may_move = F.col("variance") * widest.scalar() > 0.999 * (strength * l1_share) ** 2
+    screened = materialize(entries.groupBy("feature").agg(variance).where(may_move | (F.col("feature") == INTERCEPT)))
+    narrow = materialize(entries.join(screened, "feature", "left_semi").groupBy("appid").agg(F.expr(_AS_MAP)))
+
+    def mean_products(rows: DataFrame, key: str, factor: str) -> DataFrame:
+        terms = rows.selectExpr(key, factor, "explode(features) AS (feature, value)").groupBy(key, "feature")
+        return terms.agg(F.expr(f"sum({factor} * value) / {n} AS value")).groupBy(key).agg(F.expr(_AS_MAP))
+
+    products = mean_products(narrow.selectExpr("features", "explode(features) AS (name, own)"), "name", "own")
+    moments = mean_products(labels.join(narrow, "appid"), "user_id", "label")
+    grid = Grid(block_count(labelled.select("user_id").distinct().count() * screened.count(), NUMBERS_PER_BLOCK), 1)
+    solve = partial(_solve, strength=strength, l1_share=l1_share, max_sweeps=max_sweeps)
+    sides = grid.along_row(moments, "user_id"), grid.along_column(products, "name")
+    return map_tiles(*sides, grid.size, solve, "user_id STRING, feature STRING, weight DOUBLE")
+
+
+def _solve(users: pa.Table, products: pa.Table, strength: float, l1_share: float, max_sweeps: int) -> dict:
+    """Coordinate descent on covariances (Friedman, Hastie and Tibshirani, 2010), for a block of users in step."""
+    products = sorted_by(products, "name")
+    names = flat(products["name"])
+    (ones,) = positions(pa.array([INTERCEPT]), names)
+    gram, raw = SparseRows.of(products["features"], names), SparseRows.of(users["features"], names).dense()
+    bounds, on_diagonal = np.searchsorted(gram.row, np.arange(len(names) + 1)), gram.row == gram.column
+    means, mean_label = gram.dense(np.array([ones]))[:, 0], raw[:, ones]
+    variances = np.maximum(gram.value[on_diagonal] - means**2, 0)
+    targets, l1, l2 = raw - np.outer(mean_label, means), strength * l1_share, strength * (1 - l1_share)
+
+    # ``explained`` holds the weights times the mean products; its column of ones is therefore the mean fitted value.
+    weights, explained = np.zeros_like(raw), np.zeros_like(raw)
+    for _ in range(max_sweeps):
         before = weights.copy()
-        for at, variance in enumerate(variances):
-            pull = targets[:, at] - weights @ covariance[at] + weights[:, at] * variance
-            shrunk = np.sign(pull) * np.maximum(np.abs(pull) - strength * l1_share, 0)
-            weights[:, at] = shrunk / (variance + strength * (1 - l1_share))
-        moved = np.abs((weights - before) * np.sqrt(variances)).max(initial=0)
-    return weights
+        pulled = np.abs(targets - explained + np.outer(explained[:, ones], means)) > l1
+        for at in np.flatnonzero((pulled | (weights != 0)).any(axis=0) & (variances > 0)):
+            pull = targets[:, at] - explained[:, at] + explained[:, ones] * means[at] + weights[:, at] * variances[at]
+            weight = np.sign(pull) * np.maximum(np.abs(pull) - l1, 0) / (variances[at] + l2)
+            row = slice(bounds[at], bounds[at + 1])
+            explained[:, gram.column[row]] += np.outer(weight - weights[:, at], gram.value[row])
+            weights[:, at] = weight
+        moved, size = (np.abs(values * np.sqrt(variances)).max() for values in (weights - before, weights))
+        if moved <= 1e-11 * max(1.0, size):
+            break
+    else:
+        warnings.warn(f"the elastic net still moved after {max_sweeps} sweeps", stacklevel=1)
+
+    weights[:, ones] = mean_label - weights @ means
+    user, feature = np.nonzero((weights != 0) | (np.arange(len(names)) == ones))
+    return {"user_id": users["user_id"].take(user), "feature": names.take(feature), "weight": weights[user, feature]}

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import ArrowColumn, numbers, positions, unnest
-from playlens.functions.draws import uniform
+from playlens.functions.arrays import ArrowColumn, best_per_row, numbers, positions, unnest
+from playlens.functions.draws import random_bits, uniform
 from playlens.operators.features import with_indicators
 from playlens.operators.holdings import KEY, of_users
-from playlens.operators.relational import lookup, small_table, spread
+from playlens.operators.relational import lookup, small_table, spread, top_k
 from playlens.operators.tiles import block_count, map_batches
 from playlens.scratch import materialize
 
@@ -37,61 +37,97 @@ ATTRIBUTES = [
     "is_free",
     "year_text",
 ]
-SEED_POOL = 2000
 GAMES_PER_LANE = 5_000_000
 
 Mode = tuple[str, ...]
 
 # Every game has this indicator, so counting it gives a cluster's size. All other indicators start with it too.
 _MEMBER = "+"
+_VALUES = ", ".join(f"'{name}=' || to_json(array({name}))" for name in ATTRIBUTES)
+_TOKENS = f"array({_VALUES}, '{_MEMBER}') || transform(indicators, name -> '{_MEMBER}' || name) AS tokens"
+_ASSIGNED = "k INT, appid BIGINT, cluster INT, distance INT"
 
 
 def cluster(profiles: DataFrame, ks: Sequence[int], seed: int = 0, max_iterations: int = 100) -> DataFrame:
     """Each game's ``cluster`` and its ``distance`` to the cluster's mode, for every number of clusters ``k``."""
-    single = ", ".join(f"'{name}=' || to_json(array({name}))" for name in ATTRIBUTES)
-    tokens = f"array({single}, '{_MEMBER}') || transform(indicators, name -> '{_MEMBER}' || name) AS tokens"
-    games = materialize(with_indicators(profiles).selectExpr("appid", tokens))
-
-    modes = _starting_modes(games, ks, seed)
-    moving, lanes = dict(modes), block_count(games.count(), GAMES_PER_LANE)
+    games = materialize(with_indicators(profiles).selectExpr("appid", _TOKENS))
+    n_games = games.count()
+    starts = _starting_modes(games, n_games, max(ks), seed) if n_games else []
+    modes = {k: starts[:k] for k in ks if starts}
+    moving, lanes = dict(modes), block_count(n_games, GAMES_PER_LANE)
     for _ in range(max_iterations):
         if not moving:
             break
         moving = {k: new for k, new in _updated(games, moving, lanes).items() if new != modes[k]}
         modes |= moving
-    schema = "k INT, appid BIGINT, cluster INT, distance INT"
-    return materialize(map_batches(games, partial(_assign, modes=modes), schema))
-
-
-def _starting_modes(games: DataFrame, ks: Sequence[int], seed: int) -> dict[int, list[Mode]]:
-    """Draw each attribute by the frequency of its values, then move to the nearest real profile not yet taken."""
-    profiles = games.groupBy("tokens").count()
-    arrival = -F.log1p(-uniform("modes", seed, "tokens")) / F.col("count")
-    drawn = profiles.orderBy(arrival, "tokens").limit(max(SEED_POOL, *ks)).toArrow()
-    if len(drawn) == 0:
-        return {}
-    pool, shares = drawn["tokens"].to_pylist(), numbers(drawn["count"]) / numbers(drawn["count"]).sum()
-    frequency = defaultdict(float)
-    for profile, share in zip(pool, shares):
-        for token in profile[len(ATTRIBUTES) :]:
-            frequency[token] += share
-
-    modes = {}
-    for k in ks:
-        random = np.random.default_rng([seed, k])
-        ideals = [
-            (
-                *(pool[source][slot] for slot, source in enumerate(sources)),
-                *(token for token, share in frequency.items() if random.random() < share),
-            )
-            for sources in random.choice(len(pool), (min(k, len(pool)), len(ATTRIBUTES)), p=shares)
-        ]
-        taken = []
-        for distances in _distances(drawn["tokens"], ideals).T:
-            distances[taken] = np.inf
-            taken.append(distances.argmin())
-        modes[k] = [tuple(sorted(pool[at])) for at in taken]
-    return modes
+    return materialize(map_batches(games, partial(_assign, modes=modes), _ASSIGNED))
+
+
+def modes_of(clusters: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The model behind a clustering: each non-empty ``cluster`` with the ``tokens`` of its mode.
+
+    Of equally frequent values the lowest wins, null first. An indicator needs more than half of the members.
+    """
+    kinds = dict(profiles.dtypes)
+    sort_keys = {"string": ("NULL", "array({})"), "array<string>": ("NULL", "{}")}
+    values = []
+    for slot, name in enumerate(ATTRIBUTES):
+        number, texts = (key.format(name) for key in sort_keys.get(kinds[name], ("{}", "NULL")))
+        values.append(f"struct({slot} AS slot, tokens[{slot}] AS token, {number} AS number, {texts} AS texts)")
+    members = materialize(with_indicators(profiles).join(clusters, "appid").selectExpr("cluster", *ATTRIBUTES, _TOKENS))
+    single = members.selectExpr("cluster", f"inline(array({', '.join(values)}))")
+    commonest = F.expr("min_by(token, struct(-count, number, texts)) AS token")
+    chosen = single.groupBy(*single.columns).count().groupBy("cluster", "slot").agg(commonest).drop("slot")
+
+    indicators = members.selectExpr("cluster", "explode(tokens) AS token").where(F.col("token").startswith(_MEMBER))
+    games = members.groupBy("cluster").agg(F.expr("count(*) AS games"))
+    typical = lookup(indicators.groupBy("cluster", "token").count(), games, "cluster").where("2 * count > games")
+    tokens = chosen.unionByName(typical.select("cluster", "token"))
+    return tokens.groupBy("cluster").agg(F.expr("sort_array(collect_list(token)) AS tokens"))
+
+
+def nearest_clusters(profiles: DataFrame, modes: DataFrame) -> DataFrame:
+    """Each game's nearest ``cluster`` among the :func:`modes_of` a clustering, and its ``distance``; null if none."""
+    known = sorted(modes.select("cluster", "tokens").collect())
+    if not known:
+        return profiles.selectExpr("appid", "int(NULL) AS cluster", "int(NULL) AS distance")
+    assign = partial(_assign, modes={len(known): [tuple(row.tokens) for row in known]})
+    assigned = map_batches(with_indicators(profiles).selectExpr("appid", _TOKENS), assign, _ASSIGNED)
+    number = F.lit([row.cluster for row in known])[F.col("cluster")]
+    return assigned.select("appid", number.alias("cluster"), "distance")
+
+
+def _starting_modes(games: DataFrame, n_games: int, k: int, seed: int) -> list[Mode]:
+    """Draw each attribute by the frequency of its values, then move to the nearest real profile not yet taken.
+
+    Both steps cover the whole catalog. The first modes do not depend on how many follow them.
+    """
+    counts = games.selectExpr("posexplode(tokens) AS (place, token)").selectExpr(
+        f"least(place, {len(ATTRIBUTES)}) AS slot", "token"
+    )
+    draws = counts.groupBy("slot", "token").count().selectExpr("*", f"explode(sequence(0, {k - 1})) AS ideal")
+    chance, is_indicator = uniform("modes", seed, "ideal", "token"), F.col("slot") == len(ATTRIBUTES)
+    # An attribute's values race with exponential times at the rate of their counts. An indicator races alone.
+    entrants = draws.where(~is_indicator | (chance * n_games < F.col("count")))
+    races = entrants.groupBy("ideal", "slot", F.when(is_indicator, F.col("token")))
+    drawn = races.agg(F.min_by("token", -F.log1p(-chance) / F.col("count")).alias("token"))
+    ideals = [tuple(tokens) for _, tokens in sorted(drawn.groupBy("ideal").agg(F.collect_list("token")).collect())]
+
+    def nearest(batch: pa.RecordBatch) -> dict:
+        batch = batch.sort_by("draw")
+        distances = _distances(batch["tokens"], ideals).T.astype(float)
+        ideal, row, _ = best_per_row(-distances, k, decimals=None)
+        chosen = {name: batch[name].take(row) for name in ("tokens", "draw")}
+        return chosen | {"ideal": ideal, "distance": distances[ideal, row]}
+
+    profiles = games.select("tokens").distinct().withColumn("draw", random_bits("profiles", seed, "tokens"))
+    close = map_batches(profiles, nearest, "tokens ARRAY<STRING>, draw BIGINT, ideal INT, distance DOUBLE")
+    taken: dict[int, Mode] = {}
+    ranked = top_k(close, ["ideal"], ["distance", "draw"], k).where("rank <= ideal + 1")
+    for ideal, _, tokens in sorted(ranked.select("ideal", "rank", "tokens").collect()):
+        if (mode := tuple(sorted(tokens))) not in taken.values():
+            taken.setdefault(ideal, mode)
+    return list(taken.values())
 
 
 def _distances(profiles: ArrowColumn, modes: Sequence[Mode]) -> np.ndarray:

@@ -1,14 +1,11 @@
-"""Minimising half the squared weights plus the hinge losses.
+"""Minimising half the squared weights plus the hinge losses of one working set.
 
 This is a primal-dual interior-point method (Ferris and Munson, 2002), which does not mind features as unevenly
-scaled as prices and flags. Each developer's weight is eliminated where that developer's games are, so a step needs
-only sums over blocks of games. The same steps therefore serve one working set inside a task and a whole catalog
-spread over the cluster.
+scaled as prices and flags. A game has one developer, so the developers' weights are eliminated in closed form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,133 +14,79 @@ MAX_STEPS = 200
 BARRIER_SHRINK = 0.1
 
 
-class Step(NamedTuple):
-    """A move of the shared weights, the last of which is the intercept."""
-
-    direction: np.ndarray
-    barrier: float
-    length: float = 0.0
-
-
 class Solution(NamedTuple):
-    """``bound`` is the dual value, which no weights can undercut."""
+    """``alpha`` are the games' dual variables, from 0 to 1."""
 
-    steps: list[Step]
     weights: np.ndarray
-    objective: float
-    bound: float
-
-
-class Block:
-    """All games of some developers, with their ``team_weights`` and dual variables ``alpha``.
-
-    ``teams`` numbers each row's developer in ascending order, -1 meaning none. ``y`` is 1 or -1, and
-    ``liked_share`` the share of 1 over all blocks.
-    """
-
-    def __init__(self, features: np.ndarray, teams: np.ndarray, y: np.ndarray, liked_share: float):
-        numbered, self._starts, self._team = np.unique(teams, return_index=True, return_inverse=True)
-        self._named = numbered >= 0
-        self._x, self._y = np.ascontiguousarray(np.c_[features, np.ones(len(y))]), y
-        self._buffer = np.empty_like(self._x)
-        self._w, self._v = _start(self._x.shape[1]), np.zeros(len(numbered))
-        self.alpha = min(liked_share, 1 - liked_share) / np.where(y > 0, liked_share, 1 - liked_share) / 2
-        self._loss, self._surplus = np.where(y > 0, 3.0, 0.5), np.where(y > 0, 1.0, 0.5)
-        self._taken = 0
-
-    @property
-    def team_weights(self) -> np.ndarray:
-        return self._v[self._named]
-
-    def follow(self, steps: Sequence[Step]) -> Block:
-        """Take the steps not yet taken. A fresh block replays them all, so tasks need keep no state."""
-        for step in steps[self._taken :]:
-            changes = (step.direction, *self._changes(step))
-            for value, change in zip((self._w, self._v, self.alpha, self._surplus, self._loss), changes):
-                value += step.length * change
-        self._taken = len(steps)
-        return self
-
-    def sums(self) -> np.ndarray:
-        """This block's part of all that the next step depends on, as one flat vector to be added up."""
-        shortfall, theta, centring = self._linearised()
-        root = np.sqrt(1 + self._per_team(theta))
-        coupling = np.add.reduceat(np.multiply(self._x, theta[:, None], out=self._buffer), self._starts)
-        coupling *= (self._named / root)[:, None]
-        reduced = np.take(coupling, self._team, axis=0, out=self._buffer, mode="clip")
-        reduced *= (-1 / (root + 1))[self._team, None]
-        reduced += self._x
-        reduced *= np.sqrt(theta)[:, None]
-
-        pull, team_pull = self.alpha * self._y, self._per_team(self.alpha * self._y)
-        push, barrier_push = pull + self._y * theta * shortfall, self._y * theta * centring
-        return np.r_[
-            self._v @ self._v / 2 + np.maximum(shortfall, 0).sum(),
-            self.alpha.sum() - team_pull @ team_pull / 2,
-            self.alpha @ self._surplus + (1 - self.alpha) @ self._loss,
-            len(pull),
-            pull @ self._x,
-            push @ self._x - (self._per_team(push) - self._v) / root @ coupling,
-            barrier_push @ self._x - self._per_team(barrier_push) / root @ coupling,
-            (reduced.T @ reduced).ravel(),
-        ]
-
-    def longest(self, step: Step) -> float:
-        """How far the step may go before a variable of this block nears its limit."""
-        _, d_alpha, d_surplus, d_loss = self._changes(step)
-        nearing = [-d_alpha / self.alpha, d_alpha / (1 - self.alpha), -d_surplus / self._surplus, -d_loss / self._loss]
-        return 0.99 / np.max(nearing, initial=0.99)
-
-    def _per_team(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._team, values) * self._named
-
-    def _linearised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shortfall = 1 - self._y * (self._x @ self._w + self._v[self._team])
-        theta = 1 / (self._surplus / self.alpha + self._loss / (1 - self.alpha))
-        return shortfall, theta, 1 / self.alpha - 1 / (1 - self.alpha)
-
-    def _changes(self, step: Step) -> tuple[np.ndarray, ...]:
-        shortfall, theta, centring = self._linearised()
-        left = shortfall + step.barrier * centring - self._y * (self._x @ step.direction)
-        d_v = (self._per_team(self._y * (self.alpha + theta * left)) - self._v) / (1 + self._per_team(theta))
-        d_alpha = theta * (left - self._y * d_v[self._team])
-        d_surplus = (step.barrier - self._surplus * d_alpha) / self.alpha - self._surplus
-        d_loss = (step.barrier + self._loss * d_alpha) / (1 - self.alpha) - self._loss
-        return d_v, d_alpha, d_surplus, d_loss
+    team_weights: np.ndarray
+    intercept: float
+    alpha: np.ndarray
 
 
 def minimise(
-    sums: Callable[[list[Step]], np.ndarray], longest: Callable[[list[Step], Step], float], features: int, gap: float
+    features: np.ndarray,
+    team: np.ndarray,
+    y: np.ndarray,
+    gap: float,
+    offsets: np.ndarray | float = 0.0,
+    imbalance: float = 0.0,
 ) -> Solution:
-    """Step until the objective is within a relative ``gap`` of the bound.
+    """Step until the objective is within about the relative ``gap`` of its minimum, or else as near as it came.
 
-    After the given steps, ``sums`` adds up :meth:`Block.sums` and ``longest`` takes the least :meth:`Block.longest`.
+    ``team`` numbers each row's developer in ascending order, -1 meaning none, and ``y`` is 1 or -1. Games that are
+    held outside the working set add ``offsets`` to the scores and ``imbalance`` to the sum of ``alpha * y``.
     """
-    steps, w = [], _start(features + 1)
-    penalised = np.r_[np.ones(features), 0.0]
+    centre, varies = features.mean(axis=0), np.ptp(features, axis=0) > 0
+    x = np.ascontiguousarray(np.c_[(features - centre)[:, varies], np.ones(len(y))])
+    numbered, starts, team = np.unique(team, return_index=True, return_inverse=True)
+    named, penalised = numbered >= 0, np.r_[np.ones(varies.sum()), 0.0]
+    held_pull = imbalance * np.r_[-centre[varies], 1.0]
+
+    def per_team(values: np.ndarray) -> np.ndarray:
+        return np.bincount(team, values) * named
+
+    w, v, alpha = np.r_[np.zeros(varies.sum()), -1.0], np.zeros(len(numbered)), _balanced(y, imbalance)
+    loss, surplus = np.where(y > 0, 3.0, 0.5) + np.abs(offsets), np.where(y > 0, 1.0, 0.5) + np.abs(offsets)
+    best, least = (w, v, alpha), np.inf
     for _ in range(MAX_STEPS):
-        (objective, bound, slack, rows), vectors = np.split(sums(steps), [4])
-        (pull, push, barrier_push), curvature = np.split(vectors.reshape(-1, features + 1), [3])
-        objective, bound = objective + penalised @ w**2 / 2, bound - penalised @ pull**2 / 2
-        if objective <= (1 + gap) * bound:
-            return Solution(steps, w, objective, bound)
-        barrier = BARRIER_SHRINK * slack / (2 * rows)
-        direction = np.linalg.solve(curvature + np.diag(penalised), push + barrier * barrier_push - penalised * w)
-        steps.append(Step(direction, barrier, longest(steps, Step(direction, barrier))))
-        w = w + steps[-1].length * direction
-    raise ArithmeticError("the support vector solver did not converge")
-
-
-def minimise_block(features: np.ndarray, teams: np.ndarray, y: np.ndarray, gap: float) -> tuple[Solution, Block]:
-    """Solve a problem that is a single block."""
-    centre, varies = features.min(axis=0), np.ptp(features, axis=0) > 0
-    block = Block((features - centre)[:, varies], teams, y, (y > 0).mean())
-    found = minimise(lambda steps: block.follow(steps).sums(), lambda _, step: block.longest(step), varies.sum(), gap)
-    weights = np.zeros(len(centre))
-    weights[varies] = found.weights[:-1]
-    return found._replace(weights=np.r_[weights, found.weights[-1] - centre @ weights]), block
-
-
-def _start(width: int) -> np.ndarray:
-    """Weights that call every game not liked."""
-    return np.r_[np.zeros(width - 1), -1.0]
+        shortfall = 1 - y * (x @ w + v[team] + offsets)
+        w_error, v_error = (alpha * y) @ x + held_pull - penalised * w, per_team(alpha * y) - v
+        distance = (penalised @ w_error**2 + v_error @ v_error) / 2 + np.maximum(shortfall, 0).sum() - alpha @ shortfall
+        if distance < least:
+            best, least = (w, v, alpha), distance
+        if not distance > gap * alpha.sum() / 2:
+            break
+
+        barrier = BARRIER_SHRINK * (alpha @ surplus + (1 - alpha) @ loss) / (2 * len(y))
+        theta = 1 / (surplus / alpha + loss / (1 - alpha))
+        aim = shortfall + barrier * (1 / alpha - 1 / (1 - alpha))
+        root = np.sqrt(1 + per_team(theta))
+        coupling = np.add.reduceat(x * theta[:, None], starts) * (named / root)[:, None]
+        reduced = (x - (coupling / (root + 1)[:, None])[team]) * np.sqrt(theta)[:, None]
+        push = w_error + (y * theta * aim) @ x - (v_error + per_team(y * theta * aim)) / root @ coupling
+        try:
+            d_w = np.linalg.solve(reduced.T @ reduced + np.diag(penalised), push)
+        except np.linalg.LinAlgError:
+            break
+
+        left = aim - y * (x @ d_w)
+        d_v = (v_error + per_team(y * theta * left)) / root**2
+        d_alpha = theta * (left - y * d_v[team])
+        d_surplus = (barrier - surplus * d_alpha) / alpha - surplus
+        d_loss = (barrier + loss * d_alpha) / (1 - alpha) - loss
+        nearing = [-d_alpha / alpha, d_alpha / (1 - alpha), -d_surplus / surplus, -d_loss / loss]
+        length = 0.99 / np.max(nearing, initial=0.99)
+        w, v, alpha = w + length * d_w, v + length * d_v, alpha + length * d_alpha
+        surplus, loss = surplus + length * d_surplus, loss + length * d_loss
+
+    w, v, alpha = best
+    weights = -imbalance * centre
+    weights[varies] = w[:-1]
+    return Solution(weights, v[named], w[-1] - centre @ weights, alpha)
+
+
+def _balanced(y: np.ndarray, imbalance: float) -> np.ndarray:
+    """Dual variables strictly between 0 and 1 whose sum, times ``y``, makes up for the ``imbalance``."""
+    liked, others = (y > 0).sum(), (y < 0).sum()
+    total = (max(0, -imbalance) + min(liked, others - imbalance)) / 2
+    return np.where(y > 0, total / max(liked, 1), (total + imbalance) / max(others, 1)).clip(1e-12, 1 - 1e-12)

@@ -1,112 +1,98 @@
 """One linear support vector classifier per user, of liked games against the rest of the catalog.
 
-Only games near the margin shape such a classifier. Each model is therefore solved on a small working set, and a
-distributed scan of the whole catalog adds the games that it gets most wrong. The working set's optimum is a lower
-bound on the true one and the scan measures the true objective, so a model is settled with a proof of its quality.
+Only games near the margin shape such a classifier. Each round, a distributed scan of the whole catalog picks a working
+set of bounded size, and one task solves it while the dual variables of all other games are held (Joachims, 1999).
+The dual value is a lower bound on the objective and the scan measures the objective itself, so a model is settled
+with a proof of its quality. Features and weights stay sparse, and a large library only takes more rounds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+import zlib
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import dense, flat, matrix, numbers, positions, row_chunks, sorted_by, unnest
+from playlens.functions.arrays import flat, numbers, positions, row_chunks, sorted_by, unnest
 from playlens.functions.draws import shard
-from playlens.functions.text import texts
-from playlens.models.margin import Block, Step, minimise, minimise_block
-from playlens.models.moments import INTERCEPT, add_vectors, feature_names, linear_scores
-from playlens.operators.features import DEVELOPER_PREFIX
+from playlens.functions.sparse import SparseRows, entries_of
+from playlens.models.margin import minimise
+from playlens.models.moments import INTERCEPT, linear_scores
+from playlens.operators.features import DEVELOPER_PREFIX, with_developer_indicator
 from playlens.operators.holdings import KEY
-from playlens.operators.relational import best_games, lookup, parallelism, small_table
-from playlens.operators.tiles import Grid, arrow_schema, block_count, map_blocks, map_tiles
+from playlens.operators.relational import best_games, lookup, parallelism
+from playlens.operators.tiles import Grid, block_count, deliver, map_tiles
 from playlens.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A model is settled once its objective is proven to be within this share of the minimum.
 TOLERANCE = 0.08
+MAX_ROUNDS = 500
+WORKING_GAMES = 5000
 NEW_GAMES_PER_SCAN = 400
-# The working set of a user who likes more games than this would outgrow a task; the cluster solves it instead.
-LIKED_LIMIT = 20_000
-GAMES_PER_BLOCK = 30_000
-NUMBERS_PER_BLOCK = 8_000_000
-CONTENDERS_PER_TILE = 200_000
-MODELS_PER_TASK = 24
+GAMES_PER_SHELF = 30_000
+MODELS_PER_BLOCK = 128
 
 MODEL_KEY = ["user_id", "held_out"]
-_MODEL = """user_id STRING, held_out BIGINT, liked ARRAY<BIGINT>, working ARRAY<BIGINT>,
-    weights ARRAY<DOUBLE>, intercept DOUBLE, teams ARRAY<STRING>, team_weights ARRAY<DOUBLE>,
-    objective DOUBLE, bound DOUBLE, settled BOOLEAN"""
-_CONTENDER = "user_id STRING, held_out BIGINT, appid BIGINT, team STRING, features MAP<STRING, DOUBLE>, loss DOUBLE"
+# ``support`` are the games whose dual variables ``alpha`` are not 0, and ``bound`` is the best dual value so far.
+_MODEL = """user_id STRING, held_out BIGINT, support ARRAY<BIGINT>, alpha ARRAY<DOUBLE>, weights MAP<STRING, DOUBLE>,
+    intercept DOUBLE, bound DOUBLE, settled BOOLEAN"""
+# A scan reports on each model, and then lists once each game that is in the working set of any model of the block.
+_SCANNED = """tile INT, user_id STRING, held_out BIGINT, loss DOUBLE, working ARRAY<BIGINT>, y ARRAY<DOUBLE>,
+    held_alpha DOUBLE, imbalance DOUBLE, appid BIGINT, features MAP<STRING, DOUBLE>"""
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """A stored design, with its developers as ``team``, and the names of its shared features."""
+    """A stored design and its number of games."""
 
-    games: DataFrame
-    names: list[str]
+    design: DataFrame
     size: int
 
     @classmethod
     def of(cls, design: DataFrame) -> Catalog:
-        games = materialize(design).withColumnRenamed("developer", "team")
-        return cls(games, feature_names(games), games.count())
+        design = materialize(design)
+        return cls(design, design.count())
+
+    @property
+    def games(self) -> DataFrame:
+        return with_developer_indicator(self.design)
 
     def liked(self, plays: DataFrame) -> DataFrame:
         """The plays of these games that are marked as ``liked``."""
-        return plays.where("liked").join(self.games, "appid", "left_semi").select(*KEY)
+        return materialize(plays.where("liked").join(self.design, "appid", "left_semi").select(*KEY))
 
 
 def fit(catalog: Catalog, liked: DataFrame) -> DataFrame:
     """Rows of ``user_id``, ``feature`` and ``weight``, with intercepts, for users who like some but not all games."""
-    counts = liked.groupBy("user_id").count().where(f"count < {catalog.size}")
-    features = f"array('{INTERCEPT}') || names || transform(teams, team -> '{DEVELOPER_PREFIX}' || team)"
-    rows = (
-        _fit_libraries(catalog, _libraries(liked, counts.where(f"count <= {LIKED_LIMIT}")))
-        .withColumn("names", texts(catalog.names))
-        .selectExpr("user_id", f"explode(map_from_arrays({features}, array(intercept) || weights || team_weights))")
-        .toDF("user_id", "feature", "weight")
-    )
-    for user_id, n_liked in counts.where(f"count > {LIKED_LIMIT}").toLocalIterator():
-        own = liked.where(F.col("user_id") == user_id)
-        rows = rows.unionByName(_fit_across_cluster(catalog, own, n_liked).withColumn("user_id", F.lit(user_id)))
-    return rows.where(f"weight != 0 OR feature = '{INTERCEPT}'")
+    models = _fit_users(catalog, liked, liked.groupBy("user_id").count().where(f"count < {catalog.size}"))
+    weights = f"explode(map_concat(weights, map('{INTERCEPT}', intercept))) AS (feature, weight)"
+    return models.selectExpr("user_id", weights)
 
 
 def fit_folds(catalog: Catalog, liked: DataFrame) -> DataFrame:
     """One model per user and ``held_out`` liked game, which counts as not liked. Needs a second liked game.
 
-    A fold starts from the working set of the user's full model, which is nearly its own.
+    A fold's first working set holds the support of the user's full model, which is nearly its own. It takes over no
+    weight and no dual variable, so the hidden label cannot leak.
     """
-    counts = liked.groupBy("user_id").count().where("count > 1")
-    if not counts.where(f"count > {LIKED_LIMIT}").isEmpty():
-        raise ValueError(f"refitting once per game is out of reach for a user who likes over {LIKED_LIMIT} games")
-    libraries = _libraries(liked, counts)
-    starts = _fit_libraries(catalog, libraries.where(f"size(liked) < {catalog.size}")).select("user_id", "working")
-    folds = libraries.join(starts, "user_id", "left").selectExpr("*", "explode(liked) AS held_out")
-    return _settle(
-        catalog,
-        folds.selectExpr(*MODEL_KEY, "array_remove(liked, held_out) AS liked", "coalesce(working, liked) AS working"),
-    )
-
-
-def _libraries(liked: DataFrame, users: DataFrame) -> DataFrame:
-    return lookup(liked, users, "user_id", "left_semi").groupBy("user_id").agg(F.collect_list("appid").alias("liked"))
-
-
-def _fit_libraries(catalog: Catalog, libraries: DataFrame) -> DataFrame:
-    return _settle(catalog, libraries.selectExpr("*", "bigint(NULL) AS held_out", "liked AS working"))
+    users = materialize(liked.groupBy("user_id").count().where("count > 1"))
+    full = _fit_users(catalog, liked, users.where(f"count < {catalog.size}"))
+    starts = full.select("user_id", F.slice("support", 1, WORKING_GAMES).alias("support"))
+    folds = liked.join(users, "user_id", "left_semi").join(starts, "user_id", "left")
+    return _settle(catalog, liked, folds.selectExpr("user_id", "appid AS held_out", "coalesce(support, array()) AS support"))
 
 
 def recommend(catalog: Catalog, weights: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
     """Each user's ``k`` unplayed games with the widest margin, with ``n_liked`` and the weights' ``objective``."""
-    design = catalog.games.withColumnRenamed("team", "developer")
-    scores = materialize(linear_scores(design, weights).join(plays.select(*KEY, "liked"), KEY, "left"))
+    scores = materialize(linear_scores(catalog.design, weights).join(plays.select(*KEY, "liked"), KEY, "left"))
     losses = scores.groupBy("user_id").agg(
         F.expr("count_if(liked) AS n_liked"), F.expr("sum(greatest(0D, 1 - if(liked, score, -score))) AS loss")
     )
@@ -114,138 +100,155 @@ def recommend(catalog: Catalog, weights: DataFrame, plays: DataFrame, k: int = 5
         F.expr(f"sum(if(feature = '{INTERCEPT}', 0D, weight * weight)) / 2 AS penalty")
     )
     summary = losses.join(penalties, "user_id").selectExpr("user_id", "n_liked", "penalty + loss AS objective")
-    return best_games(scores.where("liked IS NULL").drop("liked"), k).join(summary, "user_id")
+    return lookup(best_games(scores.where("liked IS NULL").drop("liked"), k), summary, "user_id")
+
 
+def margins(models: pa.Table, games: SparseRows) -> np.ndarray:
+    """Each model's score of each game, from its ``weights`` and ``intercept``."""
+    return games.scores(SparseRows.of(models["weights"], games.names).dense()) + numbers(models["intercept"])[:, None]
 
-def margins(models: pa.Table, features: np.ndarray, teams: pa.DictionaryArray) -> np.ndarray:
-    """Each model's score of each game, from its ``weights``, ``intercept``, ``teams`` and ``team_weights``."""
-    model, names = unnest(models["teams"])
-    offsets = np.zeros((len(models), len(teams.dictionary) + 1))
-    offsets[model, positions(names, teams.dictionary)] = numbers(unnest(models["team_weights"])[1])
-    offsets[:, -1] = 0
-    offsets += numbers(models["intercept"])[:, None]
-    return matrix(models["weights"]) @ features.T + offsets[:, numbers(teams.indices.fill_null(-1))]
 
+def _fit_users(catalog: Catalog, liked: DataFrame, users: DataFrame) -> DataFrame:
+    problems = users.selectExpr("user_id", "bigint(NULL) AS held_out", "cast(array() AS ARRAY<BIGINT>) AS support")
+    return _settle(catalog, liked, problems)
 
-def _settle(catalog: Catalog, problems: DataFrame) -> DataFrame:
-    """Alternate between scanning the catalog and refitting, until every model is settled."""
+
+def _settle(catalog: Catalog, liked: DataFrame, problems: DataFrame) -> DataFrame:
+    """Alternate between scanning the catalog and refitting, until every model is settled or ``MAX_ROUNDS`` are over."""
     # An intercept of 0 gets every other game wrong, so the first scan fills a working set that lacks other games.
     unfitted = problems.selectExpr(
         *MODEL_KEY,
-        "liked",
-        "working",
-        f"array_repeat(0D, {len(catalog.names)}) AS weights",
-        "if(size(working) > size(liked), -1D, 0D) AS intercept",
-        "cast(array() AS ARRAY<STRING>) AS teams",
-        "cast(array() AS ARRAY<DOUBLE>) AS team_weights",
-        "1D AS objective",
+        "support",
+        "array_repeat(0D, size(support)) AS alpha",
+        "cast(map() AS MAP<STRING, DOUBLE>) AS weights",
+        "if(size(support) > 0, -1D, 0D) AS intercept",
         "0D AS bound",
         "false AS settled",
     )
-    models, names, columns = materialize(unfitted), catalog.names, arrow_schema(_MODEL)
-    shelves = block_count(catalog.size * len(names), NUMBERS_PER_BLOCK)
-    settled = [models.limit(0)]
-    while True:
-        count, load = models.selectExpr("count(*)", f"sum(size(working) + {NEW_GAMES_PER_SCAN})").first()
-        if count == 0:
-            return reduce(DataFrame.unionByName, settled)
-        grid = Grid(block_count(load, CONTENDERS_PER_TILE, min(parallelism(models), count // 16 + 1)), shelves)
-        sides = grid.along_row(models, *MODEL_KEY), grid.along_column(catalog.games, "appid")
-        contenders = map_tiles(*sides, grid.size, partial(_scan, names=names, shelves=shelves), _CONTENDER)
-        tasks = block_count(count, MODELS_PER_TASK, at_least=min(count, parallelism(models)))
-        own, others = (side.repartition(tasks, *MODEL_KEY).groupBy(*MODEL_KEY) for side in (models, contenders))
-        refitted = own.cogroup(others).applyInArrow(lambda model, games: _refit(model, games, names, columns), _MODEL)
-        models = materialize(refitted)
+    models, shelves = materialize(unfitted), block_count(catalog.size, GAMES_PER_SHELF)
+    scan = partial(_scan, shelves=shelves, room=max(WORKING_GAMES // shelves, 2), new=NEW_GAMES_PER_SCAN // shelves + 1)
+    settled = []
+    while (count := models.count()) and len(settled) < MAX_ROUNDS:
+        grid = Grid(block_count(count, MODELS_PER_BLOCK, multiple_of=min(count, parallelism(models))), shelves)
+        blocks = models.select("user_id", shard(grid.rows, *MODEL_KEY).alias("block"))
+        labels = deliver(liked, blocks, ["user_id"], "block", grid.rows)
+        labels = labels.select(*KEY, grid.tile(F.col("block"), shard(shelves, "appid")).alias("tile"))
+        asking = grid.along_row(models, *MODEL_KEY).unionByName(labels, allowMissingColumns=True)
+        scanned = map_tiles(asking, grid.along_column(catalog.games, "appid"), grid.size, scan, _SCANNED)
+        in_blocks = models.withColumn("tile", shard(grid.rows, *MODEL_KEY))
+        models = materialize(map_tiles(in_blocks, scanned, grid.rows, _refit_block, _MODEL))
         settled.append(models.where("settled"))
         models = models.where("NOT settled")
+    if count:
+        log.warning("%d classifiers are not proven to be near their minimum after %d rounds", count, MAX_ROUNDS)
+    return reduce(DataFrame.unionByName, settled, models)
+
 
+def _scan(asking: pa.Table, games: pa.Table, shelves: int, room: int, new: int) -> dict:
+    """Measure each model's loss on this shelf, choose its working games, and sum up the games that are held.
 
-def _scan(models: pa.Table, games: pa.Table, names: Sequence[str], shelves: int) -> dict:
-    """Per model, this shelf's working games and its worst others. Together they carry the others' whole loss."""
-    games = sorted_by(games, "appid")
-    features, teams = dense(games["features"], names), flat(games["team"]).dictionary_encode()
-    appid = numbers(games["appid"])
-    found = []
-    for chunk in row_chunks(len(models), len(games)):
+    ``asking`` holds the models and, as the rows that have an ``appid``, the games that their users like.
+    """
+    games, is_label = sorted_by(games, "appid"), numbers(asking["appid"].is_valid())
+    x, appid = SparseRows.of(games["features"]), flat(games["appid"])
+    models, labels = asking.filter(~is_label), asking.select(KEY).filter(is_label)
+    liked = labels.to_pandas().groupby("user_id").indices
+    liked_game = positions(labels["appid"], appid)
+
+    reports, wanted = [], np.zeros(len(games), bool)
+    for chunk in row_chunks(len(models), max(len(games), len(x.names))):
         batch = models[chunk]
-        losses = np.maximum(1 + margins(batch, features, teams), 0)
-        for at, (loss, working, liked) in enumerate(zip(losses, batch["working"], batch["liked"]), chunk.start):
-            kept = np.flatnonzero(np.isin(appid, numbers(working.values)))
-            loss[kept] = 0
-            wrong, quota = np.flatnonzero(loss), max(NEW_GAMES_PER_SCAN, len(liked)) // shelves + 1
-            chosen = np.r_[kept, wrong[np.argsort(-loss[wrong], kind="stable")[:quota]]]
-            found.append((np.full(len(chosen), at), chosen, np.full(len(chosen), loss.sum() / max(len(chosen), 1))))
-    model, game, loss = map(np.concatenate, zip(*found))
-    keys = {name: models[name].take(model) for name in MODEL_KEY}
-    return keys | {name: games[name].take(game) for name in ("appid", "team", "features")} | {"loss": loss}
-
-
-def _refit(models: pa.Table, games: pa.Table, names: Sequence[str], columns: pa.Schema) -> pa.Table:
-    """Settle one model if the scan found little loss outside its working set; else solve it on the games found."""
-    (model,) = models.to_pylist()
-    objective = model["objective"] + numbers(games["loss"]).sum()
-    if objective <= (1 + TOLERANCE) * model["bound"]:
-        return pa.Table.from_pylist([model | {"objective": objective, "settled": True}], columns)
-
-    games, teams, team = _by_team(games)
-    appid = numbers(games["appid"])
-    y = np.where(np.isin(appid, model["liked"]), 1.0, -1.0)
-    best, block = minimise_block(dense(games["features"], names), team, y, TOLERANCE / 4)
-    # Games without influence make room for new ones, but only while the bound still climbs, so nothing can cycle.
-    climbing = best.bound > 1.02 * model["bound"]
-    kept = (y > 0) | (block.alpha >= 1e-3 * block.alpha[y < 0].max()) | (not climbing)
-    fitted = {
-        "working": appid[kept],
-        "weights": best.weights[:-1],
-        "intercept": best.weights[-1],
-        "teams": teams.to_pylist(),
-        "team_weights": block.team_weights,
-        "objective": best.objective,
-        "bound": max(best.bound, model["bound"]),
+        owner, support = unnest(batch["support"])
+        alphas = np.full((len(batch), len(games) + 1), np.nan)
+        alphas[owner, positions(support, appid)] = numbers(unnest(batch["alpha"])[1])
+        for key, scores, alpha in zip(batch.select(MODEL_KEY).to_pylist(), margins(batch, x), alphas[:, :-1]):
+            y = np.full(len(games), -1.0)
+            y[liked_game[liked.get(key["user_id"], [])]] = 1
+            y[numbers(appid) == key["held_out"]] = -1
+            working = _working_set(y, scores, alpha, room, new)
+            wanted[working], alpha[working] = True, 0
+            held = np.nan_to_num(alpha)
+            sums = {"loss": np.maximum(1 - y * scores, 0).sum(), "held_alpha": held.sum(), "imbalance": held @ y}
+            pull = entries_of(x.names, x.weighted_sum(held * y)) if held.any() else []
+            reports.append(key | sums | {"working": numbers(appid)[working], "y": y[working], "features": pull})
+
+    stock = games.filter(wanted)
+    found = {name: [report[name] for report in reports] + [None] * len(stock) for name in reports[0]}
+    pulls = pa.array(found["features"][: len(reports)], stock["features"].type)
+    return found | {
+        "tile": np.full(len(reports) + len(stock), games["tile"][0].as_py() // shelves),
+        "appid": [None] * len(reports) + stock["appid"].to_pylist(),
+        "features": pa.concat_arrays([pulls, flat(stock["features"])]),
     }
-    return pa.Table.from_pylist([model | fitted], columns)
-
-
-def _by_team(games: pa.Table) -> tuple[pa.Table, pa.Array, np.ndarray]:
-    """The games in the order of their developers, these developers, and each game's number among them."""
-    games = sorted_by(games, "team", "appid")
-    teams = flat(games["team"]).dictionary_encode()
-    return games, teams.dictionary, numbers(teams.indices.fill_null(-1))
-
-
-def _fit_across_cluster(catalog: Catalog, liked: DataFrame, n_liked: int) -> DataFrame:
-    """One user's ``feature`` and ``weight`` rows, with every step of the solver a pass over the whole catalog."""
-    # A developer too large for a block becomes one more shared feature. There are at most a thousand of those.
-    sizes = catalog.games.groupBy("team").count().where(f"count > {max(GAMES_PER_BLOCK, catalog.size // 1000)}")
-    large = [row.team for row in sizes.dropna().orderBy("team").collect()]
-    names, share = [*catalog.names, *(DEVELOPER_PREFIX + team for team in large)], n_liked / catalog.size
-    is_large, indicator = F.col("team").isin(large), f"map('{DEVELOPER_PREFIX}' || team, 1D)"
-    tiles = block_count(catalog.size, GAMES_PER_BLOCK)
-    games = catalog.games.join(liked, "appid", "left").select(
-        "appid",
-        F.expr("if(user_id IS NULL, -1D, 1D) AS y"),
-        F.when(is_large, F.expr(f"map_concat(features, {indicator})")).otherwise(F.col("features")).alias("features"),
-        F.when(~is_large, F.col("team")).alias("team"),
-    )
-    games = materialize(games.withColumn("tile", shard(tiles, F.expr("coalesce(team, string(appid))"))))
 
-    def per_block(steps: list[Step], report: Callable[[Block, pa.Array], dict], schema: str) -> DataFrame:
-        def work(rows: pa.Table) -> dict:
-            rows, teams, team = _by_team(rows)
-            block = Block(dense(rows["features"], names), team, numbers(rows["y"]), share)
-            return report(block.follow(steps), teams)
 
-        return map_blocks(games, tiles, work, schema)
+def _working_set(y: np.ndarray, scores: np.ndarray, alpha: np.ndarray, room: int, new: int) -> np.ndarray:
+    """The liked games, the support (``alpha`` is NaN elsewhere) and the worst other games, as far as there is room.
 
-    def sums(steps: list[Step]) -> np.ndarray:
-        return add_vectors(per_block(steps, lambda block, _: {"part": [block.sums()]}, "part ARRAY<DOUBLE>"))
+    If there is not, they are drawn at random, and those last whose variable rests at the limit where it belongs.
+    Taking the worst offenders instead would zigzag, because they resemble each other.
+    """
+    known = (y > 0) | ~np.isnan(alpha)
+    wrong = np.flatnonzero(~known & (scores > -1))
+    worst = wrong[np.argsort(-scores[wrong], kind="stable")[: max(new, (y > 0).sum())]]
+    if known.sum() + len(worst) <= room:
+        return np.r_[np.flatnonzero(known), worst]
+    eligible = np.r_[np.flatnonzero(known), wrong]
+    level, shortfall = np.nan_to_num(alpha)[eligible], (1 - y * scores)[eligible]
+    resting = np.where(shortfall > 0, level > 0.99, level < 0.01)
+    draw = np.random.default_rng(zlib.crc32(level.tobytes())).random(len(eligible))
+    return eligible[np.argsort(draw + resting * np.abs(shortfall))[:room]]
+
+
+def _refit_block(models: pa.Table, scanned: pa.Table) -> dict:
+    is_game = numbers(scanned["appid"].is_valid())
+    stock, reports = sorted_by(scanned.select(["appid", "features"]).filter(is_game), "appid"), scanned.filter(~is_game)
+    models, reports = sorted_by(models.drop_columns("tile"), *MODEL_KEY), sorted_by(reports, *MODEL_KEY, "loss")
+    shelves = len(reports) // len(models)
+    fitted = [_refit(model, reports.slice(at * shelves, shelves), stock) for at, model in enumerate(models.to_pylist())]
+    return {name: [model[name] for model in fitted] for name in models.column_names}
+
+
+def _refit(model: dict, reports: pa.Table, stock: pa.Table) -> dict:
+    """Settle one model if its objective is near its bound; else solve its working set."""
+    loss, held_alpha, imbalance = (numbers(reports[name]).sum() for name in ("loss", "held_alpha", "imbalance"))
+    if sum(weight**2 for _, weight in model["weights"]) / 2 + loss <= (1 + TOLERANCE) * model["bound"]:
+        return model | {"settled": True}
+
+    appid, y = (numbers(unnest(reports[name])[1]) for name in ("working", "y"))
+    maps = flat(stock["features"]).take(np.searchsorted(numbers(stock["appid"]), appid))
+    names = pa.concat_arrays([maps.keys, SparseRows.of(reports["features"]).names]).unique().sort()
+    x, held = SparseRows.of(maps, names), SparseRows.of(reports["features"], names).weighted_sum(np.ones(len(reports)))
+    weights, intercept, alpha = _solve(x, y, held, imbalance)
+
+    pull = held + x.weighted_sum(alpha * y)
+    bound = held_alpha + alpha.sum() - pull @ pull / 2
+    # Games without influence make room for new ones, but only while the bound still climbs, so nothing can cycle.
+    # While other games are held, their pull is balanced by all of these, and none may go.
+    climbing = bound > 1.02 * model["bound"] and not held_alpha
+    kept = (y > 0) | (alpha >= 1e-3 * alpha[y < 0].max(initial=0)) | (not climbing)
+    support, old_alpha = np.array(model["support"], np.int64), np.array(model["alpha"])
+    stays = ~np.isin(support, appid) & (old_alpha > 0)
+    return model | {
+        "support": np.r_[appid[kept], support[stays]],
+        "alpha": np.r_[alpha[kept], old_alpha[stays]],
+        "weights": entries_of(names, weights),
+        "intercept": intercept,
+        "bound": max(bound, model["bound"]),
+    }
 
-    def longest(steps: list[Step], step: Step) -> float:
-        lengths = per_block(steps, lambda block, _: {"length": [block.longest(step)]}, "length DOUBLE")
-        return lengths.selectExpr("min(length)").first()[0]
 
-    best = minimise(sums, longest, len(names), TOLERANCE)
-    schema = "feature STRING, weight DOUBLE"
-    of_teams = per_block(best.steps, lambda block, teams: {"feature": teams, "weight": block.team_weights}, schema)
-    shared = small_table(games.sparkSession, list(zip([*names, INTERCEPT], best.weights)), schema)
-    return of_teams.selectExpr(f"'{DEVELOPER_PREFIX}' || feature AS feature", "weight").unionByName(shared)
+def _solve(x: SparseRows, y: np.ndarray, held: np.ndarray, imbalance: float) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights, intercept and dual variables for a working set, given the ``held`` games' share of the weights."""
+    is_team = numbers(pc.starts_with(x.names, DEVELOPER_PREFIX))[x.column]
+    team = np.full(x.height, -1)
+    team[x.row[is_team]] = x.column[is_team]
+    order, shared = np.argsort(team, kind="stable"), x.only(~is_team)
+    coordinates, to_weights = shared.compressed()
+    offsets = x.scores(held[None])[0] if held.any() else np.zeros(x.height)
+    shift = np.median(offsets)
+    found = minimise(coordinates[order], team[order], y[order], TOLERANCE / 4, offsets[order] - shift, imbalance)
+
+    weights = held + to_weights(found.weights)
+    weights[np.unique(team[team >= 0])] += found.team_weights
+    return weights, found.intercept - shift, found.alpha[np.argsort(order)]

@@ -63,11 +63,11 @@ def fit(documents: DataFrame, stop_words: DataFrame, k: int = 50, terms: int = 1
     if not vocabulary:
         return Topics(k, vocabulary, None, documents.selectExpr(*kept, f"array_repeat(1D / {k}, {k}) AS weights"))
 
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+    counted = counter.transform(documents.withColumn("tokens", tokens(F.lower("text")))).select(*kept, "features")
     # Mini-batches are drawn per partition, so the layout depends on nothing but the documents themselves.
     n = documents.count()
-    laid_out = documents.repartition(block_count(n, DOCUMENTS_PER_TASK, 8), "appid").sortWithinPartitions("appid")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    bags = counter.transform(laid_out.withColumn("tokens", tokens(F.lower("text")))).select(*kept, "features")
+    bags = materialize(counted).repartition(block_count(n, DOCUMENTS_PER_TASK, 8), "appid").sortWithinPartitions("appid")
 
     updates = min(block_count(PASSES * n, DOCUMENTS_PER_UPDATE, at_least=2 * PASSES), MAX_UPDATES)
     model = LDA(

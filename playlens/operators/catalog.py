@@ -76,8 +76,8 @@ def app_names(app_list: DataFrame) -> DataFrame:
     return keep_last(app_list, ["appid"], "list_pos", count_as="entries").select("appid", "app_name", "entries")
 
 
-def attach_names(lists: DataFrame, app_list: DataFrame) -> DataFrame:
-    """Put ``app_name`` next to ``appid``; it is null for an unlisted app."""
+def attach_names(lists: DataFrame, app_list: DataFrame, key: str = "appid", name: str = "app_name") -> DataFrame:
+    """Put the ``name`` next to the app id in ``key``; it is null for an unlisted app."""
     columns = lists.columns
-    columns.insert(columns.index("appid") + 1, "app_name")
-    return lookup(lists, app_names(app_list), "appid", "left").select(*columns)
+    columns.insert(columns.index(key) + 1, name)
+    return lookup(lists, app_names(app_list).drop("entries").toDF(key, name), key, "left").select(*columns)

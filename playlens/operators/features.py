@@ -16,6 +16,7 @@ from playlens.operators.relational import number_rows
 from playlens.scratch import materialize
 
 DEVELOPER_PREFIX = "developer="
+NAME_PREFIX = "name="
 _TOPIC_GRID = 1 << 14
 
 # Each code column and the value that it numbers, as a list of texts that sorts like the value.
@@ -63,6 +64,21 @@ def with_topics(games: DataFrame, topic_weights: DataFrame) -> DataFrame:
     return games.join(totalled, "appid").selectExpr("appid", "developer", f"map_concat(features, {topics}) AS features")
 
 
+def with_terms(games: DataFrame, weights: DataFrame) -> DataFrame:
+    """Extend a design by a feature ``name=<term>`` for each row of ``appid``, ``term`` and ``weight``."""
+    entries = F.expr(f"map_from_entries(collect_list(struct('{NAME_PREFIX}' || term, weight))) AS terms")
+    extended = games.join(weights.groupBy("appid").agg(entries), "appid", "left")
+    return extended.selectExpr("appid", "developer", "coalesce(map_concat(features, terms), features) AS features")
+
+
+def by_block(rows: DataFrame) -> DataFrame:
+    """Split the ``feature`` names of a design into their ``block`` and their name within it."""
+    is_term = F.col("feature").startswith(NAME_PREFIX)
+    block = F.when(is_term, "name").when(F.col("feature").startswith("topic="), "topic").otherwise("profile")
+    term = F.substr("feature", F.lit(len(NAME_PREFIX) + 1))
+    return rows.withColumns({"block": block, "feature": F.when(is_term, term).otherwise(F.col("feature"))})
+
+
 def with_developer_indicator(games: DataFrame) -> DataFrame:
     """A design's ``appid`` and ``features``, with the developer as one more indicator among them."""
     extended = f"map_concat(features, map('{DEVELOPER_PREFIX}' || developer, 1D))"
@@ -101,15 +117,16 @@ def with_label_codes(profiles: DataFrame) -> DataFrame:
     A whole list is one value. All five dictionaries come from a single distributed sort.
     """
     profiles = materialize(profiles)
-    values = profiles.selectExpr(f"posexplode(array({', '.join(_CODED.values())})) AS (attribute, value)").distinct()
-    numbered = number_rows(values, ["attribute", "value"], "place")
-    starts = dict(numbered.groupBy("attribute").min("place").collect())
-    for attribute, (code, value) in enumerate(_CODED.items()):
-        codes = numbered.where(f"attribute = {attribute}").selectExpr(
-            "value", f"place - {starts.get(attribute, 0)} AS {code}"
-        )
-        profiles = profiles.join(codes, F.expr(f"{value} <=> value"), "left").drop("value")
-    return profiles
+    cells = profiles.selectExpr("appid", f"posexplode(array({', '.join(_CODED.values())})) AS (attribute, value)")
+    # Inside a struct, null joins like any other value. Only ids meet on the values, some of which most games share.
+    keyed = cells.select("appid", F.struct("attribute", "value").alias("entry"))
+    numbered = number_rows(keyed.select("entry").distinct(), ["entry"], "place")
+    starts = dict(numbered.groupBy("entry.attribute").min("place").collect())
+    codes = (
+        F.expr(f"max(if(entry.attribute = {at}, place - {starts.get(at, 0)}, NULL)) AS {code}")
+        for at, code in enumerate(_CODED)
+    )
+    return profiles.join(keyed.join(numbered, "entry").groupBy("appid").agg(*codes), "appid")
 
 
 def encoded_profiles(profiles: DataFrame) -> DataFrame:

@@ -9,17 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.evaluation import clusters as scores
 from playlens.jobs import models
 from playlens.models import kmodes
+from playlens.operators import catalog, ledgers
 from playlens.plans.inputs import Inputs, work_folder
+from playlens.scratch import materialize
 from playlens.sources.store import publish
 
 
 def cluster_games(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 40) -> DataFrame:
     """Each valid game's cluster. The clustered profiles and the clusters' sizes are exported as CSV."""
     games, folder = Inputs(spark, data_dir).games(), work_folder(spark, work_dir)
-    clustered = models.cluster_games(games, f"{folder}/clusters", f"{folder}/cluster_sizes", k)
+    clustered = models.cluster_games(games, f"{folder}/clusters", f"{folder}/cluster_sizes", f"{folder}/modes", k)
     return clustered.select("appid", "ascii_name", "cluster", "distance")
 
 
+def cluster_new_games(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 40, model: str | None = None
+) -> DataFrame:
+    """Put newly crawled games into the clusters of a stored model, or else into those of the present catalog."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, work_dir)
+    if model is None:
+        profiles, model = materialize(data.categorical_profiles()), f"{folder}/modes"
+        publish(kmodes.modes_of(kmodes.cluster(profiles, [k]), profiles), model)
+    pending = ledgers.unfinished(catalog.app_names(data.table("app_list")), "appid", data.ledger("apps"))
+    unknown = pending.join(data.table("catalog_records").select("appid").distinct(), "appid", "left_anti")
+    return models.cluster_new_games(unknown, data.table("app_fetches"), model, f"{folder}/new_game_clusters")
+
+
 def cluster_summary(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Size, spread and typical features of each cluster."""
     profiles = Inputs(spark, data_dir).categorical_profiles()

@@ -7,7 +7,7 @@ import pytest
 from playlens.evaluation import clusters as scores
 from playlens.models import kmodes
 from playlens.operators.relational import small_table
-from playlens.plans import clusters, features_sql, libraries, libraries_sql
+from playlens.plans import catalog_sql, clusters, features_sql, libraries, libraries_sql
 from playlens.sources.store import Store
 from tests.support import settings, sql_frame
 
@@ -45,8 +45,9 @@ def modes_of(values: np.ndarray) -> np.ndarray:
 
 
 def assert_settled(found: pd.DataFrame, folder: str) -> None:
-    values = attributes(folder).loc[found.appid].to_numpy(str)
-    assert len(values) == len(attributes(folder))
+    table = attributes(folder)
+    values = table.loc[found.appid].apply(lambda column: pd.factorize(column, sort=True)[0]).to_numpy()
+    assert len(values) == len(table)
     numbers = np.unique(found.cluster)
     distances = np.stack([(values != modes_of(values[found.cluster == n])).sum(axis=1) for n in numbers], axis=1)
     assert (numbers[distances.argmin(axis=1)] == found.cluster).all()
@@ -59,11 +60,42 @@ def test_no_game_is_nearer_to_another_mode(spark, data_dir, monkeypatch):
     assert_settled(clusters.cluster_games(spark, data_dir).toPandas(), data_dir)
 
 
+def test_a_catalog_of_thousands_of_profiles_settles(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    found = clusters.cluster_games(spark, folder).toPandas()
+    assert len(attributes(folder).drop_duplicates()) > 5000
+    assert_settled(found, folder)
+
+
+def test_new_games_go_to_the_nearest_stored_mode(spark):
+    def profiles(*rows):
+        columns = "appid BIGINT, price BIGINT, developers ARRAY<STRING>, tags ARRAY<STRING>"
+        flags = [f"1 AS {name}" for name in ("windows", "mac", "linux", "has_achievements", "is_free")]
+        lists = [f"array('x') AS {name}" for name in ("publishers", "genres", "categories")]
+        return small_table(spark, rows, columns).selectExpr("*", *flags, *lists, "'2001' AS year_text", "'game' AS app_type")
+
+    # In cluster 2 all values tie: 99 beats 100, a list beats a longer one, and half of the members is too few for a tag.
+    old = profiles((1, 100, ["a"], ["t"]), (2, 99, ["a", "b"], []), (3, 5, [], ["u"]), (4, None, None, ["u"]))
+    modes = kmodes.modes_of(small_table(spark, [(1, 2), (2, 2), (3, 7), (4, 7)], "appid BIGINT, cluster INT"), old)
+    new = profiles((10, 99, ["a"], []), (11, None, None, ["u", "new", "new", "newer"]), (12, None, ["z"], []))
+    assert sorted(kmodes.nearest_clusters(new, modes).collect()) == [(10, 2, 0), (11, 7, 2), (12, 2, 2)]
+    assert kmodes.nearest_clusters(new, modes.limit(0)).first()[1:] == (None, None)
+
+
+def test_new_games_are_placed_alike_by_a_stored_and_a_fresh_model(spark, assigned, odd_dir, work):
+    found = clusters.cluster_new_games(spark, odd_dir, str(work), model=str(work / "modes")).collect()
+    built, known = (set(sql_frame(sql, odd_dir).appid) for sql in (catalog_sql.BUILD_GAME_CATALOG, "FROM catalog_records"))
+    assert sorted(row.appid for row in found) == sorted(built - known) != []
+    assert sorted(clusters.cluster_new_games(spark, odd_dir, k=K).collect()) == sorted(found)
+
+
 def test_odd_profiles_are_clustered_and_exported(assigned, odd_dir, work):
     assert_settled(assigned, odd_dir)
     parts = (work / "clusters").glob("*/part-*")
     exported = pd.concat(pd.read_csv(part, keep_default_na=False, lineterminator="\n") for part in parts)
     assert sorted(exported[assigned.columns].to_numpy().tolist()) == sorted(assigned.fillna("").to_numpy().tolist())
+    sizes = pd.concat(map(pd.read_csv, (work / "cluster_sizes").glob("*/part-*"))).sort_values("cluster")
+    assert sizes.games.tolist() == np.bincount(assigned.cluster, minlength=K).tolist()
 
 
 def test_more_clusters_than_profiles_leaves_some_empty(spark, odd_dir):

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 
 from playlens.evaluation import leave_one_out
-from playlens.models import elastic_net, least_squares, linear_lists, margin, svm
+from playlens.models import elastic_net, least_squares, linear_cells, linear_lists, margin, svm
 from playlens.models.moments import INTERCEPT
 from playlens.operators import tiles
 from playlens.operators.features import feature_rows
 from playlens.operators.labels import liked_labels, log_labels
 from playlens.operators.relational import small_table
-from playlens.plans import content, features_sql, libraries_sql
+from playlens.plans import catalog_sql, content, features_sql, libraries_sql
 from playlens.plans.inputs import Inputs
 from playlens.sources.store import Store
 from tests.support import sql_frame
@@ -74,7 +74,20 @@ def test_linear_lists_for_everyone_are_exact(request, spark, monkeypatch, folder
         monkeypatch.setattr(linear_lists, name, value)
     monkeypatch.setattr(tiles, "FAN_OUT", 8)
     x, y = strict_problem(folder)
-    assert_best_lists(content.recommend_linear_all_users(spark, folder).toPandas(), projection(x) @ y, y > 0, 20)
+    found = content.recommend_linear_all_users(spark, folder, coverage=1).toPandas()
+    assert_best_lists(found, projection(x) @ y, y > 0, 20)
+
+
+@pytest.mark.parametrize("numbers_per_block", [linear_cells.NUMBERS_PER_BLOCK, 7000])
+def test_lists_from_cells_are_full_exactly_scored_and_near_best(spark, data_dir, monkeypatch, numbers_per_block):
+    monkeypatch.setattr(linear_cells, "NUMBERS_PER_BLOCK", numbers_per_block)
+    x, y = strict_problem(data_dir)
+    exact = (projection(x) @ y).mask(y > 0, -np.inf)
+    found = content.recommend_linear_all_users(spark, data_dir).toPandas()
+    user = exact.columns.get_indexer(found.user_id)
+    np.testing.assert_allclose(found.score, exact.to_numpy()[exact.index.get_indexer(found.appid), user], atol=1e-6)
+    assert found.groupby("user_id").appid.nunique().to_dict() == dict.fromkeys(y.columns, 20)
+    assert 0.9 <= (found.score >= np.sort(exact.to_numpy(), axis=0)[-20, user] - 1e-6).mean() < 1
 
 
 def test_a_catalog_that_its_developers_explain_completely(spark):
@@ -115,6 +128,21 @@ def test_leave_one_out_equals_refitting(spark, any_dir, monkeypatch):
     np.testing.assert_allclose(found.user_hit_rate, found.groupby("user_id").hit.transform("mean"))
 
 
+def test_each_miss_lists_the_best_games_of_its_own_refit(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(leave_one_out, "NUMBERS_PER_BLOCK", 50_000)
+    monkeypatch.setattr(least_squares, "FEATURES_PER_TILE", 100)
+    found = content.leave_one_out_misses(spark, any_dir, k=10).collect()
+    y, fit = labels(any_dir, "log_label"), projection(profile_matrix(any_dir))
+    names, expected = sql_frame(catalog_sql.APP_NAMES, any_dir).set_index("appid").app_name, []
+    for missed, user in y[y > 0].stack().index:
+        hidden = y[user].mask(y.index == missed, 0)
+        ranking = (fit @ hidden)[hidden == 0].round(6).sort_values(ascending=False, kind="stable")
+        if (place := ranking.index.get_loc(missed) + 1) > 10:
+            best = enumerate(ranking.head(10).items(), 1)
+            expected += [(user, missed, names.get(missed), place, n, app, names.get(app), s) for n, (app, s) in best]
+    assert len(found) == len(expected) > 0 and set(map(tuple, found)) == set(expected)
+
+
 def weight_table(rows: pd.DataFrame, x: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The feature by user table of weights, and the game by user table of the scores they give."""
     table = rows.pivot(index="feature", columns="user_id", values="weight").fillna(0)
@@ -139,7 +167,7 @@ def test_elastic_net_meets_the_conditions_for_its_minimum(request, spark, folder
 
 def least_objective(x: pd.DataFrame, y: np.ndarray) -> float:
     """A proven lower bound: the dual value of feasible multipliers, worked out on the whole dense matrix."""
-    support = margin.minimise_block(x.to_numpy(), np.full(len(x), -1), y, 1e-4)[1].alpha
+    support = margin.minimise(x.to_numpy(), np.full(len(x), -1), y, 1e-4).alpha
     assert support.min() >= 0 and support.max() <= 1 and abs(support @ y) < 1e-7
     return support.sum() - (((x - x.mean()).T @ (support * y)) ** 2).sum() / 2
 
@@ -147,10 +175,10 @@ def least_objective(x: pd.DataFrame, y: np.ndarray) -> float:
 @pytest.mark.parametrize(
     ("folder", "limits"),
     [
-        ("data_dir", {"NEW_GAMES_PER_SCAN": 150, "NUMBERS_PER_BLOCK": 70_000}),
-        ("odd_dir", {"LIKED_LIMIT": 1, "GAMES_PER_BLOCK": 14}),
+        ("data_dir", {"NEW_GAMES_PER_SCAN": 150, "GAMES_PER_SHELF": 300}),
+        ("odd_dir", {"WORKING_GAMES": 30}),
     ],
-    ids=["working sets", "across the cluster"],
+    ids=["working sets", "held games"],
 )
 def test_svm_is_near_its_minimum(request, spark, tmp_path, monkeypatch, folder, limits):
     folder = request.getfixturevalue(folder)
@@ -169,6 +197,77 @@ def test_svm_is_near_its_minimum(request, spark, tmp_path, monkeypatch, folder,
         assert per_user.objective[user] <= 1.1 * least_objective(x, y[user].to_numpy())
 
 
+def test_names_enter_the_classifier_as_their_own_block(spark, tiny_dir, tmp_path):
+    found = content.recommend_with_names(spark, tiny_dir, str(tmp_path)).toPandas()
+    schema = "user_id STRING, block STRING, feature STRING, weight DOUBLE"
+    written, combined = (
+        rows.assign(feature=rows.feature.mask(rows.block == "name", "name:" + rows.feature))
+        for rows in (
+            Store(spark, tmp_path / "weights_by_block", schema).read().toPandas(),
+            sql_frame(features_sql.COMBINED_FEATURES, tiny_dir),
+        )
+    )
+    x, liked = wide(combined), labels(tiny_dir, "liked").loc[:, lambda table: table.any()]
+    (weights, scores), y = weight_table(written, x), 2.0 * liked - 1
+    assert set(written.block) == {"profile", "name"}
+    assert_best_lists(found, scores, labels(tiny_dir, "minutes")[liked.columns] > 0, 50)
+    objective = found.groupby("user_id").objective.first()
+    np.testing.assert_allclose(objective, (weights**2).sum() / 2 + (1 - y * scores).clip(lower=0).sum())
+    assert all(objective[user] <= 1.1 * least_objective(x, y[user].to_numpy()) for user in y)
+
+
+def random_catalog(spark, games: int, tags: int, tags_per_game: int):
+    """A design and its dense matrix, and the plays of a user who likes a third of the games and of one who likes few."""
+    random = np.random.default_rng(tags)
+    rows = [
+        (appid, f"dev{appid % 9}", {"price": 100.0 * appid + 99} | {f"tag{tag}": 1.0 for tag in drawn})
+        for appid, drawn in enumerate(random.integers(tags, size=(games // 3, tags_per_game)).repeat(3, axis=0))
+    ]
+    design = spark.createDataFrame(rows, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
+    sizes = {"huge": games // 3, "small": 4}
+    played = [(user, int(appid), 70 + int(appid)) for user in sizes for appid in random.choice(games, sizes[user], False)]
+    plays = small_table(spark, played, "user_id STRING, appid BIGINT, minutes BIGINT")
+    x = wide(feature_rows(design).toPandas())
+    return design, x, plays, plays.toPandas().pivot(index="appid", columns="user_id", values="minutes").reindex(x.index)
+
+
+def assert_near_minimum(found: pd.DataFrame, x: pd.DataFrame, y: pd.DataFrame) -> None:
+    weights, scores = weight_table(found, x)
+    basis, strength, _ = np.linalg.svd(x - x.mean(), full_matrices=False)
+    for user, objective in ((weights**2).sum() / 2 + (1 - y * scores).clip(lower=0).sum()).items():
+        assert objective <= 1.1 * least_objective(pd.DataFrame(basis * strength), y[user].to_numpy())
+
+
+def test_every_linear_model_takes_five_thousand_tags(spark):
+    design, x, plays, minutes = random_catalog(spark, games=150, tags=100_000, tags_per_game=110)
+    y = np.log(minutes + 1.01).fillna(0)
+    assert x.shape[1] > 5000
+    lists = linear_lists.recommend(least_squares.fit(design, log_labels(plays)), 20)
+    assert_best_lists(lists.toPandas(), projection(x) @ y, y > 0, 20)
+
+    weights, scores = weight_table(elastic_net.fit(design, log_labels(plays), strength=0.05).toPandas(), x)
+    pull = (x - x.mean()).T @ (y - scores) / len(x) - 0.025 * weights
+    assert (weights != 0).sum().sum() > 500 and (pull.abs() <= 0.025 + 1e-7).all().all()
+    np.testing.assert_allclose(pull * (weights != 0), 0.025 * np.sign(weights), atol=1e-7)
+
+    catalog = svm.Catalog.of(design)
+    assert_near_minimum(svm.fit(catalog, catalog.liked(liked_labels(plays))).toPandas(), x, 2.0 * (y > 0) - 1)
+
+
+def test_a_library_that_outgrows_the_working_set_is_solved_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(svm, "WORKING_GAMES", 160)
+    monkeypatch.setattr(svm, "GAMES_PER_SHELF", 300)
+    design, x, plays, minutes = random_catalog(spark, games=600, tags=20, tags_per_game=3)
+    catalog = svm.Catalog.of(design)
+    assert_near_minimum(svm.fit(catalog, catalog.liked(liked_labels(plays))).toPandas(), x, 2.0 * minutes.notna() - 1)
+
+
+def test_a_solver_in_trouble_returns_its_best_weights():
+    x, y = np.random.default_rng(0).random((40, 3)) * [1, 1e15, 1e150], np.repeat([1.0, -1.0], 20)
+    with np.errstate(all="ignore"):
+        assert np.isfinite(margin.minimise(x, np.full(40, -1), y, 1e-12).weights).all()
+
+
 def test_svm_leave_one_out_finds_a_planted_taste_and_not_an_outlier(spark):
     games = [(appid, f"dev{appid}", {"price": 999.0, f"theme{appid % 20}": 1.0}) for appid in range(160)]
     design = spark.createDataFrame(games, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
@@ -191,13 +290,12 @@ def test_every_svm_fold_is_a_real_refit_and_ranked_by_its_own_weights(spark, odd
     monkeypatch.setattr(svm, "fit_folds", recording)
     found = content.svm_leave_one_out(spark, odd_dir).toPandas().set_index(["user_id", "appid"])
     catalog, folds = fitted[0], fitted[1].collect()
-    x = wide(feature_rows(catalog.games.withColumnRenamed("team", "developer")).toPandas())
+    x = wide(feature_rows(catalog.design).toPandas())
     liked, minutes = labels(odd_dir, "liked"), labels(odd_dir, "minutes")
     assert len(found) == liked.sum().sum() and len(found.dropna()) == len(folds) > 0
     for fold in folds:
-        names = [*catalog.names, *(f"developer={team}" for team in fold.teams)]
-        weights = pd.Series([*fold.weights, *fold.team_weights], names)
-        scores, hidden = x[names] @ weights + fold.intercept, x.index == fold.held_out
+        weights = pd.Series(fold.weights)
+        scores, hidden = x[weights.index] @ weights + fold.intercept, x.index == fold.held_out
         y = 2.0 * liked[fold.user_id].mask(hidden, 0) - 1
         assert weights @ weights / 2 + (1 - y * scores).clip(lower=0).sum() <= 1.1 * least_objective(x, y.to_numpy())
         ranking = scores[hidden | (minutes[fold.user_id] == 0)].round(6).sort_values(ascending=False, kind="stable")

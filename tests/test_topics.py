@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from playlens.models import topics
@@ -10,8 +11,13 @@ from tests.support import settings, sql_frame
 
 
 @pytest.fixture(scope="module")
-def weights(spark, data_dir):
-    rows = features.description_topics(spark, data_dir).toPandas()
+def work(tmp_path_factory):
+    return tmp_path_factory.mktemp("work")
+
+
+@pytest.fixture(scope="module")
+def weights(spark, data_dir, work):
+    rows = features.description_topics(spark, data_dir, str(work)).toPandas()
     return rows.pivot(index="appid", columns="topic", values="weight")
 
 
@@ -31,8 +37,10 @@ def test_games_with_the_same_first_tag_get_similar_topics(weights, data_dir):
     assert np.divide(*alike) > 5 * np.divide(*pair_cosines(unit.to_numpy()))
 
 
-def test_top_words_belong_to_the_same_topics(spark, weights, data_dir):
+def test_top_words_belong_to_the_same_topics(spark, weights, data_dir, work):
     words = features.topic_top_words(spark, data_dir).toPandas().sort_values(["topic", "rank"])
+    exported = pd.concat(pd.read_csv(part, keep_default_na=False) for part in (work / "topic_words").glob("*/part-*"))
+    assert exported.sort_values(["topic", "rank"]).term.tolist() == words.term.tolist()
     counts = sql_frame(features_sql.DESCRIPTION_TERM_COUNTS, data_dir)
     assert words["rank"].tolist() == list(range(1, 21)) * 50 and words.term.nunique() >= 100
     assert set(words.term) <= set(counts.term) and (words.groupby("topic").weight.sum() <= 1).all()
