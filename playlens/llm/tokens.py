@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from array import array
+import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
@@ -14,31 +15,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlens.llm.batches import bounds_of, byte_strings, chunks, codes_of, ranges, text_bytes, text_chunks
+from playlens.functions.arrays import numbers, positions
+from playlens.llm.batches import bounds_of, byte_strings, codes_of, ranges, text_bytes, text_chunks
 from playlens.operators.tiles import arrow_schema
 
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 # Large chunks hold fewer distinct words per byte; the tokenizer itself needs far more memory than its input.
 _CHUNK_BYTES, _CALL_BYTES = 4 << 20, 64 << 10
-_CACHE_BYTES, _BYTES_PER_ENTRY = 96 << 20, 120
+_CACHE_BYTES = 64 << 20
+
+# The bytes before which a text may be cut, each with its kind: space, line break, or punctuation.
+_SPACE, _BREAK, _MARK = 1, 2, 3
+_KINDS = bytes({" ": _SPACE, "\n": _BREAK}.get(chr(byte), _MARK * (chr(byte) in string.punctuation)) for byte in range(256))
 
 
 class Encoder:
     """A ``tokenizers`` model that encodes each distinct word once, and gives the same ids as for whole texts.
 
-    A byte-level tokenizer never merges across the space before a word or across a lone line break, so its texts can
-    be cut there. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never merges across the space before a word, a lone line break, or the end of a word
+    before punctuation, so its texts can be cut there. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, special_tokens_as_text: bool = False):
         self.definition, self.special_tokens_as_text = definition, special_tokens_as_text
         self.word_starts = _safe_word_starts(json.loads(definition))
-        self.cache: dict[bytes, bytes] = {}
-        self.cached_bytes = 0
+        self.known, self.known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -50,34 +57,53 @@ class Encoder:
         data, bounds = text_bytes(texts)
         cuts = self._cuts(data, bounds)
         codes, words = codes_of(byte_strings(data, cuts))
-        ids, word_bounds = text_bytes(pa.array(self._ids_of(words.to_pylist()), pa.large_binary()).take(codes))
+        ids, word_bounds = text_bytes(self._ids_of(words).take(codes))
         return ids.view(np.uint32), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        kinds = np.frombuffer(data[2:-1].tobytes().translate(_KINDS), np.uint8)
+        spaces, breaks, marks = (np.flatnonzero(kinds == kind) + 2 for kind in (_SPACE, _BREAK, _MARK))
+        after_word = _ends_letter(data, breaks - 1) | (kinds[breaks - 3] == _MARK) & (breaks > 2)
+        lone = breaks[after_word & self.word_starts[data[breaks + 1]]]
         cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
         cut[spaces] = self.word_starts[data[spaces + 1]]
-        breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
-        before = data[breaks - 1]
-        lone = breaks[(before > ord(" ")) & (before <= ord("~")) & self.word_starts[data[breaks + 1]]]
+        # A space that ends a text stands before no word, whatever the next text begins with.
+        cut[bounds - 1] = False
+        cut[marks] = _ends_letter(data, marks - 1) & self.word_starts[data[marks]]
         cut[lone] = cut[lone + 1] = cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self.cached_bytes > _CACHE_BYTES:
-            self.cache, self.cached_bytes = {}, 0
-        cache = self.cache
-        new = [word for word in words if word not in cache]
-        for rows in chunks(np.fromiter(map(len, new), np.int64, len(new)), _CALL_BYTES):
-            texts = [word.decode(errors="replace") for word in new[rows]]
-            for word, encoding in zip(new[rows], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                cache[word] = ids = array("I", encoding.ids).tobytes()
-                self.cached_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
-        return [cache[word] for word in words]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only those not yet known go to the tokenizer."""
+        if self.known.nbytes + self.known_ids.nbytes > _CACHE_BYTES:
+            # Frequent words are met early.
+            self.known, self.known_ids = (part[: len(part) // 2] for part in (self.known, self.known_ids))
+        entry = np.full(len(words) + 1, -1)
+        entry[positions(self.known, words)] = np.arange(len(self.known))
+        new = np.flatnonzero(entry[:-1] < 0)
+        entry[new], unknown = len(self.known) + np.arange(len(new)), words.take(new)
+
+        parts = [self.known_ids]
+        for rows in text_chunks(unknown, _CALL_BYTES):
+            texts = [word.decode(errors="replace") for word in unknown[rows].to_pylist()]
+            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+            parts.append(byte_strings(numbers(ids.values).view(np.uint8), 4 * numbers(ids.offsets)))
+        self.known, self.known_ids = pa.concat_arrays([self.known, unknown]), pa.concat_arrays(parts)
+        return self.known_ids.take(entry[:-1])
+
+
+def _ends_letter(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether these bytes surely end a letter: an ASCII one, or a Latin or Cyrillic one of two bytes."""
+    last, lead = data[at], data[at - 1]
+    plain = (last | 0x20) - np.uint8(ord("a")) < 26
+    # C3 97 and C3 B7 are the signs for times and divided by.
+    latin = (lead >= 0xC3) & (lead <= 0xC9) & ((lead != 0xC3) | (last | 0x20 != 0xB7))
+    return plain | latin | (lead | 1 == 0xD1)
 
 
 def _safe_word_starts(definition: dict) -> np.ndarray:
-    """Which bytes surely begin neither white space nor an added token. None, unless texts may be cut into words."""
+    """Which bytes surely begin no white space and split no added token. None, unless texts may be cut into words."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     rewrites = definition.get("normalizer") or splitter.get("add_prefix_space")
@@ -86,7 +112,8 @@ def _safe_word_starts(definition: dict) -> np.ndarray:
     if by_words and not rewrites and not spaced:
         # Outside ASCII, white space begins with C2, E1, E2 or E3 in UTF-8.
         safe[0x21:0x7F] = safe[0xC3:0xE1] = safe[0xE4:0xF5] = True
-        safe[[token["content"].encode()[0] for token in added]] = False
+        for content in (token["content"].encode() for token in added):
+            safe[[content[0], *(byte for byte in content if _KINDS[byte])]] = False
     return safe
 
 
