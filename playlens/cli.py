@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from playlens.jobs.importing import RawFiles, import_files
@@ -28,7 +28,7 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(plans: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder of Parquet tables")
     shared.add_argument("--cores", type=int, help="run locally on this many cores; leave out under spark-submit")
@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     for source in fields(RawFiles):
         importing.add_argument(_flag(source.name), metavar="PATH")
 
-    for name, plan in all_plans().items():
+    for name, plan in (plans or all_plans()).items():
         command = commands.add_parser(name, parents=[shared], help=plan.__doc__, description=plan.__doc__)
         command.add_argument("--out", help="store the result here instead of showing its first rows")
         command.add_argument("--format", choices=FORMATS, default="parquet")
@@ -54,8 +54,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, plans: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``plans``, by default those for games and playtimes."""
+    plans = plans or all_plans()
+    args = build_parser(plans).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("playlens").setLevel(logging.INFO)
     spark = get_session(args.cores)
@@ -65,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             raw = RawFiles(*(getattr(args, source.name) for source in fields(RawFiles)))
             import_files(spark, raw, args.data_dir)
             return
-        plan = all_plans()[args.command]
+        plan = plans[args.command]
         result = plan(spark, args.data_dir, **{option.name: getattr(args, option.name) for option in _options(plan)})
         if args.out:
             publish(result, args.out, FORMATS[args.format])
