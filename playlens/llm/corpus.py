@@ -54,5 +54,18 @@ def stage(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def likely_sampled(bits: Column, size: int, population: Column | int) -> Column:
+    """Whether random ``bits`` can be among the ``size`` lowest of a population, with a wide margin.
+
+    A limit alone would have every task send its own lowest rows to one last task. After this filter, few are left.
+    """
+    return (bits / 2.0**64 + 0.5) * population <= 2 * size + 100
+
+
+def random_sample(rows: DataFrame, bits: Column, size: int) -> DataFrame:
+    """The ``size`` rows that have the lowest random ``bits``."""
+    return rows.where(likely_sampled(bits, size, rows.count())).orderBy(bits, *rows.columns).limit(size)
+
+
 def groups_for(rows: int, rows_per_group: int) -> int:
     return max(1, math.ceil(rows / rows_per_group))

@@ -13,7 +13,7 @@ from playlens.functions.arrays import numbers
 from playlens.functions.draws import random_bits
 from playlens.llm.adam import Adam
 from playlens.llm.batches import per_text, ranges, runs, text_bytes
-from playlens.llm.corpus import stage, with_fields
+from playlens.llm.corpus import likely_sampled, stage, with_fields
 from playlens.llm.gru import PAD, ByteTagger
 
 UNDETERMINED = "und"
@@ -126,10 +126,11 @@ def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray | int, leng
 
 def _excerpts(labelled: DataFrame, max_rows: int, chars: int, seed: int) -> pa.Table:
     """The sample, sorted by language. A draw scaled by its language's size gives each language an equal chance."""
-    known = labelled.select(F.col("lang").cast("string").alias("lang"), "text").where(F.col("lang").isNotNull())
-    bits = F.shiftrightunsigned(random_bits("language", seed, "text"), 1)
-    start = (bits % F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    cut = known.where(_has_letter()).select("lang", bits.alias("bits"), F.substring("text", start, chars).alias("excerpt"))
-    sized = cut.join(stage(known.groupBy("lang").count()), "lang")
-    sample = sized.orderBy(F.col("bits").cast("double") * F.col("count"), "lang").limit(max_rows)
-    return sample.select("lang", "excerpt").toArrow().sort_by([("lang", "ascending"), ("excerpt", "ascending")])
+    lang, bits = F.col("lang").cast("string").alias("lang"), random_bits("language", seed, "doc_id", "text")
+    known = labelled.select(lang, "text", bits.alias("bits")).where(F.col("lang").isNotNull())
+    sized = known.join(stage(known.groupBy("lang").count()), "lang")
+    likely = sized.where(likely_sampled(F.col("bits"), max_rows, F.col("count")) & _has_letter())
+    start = F.pmod("bits", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    draw = (F.col("bits") / 2.0**64 + 0.5) * F.col("count")
+    cut = likely.select("lang", draw.alias("draw"), F.substring("text", start, chars).alias("excerpt")).distinct()
+    return cut.orderBy("draw", "lang").limit(max_rows).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import best_per_row, flat, matrix, numbers, positions
 from playlens.functions.draws import random_bits, shard
 from playlens.llm.batches import bounds_of, changes, ranges
-from playlens.llm.corpus import stage
+from playlens.llm.corpus import random_sample, stage
 from playlens.llm.neighbour_graph import TILE_VALUES, NeighbourGraph, both_ways, usable_vectors
 from playlens.operators.relational import lookup, parallelism, top_k
 from playlens.operators.tiles import block_count, map_batches, map_tiles
@@ -78,7 +78,7 @@ def search_to_recall(
 
 def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 20, probes: int = 256) -> float:
     """The share of the true ``k`` nearest in ``found``, for random probes that are compared with every vector."""
-    chosen = _asked(graph, queries).orderBy(random_bits("probes", 0, "query_id")).limit(probes).toArrow()
+    chosen = random_sample(_asked(graph, queries), random_bits("probes", 0, "query_id"), probes).toArrow()
     if not len(chosen):
         return 1.0
     ids, vectors = numbers(chosen["query_id"]), matrix(chosen["vector"]).astype(float)

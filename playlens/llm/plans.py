@@ -97,3 +97,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations as training text with loss spans."""
     return chat.format_conversations(read(spark, data_dir, "conversations"), chat.standard_template())
+
+
+PLANS = [
+    nearest_neighbours,
+    toxicity_scores,
+    deduplicated_lines,
+    source_mix,
+    quality_verdicts,
+    packed_pieces,
+    deduplicated_passages,
+    document_languages,
+    near_duplicate_groups,
+    formatted_conversations,
+]

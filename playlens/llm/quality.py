@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import numbers, unnest
 from playlens.functions.draws import random_bits
 from playlens.llm.batches import changes, codes_of, per_text, text_bytes, words_of
-from playlens.llm.corpus import WORD, with_fields
+from playlens.llm.corpus import WORD, random_sample, stage, with_fields
 from playlens.llm.decision_list import DecisionList, learn_rules
 
 SYMBOLS = "#*$%&|<>"
@@ -72,8 +72,8 @@ def fit_rules(
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad")).dropna()
     features = _features()
     passing = measured.where(~base.failed()).select("doc_id", *(value.alias(name) for name, value in features.items()))
-    draw = random_bits("quality", seed, "doc_id")
-    sample = passing.distinct().join(verdicts, "doc_id").orderBy(draw, *features).limit(max_rows).toArrow()
+    labelled = stage(passing.distinct().join(verdicts, "doc_id"))
+    sample = random_sample(labelled, random_bits("quality", seed, "doc_id"), max_rows).toArrow()
     return learn_rules({name: numbers(sample[name]) for name in features}, numbers(sample["bad"]), seed=seed)
 
 

@@ -23,7 +23,7 @@ from playlens.functions.arrays import flat, matches, numbers, positions, unnest
 from playlens.functions.draws import random_bits
 from playlens.llm.adam import Adam
 from playlens.llm.batches import changes, codes_of, per_text, text_chunks, words_of
-from playlens.llm.corpus import stage, with_fields
+from playlens.llm.corpus import random_sample, stage, with_fields
 
 # Words for groups of people. Those of one row can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -193,7 +193,7 @@ def _screened(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]
     totals = pa.concat_tables(parts).group_by("name", use_threads=False).aggregate([("hits", "sum"), ("seen", "sum")])
     hits, seen = numbers(totals["hits_sum"]), numbers(totals["seen_sum"])
     misses, usual = seen - hits, toxic.mean()
-    evidence = hits * np.log(np.maximum(hits, 1) / seen / usual) + misses * np.log(np.maximum(misses, 1) / seen / (1 - usual))
+    evidence = sum(n * np.log(np.maximum(n, 1) / (seen * share)) for n, share in ((hits, usual), (misses, 1 - usual)))
     chosen = (hits >= 2) & (hits * (1 - usual) > 2 * misses * usual)
     return flat(totals["name"]).filter(chosen), evidence[chosen]
 
@@ -206,7 +206,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     labelled = stage(sizes.join(verdicts, "doc_id").groupBy("draw", "size").agg(F.max("toxic").alias("toxic")))
 
-    clean, toxic = (labelled.where(F.col("toxic") == side).orderBy("draw").limit(max_rows) for side in (False, True))
+    clean, toxic = (random_sample(labelled.where(side), F.col("draw"), max_rows) for side in ("NOT toxic", "toxic"))
     total = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
     chosen = clean.union(toxic).withColumn("total", total).where(F.col("total") <= max_bytes).select("draw", "toxic")
     # The broadcast side holds at most twice max_rows hashes.
