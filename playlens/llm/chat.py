@@ -17,7 +17,8 @@ from playlens.operators.relational import lookup, number_rows
 from playlens.operators.tiles import arrow_schema
 
 FORMATTED = "conv_id BIGINT, part BIGINT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
-AUDIT = "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT"
+AUDIT = """conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
+    formatted_chars BIGINT"""
 
 TURN_START, TURN_END = "###", "</turn>"
 STANDARD_SOURCE = r"""
@@ -39,7 +40,8 @@ _ROWS_AT_ONCE = 256
 def standard_template(add_generation_prompt: bool = False) -> ChatTemplate:
     """``### role: text</turn>`` on a line per turn, with the loss on exactly the assistant's texts."""
     markers = {"turn_start": TURN_START, "turn_end": TURN_END}
-    return compile_template(STANDARD_SOURCE, [*markers.values()], add_generation_prompt=add_generation_prompt, **markers)
+    constants = markers | {"add_generation_prompt": add_generation_prompt}
+    return compile_template(STANDARD_SOURCE, list(markers.values()), **constants)
 
 
 def parse_standard(text: str) -> list[tuple[str, str]]:

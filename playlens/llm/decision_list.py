@@ -86,7 +86,7 @@ def _grow(statistics: Statistics, target: np.ndarray) -> list[Condition]:
     """Add the condition of the highest information gain until only target rows are covered, or none helps."""
     conditions = []
     while target.any() and not target.all():
-        options = [_best_cut(name, values, above, target) for name, values in statistics.items() for above in (True, False)]
+        options = [_best_cut(name, statistics[name], above, target) for name in statistics for above in (True, False)]
         (gain, _), condition = max(options, key=lambda option: option[0])
         if gain <= 0:
             break

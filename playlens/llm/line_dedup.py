@@ -140,7 +140,7 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
 def _within(one: Column, other: Column, max_edits: int) -> Column:
     """Whether the edit distance is within the bound.
 
-    Spark's ``levenshtein`` is quadratic even with a bound, so equal halves are first cut off, which changes no distance.
+    Spark's ``levenshtein`` is quadratic even with a bound. Cutting off equal halves first changes no distance.
     """
 
     def halved(pair: Column, _: Column) -> Column:

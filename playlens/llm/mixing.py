@@ -148,7 +148,8 @@ def _block_pieces(placed: DataFrame, max_epochs: int, block_words: int) -> DataF
     passes = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     begun = passes.withColumn("begin", F.expr("epoch * source_size + position")).where("begin < quota")
     ended = begun.withColumn("end", F.expr("least(begin + size, quota)"))
-    blocks = ended.withColumn("block", F.expr(f"explode(sequence(begin div {block_words}, (end - 1) div {block_words}))"))
+    overlapped = F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})")
+    blocks = ended.withColumn("block", F.explode(overlapped))
     edge = F.col("block") * block_words
     first = F.greatest("begin", edge)
     return blocks.select(

@@ -75,7 +75,8 @@ def build_graph(
     size = nodes.count()
 
     links = stage(_random_links(nodes, size, min(_FIRST_WIDTH, degree), seed))
-    tiles = block_count(size * (2 * degree + 1) * max(dimension, 2 * degree), TILE_VALUES, multiple_of=parallelism(nodes))
+    load = size * (2 * degree + 1) * max(dimension, 2 * degree)
+    tiles = block_count(load, TILE_VALUES, multiple_of=parallelism(nodes))
     for done in range(max_rounds):
         width = min(_FIRST_WIDTH << done, degree)
         previous, links = links, stage(_improved(links, nodes, tiles, width, degree))
@@ -103,7 +104,8 @@ def _improved(links: DataFrame, nodes: DataFrame, tiles: int, width: int, degree
     schema = "node BIGINT, near BIGINT, score DOUBLE, fresh BOOLEAN"
     proposed = map_tiles(around, sent, tiles, partial(_local_join, degree=degree), schema)
     held = links.select("node", "near", "score", (F.col("fresh") & (F.col("rank") > width)).alias("fresh"))
-    merged = held.union(proposed).groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    pairs = held.union(proposed).groupBy("node", "near")
+    merged = pairs.agg(F.max("score").alias("score"), F.every("fresh").alias("fresh"))
     return top_k(merged, ["node"], [F.desc("score"), "near"], degree)
 
 

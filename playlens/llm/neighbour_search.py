@@ -88,7 +88,8 @@ def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int =
         probe, row, _ = best_per_row(scores, k + 1, decimals=None)
         return {"query_id": ids[probe], "node": nodes["node"].take(row), "score": scores[probe, row]}
 
-    exact = _nearest_rows(graph, map_batches(graph.nodes, best_of_batch, "query_id BIGINT, node BIGINT, score DOUBLE"), k)
+    reached = map_batches(graph.nodes, best_of_batch, "query_id BIGINT, node BIGINT, score DOUBLE")
+    exact = _nearest_rows(graph, top_k(reached, ["query_id"], [F.desc("score"), "node"], k + 1), k)
     true = exact.toPandas().groupby("query_id").score
     answers = found.where(F.col("query_id").isin(ids.tolist())).toPandas()
     last = answers.query_id.map(true.min())

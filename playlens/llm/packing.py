@@ -82,7 +82,8 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), pool_size: int = 32_768) -
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = fit.place(numbers(pool["length"]))
-        return pa.table({"row": pool["row"], "sequence_id": sequence * pools + pool["pool"][0].as_py(), "offset": offset})
+        sequence_id = sequence * pools + numbers(pool["pool"])
+        return pa.table({"row": pool["row"], "sequence_id": sequence_id, "offset": offset})
 
     schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
     # A pool of lengths alone is few bytes and much work, so the number of tasks is not left to adaptive execution.
@@ -96,5 +97,5 @@ def sequences(packed: DataFrame) -> DataFrame:
     grouped = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return grouped.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id", ids.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets")
     )

@@ -114,7 +114,7 @@ def _with_repeated_anchor(texts: DataFrame, length: int) -> DataFrame:
 def _marked(candidates: DataFrame, bucket_size: int) -> DataFrame:
     """Each document's segments as one list, ``wanted``, in which those of ``crowded`` anchors are marked."""
     sizes = stage(candidates.groupBy("anchor").count().where(F.col("count") > bucket_size))
-    segment = F.struct("start", "windows", "lead", F.col("anchor").alias("bucket"), F.isnotnull("count").alias("crowded"))
+    segment = F.expr("struct(start, windows, lead, anchor AS bucket, count IS NOT NULL AS crowded)")
     return candidates.join(sizes, "anchor", "left").groupBy(*KEY).agg(F.collect_set(segment).alias("wanted"))
 
 

@@ -16,7 +16,8 @@ import re
 from collections import deque
 from dataclasses import dataclass
 
-PRECEDENCE = {"or": 1, "and": 2, "==": 4, "!=": 4, "<": 4, "<=": 4, ">": 4, ">=": 4, "in": 4, "+": 5, "-": 5, "~": 6, "%": 7}
+_COMPARISONS = ("==", "!=", "<", "<=", ">", ">=", "in")
+PRECEDENCE = {"or": 1, "and": 2, **dict.fromkeys(_COMPARISONS, 4), "+": 5, "-": 5, "~": 6, "%": 7}
 _NOT = 3
 _LITERALS = {"true": True, "false": False, "none": None}
 

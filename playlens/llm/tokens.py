@@ -27,7 +27,8 @@ _CACHE_BYTES = 64 << 20
 
 # The bytes before which a text may be cut, each with its kind: space, line break, or punctuation.
 _SPACE, _BREAK, _MARK = 1, 2, 3
-_KINDS = bytes({" ": _SPACE, "\n": _BREAK}.get(chr(byte), _MARK * (chr(byte) in string.punctuation)) for byte in range(256))
+_KIND_OF = {" ": _SPACE, "\n": _BREAK} | dict.fromkeys(string.punctuation, _MARK)
+_KINDS = bytes(_KIND_OF.get(chr(byte), 0) for byte in range(256))
 
 
 class Encoder:
@@ -147,4 +148,4 @@ def token_pieces(
                 columns = [batch["doc_id"][rows].take(doc), piece, start, stop - start, packed]
                 yield pa.record_batch(columns, names=schema.names).cast(schema)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).mapInArrow(cut, PIECES)
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text AS text").mapInArrow(cut, PIECES)

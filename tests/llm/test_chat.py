@@ -16,7 +16,8 @@ from playlens.operators.relational import small_table
 
 LOOP = "{{% for m in messages %}}{}{{% endfor %}}".format
 TURNS = [("system", " Be brief. "), ("user", "Hi"), ("assistant", "Hello")]
-HOSTILE = st.lists(st.sampled_from(["#", "###", "</turn>", "</", "\\", "\\x23;", ": ", "\n", "assistant", "😀"]), max_size=6)
+FRAGMENTS = ["#", "###", "</turn>", "</", "\\", "\\x23;", ": ", "\n", "assistant", "😀"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6)
 
 
 @pytest.mark.parametrize(
@@ -84,7 +85,8 @@ def test_hostile_turns_come_back_unchanged_and_forge_no_marker(turns):
     text, spans = chat.standard_template().render(turns)
     assert chat.parse_standard(text) == turns
     assert text.count(chat.TURN_START) == text.count(chat.TURN_END) == len(turns)
-    assert [unescape(text[slice(*span)]) for span in spans] == [said for role, said in turns if role == "assistant" and said]
+    answers = [said for role, said in turns if role == "assistant" and said]
+    assert [unescape(text[slice(*span)]) for span in spans] == answers
 
 
 def test_the_audit_equals_digests_of_the_source(spark):

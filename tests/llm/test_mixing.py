@@ -10,7 +10,8 @@ from playlens.operators.relational import small_table
 from tests.llm.support import bag, documents, odd_rows, prose, words
 from tests.support import settings
 
-ROWS = [(doc, prose(doc, 5 + doc % 90), "ka", "hot" if doc % 3 == 0 else f"s{doc % 7}") for doc in range(300)] + odd_rows()
+ROWS = [(doc, prose(doc, 5 + doc % 90), "ka", "hot" if doc % 3 == 0 else f"s{doc % 7}") for doc in range(300)]
+ROWS += odd_rows()
 
 
 def reshared(sizes: dict, weights: dict) -> dict:

@@ -58,8 +58,9 @@ def test_held_out_accuracy(spark, data_dir):
     def accuracy(rows, right: str) -> float:
         return rows.selectExpr(f"avg(int({right}))").first()[0]
 
-    assert accuracy(plans.document_languages(spark, data_dir).where("held_out").join(docs, "doc_id"), "lang_pred = lang") > 0.98
-    assert accuracy(plans.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id"), "predicted = toxic") > 0.95
+    languages, toxicity = plans.document_languages(spark, data_dir), plans.toxicity_scores(spark, data_dir)
+    assert accuracy(languages.where("held_out").join(docs, "doc_id"), "lang_pred = lang") > 0.98
+    assert accuracy(toxicity.where("held_out").join(labels, "doc_id"), "predicted = toxic") > 0.95
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -74,7 +75,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         results[name] = docs.collect()
     ids = {name: [row.doc_id for row in found] for name, found in results.items()}
 
-    assert {row[0] for row in rows} <= set(ids["language_id"]) and not {9001, 9002, 9003, 9004} & set(ids["language_id"])
+    assert {row[0] for row in rows} <= set(ids["language_id"])
+    assert not {9001, 9002, 9003, 9004} & set(ids["language_id"])
     assert len(ids["line_dedup"]) == len(ids["language_id"])
     assert [(row.text, row.n_chars) for row in results["line_dedup"] if row.doc_id == 3] == [("kikoto", 6)]
     assert [ids["simhash_near_dedup"].count(doc) for doc in (1, 2, 3, 9006, 9007)] == [1, 0, 1, 1, 2]
