@@ -24,7 +24,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within one edit of an earlier line, and bring ``n_chars`` up to date. Every document stays."""
-    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", others))
     lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unpacked(cleaned, {"text": F.col("text"), **lengths})
 
