@@ -41,7 +41,7 @@ Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
 @dataclass(frozen=True)
 class _Contest:
-    """``folds`` have ``user_id``, the hidden ``appid``, its ``score`` and a model; ``offsets`` adjust a user's scores."""
+    """``folds`` hold a user, a hidden ``appid``, its ``score`` and a model. ``offsets`` adjust a user's scores."""
 
     folds: DataFrame
     offsets: DataFrame
@@ -74,7 +74,8 @@ class _Contest:
     def _judged(self, judge: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Call ``judge`` on the rounded scores of folds and games, tile by tile."""
         busy_cores = min(parallelism(self.games), self.size // 250_000 + 1)
-        grid = Grid(block_count(self.folds.count(), FOLDS_PER_BLOCK), block_count(self.size, NUMBERS_PER_BLOCK, busy_cores))
+        columns = block_count(self.size, NUMBERS_PER_BLOCK, at_least=busy_cores)
+        grid = Grid(block_count(self.folds.count(), FOLDS_PER_BLOCK), columns)
         blocks = self.folds.select("user_id", shard(grid.rows, *KEY).alias("block")).distinct()
         tile = grid.tile(F.col("block"), shard(grid.columns, "appid"))
         placed = lookup(self.offsets, blocks, "user_id").select(*KEY, "offset", tile.alias("tile"))

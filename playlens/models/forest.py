@@ -106,11 +106,13 @@ def recommend(
 
 def _unsplit(rows: DataFrame, settings: Sequence[tuple[int, int]], seed: int, bins: int) -> DataFrame:
     drawn = top_k(rows, ["model"], [random_bits("thresholds", seed, "model", "appid"), "appid"], bins)
-    by_id = "array_sort(collect_list(struct(appid, features)), (a, b) -> int(a.appid > b.appid) - int(a.appid < b.appid))"
+    by_id = "array_sort(collect_list(struct(appid, features)), (a, b) -> if(a.appid < b.appid, -1, 1))"
     samples = drawn.groupBy("model").agg(F.expr(f"{by_id} AS sample"))
-    labels = rows.groupBy("model").agg(*map(F.expr, ["count(*) AS n_train", "min(label) AS lowest", "max(label) AS highest"]))
+    sums = ["count(*) AS n_train", "min(label) AS lowest", "max(label) AS highest"]
+    labels = rows.groupBy("model").agg(*map(F.expr, sums))
     blanks = {"feature": "string(NULL)", "threshold": "0D", "value": "0D"}
-    nodes = {name: F.expr(f"array_repeat({blank}, trees * (shiftleft(2, depth) - 1))") for name, blank in blanks.items()}
+    size = "trees * (shiftleft(2, depth) - 1)"
+    nodes = {name: F.expr(f"array_repeat({blank}, {size})") for name, blank in blanks.items()}
     libraries = labels.join(samples, "model").withColumn("seed", random_bits("forest", seed, "model"))
     return with_settings(libraries, settings).withColumns(nodes)
 

@@ -87,7 +87,8 @@ def fit_folds(catalog: Catalog, liked: DataFrame) -> DataFrame:
     full = _fit_users(catalog, liked, users.where(f"count < {catalog.size}"))
     starts = full.select("user_id", F.slice("support", 1, WORKING_GAMES).alias("support"))
     folds = liked.join(users, "user_id", "left_semi").join(starts, "user_id", "left")
-    return _settle(catalog, liked, folds.selectExpr("user_id", "appid AS held_out", "coalesce(support, array()) AS support"))
+    problems = folds.selectExpr("user_id", "appid AS held_out", "coalesce(support, array()) AS support")
+    return _settle(catalog, liked, problems)
 
 
 def recommend(catalog: Catalog, weights: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:

@@ -67,7 +67,8 @@ def fit(documents: DataFrame, stop_words: DataFrame, k: int = 50, terms: int = 1
     counted = counter.transform(documents.withColumn("tokens", tokens(F.lower("text")))).select(*kept, "features")
     # Mini-batches are drawn per partition, so the layout depends on nothing but the documents themselves.
     n = documents.count()
-    bags = materialize(counted).repartition(block_count(n, DOCUMENTS_PER_TASK, 8), "appid").sortWithinPartitions("appid")
+    tasks = block_count(n, DOCUMENTS_PER_TASK, at_least=8)
+    bags = materialize(counted).repartition(tasks, "appid").sortWithinPartitions("appid")
 
     updates = min(block_count(PASSES * n, DOCUMENTS_PER_UPDATE, at_least=2 * PASSES), MAX_UPDATES)
     model = LDA(

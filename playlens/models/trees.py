@@ -68,7 +68,8 @@ class Shard:
         for first in range(0, forest["trees"], step):
             weight, local = copies[first : first + step], np.maximum(reached[first : first + step], 0)
             cell = ((np.arange(len(local))[:, None] * width + local) * splits)[:, self.row] + self.split
-            size, total = (np.bincount(cell.ravel(), values[:, self.row].ravel()) for values in (weight, weight * self.labels))
+            terms = weight, weight * self.labels
+            size, total = (np.bincount(cell.ravel(), values[:, self.row].ravel()) for values in terms)
             filled = np.flatnonzero(size)
             tree, place, split = np.unravel_index(filled, (len(local), width, splits))
             node = (first + tree) * heap_size(forest) + width - 1 + place
@@ -93,7 +94,8 @@ def with_level(forest: dict, histogram: Histogram) -> dict:
     leading = np.flatnonzero((gain > 0) & (gain == np.maximum.reduceat(gain, starts)[group]))
     best = leading[np.unique(node[leading], return_index=True)[1]]
 
-    feature, threshold, value = np.array(forest["feature"], object), np.array(forest["threshold"]), np.array(forest["value"])
+    feature = np.array(forest["feature"], object)
+    threshold, value = np.array(forest["threshold"]), np.array(forest["value"])
     feature[node[best]], threshold[node[best]] = numbers(features.take(split[best])), thresholds[split[best]]
     left = node[best] + node[best] % heap_size(forest) + 1
     for nodes, means in ((node[starts], right_mean[starts]), (left, left_mean[best]), (left + 1, right_mean[best])):
@@ -118,7 +120,8 @@ def descend(forest: dict, x: SparseRows, levels: int) -> np.ndarray:
 
 def predict(forest: dict, x: SparseRows) -> np.ndarray:
     """The mean over the trees."""
-    leaves = np.take_along_axis(np.reshape(forest["value"], (forest["trees"], -1)), descend(forest, x, forest["depth"]), 1)
+    values = np.reshape(forest["value"], (forest["trees"], -1))
+    leaves = np.take_along_axis(values, descend(forest, x, forest["depth"]), axis=1)
     return (sum(leaves) / forest["trees"]).clip(forest["lowest"], forest["highest"])
 
 

@@ -132,7 +132,9 @@ class KeyedStore(Store):
     ``compact_every`` upserts, if that is set, so reading stays cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int | None = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int | None = 32
+    ):
         super().__init__(spark, path, f"{schema}, revision BIGINT")
         self.keys = list(keys)
         self.compact_every = compact_every

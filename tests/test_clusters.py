@@ -72,9 +72,10 @@ def test_new_games_go_to_the_nearest_stored_mode(spark):
         columns = "appid BIGINT, price BIGINT, developers ARRAY<STRING>, tags ARRAY<STRING>"
         flags = [f"1 AS {name}" for name in ("windows", "mac", "linux", "has_achievements", "is_free")]
         lists = [f"array('x') AS {name}" for name in ("publishers", "genres", "categories")]
-        return small_table(spark, rows, columns).selectExpr("*", *flags, *lists, "'2001' AS year_text", "'game' AS app_type")
+        texts = ["'2001' AS year_text", "'game' AS app_type"]
+        return small_table(spark, rows, columns).selectExpr("*", *flags, *lists, *texts)
 
-    # In cluster 2 all values tie: 99 beats 100, a list beats a longer one, and half of the members is too few for a tag.
+    # In cluster 2 all values tie: 99 beats 100, a list beats a longer one, and half the members are too few for a tag.
     old = profiles((1, 100, ["a"], ["t"]), (2, 99, ["a", "b"], []), (3, 5, [], ["u"]), (4, None, None, ["u"]))
     modes = kmodes.modes_of(small_table(spark, [(1, 2), (2, 2), (3, 7), (4, 7)], "appid BIGINT, cluster INT"), old)
     new = profiles((10, 99, ["a"], []), (11, None, None, ["u", "new", "new", "newer"]), (12, None, ["z"], []))
@@ -84,7 +85,8 @@ def test_new_games_go_to_the_nearest_stored_mode(spark):
 
 def test_new_games_are_placed_alike_by_a_stored_and_a_fresh_model(spark, assigned, odd_dir, work):
     found = clusters.cluster_new_games(spark, odd_dir, str(work), model=str(work / "modes")).collect()
-    built, known = (set(sql_frame(sql, odd_dir).appid) for sql in (catalog_sql.BUILD_GAME_CATALOG, "FROM catalog_records"))
+    built = set(sql_frame(catalog_sql.BUILD_GAME_CATALOG, odd_dir).appid)
+    known = set(sql_frame("FROM catalog_records", odd_dir).appid)
     assert sorted(row.appid for row in found) == sorted(built - known) != []
     assert sorted(clusters.cluster_new_games(spark, odd_dir, k=K).collect()) == sorted(found)
 

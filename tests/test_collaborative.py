@@ -11,7 +11,7 @@ from playlens.operators import relational, tiles
 from playlens.operators.relational import small_table
 from playlens.plans import collaborative, collaborative_sql, ratings_sql
 from playlens.plans.inputs import Inputs
-from tests.support import assert_same_rows, data_folder, run_sql, settings, sql_frame
+from tests.support import assert_same_rows, run_sql, settings, sql_frame
 
 SCHEMES = ["ratio_owned", "log_rating"]
 

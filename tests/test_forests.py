@@ -29,7 +29,8 @@ def test_forests_predict_held_out_rows(spark, monkeypatch, rows_per_task):
 
 def test_the_task_size_changes_no_forest(spark, monkeypatch):
     rows = planted(spark, 0, 300).where("model = 'likes_rpg' OR appid < 40")
-    rows = rows.selectExpr("model", "appid", "label + sin(appid) AS label", f"map_concat(features, {RARE_TAG}) AS features")
+    features = f"map_concat(features, {RARE_TAG}) AS features"
+    rows = rows.selectExpr("model", "appid", "label + sin(appid) AS label", features)
     whole = sorted(forest.fit(rows, [(5, 4), (3, 2)]).collect())
     monkeypatch.setattr(forest, "ROWS_PER_TASK", 50)
     assert sorted(forest.fit(rows.repartition(5), [(5, 4), (3, 2)]).collect()) == whole

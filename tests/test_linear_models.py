@@ -217,7 +217,7 @@ def test_names_enter_the_classifier_as_their_own_block(spark, tiny_dir, tmp_path
 
 
 def random_catalog(spark, games: int, tags: int, tags_per_game: int):
-    """A design and its dense matrix, and the plays of a user who likes a third of the games and of one who likes few."""
+    """A design, its dense matrix, and the plays of a user who likes a third of the games and of one who likes few."""
     random = np.random.default_rng(tags)
     rows = [
         (appid, f"dev{appid % 9}", {"price": 100.0 * appid + 99} | {f"tag{tag}": 1.0 for tag in drawn})
@@ -225,7 +225,7 @@ def random_catalog(spark, games: int, tags: int, tags_per_game: int):
     ]
     design = spark.createDataFrame(rows, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
     sizes = {"huge": games // 3, "small": 4}
-    played = [(user, int(appid), 70 + int(appid)) for user in sizes for appid in random.choice(games, sizes[user], False)]
+    played = [(user, game, 70 + game) for user in sizes for game in random.choice(games, sizes[user], False).tolist()]
     plays = small_table(spark, played, "user_id STRING, appid BIGINT, minutes BIGINT")
     x = wide(feature_rows(design).toPandas())
     return design, x, plays, plays.toPandas().pivot(index="appid", columns="user_id", values="minutes").reindex(x.index)

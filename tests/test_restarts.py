@@ -96,7 +96,7 @@ def test_the_catalog_is_built_and_merged_once(spark, odd_dir, tmp_path, with_sto
 
 def test_whole_answers_survive_stops_and_cleaning(spark, tiny_dir, tmp_path, with_stops):
     expected = run_sql(catalog_sql.STORED_PAYLOADS, tiny_dir)
-    assert all(any(field in text for text in expected["payload"].to_pylist()) for field in ("playtime_recent", "website"))
+    assert all(field in "".join(expected["payload"].to_pylist()) for field in ("playtime_recent", "website"))
     assert_same_rows(with_stops(catalog.stored_payloads, spark, tiny_dir, str(tmp_path)), expected)
     assert_same_rows(catalog.stored_payloads(spark, tiny_dir, str(tmp_path)), expected)
 
@@ -128,7 +128,8 @@ def test_a_small_batch_writes_only_what_it_changes(spark, tmp_path):
     entries = [(entry, f"u{entry % 20}", entry // 20, None, 10) for entry in range(200)]
     write_table(tmp_path / "playtimes.parquet" / "0.parquet", "playtimes", entries)
     streams.stream_game_means(spark, str(tmp_path), str(tmp_path / "work"))
-    write_table(tmp_path / "playtimes.parquet" / "1.parquet", "playtimes", [(900, "u0", 3, None, 0), (-1, "u0", 4, None, 7)])
+    corrections = [(900, "u0", 3, None, 0), (-1, "u0", 4, None, 7)]
+    write_table(tmp_path / "playtimes.parquet" / "1.parquet", "playtimes", corrections)
     means = streams.stream_game_means(spark, str(tmp_path), str(tmp_path / "work"))
     assert means.where("total_minutes != 200").collect() == [(3, 20, 19, 190, 10.0, 9.5)]
     assert spark.read.parquet(f"{tmp_path}/work/playtime_stream/games/*batch-1").count() == 1
