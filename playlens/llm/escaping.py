@@ -11,7 +11,7 @@ def escape(text: str, controls: Sequence[str]) -> str:
 
     No control string is then left in the text, so that even a tokenizer that knows nothing of escapes finds none.
     """
-    beginnings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in ("\\", *controls))
+    beginnings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in ("\\", *controls) if control)
     return re.sub("|".join(beginnings), lambda match: f"\\x{ord(match[0]):x};", text)
 
 
