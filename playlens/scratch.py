@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 _RUN_FOLDER = f"playlens-{uuid.uuid4().hex}"
 _to_remove: ContextVar[list[str]] = ContextVar("to_remove")
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_removed_at_exit: set[str] = set()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playlens-"))
+    context.setCheckpointDir(_removed_at_exit(spark, tempfile.mkdtemp(prefix="playlens-")))
     return context.getCheckpointDir()
 
 
@@ -39,9 +39,18 @@ def _remove(spark: SparkSession, folder: str) -> None:
     files.delete(path, True)
 
 
+@cache
+def _removed_at_exit(spark: SparkSession, own_folder: str) -> str:
+    files, path = _located(spark, own_folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return own_folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location under ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in this run's own folder under ``spark.checkpoint.dir``, which lasts as long as the run."""
+    run_folder = _removed_at_exit(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}")
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,12 +60,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table is removed when the application ends, unless :func:`discard` or :func:`temporary_tables` does it sooner.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "tables/table")
+    path = new_folder(spark, "table")
     rows.write.parquet(path)
-    if (parent := path.rpartition("/")[0]) not in _removed_at_exit:
-        _removed_at_exit.add(parent)
-        files, folder = _located(spark, parent)
-        files.deleteOnExit(folder)
     _to_remove.get([]).append(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _paths[table] = path
