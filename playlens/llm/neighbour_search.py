@@ -108,8 +108,8 @@ def _nearest_rows(graph: NeighbourGraph, reached: DataFrame, k: int) -> DataFram
 
 def _adjacency(graph: NeighbourGraph, entrances: int) -> DataFrame:
     """Each node with a list of itself and its neighbours in both directions."""
-    count = min(entrances, graph.size)
-    spaced = graph.nodes.sparkSession.range(count).select(F.lit(_ENTRANCE), F.expr(f"id * {graph.size} div {count}"))
+    step = max(graph.size // entrances, 1)
+    spaced = graph.nodes.sparkSession.range(0, graph.size, step).select(F.lit(_ENTRANCE), "id")
     links = both_ways(graph.links, graph.degree).select("node", "near").union(graph.nodes.select("node", "node"))
     return links.union(spaced).groupBy("node").agg(F.collect_set("near").alias("near"))
 
