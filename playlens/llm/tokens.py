@@ -147,5 +147,7 @@ def token_pieces(
                 packed = byte_strings(ended.view(np.uint8), 4 * bounds_of(stop - start))
                 columns = [batch["doc_id"][rows].take(doc), piece, start, stop - start, packed]
                 yield pa.record_batch(columns, names=schema.names).cast(schema)
+                # The known words move whenever they grow, and the allocator would keep the places that they leave.
+                pa.default_memory_pool().release_unused()
 
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text AS text").mapInArrow(cut, PIECES)
