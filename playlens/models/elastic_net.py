@@ -39,13 +39,13 @@ def recommend(
 
 
 def fit(
-    design: DataFrame, labels: DataFrame, strength: float = 5.0, l1_share: float = 0.5, max_sweeps: int = 10_000
+    design: DataFrame, labels: DataFrame, strength: float = 5.0, l1_share: float = 0.5, max_steps: int = 10_000
 ) -> DataFrame:
     """Rows of ``user_id``, ``feature`` and ``weight``: each user's intercept and non-zero weights.
 
     A weight can leave 0 only if its feature's spread times the labels' spread exceeds the L1 penalty. That rules
     out rare indicators, however many there are, before any product is formed. Weights that still move after
-    ``max_sweeps`` are returned as they are, with a warning.
+    ``max_steps`` are returned as they are, with a warning.
     """
     if strength <= 0 or not 0 <= l1_share <= 1:
         raise ValueError("strength must be positive and l1_share between 0 and 1")
@@ -66,38 +66,46 @@ def fit(
     products = mean_products(narrow.selectExpr("features", "explode(features) AS (name, own)"), "name", "own")
     moments = mean_products(labels.join(narrow, "appid"), "user_id", "label")
     grid = Grid(block_count(labelled.select("user_id").distinct().count() * screened.count(), NUMBERS_PER_BLOCK), 1)
-    solve = partial(_solve, strength=strength, l1_share=l1_share, max_sweeps=max_sweeps)
+    solve = partial(_solve, strength=strength, l1_share=l1_share, max_steps=max_steps)
     sides = grid.along_row(moments, "user_id"), grid.along_column(products, "name")
     return map_tiles(*sides, grid.size, solve, "user_id STRING, feature STRING, weight DOUBLE")
 
 
-def _solve(users: pa.Table, products: pa.Table, strength: float, l1_share: float, max_sweeps: int) -> dict:
-    """Coordinate descent on covariances (Friedman, Hastie and Tibshirani, 2010), for a block of users in step."""
+def _solve(users: pa.Table, products: pa.Table, strength: float, l1_share: float, max_steps: int) -> dict:
+    """Accelerated proximal gradient steps with restarts (O'Donoghue and Candès, 2015), for a block of users at once.
+
+    Moving one weight at a time would crawl where many tags always occur together.
+    """
     products = sorted_by(products, "name")
     names = flat(products["name"])
     (ones,) = positions(pa.array([INTERCEPT]), names)
     gram, raw = SparseRows.of(products["features"], names), SparseRows.of(users["features"], names).dense()
-    bounds, on_diagonal = np.searchsorted(gram.row, np.arange(len(names) + 1)), gram.row == gram.column
     means, mean_label = gram.dense(np.array([ones]))[:, 0], raw[:, ones]
-    variances = np.maximum(gram.value[on_diagonal] - means**2, 0)
     targets, l1, l2 = raw - np.outer(mean_label, means), strength * l1_share, strength * (1 - l1_share)
-
-    # ``explained`` holds the weights times the mean products; its column of ones is therefore the mean fitted value.
-    weights, explained = np.zeros_like(raw), np.zeros_like(raw)
-    for _ in range(max_sweeps):
-        before = weights.copy()
-        pulled = np.abs(targets - explained + np.outer(explained[:, ones], means)) > l1
-        for at in np.flatnonzero((pulled | (weights != 0)).any(axis=0) & (variances > 0)):
-            pull = targets[:, at] - explained[:, at] + explained[:, ones] * means[at] + weights[:, at] * variances[at]
-            weight = np.sign(pull) * np.maximum(np.abs(pull) - l1, 0) / (variances[at] + l2)
-            row = slice(bounds[at], bounds[at + 1])
-            explained[:, gram.column[row]] += np.outer(weight - weights[:, at], gram.value[row])
-            weights[:, at] = weight
-        moved, size = (np.abs(values * np.sqrt(variances)).max() for values in (weights - before, weights))
-        if moved <= 1e-11 * max(1.0, size):
+    diagonal = np.maximum(gram.value[gram.row == gram.column] - means**2, 1e-12) + l2
+
+    def curved(weights: np.ndarray) -> np.ndarray:
+        return gram.scores(weights) - np.outer(weights @ means, means) + l2 * weights
+
+    # Each feature's step is scaled by its own curvature, and all by the largest that is left, found by power iteration.
+    probe = np.random.default_rng(0).random((1, len(names))) / np.sqrt(diagonal)
+    for _ in range(40):
+        probe = curved(probe) / diagonal
+        steepest = max(np.sqrt((probe**2 * diagonal).sum()), 1.0)
+        probe /= steepest
+    step = 1 / (1.2 * steepest * diagonal)
+
+    weights, ahead, run = np.zeros_like(raw), np.zeros_like(raw), np.zeros((len(raw), 1))
+    for _ in range(max_steps):
+        moved = ahead + step * (targets - curved(ahead))
+        previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0)
+        slope, rounding = (ahead - weights) / step, 1e-14 * np.outer(np.abs(weights) @ np.abs(means), np.abs(means))
+        if (np.abs(slope) <= 1e-12 * np.sqrt(diagonal) + rounding).all():
             break
+        run = (run + 1) * ((slope * (weights - previous)).sum(axis=1, keepdims=True) <= 0)
+        ahead = weights + run / (run + 3) * (weights - previous)
     else:
-        warnings.warn(f"the elastic net still moved after {max_sweeps} sweeps", stacklevel=1)
+        warnings.warn(f"the elastic net still moved after {max_steps} steps", stacklevel=1)
 
     weights[:, ones] = mean_label - weights @ means
     user, feature = np.nonzero((weights != 0) | (np.arange(len(names)) == ones))
