@@ -58,12 +58,16 @@ def fit_languages(
     excerpt_chars: int = 1000,
     units: int = 8,
     steps: int = 300,
+    balance: float = 0.5,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of documents. Those with a null ``lang`` or without a letter are ignored.
 
     The sample holds one excerpt of at most ``excerpt_chars``, from a random place, of at most ``max_rows`` documents.
     It is drawn so that all languages get about equally many. More than a handful of languages need more ``units``.
+
+    Training shows each language in proportion to its documents at a ``balance`` of 0, and all equally often at 1.
+    In between, small languages are learned, but a stray label on a few documents cannot claim their real language.
     """
     sample = _excerpts(labelled, max_rows, excerpt_chars, seed)
     if not len(sample):
@@ -71,11 +75,11 @@ def fit_languages(
     names = numbers(sample["lang"])
     first_rows, row_counts = runs(names)
     data, bounds = text_bytes(sample["excerpt"])
-
+    shown = numbers(sample["count"])[first_rows] ** (1.0 - balance)
     random = np.random.default_rng(seed)
 
     def draw() -> tuple[np.ndarray, np.ndarray]:
-        label = random.integers(len(first_rows), size=_TRAINING_LANES)
+        label = random.choice(len(first_rows), _TRAINING_LANES, p=shown / shown.sum())
         row = first_rows[label] + random.integers(row_counts[label])
         starts = random.integers(bounds[row], bounds[row + 1])
         return _windows(data, starts, bounds[row + 1], _TRAINING_WINDOW), label
@@ -109,7 +113,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, as they are, whose language is determined with at least ``min_score``."""
+    """The documents, as they are, whose language is determined with at least ``min_score``.
+
+    A model that has learned no language has no ground to reject a text, and keeps all that have a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     judged = with_language(docs.select(F.struct("*").alias("document"), "text"), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
 
@@ -125,12 +134,13 @@ def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray | int, leng
 
 
 def _excerpts(labelled: DataFrame, max_rows: int, chars: int, seed: int) -> pa.Table:
-    """The sample, sorted by language. A draw scaled by its language's size gives each language an equal chance."""
+    """The sample, sorted by language. A draw scaled by the language's ``count`` gives each an equal chance."""
     lang, bits = F.col("lang").cast("string").alias("lang"), random_bits("language", seed, "doc_id", "text")
     known = labelled.select(lang, "text", bits.alias("bits")).where(F.col("lang").isNotNull())
     sized = known.join(stage(known.groupBy("lang").count()), "lang")
     likely = sized.where(likely_sampled(F.col("bits"), max_rows, F.col("count")) & _has_letter())
     start = F.pmod("bits", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     draw = (F.col("bits") / 2.0**64 + 0.5) * F.col("count")
-    cut = likely.select("lang", draw.alias("draw"), F.substring("text", start, chars).alias("excerpt")).distinct()
+    excerpt = F.substring("text", start, chars)
+    cut = likely.select("lang", "count", draw.alias("draw"), excerpt.alias("excerpt")).distinct()
     return cut.orderBy("draw", "lang").limit(max_rows).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])

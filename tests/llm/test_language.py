@@ -66,3 +66,16 @@ def test_mixtures_and_letterless_documents_are_rejected(spark, model):
 def test_without_labels_every_language_is_undetermined(spark):
     docs = documents(spark, [(1, "kato")])
     assert language.with_language(docs, language.fit_languages(docs)).select("lang_pred", "score").first() == ("und", 0)
+
+
+def test_stray_labels_take_no_documents_from_their_real_language(spark):
+    strays = [(500 + at, prose(500 + at, 300), name) for at, name in enumerate(["KA", "ka-JP", "unknown", ""])]
+    model = language.fit_languages(documents(spark, TRAINING + strays), steps=120)
+    unseen = documents(spark, [(doc, prose(doc, 40, name), name) for doc, name in enumerate(LANGUAGES * 10, 1000)])
+    assert language.with_language(unseen, model).where("lang_pred = lang").count() == 30
+    assert language.keep_identified(unseen, model).count() == 30
+
+
+def test_a_model_without_languages_rejects_only_letterless_documents(spark):
+    docs = documents(spark, [(1, "kato"), (2, "1 2 3"), (3, None)])
+    assert language.keep_identified(docs, language.LanguageModel()).collect() == docs.where("doc_id = 1").collect()
