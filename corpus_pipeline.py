@@ -17,7 +17,7 @@ from playlens.scratch import discard
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop documents that have no letter or are not mostly in one of them.
 
-    If no document has a ``lang``, no language is known and none is kept.
+    If no document has a ``lang``, no language is known, and only those without a letter go.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
