@@ -39,8 +39,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> Dat
     kept = firsts.select(*PLACE)
     if max_edits:
         suspects = stage(_with_text(_suspects(firsts, max_edits), rows))
-        kept = stage(kept.join(_near_copies(suspects, max_edits), PLACE, "left_anti"))
-        discard(firsts, suspects)
+        spans = stage(_differing_spans(suspects, max_edits))
+        kept = stage(kept.join(_near_copies(suspects, spans, max_edits), PLACE, "left_anti"))
+        discard(firsts, suspects, spans)
     return _rewritten(rows, kept)
 
 
@@ -98,7 +99,7 @@ def _suspects(firsts: DataFrame, max_edits: int) -> DataFrame:
 
 def _with_text(places: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = places.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted"))
-    lines = rows.join(wanted, KEY).select(*KEY, "wanted", _split("row.text").alias("lines"))
+    lines = lookup(rows, wanted, KEY).select(*KEY, "wanted", _split("row.text").alias("lines"))
     picked = F.transform("wanted", lambda at: F.struct(at.alias("line_no"), F.get("lines", at).alias("line")))
     return lines.select(*KEY, F.inline(picked)).dropDuplicates(PLACE).select(F.struct(*PLACE).alias("place"), "line")
 
@@ -127,9 +128,9 @@ def _variants(spans: DataFrame, max_edits: int) -> DataFrame:
     return spans.select("place", F.xxhash64("context", "span").alias("variant"))
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_copies(suspects: DataFrame, spans: DataFrame, max_edits: int) -> DataFrame:
     """The places of lines that are verified to be close to the earliest line of one of their variants."""
-    variants = _variants(spread(stage(_differing_spans(suspects, max_edits)), "place"), max_edits)
+    variants = _variants(spread(spans, "place"), max_edits)
     groups = variants.groupBy("variant").agg(F.min("place").alias("earliest"), F.count("*").alias("lines"))
     joined = lookup(variants, groups.where("lines > 1"), "variant")
     pairs = joined.where("earliest < place").select("place", "earliest").distinct()
@@ -156,7 +157,7 @@ def _within(one: Column, other: Column, max_edits: int) -> Column:
 
 def _rewritten(rows: DataFrame, kept: DataFrame) -> DataFrame:
     numbers = kept.groupBy(*KEY).agg(F.collect_list("line_no").alias("kept"))
-    joined = rows.join(numbers, KEY, "left")
+    joined = lookup(rows, numbers, KEY, "left")
     # Exploding an array of one pins the split; inlined into a lambda, it would run again for every line.
     lines = joined.select("row", "kept", F.explode(F.array(_split(F.nullif("row.text", F.lit(""))))).alias("lines"))
     blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~line.rlike(WORD), at)))

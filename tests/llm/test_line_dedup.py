@@ -6,6 +6,7 @@ import pytest
 
 from playlens.llm.line_dedup import dedup_lines
 from tests.llm.support import bag, documents, in_corpus_order, odd_rows, prose, words
+from tests.support import settings
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -60,3 +61,22 @@ def test_very_long_lines_and_very_many_lines(spark):
 def test_a_removed_line_still_removes_its_own_neighbours(spark):
     rows = [(1, "the line aa"), (2, "the line ab"), (3, "the line bb"), (4, "the line cc")]
     assert [row.n_removed for row in dedup_lines(documents(spark, rows)).orderBy("doc_id").collect()] == [0, 1, 1, 0]
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_rewritten_by_several_tasks(spark):
+    boilerplate = prose(0, 30)
+    docs = spark.range(30_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id",
+        f"if(id % 3 = 0, '{boilerplate}', string(id)) AS text",
+        "sha2(string(id), 256) AS url",
+    )
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "30",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, small_cluster):
+        cleaned = dedup_lines(docs, max_edits=0)
+        assert cleaned.toArrow()["text"].to_pylist().count(boilerplate) == 10_000
+    assert "skew=true" in cleaned._jdf.queryExecution().executedPlan().toString()
