@@ -14,12 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.draws import random_bits
+from playlens.functions.draws import random_bits, shard
 from playlens.llm.corpus import KEY, WORD, keyed, stage, unpacked
-from playlens.operators.relational import lookup, number_rows
+from playlens.operators.relational import lookup, number_rows, spread
+from playlens.scratch import discard
 
 # The sources' stretches of the cumulative weights are matched to points in buckets of this many cells.
 _CELLS_PER_BUCKET = 64
+# A document that is taken more often than this is copied in lots, by many tasks.
+COPIES_PER_LOT = 10_000
+# Rows that agree in these columns are repeats of one another.
+_IDENTITY = [*KEY, "origin"]
 
 
 @dataclass(frozen=True)
@@ -46,11 +51,16 @@ class Mix:
         The one document at which a source's target ends is kept whole if at least half of it is taken. Rows that
         agree in id, text and source count together, and any of them stands for the others.
         """
-        identity = [*KEY, "origin"]
-        copies = self.pieces.groupBy(*identity).agg(F.round(F.sum("length") / F.max("size")).alias("copies"))
-        distinct = keyed(docs).withColumn("origin", _origin("row.source")).dropDuplicates(identity)
-        chosen = distinct.join(copies.where("copies > 0"), identity)
-        return unpacked(chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("long")))))
+        times = F.round(F.sum("length") / F.max("size")).cast("long")
+        copies = stage(self.pieces.groupBy(*_IDENTITY).agg(times.alias("copies")).where("copies > 0"))
+        distinct = keyed(docs).withColumn("origin", _origin("row.source")).dropDuplicates(_IDENTITY)
+        many = F.col("copies") > COPIES_PER_LOT
+        lots = distinct.join(copies.where(~many), _IDENTITY).select("row", "copies")
+        if not copies.where(many).isEmpty():
+            starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_LOT)))
+            dealt = spread(distinct.join(copies.where(many), _IDENTITY).withColumn("start", starts), *KEY, "start")
+            lots = lots.union(dealt.select("row", F.least(F.col("copies") - F.col("start"), F.lit(COPIES_PER_LOT))))
+        return unpacked(lots.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -67,19 +77,22 @@ def plan_mix(
 
     No source gives more than ``max_epochs`` times its own words; what it cannot give is shared among the others by
     weight. Each source then gives its target, rounded to a whole word. Null is a source like any other. Sources
-    without a positive weight and documents without words give nothing. Every row counts, repeated or not.
+    without a positive weight and documents without words give nothing. Every row counts, repeated or not,
+    and the repeats of a row are shuffled apart like different documents.
     """
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
     measured = keyed(docs).select(*KEY, "row.doc_id", _origin("row.source").alias("origin"), size.alias("size"))
-    sizes = stage(measured.withColumn("row_id", F.monotonically_increasing_id()))
-    buckets = math.isqrt(sizes.count()) + 1
+    listed = stage(measured.withColumn("row_id", F.monotonically_increasing_id()))
+    buckets = math.isqrt(listed.count()) + 1
+    # Which repeat gets which number depends on the layout, but as they are all alike the mix does not.
+    sizes = stage(_sum_before(listed, F.lit(1), "repeat", _IDENTITY, shard(buckets, "row_id"), ["row_id"]))
+    discard(listed)
 
     targets = _targets(sizes, weights, share, max_epochs).withColumn("quota", F.round("target").cast("long"))
     blocks = targets.withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-    anywhere = F.pmod(F.xxhash64("origin"), buckets)
-    sources = stage(_sum_before(blocks, F.col("blocks"), "first_cell", [], anywhere, ["origin"]))
+    sources = stage(_sum_before(blocks, F.col("blocks"), "first_cell", [], shard(buckets, "origin"), ["origin"]))
 
-    draw = random_bits("mix", seed, *KEY)
+    draw = random_bits("mix", seed, *KEY, "repeat")
     bucket = F.pmod(draw, buckets)
     shuffled = _sum_before(sizes.where("size > 0"), F.col("size"), "position", ["origin"], bucket, [draw, "row_id"])
     pieces = _block_pieces(lookup(shuffled, sources, "origin"), max_epochs, block_words)

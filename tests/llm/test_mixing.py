@@ -87,3 +87,16 @@ def test_a_worked_example_with_own_weights(spark):
     weights = small_table(spark, [("web", 1.0), ("books", 1.0), ("absent", 5.0)], "source STRING, weight DOUBLE")
     found = mixing.plan_mix(docs, weights, share=0.5, max_epochs=2).taken().select("doc_id", "target", "taken")
     assert sorted(found.collect()) == [(1, 38.0, 38), (2, 12.0, 12), (3, 0.0, 0)]
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_shuffled_apart_and_copied_in_lots(spark, monkeypatch):
+    rows = [(doc, "kato", None, "web") for doc in range(400)] + [(None, "nashi", None, "web")] * 200
+    docs = documents(spark, rows)
+    mix = mixing.plan_mix(docs, mixing.cyclic_weights(docs), block_words=60)
+    repeats = Counter(row.slot for row in mix.pieces.where("doc_id IS NULL").collect())
+    assert len(repeats) == 10 and max(repeats.values()) < 35
+
+    monkeypatch.setattr(mixing, "COPIES_PER_LOT", 16)
+    mixed = mix.whole_documents(docs).selectExpr("doc_id", "text", "lang", "source", "spark_partition_id()").collect()
+    assert bag(row[:4] for row in mixed) == bag(rows)
+    assert len({row[4] for row in mixed if row.doc_id is None}) > 1
