@@ -8,9 +8,10 @@ graph stays distributed and a query touches only a small part of it.
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from playlens.llm.corpus import random_sample, stage
 from playlens.llm.neighbour_graph import TILE_VALUES, NeighbourGraph, both_ways, usable_vectors
 from playlens.operators.relational import lookup, parallelism, top_k
 from playlens.operators.tiles import block_count, map_batches, map_tiles
+from playlens.scratch import discard
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 2
     beam = max(beam, k + 1)
     adjacency = stage(_adjacency(graph, beam))
     # A query that is itself in the graph also starts at its own node.
-    active = stage(
+    state = stage(
         lookup(_asked(graph, queries), graph.nodes, "vector", "left").select(
             "query_id",
             "vector",
@@ -51,13 +53,14 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 2
             F.array_compact(F.array(F.lit(_ENTRANCE), "node")).alias("frontier"),
         )
     )
-    finished = [active.limit(0)]
-    while count := active.count():
-        moved = stage(_hop(active, count, graph, adjacency, beam))
-        finished.append(moved.where(F.size("frontier") == 0))
-        active = moved.where(F.size("frontier") > 0)
-    best = F.inline(F.slice(F.arrays_zip("best", "scores"), 1, k + 1)).alias("node", "score")
-    return _nearest_rows(graph, reduce(DataFrame.union, finished).select("query_id", best), k)
+    active = F.size("frontier") > 0
+    while count := state.where(active).count():
+        moved = _hop(state.where(active), count, graph, adjacency, beam, k + 1)
+        previous, state = state, stage(moved.union(state.where(~active)))
+        discard(previous)
+    discard(adjacency)
+    best = F.inline(F.arrays_zip("best", "scores")).alias("node", "score")
+    return _nearest_rows(graph, state.select("query_id", best), k)
 
 
 def search_to_recall(
@@ -67,20 +70,26 @@ def search_to_recall(
 
     How wide a beam must be depends on the data and grows with it. One as wide as the graph is exact, so this ends.
     """
+    exact = _exact_answers(graph, queries, k, probes)
     while True:
         found = stage(search(graph, queries, k, beam))
-        measured = recall(graph, queries, found, k, probes)
+        measured = _share_found(exact, found)
         log.info("a beam of %d finds %.1f%% of the nearest neighbours", beam, 100 * measured)
         if measured >= min_recall or beam >= graph.size:
             return found
+        discard(found)
         beam *= 2
 
 
 def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 20, probes: int = 256) -> float:
     """The share of the true ``k`` nearest in ``found``, for random probes that are compared with every vector."""
+    return _share_found(_exact_answers(graph, queries, k, probes), found)
+
+
+def _exact_answers(graph: NeighbourGraph, queries: DataFrame, k: int, probes: int) -> pd.DataFrame:
     chosen = random_sample(_asked(graph, queries), random_bits("probes", 0, "query_id"), probes).toArrow()
     if not len(chosen):
-        return 1.0
+        return pd.DataFrame()
     ids, vectors = numbers(chosen["query_id"]), matrix(chosen["vector"]).astype(float)
 
     def best_of_batch(nodes: pa.RecordBatch) -> dict:
@@ -89,11 +98,17 @@ def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int =
         return {"query_id": ids[probe], "node": nodes["node"].take(row), "score": scores[probe, row]}
 
     reached = map_batches(graph.nodes, best_of_batch, "query_id BIGINT, node BIGINT, score DOUBLE")
-    exact = _nearest_rows(graph, top_k(reached, ["query_id"], [F.desc("score"), "node"], k + 1), k)
-    true = exact.toPandas().groupby("query_id").score
-    answers = found.where(F.col("query_id").isin(ids.tolist())).toPandas()
-    last = answers.query_id.map(true.min())
-    return (answers.score >= last - 1e-12 * last.abs()).sum() / true.size().sum() if len(true) else 1.0
+    return _nearest_rows(graph, top_k(reached, ["query_id"], [F.desc("score"), "node"], k + 1), k).toPandas()
+
+
+def _share_found(exact: pd.DataFrame, found: DataFrame) -> float:
+    """A row that ties with the last exact answer is as good as that one."""
+    if exact.empty:
+        return 1.0
+    floors = exact.groupby("query_id").score.min()
+    answers = found.where(F.col("query_id").isin(floors.index.tolist())).toPandas()
+    last = answers.query_id.map(floors)
+    return (answers.score >= last - 1e-12 * last.abs()).sum() / len(exact)
 
 
 def _asked(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -114,7 +129,7 @@ def _adjacency(graph: NeighbourGraph, entrances: int) -> DataFrame:
     return links.union(spaced).groupBy("node").agg(F.collect_set("near").alias("near"))
 
 
-def _hop(active: DataFrame, count: int, graph: NeighbourGraph, adjacency: DataFrame, beam: int) -> DataFrame:
+def _hop(active: DataFrame, count: int, graph: NeighbourGraph, adjacency: DataFrame, beam: int, k: int) -> DataFrame:
     """Each tile of queries is sent the links of its frontiers and, once each, the vectors that they lead to."""
     links = count * beam * graph.degree
     load = links * graph.dimension if graph.size * graph.dimension > TILE_VALUES else links
@@ -123,11 +138,14 @@ def _hop(active: DataFrame, count: int, graph: NeighbourGraph, adjacency: DataFr
     lists = placed.select("tile", F.explode("frontier").alias("node")).distinct().join(adjacency, "node")
     vectors = lists.select("tile", F.explode("near").alias("node")).distinct().join(graph.nodes, "node")
     sent = lists.unionByName(vectors, allowMissingColumns=True)
-    return map_tiles(placed, sent, tiles, partial(_advanced, beam=beam), _STATE)
+    return map_tiles(placed, sent, tiles, partial(_advanced, beam=beam, k=k), _STATE)
 
 
-def _advanced(queries: pa.Table, known: pa.Table, beam: int) -> dict:
-    """Score the neighbours of each query's frontier, keep the best, and choose the next frontier."""
+def _advanced(queries: pa.Table, known: pa.Table, beam: int, k: int) -> dict:
+    """Score the neighbours of each query's frontier, keep the best, and choose the next frontier.
+
+    A query that has none left keeps only its ``k`` best nodes.
+    """
     lists = known.select(["node", "near"]).filter(known["near"].is_valid())
     ids = numbers(known["node"].filter(known["vector"].is_valid()))
     vectors = numbers(flat(known["vector"]).flatten()).reshape(len(ids), -1)
@@ -148,5 +166,6 @@ def _advanced(queries: pa.Table, known: pa.Table, beam: int) -> dict:
         best, scores, followed = best[kept], scores[kept], np.append(followed, np.zeros(len(seen), bool))[kept]
         step = np.flatnonzero(~followed)[: beam // 2]
         followed[step] = True
-        rows.append((best, scores, followed, best[step]))
+        held = slice(beam if len(step) else k)
+        rows.append((best[held], scores[held], followed[held], best[step]))
     return {"query_id": queries["query_id"], "vector": queries["vector"]} | dict(zip(state, map(list, zip(*rows))))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -57,6 +59,15 @@ def test_a_narrow_beam_is_widened_until_the_measured_recall_holds(spark, graph,
     assert recall(graph, queries, found.where("rank > 5"), k=10) == pytest.approx((right & (rows["rank"] > 5)).mean())
 
 
+def test_a_search_leaves_one_small_table_behind(spark, graph, points):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/table-*"))
+    found = search(graph, table(spark, points[-5:]).withColumnRenamed("vec_id", "query_id"), k=3, beam=16)
+    (left,) = set(shared.glob("*/table-*")) - before
+    assert [len(row.best) for row in spark.read.parquet(str(left)).collect()] == [4] * 5
+    assert found.count() == 15
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     rows = [(vec_id, [1.0, 0.0]) for vec_id in (9, 3, 3, 5)] + [(4, [1.0, 7.0]), (6, [-3e38, 3e38]), (7, [0.5, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
