@@ -139,6 +139,25 @@ def test_a_minority_with_contrary_tastes_is_served(spark, monkeypatch, first_id)
     assert (lists[lists.user_id == str(first_id)].appid >= 2000).all()
 
 
+def test_many_minorities_get_their_own_candidates_and_do_not_lengthen_the_shortlist(spark, monkeypatch):
+    """Each of twenty groups sides with one of its own two raters, who cancel out on the group's own games."""
+    k, libraries = 5, [{1000 + game: 5, 1: 1, 2: 4} for game in range(60)]
+    for first in range(2000, 4000, 100):
+        libraries += [{first: 5, first + 1: 1}] * 30
+        for high, low in ((5, 1), (1, 5)):
+            libraries.append({first + game: low if game % 2 else high for game in range(18)})
+    rows = [(str(user), *rated) for user, own in enumerate(libraries) for rated in own.items()]
+    levels = small_table(spark, rows, "user_id STRING, appid BIGINT, level INT")
+    chosen, choose = [], everyone._proven_candidates
+    monkeypatch.setattr(everyone, "_proven_candidates", lambda *given: chosen.extend(choose(*given)) or chosen)
+    monkeypatch.setattr(everyone, "fit_quintiles", lambda given: neighbours.fit(given, ["level"]))
+    lists = everyone.recommend_everyone(levels, k).toPandas()
+    assert share_of_exact_rows(lists, levels.withColumnRenamed("level", "quintile").toPandas(), k) > 0.99
+    shortlist, own = chosen
+    assert shortlist.count() == everyone.SHORTLIST_FACTOR * k
+    assert own.toPandas().groupby("user_id").size().max() <= everyone.OWN_FACTOR * k
+
+
 def test_crowded_games_and_large_libraries_are_scored_by_joins(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "LIBRARY_LIMIT", 7)
     monkeypatch.setattr(everyone, "RATERS_PER_TILE", 14)
