@@ -8,14 +8,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.scratch import materialize
+from playlens.scratch import freed_shuffles, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The columns that identify and order documents. Neither is ever null.
 KEY = ["id", "tie"]
 
 _LAST_ID = (1 << 63) - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -45,13 +44,8 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write a phase's result to the shared folder and free its shuffle files, which may be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with freed_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def likely_sampled(bits: Column, size: int, population: Column | int) -> Column:

@@ -3,10 +3,14 @@
 A neighbour's neighbour is likely to be a neighbour. Starting from random links, each round joins every node with the
 nodes that it links to or that link to it, compares those with each other, and keeps each node's best links.
 Nearness is the inner product. All tables hold a bounded number of rows per node, so a round is linear in the data.
+
+Nodes are dealt to *homes* of bounded size. Links, vectors and proposals cross each shuffle in parcels between homes.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,19 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import matrix, numbers, positions, row_chunks
-from playlens.functions.draws import random_bits, shard
-from playlens.llm.batches import changes, codes_of, ranges, runs
+from playlens.functions.arrays import matrix, numbers, positions, row_chunks, sorted_by
+from playlens.functions.draws import random_bits
+from playlens.llm.batches import changes, ranges, runs
 from playlens.llm.corpus import stage
-from playlens.operators.relational import lookup, number_rows, parallelism, top_k
-from playlens.operators.tiles import block_count, map_tiles
-from playlens.scratch import discard
+from playlens.llm.parcels import PARCEL, Addressed, by_home, emptied, exchange, forward, joined, opened, wrapped
+from playlens.operators.relational import lookup, number_rows, parallelism
+from playlens.operators.tiles import block_count, map_batches, map_blocks
+from playlens.scratch import discard, freed_shuffles, materialize
+
+log = logging.getLogger(__name__)
 
 # The most vector components that one task is sent.
 TILE_VALUES = 1 << 26
 # The first rounds look at few links per node, since nearly every comparison then gives a better link.
 _FIRST_WIDTH = 8
-_PROPOSALS_AT_ONCE = 1 << 20
+_PROPOSALS_AT_ONCE = 1 << 22
+# Fewer nodes than this are not worth a task of their own.
+_NODES_PER_CORE = 1024
 
 
 @dataclass(frozen=True)
@@ -36,11 +45,18 @@ class NeighbourGraph:
 
     nodes: DataFrame  # node, vector
     members: DataFrame  # node, vec_id
-    links: DataFrame  # node, near, score, rank
+    vectors: DataFrame  # a parcel per home: its nodes' vectors
+    lists: DataFrame  # a parcel per home: node, near, score, fresh; by node, best first
+    homes: int
     size: int
     dimension: int
     degree: int
 
+    @property
+    def links(self) -> DataFrame:
+        """One row per link: node, near, score and rank."""
+        return map_batches(self.lists, _link_rows, "node BIGINT, near BIGINT, score DOUBLE, rank INT")
+
 
 def usable_vectors(table: DataFrame, key: str) -> DataFrame:
     """``key`` and ``vector`` for the rows that have an id, and an ``embedding`` that is finite and not zero.
@@ -52,10 +68,23 @@ def usable_vectors(table: DataFrame, key: str) -> DataFrame:
     return usable.groupBy(F.col(key).cast("long").alias(key)).agg(F.min("embedding").alias("vector"))
 
 
-def both_ways(links: DataFrame, width: int) -> DataFrame:
-    """Each node's best ``width`` links, and the best ``width`` links to it turned around. That bounds any hub."""
-    turned = links.withColumns({"node": F.col("near"), "near": F.col("node")})
-    return links.where(F.col("rank") <= width).unionByName(top_k(turned, ["node"], [F.desc("score"), "near"], width))
+def both_ways(lists: DataFrame, stock: DataFrame, homes: int, size: int, width: int) -> DataFrame:
+    """Each node with itself, its best ``width`` links, and the best ``width`` links to it. That bounds any hub.
+
+    A home's parcel has a row of distinct members per node, padded with -1, and tells which of them are fresh.
+    """
+    turned = forward(lambda node, near, score, fresh: by_home(homes, near, node, score, fresh), lists)
+    return exchange(partial(_neighbourhoods, homes=homes, size=size, width=width), homes, lists, turned, emptied(stock))
+
+
+def requests_for(nodes: np.ndarray, homes: int) -> Iterator[Addressed]:
+    """Ask the home of each of the ``nodes`` for it, once. Negative numbers are padding."""
+    ordered = np.sort(nodes, axis=None)
+    return by_home(homes, ordered[changes(ordered) & (ordered >= 0)])
+
+
+def node_type(size: int) -> np.dtype:
+    return np.promote_types(np.int32, np.min_scalar_type(-size - 1))
 
 
 def build_graph(
@@ -74,17 +103,23 @@ def build_graph(
     nodes = number_rows(distinct, ["first"], "node").select("node", "vector")
     size = nodes.count()
 
-    links = stage(_random_links(nodes, size, min(_FIRST_WIDTH, degree), seed))
     load = size * (2 * degree + 1) * max(dimension, 2 * degree)
-    tiles = block_count(load, TILE_VALUES, multiple_of=parallelism(nodes))
-    for done in range(max_rounds):
-        width = min(_FIRST_WIDTH << done, degree)
-        previous, links = links, stage(_improved(links, nodes, tiles, width, degree))
-        discard(previous)
-        if (links.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) <= settled:
-            break
+    homes = block_count(load, TILE_VALUES, multiple_of=min(parallelism(nodes), size // _NODES_PER_CORE + 1))
+    home = (F.col("node") % homes).cast("int")
+    with freed_shuffles(nodes.sparkSession):
+        stock = materialize(map_blocks(nodes.withColumn("tile", home), homes, _vector_parcel, PARCEL))
+        drawn = _random_links(nodes, size, min(_FIRST_WIDTH, degree), seed).withColumn("tile", home)
+        lists = materialize(map_blocks(drawn, homes, partial(_link_parcel, size=size), PARCEL))
+        for done in range(max_rounds):
+            width = min(_FIRST_WIDTH << done, degree)
+            previous, lists = lists, _improved(lists, stock, homes, size, width, degree)
+            discard(previous)
+            fresh = lists.agg(F.sum("weight")).first()[0] or 0
+            log.info("%d links of %d nodes are new", fresh, size)
+            if fresh <= settled * size * min(degree, size - 1):
+                break
     members = lookup(usable, nodes, "vector").select("node", "vec_id")
-    return NeighbourGraph(nodes, members, links.drop("fresh"), size, dimension, degree)
+    return NeighbourGraph(nodes, stage(members), stock, lists, homes, size, dimension, degree)
 
 
 def _random_links(nodes: DataFrame, size: int, width: int, seed: int) -> DataFrame:
@@ -95,64 +130,121 @@ def _random_links(nodes: DataFrame, size: int, width: int, seed: int) -> DataFra
     return draws.withColumns(columns).where("node != near")
 
 
-def _improved(links: DataFrame, nodes: DataFrame, tiles: int, width: int, degree: int) -> DataFrame:
-    """One round. A vector is sent once to each tile of nodes that has it as a neighbour."""
-    around = both_ways(links, width).select("node", "near", "fresh").union(nodes.select("node", "node", F.lit(False)))
-    around = around.withColumn("tile", shard(tiles, "node"))
-    floors = links.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
-    sent = around.selectExpr("tile", "near AS node").distinct().join(nodes, "node").join(floors, "node", "left")
-    schema = "node BIGINT, near BIGINT, score DOUBLE, fresh BOOLEAN"
-    proposed = map_tiles(around, sent, tiles, partial(_local_join, degree=degree), schema)
-    held = links.select("node", "near", "score", (F.col("fresh") & (F.col("rank") > width)).alias("fresh"))
-    pairs = held.union(proposed).groupBy("node", "near")
-    merged = pairs.agg(F.max("score").alias("score"), F.every("fresh").alias("fresh"))
-    return top_k(merged, ["node"], [F.desc("score"), "near"], degree)
+def _vector_parcel(nodes: pa.Table) -> dict:
+    home = nodes["tile"][0].as_py()
+    return wrapped(home, home, [matrix(sorted_by(nodes, "node")["vector"])])
+
+
+def _link_parcel(links: pa.Table, size: int) -> dict:
+    links, home = sorted_by(links, "node", "rank"), links["tile"][0].as_py()
+    ends = (numbers(links[name]).astype(node_type(size)) for name in ("node", "near"))
+    return wrapped(home, home, [*ends, numbers(links["score"]), numbers(links["fresh"])])
+
+
+def _link_rows(lists: pa.RecordBatch) -> dict:
+    node, near, score, _ = joined(dict(enumerate(map(opened, lists["arrays"]))))
+    return {"node": node, "near": near, "score": score, "rank": _places(node) + 1}
+
 
+def _places(node: np.ndarray) -> np.ndarray:
+    """Each row's place, from 0, in its run of equal nodes."""
+    return ranges(0, runs(node)[1])
 
-def _local_join(neighbourhoods: pa.Table, known: pa.Table, degree: int) -> dict:
+
+def _improved(lists: DataFrame, stock: DataFrame, homes: int, size: int, width: int, degree: int) -> DataFrame:
+    """One round. A vector is sent once to each home of nodes that have it as a neighbour."""
+    around = materialize(both_ways(lists, stock, homes, size, width))
+    wanted = forward(lambda members, _: requests_for(members, homes), around)
+    sent = exchange(partial(_supplied, homes=homes, degree=degree), homes, stock, lists, wanted)
+    proposed = exchange(partial(_local_join, homes=homes, degree=degree), homes, around, sent)
+    improved = materialize(exchange(partial(_merged, homes=homes, width=width, degree=degree), homes, lists, proposed))
+    discard(around)
+    return improved
+
+
+def _neighbourhoods(
+    home: int, lists: dict, turned: dict, _: dict, homes: int, size: int, width: int
+) -> Iterator[Addressed]:
+    own = np.arange(home, size, homes, dtype=node_type(size))
+    found = [(own, own, np.zeros(len(own), bool))]
+    for inbox in filter(None, (lists, turned)):
+        node, near, score, fresh = joined(inbox)
+        best = _best_links(node // homes, near, score, width)
+        found.append((node[best], near[best], fresh[best]))
+    node, near, fresh = map(np.concatenate, zip(*found))
+    entries = np.sort(((node // homes).astype(np.int64) * size + near) << 1 | ~fresh)
+    entries = entries[changes(entries >> 1)]
+    row, near = np.divmod(entries >> 1, size)
+    members, fresh = np.full((len(own), 2 * width + 1), -1, own.dtype), np.zeros((len(own), 2 * width + 1), bool)
+    cells = row, _places(row)
+    members[cells], fresh[cells] = near, entries & 1 == 0
+    yield home, (members, fresh)
+
+
+def _supplied(home: int, stock: dict, lists: dict, wanted: dict, homes: int, degree: int) -> Iterator[Addressed]:
+    """The wanted vectors, each with the score that a link must beat to enter its node's list."""
+    (vectors,) = stock[home]
+    floors = np.full(len(vectors), -np.inf)
+    for node, _, score, _ in lists.values():
+        last = _places(node) == degree - 1
+        floors[node[last] // homes] = score[last]
+    for asker, (node,) in wanted.items():
+        yield asker, (node, vectors.take(node // homes, axis=0), floors[node // homes])
+
+
+def _local_join(home: int, around: dict, sent: dict, homes: int, degree: int) -> Iterator[Addressed]:
     """Compare the neighbours of each node with each other, and propose the links that beat a node's worst."""
-    ids, vectors = numbers(known["node"]), matrix(known["vector"])
-    floors = numbers(known["floor"].fill_null(-np.inf))
-    members, fresh = _padded(neighbourhoods, known["node"])
+    ids, vectors, floors = joined(sent)
+    members, fresh = (array[around[home][1].any(axis=1)] for array in around[home])
+    members = positions(pa.array(members.ravel()), pa.array(ids)).reshape(members.shape)
+
+    def best_of(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        node, near, score = map(np.concatenate, zip(*parts))
+        best = _best_links(node, near, score, degree)
+        return node[best], near[best], score[best]
 
     found, waiting = [], 0
+    others = ~np.eye(members.shape[1], dtype=bool)
     for rows in row_chunks(len(members), members.shape[1] * max(members.shape[1], vectors.shape[1])):
         member, new = members[rows], fresh[rows]
-        gathered = vectors[member].astype(float)
+        gathered = vectors.take(member, axis=0).astype(float)
         scores = gathered @ gathered.transpose(0, 2, 1).copy()
-        better = (scores > floors[member][:, :, None]) & (new[:, :, None] | new[:, None, :])
+        better = scores > np.where(member < 0, np.inf, floors[member])[:, :, None]
+        better &= (new[:, :, None] | new[:, None, :]) & (member >= 0)[:, None, :] & others
         at = np.flatnonzero(better)
-        row, mine, theirs = np.unravel_index(at, scores.shape)
-        node, near = member[row, mine], member[row, theirs]
-        real = (node != near) & (node >= 0) & (near >= 0)
-        found.append((node[real], near[real], scores.ravel()[at[real]]))
+        mine, theirs = np.divmod(at, members.shape[1])
+        found.append((member.ravel()[mine], member[mine // members.shape[1], theirs], scores.ravel()[at]))
         waiting += len(at)
         if waiting > max(_PROPOSALS_AT_ONCE, len(found[0][0])):
-            found, waiting = [_best_links(found, degree)], 0
-    node, near, score = _best_links(found, degree)
-    return {"node": ids[node], "near": ids[near], "score": score, "fresh": np.ones(len(node), bool)}
-
-
-def _padded(neighbourhoods: pa.Table, ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """One row per node: where its distinct neighbours stand in ``ids``, padded with -1, and which are fresh."""
-    owner, _ = codes_of(numbers(neighbourhoods["node"]))
-    near = positions(neighbourhoods["near"], ids).astype(np.int64)
-    entries = np.sort(owner << 33 | near << 1 | ~numbers(neighbourhoods["fresh"]))
-    entries = entries[changes(entries >> 1)]
-    _, sizes = runs(entries >> 33)
-    cells = entries >> 33, ranges(0, sizes)
-    members, fresh = np.full((len(sizes), sizes.max()), -1, np.int32), np.zeros((len(sizes), sizes.max()), bool)
-    members[cells], fresh[cells] = entries >> 1 & 0xFFFFFFFF, entries & 1 == 0
-    return members, fresh
-
-
-def _best_links(found: list[tuple[np.ndarray, ...]], degree: int) -> tuple[np.ndarray, ...]:
-    node, near, score = map(np.concatenate, zip(*found))
-    pair = node.astype(np.int64) << 32 | near
+            found, waiting = [best_of(found)], 0
+    if found:
+        node, near, score = best_of(found)
+        yield from by_home(homes, ids[node], ids[near], score)
+
+
+def _merged(home: int, lists: dict, proposed: dict, homes: int, width: int, degree: int) -> Iterator[Addressed]:
+    """Each node's best links. Those that it had among its first ``width`` are no longer fresh, even if proposed."""
+    old_node, old_near, old_score, old_fresh = lists[home]
+    node, near, score = joined({-1: (old_node, old_near, old_score)} | proposed)
+    best, span = _best_links(node // homes, near, score, degree), np.int64(near.max()) + 1
+    used = ~old_fresh | (_places(old_node) < width)
+    pairs, used_pairs = node[best] // homes * span + near[best], old_node[used] // homes * span + old_near[used]
+    yield home, (node[best], near[best], score[best], positions(pa.array(pairs), pa.array(used_pairs)) < 0)
+
+
+def _best_links(node: np.ndarray, near: np.ndarray, score: np.ndarray, degree: int) -> np.ndarray:
+    """The rows of each node's best distinct links, by node and best first. Ties go to the smaller ``near``."""
+    if not len(node):
+        return np.empty(0, int)
+    pair = node * (np.int64(near.max()) + 1) + near
     order = np.argsort(pair)
+    starts, sizes = runs(pair[order])
+    ordered = score[order]
+    order = order[~(ordered < np.repeat(np.maximum.reduceat(ordered, starts), sizes))]
     distinct = order[changes(pair[order])]
-    by_score = distinct[np.argsort(-score[distinct])]
+    falling = -score[distinct]
+    place = np.argsort(falling)
+    by_score = distinct[np.sort(np.cumsum(changes(falling[place])) << 32 | place) & 0xFFFFFFFF]
     ranked = by_score[np.sort(node[by_score].astype(np.int64) << 32 | np.arange(len(by_score))) & 0xFFFFFFFF]
     starts, sizes = runs(node[ranked])
-    best = ranked[ranges(starts, np.minimum(sizes, degree))]
-    return node[best], near[best], score[best]
+    return ranked[ranges(starts, np.minimum(sizes, degree))]

@@ -1,13 +1,14 @@
 """Greedy search of a neighbour graph, for many queries at once.
 
 Each query keeps a beam of the best nodes it has seen. In one hop it follows the links of the best of them that it has
-not followed yet, and it is done when there are none. A hop is two joins, for the links and for their vectors, so the
-graph stays distributed and a query touches only a small part of it.
+not followed yet, and it is done when there are none. A hop asks the nodes' homes for the links and then for their
+vectors, so the graph stays distributed and a query touches only a small part of it.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,21 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import best_per_row, flat, matrix, numbers, positions
+from playlens.functions.arrays import best_per_row, matrix, numbers, positions, row_chunks
 from playlens.functions.draws import random_bits, shard
-from playlens.llm.batches import bounds_of, changes, ranges
+from playlens.llm.batches import changes
 from playlens.llm.corpus import random_sample, stage
-from playlens.llm.neighbour_graph import TILE_VALUES, NeighbourGraph, both_ways, usable_vectors
+from playlens.llm.neighbour_graph import TILE_VALUES, NeighbourGraph, both_ways, node_type, requests_for, usable_vectors
+from playlens.llm.parcels import PARCEL, Addressed, emptied, exchange, forward, joined, opened, wrapped
 from playlens.operators.relational import lookup, parallelism, top_k
-from playlens.operators.tiles import block_count, map_batches, map_tiles
-from playlens.scratch import discard
+from playlens.operators.tiles import block_count, map_batches, map_blocks
+from playlens.scratch import discard, freed_shuffles, materialize
 
 log = logging.getLogger(__name__)
 
-# Every search starts at this node, which has no vector and links to nodes from all over the graph.
-_ENTRANCE = -1
-_STATE = """query_id BIGINT, vector ARRAY<DOUBLE>,
-    best ARRAY<BIGINT>, scores ARRAY<DOUBLE>, followed ARRAY<BOOLEAN>, frontier ARRAY<BIGINT>"""
+# Fewer queries than this are not worth a task of their own.
+_QUERIES_PER_CORE = 64
+# With more than this many queries per probe, beams are tried on the probes alone.
+QUERIES_PER_PROBE = 16
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 256) -> DataFrame:
@@ -41,26 +43,25 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 2
     A wider ``beam`` finds more of the true neighbours. Half of it is followed in one hop.
     """
     beam = max(beam, k + 1)
-    adjacency = stage(_adjacency(graph, beam))
-    # A query that is itself in the graph also starts at its own node.
-    state = stage(
-        lookup(_asked(graph, queries), graph.nodes, "vector", "left").select(
-            "query_id",
-            "vector",
-            F.array().cast("array<bigint>").alias("best"),
-            F.array().cast("array<double>").alias("scores"),
-            F.array().cast("array<boolean>").alias("followed"),
-            F.array_compact(F.array(F.lit(_ENTRANCE), "node")).alias("frontier"),
-        )
-    )
-    active = F.size("frontier") > 0
-    while count := state.where(active).count():
-        moved = _hop(state.where(active), count, graph, adjacency, beam, k + 1)
-        previous, state = state, stage(moved.union(state.where(~active)))
-        discard(previous)
-    discard(adjacency)
+    asked = stage(lookup(_asked(graph, queries), graph.nodes, "vector", "left"))
+    count = asked.count()
+    links = count * beam * graph.degree
+    load = links * graph.dimension if graph.size * graph.dimension > TILE_VALUES else links
+    tiles = block_count(load, TILE_VALUES, multiple_of=min(parallelism(asked), count // _QUERIES_PER_CORE + 1))
+    with freed_shuffles(asked.sparkSession):
+        adjacency = materialize(both_ways(graph.lists, graph.vectors, graph.homes, graph.size, graph.degree))
+        placed = asked.withColumn("tile", shard(tiles, "query_id"))
+        state = materialize(map_blocks(placed, tiles, partial(_started, size=graph.size), PARCEL))
+        entrances = np.arange(0, graph.size, max(graph.size // beam, 1), dtype=node_type(graph.size))
+        while len(entrances) or state.agg(F.sum("weight")).first()[0]:
+            previous, state = state, _hop(state, tiles, graph, adjacency, entrances, beam)
+            entrances = entrances[:0]
+            discard(previous)
+    schema = "query_id BIGINT, best ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+    found = stage(map_batches(state, partial(_answers, k=k + 1), schema))
+    discard(asked, adjacency, state)
     best = F.inline(F.arrays_zip("best", "scores")).alias("node", "score")
-    return _nearest_rows(graph, state.select("query_id", best), k)
+    return _nearest_rows(graph, found.select("query_id", best), k)
 
 
 def search_to_recall(
@@ -71,12 +72,14 @@ def search_to_recall(
     How wide a beam must be depends on the data and grows with it. One as wide as the graph is exact, so this ends.
     """
     exact = _exact_answers(graph, queries, k, probes)
+    many = not exact.empty and queries.count() > QUERIES_PER_PROBE * probes
+    tried = queries.where(F.col("query_id").isin(exact.query_id.unique().tolist())) if many else queries
     while True:
-        found = stage(search(graph, queries, k, beam))
+        found = stage(search(graph, tried, k, beam))
         measured = _share_found(exact, found)
         log.info("a beam of %d finds %.1f%% of the nearest neighbours", beam, 100 * measured)
         if measured >= min_recall or beam >= graph.size:
-            return found
+            return stage(search(graph, queries, k, beam)) if many else found
         discard(found)
         beam *= 2
 
@@ -121,51 +124,86 @@ def _nearest_rows(graph: NeighbourGraph, reached: DataFrame, k: int) -> DataFram
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _adjacency(graph: NeighbourGraph, entrances: int) -> DataFrame:
-    """Each node with a list of itself and its neighbours in both directions."""
-    step = max(graph.size // entrances, 1)
-    spaced = graph.nodes.sparkSession.range(0, graph.size, step).select(F.lit(_ENTRANCE), "id")
-    links = both_ways(graph.links, graph.degree).select("node", "near").union(graph.nodes.select("node", "node"))
-    return links.union(spaced).groupBy("node").agg(F.collect_set("near").alias("near"))
+def _started(queries: pa.Table, size: int) -> dict:
+    """A tile's state: its queries' ids and vectors, and a padded row each of best, scores, followed and frontier.
 
+    A query that is itself in the graph also starts at its own node.
+    """
+    tile, nothing = queries["tile"][0].as_py(), np.empty((len(queries), 0))
+    frontier = numbers(queries["node"].fill_null(-1)).astype(node_type(size))[:, None]
+    beams = nothing.astype(frontier.dtype), nothing, nothing.astype(bool), frontier, frontier >= 0
+    return wrapped(tile, tile, [numbers(queries["query_id"]), matrix(queries["vector"]), *beams])
 
-def _hop(active: DataFrame, count: int, graph: NeighbourGraph, adjacency: DataFrame, beam: int, k: int) -> DataFrame:
-    """Each tile of queries is sent the links of its frontiers and, once each, the vectors that they lead to."""
-    links = count * beam * graph.degree
-    load = links * graph.dimension if graph.size * graph.dimension > TILE_VALUES else links
-    tiles = block_count(load, TILE_VALUES, multiple_of=min(parallelism(active), count))
-    placed = active.withColumn("tile", shard(tiles, "query_id"))
-    lists = placed.select("tile", F.explode("frontier").alias("node")).distinct().join(adjacency, "node")
-    vectors = lists.select("tile", F.explode("near").alias("node")).distinct().join(graph.nodes, "node")
-    sent = lists.unionByName(vectors, allowMissingColumns=True)
-    return map_tiles(placed, sent, tiles, partial(_advanced, beam=beam, k=k), _STATE)
+
+def _answers(state: pa.RecordBatch, k: int) -> dict:
+    rows = [
+        (query_id, nodes[nodes >= 0], values[nodes >= 0])
+        for ids, _, best, scores, *_ in map(opened, state["arrays"])
+        for query_id, nodes, values in zip(ids.tolist(), best[:, :k].astype(np.int64), scores[:, :k])
+    ]
+    return dict(zip(("query_id", "best", "scores"), map(list, zip(*rows))))
 
 
-def _advanced(queries: pa.Table, known: pa.Table, beam: int, k: int) -> dict:
-    """Score the neighbours of each query's frontier, keep the best, and choose the next frontier.
+def _hop(
+    state: DataFrame, tiles: int, graph: NeighbourGraph, adjacency: DataFrame, entrances: np.ndarray, beam: int
+) -> DataFrame:
+    """Each tile of queries is sent the links of its frontiers and, once each, the vectors that they lead to.
 
-    A query that has none left keeps only its ``k`` best nodes.
+    Every query also looks at the ``entrances``, which on the first hop are nodes from all over the graph.
     """
-    lists = known.select(["node", "near"]).filter(known["near"].is_valid())
-    ids = numbers(known["node"].filter(known["vector"].is_valid()))
-    vectors = numbers(flat(known["vector"]).flatten()).reshape(len(ids), -1)
-    near = positions(flat(lists["near"]).flatten(), pa.array(ids))
-    sizes = numbers(flat(lists["near"]).value_lengths())
-    starts, list_of = bounds_of(sizes), dict(zip(lists["node"].to_pylist(), range(len(lists))))
-
-    state = ["best", "scores", "followed", "frontier"]
-    columns, rows = [flat(queries[name]) for name in state], []
-    for at, query in enumerate(matrix(queries["vector"]).astype(float)):
-        best, scores, followed, frontier = (numbers(column[at].values) for column in columns)
-        opened = [list_of[node] for node in frontier.tolist()]
-        seen = np.sort(near[ranges(starts[opened], sizes[opened])])
-        seen = seen[changes(seen)]
-        seen = seen[~np.isin(ids[seen], best, assume_unique=True)]
-        best, scores = np.append(best, ids[seen]), np.append(scores, (vectors[seen] * query).sum(axis=1))
-        kept = np.lexsort((best, -scores))[:beam]
-        best, scores, followed = best[kept], scores[kept], np.append(followed, np.zeros(len(seen), bool))[kept]
-        step = np.flatnonzero(~followed)[: beam // 2]
-        followed[step] = True
-        held = slice(beam if len(step) else k)
-        rows.append((best[held], scores[held], followed[held], best[step]))
-    return {"query_id": queries["query_id"], "vector": queries["vector"]} | dict(zip(state, map(list, zip(*rows))))
+    homes = graph.homes
+
+    def rows_of(home: int, stock: dict, wanted: dict) -> Iterator[Addressed]:
+        return ((asker, (stock[home][0].take(node // homes, axis=0), node)) for asker, (node,) in wanted.items())
+
+    def led_to(_: int, queries: dict, lists: dict) -> Iterator[Addressed]:
+        return requests_for(np.concatenate([entrances, *(near.ravel() for near, _ in lists.values())]), homes)
+
+    frontiers = forward(lambda *arrays: requests_for(arrays[-2], homes), state)
+    lists = materialize(exchange(rows_of, homes, adjacency, frontiers))
+    wanted = exchange(led_to, tiles, emptied(state), lists)
+    vectors = exchange(rows_of, homes, graph.vectors, wanted)
+    moved = materialize(exchange(partial(_advanced, entrances=entrances, beam=beam), tiles, state, lists, vectors))
+    discard(lists)
+    return moved
+
+
+def _advanced(tile: int, state: dict, lists: dict, sent: dict, entrances: np.ndarray, beam: int) -> Iterator[Addressed]:
+    """Score the neighbours of each query's frontier, keep the best, and choose the next frontier."""
+    if not sent:
+        yield tile, state[tile]
+        return
+    query_ids, queries, old_best, old_scores, old_followed, old_frontier, _ = state[tile]
+    vectors, ids = joined(sent)
+
+    def among(nodes: np.ndarray, known: np.ndarray) -> np.ndarray:
+        return positions(pa.array(nodes.ravel()), pa.array(known)).reshape(nodes.shape)
+
+    near, listed = joined(lists) if lists else (ids[:0, None], ids[:0])
+    near, starts, held = (among(nodes, ids) for nodes in (near, entrances, old_best))
+    openings = among(old_frontier, listed)
+
+    best, frontier = (np.full((len(queries), width), -1, ids.dtype) for width in (beam, beam // 2))
+    scores, followed = np.full(best.shape, -np.inf), np.zeros(best.shape, bool)
+    for new, old in ((best, old_best), (scores, old_scores), (followed, old_followed)):
+        new[:, : old.shape[1]] = old
+    # The last entry stands for padding.
+    holder = np.full(len(ids) + 1, -1, np.int32)
+    for at, query in enumerate(queries.astype(float)):
+        seen = np.sort(np.append(near.take(openings[at][openings[at] >= 0], axis=0), starts))
+        if not len(seen):
+            continue
+        holder[held[at]] = holder[-1] = at
+        seen = seen[changes(seen) & (holder[seen] != at)]
+        products = np.empty(len(seen))
+        for rows in row_chunks(len(seen), 4 * len(query)):
+            products[rows] = np.einsum("ij,j->i", vectors.take(seen[rows], axis=0).astype(float), query)
+        entering, real = ~(products < scores[at, -1]), best[at] >= 0
+        nodes, values = np.append(best[at, real], ids[seen[entering]]), np.append(scores[at, real], products[entering])
+        kept = np.lexsort((nodes, -values))[:beam]
+        done = np.append(followed[at, real], np.zeros(entering.sum(), bool))[kept]
+        step = np.flatnonzero(~done)[: beam // 2]
+        done[step] = True
+        best[at, : len(kept)], scores[at, : len(kept)], followed[at, : len(kept)] = nodes[kept], values[kept], done
+        frontier[at, : len(step)] = best[at, step]
+    yield tile, (query_ids, queries, best, scores, followed, frontier, frontier[:, :1] >= 0)

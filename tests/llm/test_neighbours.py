@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from playlens.llm import neighbour_search
 from playlens.llm.neighbour_graph import build_graph
 from playlens.llm.neighbour_search import recall, search, search_to_recall
 from playlens.operators.relational import small_table
@@ -83,3 +84,18 @@ def test_one_vector_many_times(spark):
     queries = vectors.where("vec_id IN (1, 400)").withColumnRenamed("vec_id", "query_id")
     found = sorted(search(build_graph(vectors), queries, k=2).collect())
     assert found == [(1, 1, 0, 4.0), (1, 2, 2, 4.0), (400, 1, 0, 4.0), (400, 2, 1, 4.0)]
+
+
+def test_links_are_kept_as_one_row_per_home(graph):
+    assert 1 < graph.homes == graph.lists.count() == graph.vectors.count()
+
+
+def test_beams_are_tried_on_the_probes_alone(spark, graph, points, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(neighbour_search, "search", lambda *given: sizes.append(given[1].count()) or search(*given))
+    queries = table(spark, points).where("vec_id % 15 = 0").withColumnRenamed("vec_id", "query_id")
+    found = search_to_recall(graph, queries, k=5, min_recall=0.5, probes=10, beam=64).toPandas()
+    scores = points[::15] @ points.T
+    scores[np.arange(200), np.arange(0, 3000, 15)] = -np.inf
+    assert sizes == [10, 200] and len(found) == 1000
+    assert (found.score >= np.sort(scores)[found.query_id // 15, -5] - 1e-12).mean() >= 0.9
