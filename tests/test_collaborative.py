@@ -170,3 +170,18 @@ def test_full_coverage_gives_the_exact_lists(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(tiles, "FAN_OUT", 2)
     lists = collaborative.recommend_cf_all_users(spark, odd_dir, k=1, coverage=1).toPandas()
     assert share_of_exact_rows(lists, sql_frame(ratings_sql.RATING_LEVELS, odd_dir), 1) == 1
+
+
+def test_in_sample_pairs_are_shuffled_in_waves_of_bounded_size(odd_dir, odd_model, monkeypatch):
+    ratings, waves = sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir), []
+
+    def counted(rows, *rest):
+        if "lead" in rows.columns:
+            waves.append(rows.count())
+        return tiles.map_blocks(rows, *rest)
+
+    for name, value in {"PLAYS_PER_BLOCK": len(ratings) // 6, "ROWS_PER_WAVE": 1, "map_blocks": counted}.items():
+        monkeypatch.setattr(in_sample, name, value)
+    found = in_sample.predict_own_ratings(odd_model, 1e-12).toPandas()
+    assert len(found) == len(ratings) and len(waves) > 1 and max(waves) < 3 * len(ratings)
+    assert np.abs(found.prediction_log_rating - cells(dense_predictions(ratings, "log_rating"), found)).mean() < 1e-12
