@@ -300,3 +300,18 @@ def test_every_svm_fold_is_a_real_refit_and_ranked_by_its_own_weights(spark, odd
         assert weights @ weights / 2 + (1 - y * scores).clip(lower=0).sum() <= 1.1 * least_objective(x, y.to_numpy())
         ranking = scores[hidden | (minutes[fold.user_id] == 0)].round(6).sort_values(ascending=False, kind="stable")
         assert found["rank"][fold.user_id, fold.held_out] == ranking.index.get_loc(fold.held_out) + 1
+
+
+def test_cells_and_own_teams_are_merged_without_a_shuffle(spark):
+    random = np.random.default_rng(0)
+    x = pd.DataFrame(random.normal(size=(120, 3)), columns=list("abc"))
+    developers = pd.Series(["large" if appid < 40 else f"small {appid // 4}" for appid in x.index])
+    games = list(zip(x.index, developers, x.to_dict("records")))
+    design = spark.createDataFrame(games, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
+    y = pd.DataFrame(random.integers(1, 99, (120, 40)) * (random.random((120, 40)) < 0.1), dtype=float).add_prefix("u")
+    rows = [(user, appid, label) for (appid, user), label in y.stack().items() if label]
+    model = least_squares.fit(design, small_table(spark, rows, "user_id STRING, appid BIGINT, label DOUBLE"))
+    # So small a panel confirms nothing, and every cell is visited.
+    found = linear_cells.recommend(model, 10, panel=5)
+    assert "Window" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert_best_lists(found.toPandas(), projection(x.join(pd.get_dummies(developers, dtype=float))) @ y, y > 0, 10)
