@@ -185,3 +185,32 @@ def test_in_sample_pairs_are_shuffled_in_waves_of_bounded_size(odd_dir, odd_mode
     found = in_sample.predict_own_ratings(odd_model, 1e-12).toPandas()
     assert len(found) == len(ratings) and len(waves) > 1 and max(waves) < 3 * len(ratings)
     assert np.abs(found.prediction_log_rating - cells(dense_predictions(ratings, "log_rating"), found)).mean() < 1e-12
+
+
+def test_games_out_of_reach_are_not_scored(spark, odd_dir):
+    levels = sql_frame(ratings_sql.RATING_LEVELS, odd_dir)
+    played = levels.pivot(index="user_id", columns="appid", values="quintile").notna()
+    exact = dense_predictions(levels, "quintile").mask(played, -np.inf)[:20]
+    floors = [None, *np.sort(exact.to_numpy())[1:-1, -3].tolist(), 99.0]
+    asked = small_table(spark, list(zip(exact.index, floors)), "user_id STRING, floor DOUBLE")
+    found = recommend.scores_within_reach(recommend.fit_quintiles(Inputs(spark, odd_dir).holdings()), asked).toPandas()
+    np.testing.assert_allclose(found.score, cells(exact, found), atol=1e-9)
+    wanted = exact.ge([-99, *floors[1:]], axis=0).stack()
+    assert set(wanted.index[wanted]) <= set(zip(found.user_id, found.appid))
+    assert exact.index[-1] not in set(found.user_id)
+
+
+def test_near_misses_lengthen_the_shortlist_and_need_no_own_candidates(spark, monkeypatch):
+    """Sixteen games promise most, as their two players differ widely, but the next six are liked more."""
+    k, libraries = 2, [{1: 3}] * 200 + [{5000 + game: 3 for game in range(400)}]
+    for game in range(16):
+        libraries += [{100 + game: 9, 2: -9}, {100 + game: -9} | dict.fromkeys(range(10, 19), 1)]
+    libraries += [{200 + game: 5, 2: 1} for game in range(6)]
+    rows = [(str(user), *rated) for user, own in enumerate(libraries) for rated in own.items()]
+    levels = small_table(spark, rows, "user_id STRING, appid BIGINT, level INT")
+    monkeypatch.setattr(everyone, "fit_quintiles", lambda given: neighbours.fit(given, ["level"]))
+    monkeypatch.setattr(everyone, "contrary_candidates", lambda *_: pytest.fail("every user got own candidates"))
+    monkeypatch.setattr(everyone, "RATERS_PER_TILE", 250)
+    monkeypatch.setattr(everyone, "FULL_GAMES_PER_SHELF", 0.5)
+    lists = everyone.recommend_everyone(levels, k).toPandas()
+    assert share_of_exact_rows(lists, levels.withColumnRenamed("level", "quintile").toPandas(), k) == 1
