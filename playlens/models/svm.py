@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from playlens.models.moments import INTERCEPT, linear_scores
 from playlens.operators.features import DEVELOPER_PREFIX, with_developer_indicator
 from playlens.operators.holdings import KEY
 from playlens.operators.relational import best_games, lookup, parallelism
-from playlens.operators.tiles import Grid, block_count, deliver, map_tiles
+from playlens.operators.tiles import Grid, block_count, deliver, map_blocks, map_tiles
 from playlens.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,8 @@ WORKING_GAMES = 5000
 NEW_GAMES_PER_SCAN = 400
 GAMES_PER_SHELF = 30_000
 MODELS_PER_BLOCK = 128
+# The blocks of this many models share one copy of each shelf.
+MODELS_PER_SCAN = 1024
 
 MODEL_KEY = ["user_id", "held_out"]
 # ``support`` are the games whose dual variables ``alpha`` are not 0, and ``bound`` is the best dual value so far.
@@ -65,6 +69,16 @@ class Catalog:
     def games(self) -> DataFrame:
         return with_developer_indicator(self.design)
 
+    @cached_property
+    def shelves(self) -> int:
+        return block_count(self.size, GAMES_PER_SHELF)
+
+    @cached_property
+    def packed(self) -> DataFrame:
+        """One row per ``shelf`` with its ``games`` compressed, a fraction of what they weigh in a shuffle as rows."""
+        placed = self.games.withColumn("tile", shard(self.shelves, "appid"))
+        return materialize(map_blocks(placed, self.shelves, _packed_shelf, "shelf INT, games BINARY"))
+
     def liked(self, plays: DataFrame) -> DataFrame:
         """The plays of these games that are marked as ``liked``."""
         return materialize(plays.where("liked").join(self.design, "appid", "left_semi").select(*KEY))
@@ -126,18 +140,22 @@ def _settle(catalog: Catalog, liked: DataFrame, problems: DataFrame) -> DataFram
         "0D AS bound",
         "false AS settled",
     )
-    models, shelves = materialize(unfitted), block_count(catalog.size, GAMES_PER_SHELF)
+    models, shelves = materialize(unfitted), catalog.shelves
     scan = partial(_scan, shelves=shelves, room=max(WORKING_GAMES // shelves, 2), new=NEW_GAMES_PER_SCAN // shelves + 1)
     settled = []
     while (count := models.count()) and len(settled) < MAX_ROUNDS:
-        grid = Grid(block_count(count, MODELS_PER_BLOCK, multiple_of=min(count, parallelism(models))), shelves)
-        blocks = models.select("user_id", shard(grid.rows, *MODEL_KEY).alias("block"))
-        labels = deliver(liked, blocks, ["user_id"], "block", grid.rows)
-        labels = labels.select(*KEY, grid.tile(F.col("block"), shard(shelves, "appid")).alias("tile"))
-        asking = grid.along_row(models, *MODEL_KEY).unionByName(labels, allowMissingColumns=True)
-        scanned = map_tiles(asking, grid.along_column(catalog.games, "appid"), grid.size, scan, _SCANNED)
-        in_blocks = models.withColumn("tile", shard(grid.rows, *MODEL_KEY))
-        models = materialize(map_tiles(in_blocks, scanned, grid.rows, _refit_block, _MODEL))
+        cores = min(count, parallelism(models))
+        grid = Grid(block_count(count, MODELS_PER_SCAN, at_least=cores // shelves), shelves)
+        blocks = block_count(count, MODELS_PER_BLOCK, at_least=cores, multiple_of=grid.rows)
+        rows = models.select("user_id", shard(grid.rows, *MODEL_KEY).alias("grid_row"))
+        labels = deliver(liked, rows, ["user_id"], "grid_row", grid.rows)
+        labels = labels.select(*KEY, grid.tile(F.col("grid_row"), shard(shelves, "appid")).alias("tile"))
+        placed = models.withColumn("block", shard(blocks, *MODEL_KEY))
+        asking = grid.along_row(placed, *MODEL_KEY).unionByName(labels, allowMissingColumns=True)
+        stock = catalog.packed.withColumn("tile", F.expr(f"explode(sequence(shelf, {grid.size - 1}, {shelves}))"))
+        scanned = map_tiles(asking, stock, grid.size, scan, _SCANNED)
+        in_blocks = placed.withColumnRenamed("block", "tile")
+        models = materialize(map_tiles(in_blocks, scanned, blocks, _refit_block, _MODEL))
         settled.append(models.where("settled"))
         models = models.where("NOT settled")
     if count:
@@ -145,39 +163,49 @@ def _settle(catalog: Catalog, liked: DataFrame, problems: DataFrame) -> DataFram
     return reduce(DataFrame.unionByName, settled, models)
 
 
-def _scan(asking: pa.Table, games: pa.Table, shelves: int, room: int, new: int) -> dict:
+def _packed_shelf(games: pa.Table) -> dict:
+    packed = pa.BufferOutputStream()
+    pq.write_table(sorted_by(games.select(["appid", "features"]), "appid"), packed, compression="zstd")
+    return {"shelf": games["tile"][:1], "games": [packed.getvalue().to_pybytes()]}
+
+
+def _scan(asking: pa.Table, shelf: pa.Table, shelves: int, room: int, new: int) -> dict:
     """Measure each model's loss on this shelf, choose its working games, and sum up the games that are held.
 
     ``asking`` holds the models and, as the rows that have an ``appid``, the games that their users like.
     """
-    games, is_label = sorted_by(games, "appid"), numbers(asking["appid"].is_valid())
+    games = pq.ParquetFile(pa.BufferReader(shelf["games"][0].as_buffer())).read(use_threads=False)
+    is_label = numbers(asking["appid"].is_valid())
     x, appid = SparseRows.of(games["features"]), flat(games["appid"])
     models, labels = asking.filter(~is_label), asking.select(KEY).filter(is_label)
     liked = labels.to_pandas().groupby("user_id").indices
     liked_game = positions(labels["appid"], appid)
 
-    reports, wanted = [], np.zeros(len(games), bool)
+    reports, wanted = [], defaultdict(lambda: np.zeros(len(games), bool))
     for chunk in row_chunks(len(models), max(len(games), len(x.names))):
         batch = models[chunk]
         owner, support = unnest(batch["support"])
         alphas = np.full((len(batch), len(games) + 1), np.nan)
         alphas[owner, positions(support, appid)] = numbers(unnest(batch["alpha"])[1])
-        for key, scores, alpha in zip(batch.select(MODEL_KEY).to_pylist(), margins(batch, x), alphas[:, :-1]):
+        keys = batch.select([*MODEL_KEY, "block"]).to_pylist()
+        for key, scores, alpha in zip(keys, margins(batch, x), alphas[:, :-1]):
             y = np.full(len(games), -1.0)
             y[liked_game[liked.get(key["user_id"], [])]] = 1
             y[numbers(appid) == key["held_out"]] = -1
             working = _working_set(y, scores, alpha, room, new)
-            wanted[working], alpha[working] = True, 0
+            wanted[key["block"]][working], alpha[working] = True, 0
             held = np.nan_to_num(alpha)
             sums = {"loss": np.maximum(1 - y * scores, 0).sum(), "held_alpha": held.sum(), "imbalance": held @ y}
             pull = entries_of(x.names, x.weighted_sum(held * y)) if held.any() else []
             reports.append(key | sums | {"working": numbers(appid)[working], "y": y[working], "features": pull})
 
-    stock = games.filter(wanted)
+    block, game = np.nonzero(list(wanted.values()))
+    stock = games.take(game)
     found = {name: [report[name] for report in reports] + [None] * len(stock) for name in reports[0]}
     pulls = pa.array(found["features"][: len(reports)], stock["features"].type)
+    tile = np.r_[found.pop("block")[: len(reports)], np.array(list(wanted))[block]]
     return found | {
-        "tile": np.full(len(reports) + len(stock), games["tile"][0].as_py() // shelves),
+        "tile": tile,
         "appid": [None] * len(reports) + stock["appid"].to_pylist(),
         "features": pa.concat_arrays([pulls, flat(stock["features"])]),
     }

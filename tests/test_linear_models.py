@@ -315,3 +315,18 @@ def test_cells_and_own_teams_are_merged_without_a_shuffle(spark):
     found = linear_cells.recommend(model, 10, panel=5)
     assert "Window" not in found._jdf.queryExecution().sparkPlan().toString()
     assert_best_lists(found.toPandas(), projection(x.join(pd.get_dummies(developers, dtype=float))) @ y, y > 0, 10)
+
+
+def test_a_round_of_classifiers_shuffles_each_shelf_once(spark, odd_dir, monkeypatch):
+    data, sent = Inputs(spark, odd_dir), []
+
+    def counted(left, right, *rest):
+        if "loss" not in right.columns:
+            sent.append(right.count())
+        return tiles.map_tiles(left, right, *rest)
+
+    catalog = svm.Catalog.of(data.design())
+    for name, value in {"GAMES_PER_SHELF": catalog.size / 3.5, "MODELS_PER_BLOCK": 1, "map_tiles": counted}.items():
+        monkeypatch.setattr(svm, name, value)
+    weights = svm.fit(catalog, catalog.liked(liked_labels(data.trusted_plays(data.requesters()))))
+    assert weights.select("user_id").distinct().count() > 1 and set(sent) == {4}
