@@ -330,3 +330,8 @@ def test_a_round_of_classifiers_shuffles_each_shelf_once(spark, odd_dir, monkeyp
         monkeypatch.setattr(svm, name, value)
     weights = svm.fit(catalog, catalog.liked(liked_labels(data.trusted_plays(data.requesters()))))
     assert weights.select("user_id").distinct().count() > 1 and set(sent) == {4}
+
+
+def test_full_shelves_are_dealt_evenly_to_the_tiles(spark):
+    shelves = spark.range(450).selectExpr("id AS shelf", "-1 AS part")
+    assert shelves.groupBy(linear_lists._column_of_shelf(180)).count().toPandas()["count"].max() == 3
