@@ -214,3 +214,17 @@ def test_near_misses_lengthen_the_shortlist_and_need_no_own_candidates(spark, mo
     monkeypatch.setattr(everyone, "FULL_GAMES_PER_SHELF", 0.5)
     lists = everyone.recommend_everyone(levels, k).toPandas()
     assert share_of_exact_rows(lists, levels.withColumnRenamed("level", "quintile").toPandas(), k) == 1
+
+
+def test_rows_dealt_into_lanes_are_shuffled_once(spark):
+    rows, others = spark.range(50).selectExpr("id", "id % 5 AS key"), spark.range(10).selectExpr("id % 5 AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}):
+        joined = relational.multiplying_join(rows, others, "key", salt="id")
+        steps = joined._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not [step for step in steps if "_lane#" in step and "ENSURE_REQUIREMENTS" in step]
+        assert joined.count() == 100
+
+
+def test_the_shards_of_a_popular_game_grow_up_to_a_bound(spark):
+    shards = spark.range(1).selectExpr(*(predict._shards(str(users)) for users in (1, 4096, 100_000, 10_000_000)))
+    assert tuple(shards.first()) == (1, 1, 5, 306)
