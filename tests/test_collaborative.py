@@ -228,3 +228,12 @@ def test_rows_dealt_into_lanes_are_shuffled_once(spark):
 def test_the_shards_of_a_popular_game_grow_up_to_a_bound(spark):
     shards = spark.range(1).selectExpr(*(predict._shards(str(users)) for users in (1, 4096, 100_000, 10_000_000)))
     assert tuple(shards.first()) == (1, 1, 5, 306)
+
+
+def test_scoring_tasks_are_sized_by_askers_times_ratings(spark, odd_dir, monkeypatch):
+    model = recommend.fit_quintiles(Inputs(spark, odd_dir).holdings())
+    monkeypatch.setattr(neighbours, "SUMS_PER_TASK", model.deviations.count())
+    found = recommend.scores(model, model.users.orderBy("user_id").limit(12))
+    assert ", 12), REPARTITION_BY_NUM" in found._jdf.queryExecution().sparkPlan().toString()
+    rows, exact = found.toPandas(), dense_predictions(sql_frame(ratings_sql.RATING_LEVELS, odd_dir), "quintile")
+    np.testing.assert_allclose(rows.score, cells(exact, rows), atol=1e-9)
