@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from playlens.evaluation import leave_one_out
-from playlens.models import elastic_net, least_squares, linear_cells, linear_lists, margin, svm
+from playlens.models import elastic_net, least_squares, linear_cells, linear_lists, margin, moments, svm
 from playlens.models.moments import INTERCEPT
 from playlens.operators import tiles
 from playlens.operators.features import feature_rows
@@ -335,3 +335,14 @@ def test_a_round_of_classifiers_shuffles_each_shelf_once(spark, odd_dir, monkeyp
 def test_full_shelves_are_dealt_evenly_to_the_tiles(spark):
     shelves = spark.range(450).selectExpr("id AS shelf", "-1 AS part")
     assert shelves.groupBy(linear_lists._column_of_shelf(180)).count().toPandas()["count"].max() == 3
+
+
+def test_linear_scores_make_no_row_per_product(spark, monkeypatch):
+    monkeypatch.setattr(moments, "GAMES_PER_TILE", 2)
+    games = [(1, "A", {"x": 2.0, "y": 1.0}), (2, None, {}), (3, "B", {"y": 3.0})]
+    design = spark.createDataFrame(games, "appid BIGINT, developer STRING, features MAP<STRING, DOUBLE>")
+    weights = [("u", INTERCEPT, 1.0), ("u", "x", 4.0), ("u", "developer=B", 0.5), ("u", "unknown", 7.0)]
+    weights += [("v", INTERCEPT, 0.0), ("v", "y", -1.0)]
+    scores = moments.linear_scores(design, small_table(spark, weights, "user_id STRING, feature STRING, weight DOUBLE"))
+    assert "Aggregate" not in scores._jdf.queryExecution().sparkPlan().toString()
+    assert [row.score for row in sorted(scores.collect())] == [9.0, 1.0, 1.5, -1.0, 0.0, -3.0]
