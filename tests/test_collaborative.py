@@ -237,3 +237,19 @@ def test_scoring_tasks_are_sized_by_askers_times_ratings(spark, odd_dir, monkeyp
     assert ", 12), REPARTITION_BY_NUM" in found._jdf.queryExecution().sparkPlan().toString()
     rows, exact = found.toPandas(), dense_predictions(sql_frame(ratings_sql.RATING_LEVELS, odd_dir), "quintile")
     np.testing.assert_allclose(rows.score, cells(exact, rows), atol=1e-9)
+
+
+def test_a_task_hands_its_cells_to_python_in_lots(spark, odd_dir, odd_model, monkeypatch):
+    lots = []
+
+    def counted(asked, raters, tasks, *rest):
+        lots.append(raters.select("tile").distinct().count() / tasks)
+        return tiles.map_tiles(asked, raters, tasks, *rest)
+
+    for name, value in {"FEW_USERS": 0, "ROWS_PER_LOT": 10, "map_tiles": counted}.items():
+        monkeypatch.setattr(predict, name, value)
+    exact = dense_predictions(sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir), "log_rating")
+    asked = exact.stack().sample(100, random_state=0).index.tolist()
+    found = predict.predict(odd_model, small_table(spark, asked, "user_id STRING, appid BIGINT")).toPandas()
+    assert len(found) == 100 and lots[0] > 2
+    np.testing.assert_allclose(found.prediction_log_rating, cells(exact, found), atol=1e-9)
