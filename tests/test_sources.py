@@ -144,4 +144,4 @@ def test_a_large_partition_is_exported_as_several_csv_files(spark, tmp_path):
     rows = spark.range(250_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS name")
     exported = publish(rows, str(tmp_path / "export"), CSV)
     assert len(exported.inputFiles()) == 3
-    assert exported.where("name = 'two\\nlines'").selectExpr("count(*)", "count(DISTINCT id)").first() == (250_000,) * 2
+    assert rows_of(exported) == rows_of(rows)
