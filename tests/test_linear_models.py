@@ -314,7 +314,8 @@ def test_cells_and_own_teams_are_merged_without_a_shuffle(spark):
     # So small a panel confirms nothing, and every cell is visited.
     found = linear_cells.recommend(model, 10, panel=5)
     assert "Window" not in found._jdf.queryExecution().sparkPlan().toString()
-    assert_best_lists(found.toPandas(), projection(x.join(pd.get_dummies(developers, dtype=float))) @ y, y > 0, 10)
+    fitted = projection(x.join(pd.get_dummies(developers, dtype=float))) @ y
+    assert_best_lists(found.toPandas(), fitted.rename_axis("appid"), y > 0, 10)
 
 
 def test_a_round_of_classifiers_shuffles_each_shelf_once(spark, odd_dir, monkeypatch):
