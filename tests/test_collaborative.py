@@ -220,6 +220,7 @@ def test_rows_dealt_into_lanes_are_shuffled_once(spark):
     rows, others = spark.range(50).selectExpr("id", "id % 5 AS key"), spark.range(10).selectExpr("id % 5 AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}):
         joined = relational.multiplying_join(rows, others, "key", salt="id")
+        assert len(joined.collect()) == 100
         steps = joined._jdf.queryExecution().executedPlan().toString().splitlines()
         assert not [step for step in steps if "_lane#" in step and "ENSURE_REQUIREMENTS" in step]
         assert joined.count() == 100
