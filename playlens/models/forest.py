@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import best_per_row, flat, numbers, sorted_by
+from playlens.functions.arrays import best_per_row, flat, numbers, ranked_lists, sorted_by
 from playlens.functions.draws import random_bits, shard
 from playlens.functions.sparse import SparseRows
 from playlens.models.trees import Histogram, Shard, predict, with_level
@@ -27,6 +27,8 @@ from playlens.scratch import materialize
 
 ROWS_PER_TASK = 20_000
 GAMES_PER_TILE = 50_000
+# A task unpacks and scores this many of its games at a time.
+GAMES_PER_LOT = 4096
 FORESTS_PER_TILE = 1000
 
 _FOREST_KEY = ["model", "trees", "depth"]
@@ -183,13 +185,19 @@ def _split_by_cells(forests: pa.Table, cells: pa.Table) -> dict:
 
 def _best_games(forests: pa.Table, games: pa.Table, k: int) -> dict:
     """Enough of each forest's best games that ``k`` remain once the played ones are taken out."""
-    games = sorted_by(games, "appid")
-    x, found = SparseRows.of(games["features"]), []
-    for at, forest in enumerate(forests.to_pylist()):
-        score = predict(forest, x)
-        _, best, _ = best_per_row(score[None, :], k + forest["n_train"], decimals=None)
-        found.append((np.full(len(best), at), best, score[best]))
+    appid, wanted = numbers(games["appid"]), k + numbers(forests["n_train"])
+    grown, found = forests.to_pylist(), []
+    for start in range(0, len(games), GAMES_PER_LOT):
+        lot = slice(start, start + GAMES_PER_LOT)
+        x, by_id = SparseRows.of(games["features"][lot]), np.argsort(appid[lot], kind="stable")
+        for at, forest in enumerate(grown):
+            score = predict(forest, x)[by_id]
+            _, best, _ = best_per_row(score[None, :], wanted[at], decimals=None)
+            found.append((np.full(len(best), at), start + by_id[best], score[best]))
     model, game, score = map(np.concatenate, zip(*found))
+    best, rank = ranked_lists(model, appid[game], score, wanted.max(), decimals=None)
+    best = best[rank <= wanted[model[best]]]
+    model, game, score = model[best], game[best], score[best]
     users = {"user_id": forests["model"].take(model), "n_train": forests["n_train"].take(model)}
     return users | {"appid": games["appid"].take(game), "ascii_name": games["ascii_name"].take(game), "score": score}
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.operators.tiles import arrow_schema
 from playlens.sources import schemas
 
+# Arrow buffers may outlive a measurement, and their pool must outlive them.
+_POOLS: list[pa.MemoryPool] = []
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
@@ -78,3 +82,16 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def peak_bytes[T](work: Callable[[], T]) -> tuple[T, int]:
+    """The result of ``work``, and the most that it held in Arrow plus the most that it held in Python and NumPy."""
+    usual = pa.default_memory_pool()
+    _POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_POOLS[-1])
+    tracemalloc.start()
+    try:
+        return work(), _POOLS[-1].max_memory() + tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
