@@ -125,11 +125,12 @@ def svm_hits(design: DataFrame, plays: DataFrame, k: int = 50) -> DataFrame:
 
 def _linear_contest(design: DataFrame, labels: DataFrame) -> _Contest:
     def scorer(games: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-        z, team = matrix(games["z"]), numbers(games["team"])
+        pieces, team = [matrix(z) for z in games["z"].chunks if len(z)], numbers(games["team"])
 
         def scores(folds: pa.Table) -> np.ndarray:
             own_team, change = (numbers(folds[name])[:, None] for name in ("team", "team_change"))
-            return matrix(folds["weights"]) @ z.T + (own_team == team) * change
+            weights = matrix(folds["weights"])
+            return np.hstack([weights @ z.T for z in pieces]) + (own_team == team) * change
 
         return scores
 
@@ -153,18 +154,22 @@ def _out_of_reach(plays: DataFrame) -> DataFrame:
 
 
 def _scored(left: pa.Table, games: pa.Table, scorer: Scorer) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Some folds, the games' ids and their scores. The rows of ``left`` that have an ``offset`` are no folds."""
-    left, games = sorted_by(left, "user_id"), sorted_by(games, "appid")
+    """Some folds, the games' ids and their scores. The rows of ``left`` that have an ``offset`` are no folds.
+
+    The games are most of a task's memory, so they are scored where they are and only the scores are put in order.
+    """
+    left, by_id = sorted_by(left, "user_id"), np.argsort(numbers(games["appid"]), kind="stable")
+    appid = flat(games["appid"]).take(by_id)
     user, is_fold = numbers(flat(left["user_id"]).dictionary_encode().indices), numbers(left["offset"].is_null())
-    column = positions(left["appid"], games["appid"])
+    column = positions(left["appid"], appid)
     adjusts = ~is_fold & (column >= 0)
     offset_user, offset_column, offset = user[adjusts], column[adjusts], numbers(left["offset"])[adjusts]
     folds, fold_user, score = left.filter(is_fold), user[is_fold], scorer(games)
     for chunk in row_chunks(len(folds), len(games)):
-        scores = score(folds[chunk])
+        scores = score(folds[chunk]).take(by_id, axis=1)
         fold, entry = matches(fold_user[chunk], offset_user)
         np.add.at(scores, (fold, offset_column[entry]), offset[entry])
-        yield folds[chunk], numbers(games["appid"]), half_up(scores)
+        yield folds[chunk], numbers(appid), half_up(scores)
 
 
 def _with_hit_rates(ranked: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from playlens.evaluation import leave_one_out
+from playlens.functions.arrays import CHUNK, dense, lists, matrix
 from playlens.models import forest, least_squares, linear_lists
 from playlens.operators import tiles
 from playlens.operators.relational import small_table
@@ -52,3 +54,30 @@ def test_forests_score_a_full_tile_without_copying_it():
     assert found["user_id"].to_pylist() == ["a"] * 11 + ["b"] * 52
     assert found["score"].tolist() == [3.0] * 61 + [1.0] * 2
     assert peak < games.nbytes
+
+
+def test_a_wide_design_is_made_dense_a_few_rows_at_a_time(spark, monkeypatch):
+    def bounded(features, names):
+        assert len(features) * len(names) <= CHUNK
+        return dense(features, names)
+
+    monkeypatch.setattr(least_squares, "dense", bounded)
+    model = least_squares.fit(dense_design(spark, 3000, 100), some_labels(spark))
+    z = matrix(model.games.select("z").toArrow()["z"])
+    np.testing.assert_allclose(z.T @ z, np.eye(100), atol=1e-9)
+
+
+def test_hidden_games_are_ranked_without_copying_the_tile(spark):
+    scorer = leave_one_out._linear_contest(dense_design(spark, 50, 2), some_labels(spark)).scorer
+    random = np.random.default_rng(0)
+    appid, z, weights = random.permutation(8000), random.random((8000, 400)), random.random((1, 400))
+    whole = pa.table({"appid": appid, "team": appid % 5, "z": lists(z)})
+    games = pa.Table.from_batches(whole.to_batches(3000))
+    fold = {"user_id": "a", "appid": 7, "offset": None, "weights": weights[0], "team": 2, "team_change": -0.5}
+    left = pa.Table.from_pylist([fold, {"user_id": "a", "appid": 7, "offset": -np.inf}])
+
+    [(_, ids, scores)], peak = peak_bytes(lambda: list(leave_one_out._scored(left, games, scorer)))
+    expected = np.where(appid == 7, -np.inf, z @ weights[0] - 0.5 * (appid % 5 == 2))
+    assert ids.tolist() == list(range(8000))
+    np.testing.assert_allclose(scores[0, appid], expected, rtol=0, atol=1e-6)
+    assert peak < z.nbytes / 4
