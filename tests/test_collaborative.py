@@ -254,3 +254,21 @@ def test_a_task_hands_its_cells_to_python_in_lots(spark, odd_dir, odd_model, mon
     found = predict.predict(odd_model, small_table(spark, asked, "user_id STRING, appid BIGINT")).toPandas()
     assert len(found) == 100 and lots[0] > 2
     np.testing.assert_allclose(found.prediction_log_rating, cells(exact, found), atol=1e-9)
+
+
+def test_cells_of_popular_games_reach_python_one_at_a_time(spark, odd_dir, odd_model, monkeypatch):
+    sent = []
+
+    def recorded(asked, raters, *rest):
+        sent.append(asked.select("tile", "appid", "asker_shard", "rater_shard").distinct().toPandas())
+        return tiles.map_tiles(asked, raters, *rest)
+
+    for name, value in {"FEW_USERS": 0, "CELL_SIDE": 3, "map_tiles": recorded}.items():
+        monkeypatch.setattr(predict, name, value)
+    exact = dense_predictions(sql_frame(ratings_sql.PLAYTIME_RATINGS, odd_dir), "log_rating")
+    asked = exact.stack().sample(100, random_state=0).index.tolist()
+    found = predict.predict(odd_model, small_table(spark, asked, "user_id STRING, appid BIGINT")).toPandas()
+    popular = sent[0].groupby("appid").rater_shard.transform("max") > 0
+    assert len(found) == 100 and popular.sum() > 8
+    assert not sent[0].tile.duplicated(keep=False)[popular].any()
+    np.testing.assert_allclose(found.prediction_log_rating, cells(exact, found), atol=1e-9)
